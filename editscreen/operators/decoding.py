@@ -7,6 +7,8 @@ value counts.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,16 @@ from editscreen.functions.sampling import in_sample
 # What a server-sent event feed puts before each payload.
 DATA_PREFIX = "data: "
 
-# Fields are declared VARIANT because typed parsing would turn 5 into "5" and hide a missing key as null.
-_EVENT_FIELDS = "title VARIANT, user VARIANT, timestamp VARIANT, bot VARIANT, comment VARIANT, length {length}"
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
+# The declared schema of a line: the fields that are read, with the types that they may have if not null.
+EVENT_FIELDS = {
+    "title": ["STRING"],
+    "user": ["STRING"],
+    "timestamp": ["BIGINT", "DECIMAL", "DOUBLE"],
+    "bot": ["BOOLEAN"],
+    "comment": ["STRING"],
+    "length": ["OBJECT"],
+}
+LENGTH_FIELDS = {"old": ["BIGINT"], "new": ["BIGINT"]}
 
 # The epoch seconds of the years 1 to 9999, beyond which a time has no clock text.
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
@@ -30,73 +39,59 @@ def feed_payloads(feed: DataFrame) -> DataFrame:
     return data_lines.withColumn("value", F.substr("value", F.lit(len(DATA_PREFIX) + 1)))
 
 
-def _parse_sealed(length_type: str) -> str:
-    """SQL that parses a line as the middle item of a list of three.
+def _untyped(fields: Mapping[str, list[str]]) -> str:
+    """The fields as variants, since typed parsing would read 5 as "5" and a missing key as a null one."""
+    return f"STRUCT<{', '.join(f'{name}: VARIANT' for name in fields)}>"
 
-    Spark's parser stops after the first complete value and ignores the rest. Between two seals that carry
-    the line's own hash, and so cannot be part of it, any surplus text breaks the list or shifts a seal.
-    """
-    seal = """'{"seal":', string(xxhash64(value)), '}'"""
-    text = f"""concat('{{"items":[', {seal}, ',', value, ',', {seal}, ']}}')"""
-    item = f"STRUCT<seal BIGINT, {_EVENT_FIELDS.format(length=length_type)}>"
-    return f"from_json({text}, 'items ARRAY<{item}>, damage STRING', {_STRICT_JSON})"
 
+def _well_typed(struct: str, fields: Mapping[str, list[str]]) -> str:
+    def check(field: str, kinds: list[str]) -> str:
+        allowed = " OR ".join(f"startswith(schema_of_variant({field}), '{kind}')" for kind in kinds)
+        return f"({field} IS NULL OR is_variant_null({field}) OR {allowed})"
 
-def _unsealed(parsed: str) -> str:
-    """SQL for the object between intact seals, or null."""
-    sealed = " AND ".join(f"get({parsed}.items, {end}).seal = xxhash64(value)" for end in (0, 2))
-    return f"if({parsed}.damage IS NULL AND size({parsed}.items) = 3 AND {sealed}, get({parsed}.items, 1), NULL)"
+    return " AND ".join(check(f"{struct}.{name}", kinds) for name, kinds in fields.items())
 
 
-def _with_event(lines: DataFrame) -> DataFrame:
-    """Add ``event``: the declared fields of a line, or null if it is not one JSON object."""
-    # A VARIANT cannot hold an object with a repeated key, so failed lines get a second try without one.
-    second_try = _parse_sealed("STRUCT<old VARIANT, new VARIANT>")
-    recovered = F.expr(_unsealed("second")).withField("length", F.expr("to_variant_object(get(second.items, 1).length)"))
+def _with_parsed_fields(lines: DataFrame) -> DataFrame:
+    """Add ``event``, null unless a line is exactly one JSON object, and ``ends``, the fields of its length.
+
+    Spark's parser stops after the first complete value and ignores the rest. So a line is parsed as the first
+    item of a list whose second is the line's own hash: surplus text breaks the list or displaces the hash.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    intact = "try_variant_get(pair, '$[1]', 'BIGINT') = seal"
     return (
-        lines.selectExpr("*", f"{_parse_sealed('VARIANT')} AS first")
-        .selectExpr("*", f"if(first.damage IS NULL, NULL, {second_try}) AS second")
-        .select(*lines.columns, F.coalesce(F.expr(_unsealed("first")), recovered).alias("event"))
+        lines.selectExpr("*", "xxhash64(value) AS seal")
+        .selectExpr("*", "try_parse_json(concat('[', value, ',', string(seal), ']')) AS pair")
+        .selectExpr("*", f"if({intact}, try_variant_get(pair, '$[0]', '{_untyped(EVENT_FIELDS)}'), NULL) AS event")
+        .selectExpr("*", f"try_variant_get(event.length, '$', '{_untyped(LENGTH_FIELDS)}') AS ends")
     )
 
 
-def _json_type(field: str) -> str:
-    return f"coalesce(schema_of_variant({field}), 'VOID')"
-
-
 def inspect_lines(lines: DataFrame) -> DataFrame:
     """Add the decoded fields of each line, and the ``reason`` why it is not valid, null if it is.
 
-    The reason is the first that applies of not_object, no_bot, no_title, no_timestamp and wrong_type.
+    The reason is the first that applies of not_object, no_bot, no_title, no_timestamp and wrong_type. This
+    turns on the session's ``spark.sql.variant.allowDuplicateKeys``, which has no option of its own.
     """
-    old, new = (f"try_variant_get(event.length, '$.{end}', 'variant')" for end in ("old", "new"))
     seconds = "try_cast(event.timestamp AS DOUBLE)"
-    well_typed = " AND ".join(
-        [
-            f"{_json_type('event.bot')} = 'BOOLEAN'",
-            f"substring_index({_json_type('event.timestamp')}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')",
-            f"{seconds} BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}",
-            *(f"{_json_type(f'event.{text}')} IN ('STRING', 'VOID')" for text in ("title", "user", "comment")),
-            f"substring_index({_json_type('event.length')}, '<', 1) IN ('OBJECT', 'VOID')",
-            *(f"{_json_type(end)} IN ('BIGINT', 'VOID')" for end in (old, new)),
-        ]
-    )
+    well_typed = f"{_well_typed('event', EVENT_FIELDS)} AND {_well_typed('ends', LENGTH_FIELDS)}"
     fields = f"""
         CASE WHEN event IS NULL THEN 'not_object'
              WHEN event.bot IS NULL OR is_variant_null(event.bot) THEN 'no_bot'
              WHEN event.title IS NULL THEN 'no_title'
              WHEN event.timestamp IS NULL OR is_variant_null(event.timestamp) THEN 'no_timestamp'
-             WHEN NOT ({well_typed}) THEN 'wrong_type'
+             WHEN NOT ({well_typed} AND {seconds} BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}) THEN 'wrong_type'
         END AS reason,
         try_cast(event.title AS STRING) AS title,
         coalesce(try_cast(event.user AS STRING), '') AS username,
         {seconds} AS timestamp,
         try_cast(event.bot AS BOOLEAN) AS bot,
         coalesce(try_cast(event.comment AS STRING), '') AS comment,
-        try_cast({old} AS BIGINT) AS length_old,
-        try_cast({new} AS BIGINT) AS length_new"""
+        try_cast(ends.old AS BIGINT) AS length_old,
+        try_cast(ends.new AS BIGINT) AS length_new"""
     # Filters cannot move below a generator, where each of them would parse the line once more.
-    return _with_event(lines).selectExpr(*lines.columns, f"inline(array(struct({fields})))")
+    return _with_parsed_fields(lines).selectExpr(*lines.columns, f"inline(array(struct({fields})))")
 
 
 def decode_lines(lines: DataFrame, sample_rate: float = 1.0, seed: int = SEED) -> DataFrame:
