@@ -1,4 +1,4 @@
-"""Rebuilding training data from an archived feed, and starting the whole system from such an archive."""
+"""Rebuilding training data from archives, and starting the whole system from an archived feed."""
 
 from __future__ import annotations
 
@@ -9,11 +9,13 @@ from editscreen.defaults import ONLINE_THRESHOLD
 from editscreen.jobs.offline import train_and_seed
 from editscreen.model.artifacts import Artifacts
 from editscreen.model.training import DEFAULT_BOOSTING, BoostingSettings
+from editscreen.operators.capture_files import good_records, inspect_records, rejected_records
 from editscreen.operators.decoding import decode_lines, feed_payloads
 from editscreen.operators.edits import training_layout
 from editscreen.operators.intervals import with_time_interval
 from editscreen.sources import folders
 from editscreen.sources.csv_files import csv_writer, publish_csv, read_capture
+from editscreen.sources.quarantine import quarantine
 from editscreen.sources.scratch import materialize
 from editscreen.sources.streams import Stream
 from editscreen.streaming.capture import TRAINING_FILES
@@ -34,6 +36,13 @@ def backfill(feed: DataFrame, output: str) -> DataFrame:
     return rows
 
 
+def salvage(files: DataFrame, rejects: str) -> DataFrame:
+    """The good records of whole CSV files. The damaged ones are published at ``rejects``, with their file."""
+    records = materialize(inspect_records(files))
+    quarantine(rejected_records(records), rejects)
+    return good_records(records)
+
+
 def bootstrap(
     feed: DataFrame, lines: Stream, run: Run, settings: BoostingSettings = DEFAULT_BOOSTING, threshold: float = ONLINE_THRESHOLD
 ) -> DataFrame:

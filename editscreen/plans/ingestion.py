@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from editscreen import schemas
 from editscreen.functions.sampling import in_sample
 from editscreen.functions.times import formatted_time
-from editscreen.jobs.backfill import backfill
+from editscreen.jobs.backfill import backfill, salvage
 from editscreen.jobs.hourly import load_all_hours
-from editscreen.operators.capture_files import good_records, inspect_records, rejected_records
 from editscreen.operators.decoding import decode_lines, rejected_lines
 from editscreen.plans import inputs
 from editscreen.sources.csv_files import publish_csv, read_csv
 from editscreen.sources.quarantine import quarantine
-from editscreen.sources.scratch import materialize, output_folder
+from editscreen.sources.scratch import output_folder
 from editscreen.sources.tables import read_table
 
 
@@ -45,9 +44,7 @@ def flatten_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_capture_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The good records of old CSV captures as one typed table. Damaged ones go to quarantine."""
-    records = materialize(inspect_records(read_table(spark, data_dir, "capture_files")))
-    quarantine(rejected_records(records), output or output_folder(spark, "bad-records"))
-    return good_records(records)
+    return salvage(read_table(spark, data_dir, "capture_files"), output or output_folder(spark, "bad-records"))
 
 
 def backfill_training_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

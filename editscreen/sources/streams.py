@@ -15,9 +15,8 @@ from editscreen.sources.scratch import temporary_folder
 
 REPLAY_BATCHES = 3
 
-# monotonically_increasing_id counts a partition's rows in its low 33 bits and numbers the partition above.
-_TEXT_PARTITIONS = 2**6
-_IDS_PER_TEXT_BATCH = 2**33 * _TEXT_PARTITIONS
+# Within one partition, monotonically_increasing_id numbers up to this many rows in order.
+_IDS_PER_TEXT_BATCH = 2**33
 
 
 @dataclass(frozen=True)
@@ -54,12 +53,16 @@ def folder_stream(
     return Stream(reader.parquet(path), live)
 
 
-def numbered_text(text: DataFrame, live: bool = True) -> Stream:
-    """A stream of bare ``value`` lines, which get their ``line_id`` and ``received_at`` as they arrive."""
+def _numbered_text(text: DataFrame, live: bool) -> Stream:
+    """Bare ``value`` lines from one sequential source, which get ``line_id`` and ``received_at`` on arrival.
+
+    Numbering follows the source, and all further work is spread over the cluster. A feed that outgrows one
+    reader has to bring its own ids; see ``folder_stream``.
+    """
 
     def with_line_id(batch: DataFrame, number: int) -> DataFrame:
         line_id = F.monotonically_increasing_id() + number * _IDS_PER_TEXT_BATCH
-        return batch.coalesce(_TEXT_PARTITIONS).withColumn("line_id", line_id)
+        return batch.coalesce(1).withColumn("line_id", line_id).repartition("line_id")
 
     return Stream(text.select(F.current_timestamp().alias("received_at"), "value"), live, with_line_id)
 
@@ -67,7 +70,13 @@ def numbered_text(text: DataFrame, live: bool = True) -> Stream:
 def socket_stream(spark: SparkSession, host: str, port: int) -> Stream:
     """Newline-delimited text from a TCP server. A socket cannot be rewound, so a stop loses what it misses."""
     # With several partitions, Spark deals the lines out in turn and their order is lost.
-    return numbered_text(spark.readStream.format("socket").options(host=host, port=port, numPartitions=1).load())
+    lines = spark.readStream.format("socket").options(host=host, port=port, numPartitions=1).load()
+    return _numbered_text(lines, live=True)
+
+
+def text_stream(spark: SparkSession, folder: str, live: bool = True) -> Stream:
+    """The text files that a recorder drops into a folder, one per micro-batch, oldest first."""
+    return _numbered_text(spark.readStream.option("maxFilesPerTrigger", 1).text(folder), live)
 
 
 def replay(table: DataFrame, order: Sequence[str], batches: int = REPLAY_BATCHES) -> Stream:
