@@ -14,6 +14,7 @@ from tests.by_hand import WORDS, BitSet
 
 START = datetime(2024, 3, 10, 4, 59, 50, tzinfo=UTC)
 CSV_HEADER = "title,username,timestamp,bot_ground_truth,time_interval,comment,edit_size,formatted_time"
+SCORED_HEADER = "title,timestamp,is_bot_predicted,time_interval,comment,edit_size,formatted_time"
 
 TITLES = [None, "", " ", "Hot", "hot", "Hot ", "Café", "Café", "a|b", "#1", "null", *(f"Page {n}" for n in range(25))]
 USERS = [None, "", "BusyBot", "busybot", " BusyBot", "Ботик", "ロボ", "\U0001f916", *(f"User {n}" for n in range(60))]

@@ -1,12 +1,17 @@
-"""Comparing results, and changing session settings for a while."""
+"""Comparing results, inspecting output and interrupting jobs."""
 
+import csv
+import io
+import itertools
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 
 from editscreen.schemas import TABLES
+from tests.by_hand import BitSet
 
 _SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "array<int>": "INTEGER[]"}
 
@@ -61,3 +66,48 @@ def settings(spark, changes):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def csv_records(folder, header):
+    """The records of all CSV files under a folder, as Python's own reader sees them. Checks each header."""
+    records = []
+    for file in Path(folder).rglob("*.csv"):
+        with file.open(newline="", encoding="utf-8") as text:
+            first, *rest = csv.reader(text)
+        assert ",".join(first) == header
+        records += rest
+    return records
+
+
+class Interrupted(Exception):
+    """Stands for a job that is killed."""
+
+
+def interrupt(target, method, call):
+    """Makes one call of an object's method fail before it does anything. Returns the object."""
+    original, calls = getattr(target, method), itertools.count(1)
+
+    def failing(*args, **options):
+        if next(calls) == call:
+            raise Interrupted
+        return original(*args, **options)
+
+    setattr(target, method, failing)
+    return target
+
+
+def plan_of(result):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def set_bits(bloom):
+    """The positions that are set in one of the library's filters."""
+    return {position for (position,) in bloom.set_positions().collect()}
+
+
+def deployed_bits(data_dir):
+    """A data folder's blocklist, read without the library."""
+    return BitSet.stored(next(row for row in table_rows(data_dir, "stored_filters") if row["filter_name"] == "blocklist"))
