@@ -43,7 +43,7 @@ def load_hour(events: DataFrame, run: Run, hour: int) -> None:
 
     if run.is_due(hour):
         edits = usable_edits(events.where(within_hour(hour))).drop("wiki", "event_type", "user")
-        TimedEditStep(run, TitleMemory(run, ["edit_id"]), write)(hour, edits)
+        TimedEditStep(run, TitleMemory(run, ["edit_id"]), write, cache_edits=False)(hour, edits)
 
 
 def load_all_hours(events: DataFrame, run: Run) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -104,9 +105,14 @@ def compare_on_test_rows(capture: DataFrame, artifacts: Artifacts, settings: Boo
     """Build the model and both Bloom detectors from the same train rows and judge them on the same test rows."""
     training = Training.on_earliest(capture, settings)
     train, test = only(training.capture, TRAIN), only(training.capture, TEST)
-    probed = detect_by_signature(train, detect_by_name(train, test, "name_filter"), "signature_filter")
-    predictions = training.scored(probed).withColumn("model", is_predicted_bot())
-    by_detector = predictions.unpivot("bot", ["model", "name_filter", "signature_filter"], "detector", "predicted")
+    predictions = {
+        "model": training.scored(test).withColumn("hit", is_predicted_bot()),
+        "name_filter": detect_by_name(train, test),
+        "signature_filter": detect_by_signature(train, test),
+    }
+    columns = ("bot_ground_truth AS bot", "hit AS predicted")
+    labelled = (rows.selectExpr(f"'{name}' AS detector", *columns) for name, rows in predictions.items())
+    by_detector = reduce(DataFrame.union, labelled)
     quality = artifacts.save_report("detector_quality", detector_quality(by_detector, ["detector"]))
     artifacts.save_report("detector_confusion", confusion_cells(quality, ["detector"]))
     return quality

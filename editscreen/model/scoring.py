@@ -47,8 +47,8 @@ def loss_by_tree_count(featured: DataFrame, model: Model) -> DataFrame:
         losses: dict[str, np.ndarray] = {}
         for batch in batches:
             values, cell_of_row = index.leaf_values([batch[feature] for feature in index.features])
-            margins = values.cumsum(axis=1)
-            human_loss = np.logaddexp(0, margins)
+            margins = values.cumsum(axis=1).clip(-2 * greatest_loss, 2 * greatest_loss)
+            human_loss = np.log1p(np.exp(margins))
             loss_of_case = np.minimum(np.concatenate([human_loss, human_loss - margins]), greatest_loss)
             case_of_row = cell_of_row + len(values) * batch["bot"].to_numpy(zero_copy_only=False)
             splits = batch["split"].dictionary_encode()

@@ -10,13 +10,14 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editscreen.defaults import FP_RATE
 from editscreen.operators.hashing import with_murmur3, with_xxhash64
 from editscreen.operators.skew import spread_join
 from editscreen.session import fits_broadcast
+from editscreen.sources.scratch import materialize
 
 MURMUR3 = "murmur3"
 XXHASH64 = "xxhash64"
@@ -65,21 +66,27 @@ class FilterShape:
         return hashed.withColumns({name: F.expr(f"pmod({name}, {self.size}L)") for name in names}), names
 
     def explode_positions(self, rows: DataFrame, key: str) -> DataFrame:
-        """Repeat each row with a non-null key once per distinct ``position`` of that key."""
+        """Repeat each row with a non-null key once per hash of that key, with the ``position`` it gives."""
         rows, names = self.with_positions(rows.where(f"`{key}` IS NOT NULL"), key)
-        return rows.withColumn("position", F.expr(f"explode(array_distinct(array({', '.join(names)})))")).drop(*names)
+        return rows.withColumn("position", F.expr(f"explode(array({', '.join(names)}))")).drop(*names)
 
 
-def pack_words(positions: DataFrame, *by: str) -> DataFrame:
-    """The word table in which exactly the bits in the column ``position`` are set."""
-    return positions.groupBy(*by, F.expr(f"position DIV {WORD_BITS} AS word_index")).agg(
-        F.expr(f"bit_or(shiftleft(1L, int(position % {WORD_BITS}))) AS bits")
-    )
+def word_of_position() -> dict[str, Column]:
+    """The columns of the word in which only the bit at ``position`` is set."""
+    return {
+        "word_index": F.expr(f"position DIV {WORD_BITS}"),
+        "bits": F.expr(f"shiftleft(1L, int(position % {WORD_BITS}))"),
+    }
 
 
-def merge_words(words: DataFrame) -> DataFrame:
+def merge_words(words: DataFrame, *by: str) -> DataFrame:
     """Combine the rows of several word tables into one row per word."""
-    return words.groupBy("word_index").agg(F.expr("bit_or(bits) AS bits"))
+    return words.groupBy(*by, "word_index").agg(F.expr("bit_or(bits) AS bits"))
+
+
+def pack_words(positions: DataFrame, *by: str) -> DataFrame:
+    """The word table in which exactly the bits in the column ``position`` are set."""
+    return merge_words(positions.withColumns(word_of_position()), *by)
 
 
 def join_bit(rows: DataFrame, position: str, words: DataFrame) -> tuple[DataFrame, str]:
@@ -180,6 +187,6 @@ def fitted_filter(
     rows: DataFrame, key: str, fp_rate: float = FP_RATE, hash_family: str = MURMUR3
 ) -> tuple[BloomFilter, int]:
     """A filter sized for exactly the distinct non-null values of a column, and their number."""
-    keys = rows.select(key).where(f"`{key}` IS NOT NULL").distinct()
+    keys = materialize(rows.select(key).where(f"`{key}` IS NOT NULL").distinct())
     count = keys.count()
     return BloomFilter.of(keys, key, FilterShape.sized_for(count, fp_rate, hash_family)), count

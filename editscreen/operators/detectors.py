@@ -9,15 +9,15 @@ from editscreen.functions.signatures import edit_signature
 from editscreen.operators.bloom import XXHASH64, fitted_filter
 
 
-def detect_by_name(train: DataFrame, test: DataFrame, name: str = "hit", fp_rate: float = FP_RATE) -> DataFrame:
-    """Add to the test rows whether their user name hits a filter of the training rows' bot names."""
+def detect_by_name(train: DataFrame, test: DataFrame, fp_rate: float = FP_RATE) -> DataFrame:
+    """Add ``hit`` to the test rows: whether their user name hits a filter of the training rows' bot names."""
     bloom, _ = fitted_filter(train.where("bot_ground_truth"), "username", fp_rate)
-    return bloom.probe(test, "username", "row_id", name)
+    return bloom.probe(test, "username", "row_id")
 
 
-def detect_by_signature(train: DataFrame, test: DataFrame, name: str = "hit", fp_rate: float = FP_RATE) -> DataFrame:
+def detect_by_signature(train: DataFrame, test: DataFrame, fp_rate: float = FP_RATE) -> DataFrame:
     """The same with signatures in place of names. There can be billions of them, hence the 64-bit hash."""
     signature = edit_signature()
     bots = train.where("bot_ground_truth").withColumn("signature", signature)
     bloom, _ = fitted_filter(bots, "signature", fp_rate, XXHASH64)
-    return bloom.probe(test.withColumn("signature", signature), "signature", "row_id", name).drop("signature")
+    return bloom.probe(test.withColumn("signature", signature), "signature", "row_id").drop("signature")

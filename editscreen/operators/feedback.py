@@ -22,9 +22,8 @@ _NEW_BIT_ROW_BYTES = 16
 
 def first_setters(start: BloomFilter, inserted: DataFrame, key: str, order: str) -> DataFrame:
     """Each ``position`` that the inserted rows add to a filter, and the order of the first, as ``set_by``."""
-    first_of_key = inserted.groupBy(key).agg(F.expr(f"min(`{order}`) AS set_by"))
-    positions = start.shape.explode_positions(first_of_key, key)
-    return start.where_clear(positions.groupBy("position").agg(F.expr("min(set_by) AS set_by")))
+    positions = start.shape.explode_positions(inserted.select(key, order), key)
+    return start.where_clear(positions.groupBy("position").agg(F.expr(f"min(`{order}`) AS set_by")))
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,7 @@ from editscreen.session import fits_broadcast
 
 @dataclass(frozen=True)
 class FilterBank:
-    """Named filters that share one word table, which has an extra column ``filter_name``."""
+    """Named filters of one hash family that share a word table, with an extra column ``filter_name``."""
 
     shapes: Mapping[str, FilterShape]
     words: DataFrame
@@ -32,9 +33,12 @@ class FilterBank:
     @classmethod
     def of(cls, rows: DataFrame, key: str, shapes: Mapping[str, FilterShape]) -> FilterBank:
         """Filters of the given shapes that each hold all values of the column ``key``."""
-        keys = rows.select(key).where(f"`{key}` IS NOT NULL")
-        positions = _per_filter(keys, key, shapes).select("filter_name", F.explode("_positions").alias("position"))
-        return cls(shapes, pack_words(positions, "filter_name"))
+        keys, positions = _per_filter(rows.select(key).where(f"`{key}` IS NOT NULL"), key, shapes)
+        placed = keys.withColumn("position", F.expr(f"explode(slice(array({', '.join(positions)}), 1, _hash_count))"))
+        return cls(shapes, pack_words(placed, "filter_name"))
+
+    def __getitem__(self, name: str) -> BloomFilter:
+        return BloomFilter(self.shapes[name], self.words.where(F.col("filter_name") == name).drop("filter_name"))
 
     def names(self) -> DataFrame:
         """One row per filter, with its ``filter_name``."""
@@ -53,39 +57,51 @@ class FilterBank:
         """The number of ``set_bits`` of each filter that has any."""
         return self.words.groupBy("filter_name").agg(F.expr("sum(bit_count(bits)) AS set_bits"))
 
-    def probe(self, keys: DataFrame, key: str) -> DataFrame:
-        """Repeat each row once per filter, with ``filter_name`` and ``hit``. Aggregate by key beforehand."""
-        # Laid end to end, the filters form one long bit string that is joined by a single number.
-        *first_words, word_count = accumulate((shape.word_count for shape in self.shapes.values()), initial=0)
-        first_word = self._by_name(first_words)
-        words = self.words.select(first_word + F.col("word_index"), "bits")
-        if fits_broadcast(keys.sparkSession, word_count * WORD_ROW_BYTES):
-            words = F.broadcast(words)
-        positions = (
-            _per_filter(keys, key, self.shapes)
-            .withColumn("_first_bit", first_word * WORD_BITS)
-            .selectExpr("*", "explode(_positions) AS _own_position")
-            .selectExpr("*", "_first_bit + _own_position AS position")
-        )
-        probed, is_set = join_bit(positions, "position", words)
-        return probed.groupBy(*keys.columns, "filter_name").agg(F.expr(f"bool_and({is_set}) AS hit"))
-
-    def _by_name(self, values: list[int]) -> Column:
-        lookup = F.map_from_arrays(F.lit(list(self.shapes)), F.lit(values)).cast("MAP<STRING, BIGINT>")
-        return lookup[F.col("filter_name")]
-
-
-def _per_filter(rows: DataFrame, key: str, shapes: Mapping[str, FilterShape]) -> DataFrame:
-    """Repeat each row once per filter, with its ``_positions`` there. A key is hashed once for all filters."""
-    hashed = rows
-    for family in sorted({shape.hash_family for shape in shapes.values()}):
-        most = max(shape.hash_count for shape in shapes.values() if shape.hash_family == family)
-        hashed = HASH_FAMILIES[family](hashed, key, [f"_{family}_{seed}" for seed in range(most)])
-
-    def positions(shape: FilterShape) -> Column:
-        places = (f"pmod(_{shape.hash_family}_{seed}, {shape.size}L)" for seed in range(shape.hash_count))
-        return F.expr(f"array({', '.join(places)})")
-
-    filters = F.array(*(F.struct(F.lit(name), positions(shape)) for name, shape in shapes.items()))
-    typed = filters.cast("ARRAY<STRUCT<filter_name: STRING, _positions: ARRAY<BIGINT>>>")
-    return hashed.select(*rows.columns, F.inline(typed))
+    def probe(self, rows: DataFrame, key: str) -> DataFrame:
+        """Repeat rows with distinct keys once per filter, with ``filter_name`` and ``hit``.
+
+        Filters that are too large to be broadcast together are probed one by one, each as its size allows.
+        """
+        word_count = sum(shape.word_count for shape in self.shapes.values())
+        if self.shapes and fits_broadcast(rows.sparkSession, word_count * WORD_ROW_BYTES):
+            return self._probe_together(rows, key)
+        nothing = rows.selectExpr("*", "'' AS filter_name", "false AS hit").where("false")
+        probes = (self[name].probe(rows.withColumn("filter_name", F.lit(name)), key, None) for name in self.shapes)
+        return reduce(DataFrame.unionByName, probes, nothing)
+
+    def _probe_together(self, rows: DataFrame, key: str) -> DataFrame:
+        """Probe the filters laid end to end, as one long bit string that is broadcast once."""
+        first_word = F.map_from_arrays(F.lit(list(self.shapes)), F.lit(_first_words(self.shapes)))
+        words = F.broadcast(self.words.select(first_word[F.col("filter_name")] + F.col("word_index"), "bits"))
+        probed, own_positions = _per_filter(rows, key, self.shapes)
+        positions = {
+            f"_position{seed}": F.expr(f"_first_word * {WORD_BITS} + {own}") for seed, own in enumerate(own_positions)
+        }
+        probed, tests = probed.withColumns(positions), []
+        for seed, position in enumerate(positions):
+            probed, is_set = join_bit(probed, position, words)
+            tests.append(f"({is_set} OR {seed} >= _hash_count)")
+        return probed.select(*rows.columns, "filter_name", F.expr(" AND ".join(tests)).alias("hit"))
+
+
+def _first_words(shapes: Mapping[str, FilterShape]) -> list[int]:
+    return list(accumulate((shape.word_count for shape in shapes.values()), initial=0))[:-1]
+
+
+def _per_filter(rows: DataFrame, key: str, shapes: Mapping[str, FilterShape]) -> tuple[DataFrame, list[str]]:
+    """Hash each row's key once, and repeat the row per filter.
+
+    Also returns SQL for the key's positions, of which the first ``_hash_count`` count in a row's filter.
+    """
+    families = {shape.hash_family for shape in shapes.values()}
+    if len(families) != 1:
+        raise ValueError(f"the filters of a bank share one hash family, got {sorted(families)}")
+    hashes = [f"_hash{seed}" for seed in range(max(shape.hash_count for shape in shapes.values()))]
+    filters = (
+        F.struct(*map(F.lit, (name, shape.size, shape.hash_count, first_word)))
+        for (name, shape), first_word in zip(shapes.items(), _first_words(shapes))
+    )
+    fields = "filter_name: STRING, _size: BIGINT, _hash_count: INT, _first_word: BIGINT"
+    hashed = HASH_FAMILIES[families.pop()](rows, key, hashes)
+    repeated = hashed.select("*", F.inline(F.array(*filters).cast(f"ARRAY<STRUCT<{fields}>>")))
+    return repeated, [f"pmod({name}, _size)" for name in hashes]

@@ -11,6 +11,8 @@ is fixed and that it mixes the last one to three bytes in a way of its own. Both
 
 from __future__ import annotations
 
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +52,8 @@ def _times(value: str, multiplier: int) -> str:
     return f"((({value}) * {_signed(multiplier)}L) & {_MASK})"
 
 
-# From up to three big-endian bytes {0} to what they and their count contribute to the state.
+# From up to three big-endian bytes {0} to what they and their count contribute to the state. These steps
+# run beside the first two below, and are done when the third needs them.
 _TAIL_STEPS = (
     _times("({0} >> 16) | ({0} & 65280) | (({0} & 255) << 16)", _BLOCK_1),
     _times(f"(({{0}} << 15) | ({{0}} >> 17)) & {_MASK}", _BLOCK_2) + " ^ _tail_bytes",
@@ -63,28 +66,28 @@ _STATE_STEPS = (
     _times("{0} ^ ({0} >> 13) ^ ({0} >> 26)", _inverse(_FINAL_1)),
     _times("{0} ^ _tail ^ (_tail >> 16)", _FINAL_1),
     _times("{0} ^ ({0} >> 13)", _FINAL_2),
-    "(({0} ^ ({0} >> 16)) << 32) >> 32",
+    "if(`{text}` IS NULL, NULL, (({0} ^ ({0} >> 16)) << 32) >> 32)",
 )
 
 
 def with_murmur3(rows: DataFrame, text: str, names: list[str]) -> DataFrame:
     """Add the signed hash of a text's UTF-8 bytes with seed i as the column ``names[i]``; null for null."""
-    data = f"binary(`{text}`)"
-    tail_bytes = f"(octet_length(`{text}`) & 3)"
-    block_bytes = f"(octet_length(`{text}`) & -4)"
+    # Nulls are put back only at the end. Without null checks, the steps compile to far less code.
+    data = f"binary(coalesce(`{text}`, ''))"
+    block_bytes = f"(octet_length({data}) & -4)"
+    tail = f"conv(hex(rpad(substring({data}, {block_bytes} + 1), 3, x'00')), 16, 10)"
     rows = rows.selectExpr(
         "*",
-        f"{tail_bytes} AS _tail_bytes",
-        f"bigint(conv(hex(rpad(substring({data}, {block_bytes} + 1), 3, x'00')), 16, 10)) AS _tail",
+        f"octet_length({data}) & 3 AS _tail_bytes",
+        f"coalesce(bigint({tail}), 0) AS _tail",
         *(
             f"hash(int({_integer_hashing_to(seed)}), substring({data}, 1, {block_bytes})) & {_MASK} AS {name}"
             for seed, name in enumerate(names)
         ),
     )
-    for step in _TAIL_STEPS:
-        rows = rows.withColumn("_tail", F.expr(step.format("_tail")))
-    for step in _STATE_STEPS:
-        rows = rows.withColumns({name: F.expr(step.format(name)) for name in names})
+    for tail_step, state_step in zip_longest(_TAIL_STEPS, _STATE_STEPS, fillvalue="{0}"):
+        steps = {"_tail": tail_step, **dict.fromkeys(names, state_step)}
+        rows = rows.withColumns({name: F.expr(step.format(name, text=text)) for name, step in steps.items()})
     return rows.drop("_tail", "_tail_bytes")
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from editscreen.operators.skew import LOWEST_ID, HotKeys, last_row, with_previous
 from editscreen.session import fits_broadcast
 
+_HASH_TABLE_ROW_BYTES = 64
+
 
 def with_time_interval(
     edits: DataFrame,
@@ -56,7 +58,7 @@ def with_time_interval(
 
 def _relevant_memory(memory: DataFrame, edits: DataFrame, page: Sequence[str], row_count: int | None) -> DataFrame:
     """Keep a long memory out of the shuffle when the edits are known to be few."""
-    if row_count is None or not fits_broadcast(edits.sparkSession, 8 * row_count):
+    if row_count is None or not fits_broadcast(edits.sparkSession, _HASH_TABLE_ROW_BYTES * row_count):
         return memory
     edited = F.broadcast(edits.select(F.xxhash64(*page).alias("_page_hash")))
     return memory.join(edited, F.xxhash64(*page) == F.col("_page_hash"), "left_semi")

@@ -27,6 +27,8 @@ Key = tuple[int | float, ...]
 SAMPLE_ROWS_PER_RANGE = 32
 MAX_RANGES = 32_768
 
+_MIN_RANGE_ROWS = 4_000
+
 # Not the seed of the data samples, whose rows would otherwise be drawn far too often.
 _SAMPLE_SEED = 7_919
 
@@ -55,6 +57,13 @@ class Cuts:
     keys: Sequence[Key]
     types: Sequence[str]
 
+    @classmethod
+    def even(cls, keys: DataFrame, row_count: int, ranges: int) -> Cuts:
+        """Cuts that share a table of unique numeric keys about evenly among at most so many ranges."""
+        sample = sorted_sample(keys, row_count, ranges)
+        places = sorted({len(sample) * number // ranges for number in range(1, ranges)}) if sample else []
+        return cls([sample[place] for place in places], [kind for _, kind in keys.dtypes])
+
     def with_range_number(self, rows: DataFrame, name: str, key: Sequence[str], where: str = "true") -> DataFrame:
         """Add the number of cuts below the ``key`` columns, or 0 for rows that fail the condition ``where``.
 
@@ -94,10 +103,9 @@ class Ranking:
     def __init__(self, rows: DataFrame, order: Sequence[str], row_count: int | None = None) -> None:
         keys = rows.select(*order)
         self.row_count = keys.count() if row_count is None else row_count
-        sample = sorted_sample(keys, self.row_count, range_count(rows))
-        self._order = order
-        self._cuts = sample[SAMPLE_ROWS_PER_RANGE::SAMPLE_ROWS_PER_RANGE]
-        self._rows = Cuts(self._cuts, [kind for _, kind in keys.dtypes]).with_range_number(rows, "_range", order)
+        cuts = Cuts.even(keys, self.row_count, min(range_count(rows), 2 + self.row_count // _MIN_RANGE_ROWS))
+        self._order, self._cuts = order, cuts.keys
+        self._rows = cuts.with_range_number(rows, "_range", order)
         sizes = dict(self._rows.groupBy("_range").count().collect())
         self._rows_before = list(accumulate((sizes.get(n, 0) for n in range(len(self._cuts))), initial=0))
 

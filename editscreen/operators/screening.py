@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +39,11 @@ def screen(
 
 
 def learn_from_flags(
-    scored: DataFrame,
-    blocklist: BloomFilter,
-    order: str = "edit_id",
-    threshold: float = ONLINE_THRESHOLD,
-    keep: Callable[[DataFrame], DataFrame] = materialize,
+    scored: DataFrame, blocklist: BloomFilter, order: str = "edit_id", threshold: float = ONLINE_THRESHOLD
 ) -> GrowingFilter:
-    """How a blocklist grows if each flagged account joins it at once. ``keep`` stores the new bits."""
+    """How a blocklist grows if each flagged account joins it at once."""
     flagged = scored.where(is_flagged(threshold=threshold))
-    return GrowingFilter(blocklist, keep(first_setters(blocklist, flagged, "username", order)))
+    return GrowingFilter(blocklist, materialize(first_setters(blocklist, flagged, "username", order)))
 
 
 def screen_with_feedback(

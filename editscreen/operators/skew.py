@@ -69,7 +69,8 @@ def with_previous(
     """
 
     def previous(*partition: str) -> dict[str, Column]:
-        window = Window.partitionBy(*partition).orderBy(*order)
+        # Spark sorts fastest by the first eight bytes, which many titles share but their hashes do not.
+        window = Window.partitionBy(F.xxhash64(*partition), *partition).orderBy(*order)
         return {f"previous_{value}": F.lag(value).over(window) for value in values}
 
     if hot is None:

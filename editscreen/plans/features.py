@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from editscreen.functions import keywords
 from editscreen.functions.signatures import edit_signature
+from editscreen.jobs.title_state import upsert_state
 from editscreen.operators.features import (
     FEATURES,
     KEYWORD_FEATURES,
@@ -15,10 +16,9 @@ from editscreen.operators.features import (
     with_edit_features,
     with_token_counts,
 )
-from editscreen.operators.intervals import merge_title_state, with_time_interval
+from editscreen.operators.intervals import with_time_interval
 from editscreen.operators.splits import with_stratified_split, with_time_rank
 from editscreen.plans import inputs
-from editscreen.sources.folders import publish_table
 from editscreen.sources.scratch import output_folder
 from editscreen.sources.tables import read_table
 
@@ -41,9 +41,9 @@ def wiki_page_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_title_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the edits into the saved title state, and publish the result for the next run."""
-    merged = merge_title_state(read_table(spark, data_dir, "title_state"), inputs.edits(spark, data_dir))
-    return publish_table(merged, output or output_folder(spark, "title-state"))
+    """Merge the edits into a stored copy of the title state, ready for the next run."""
+    saved = read_table(spark, data_dir, "title_state")
+    return upsert_state(inputs.edits(spark, data_dir), output or output_folder(spark, "title-state"), saved)
 
 
 def comment_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,7 @@ def bloom_extend(spark: SparkSession, data_dir: str, output: str | None = None)
     """Publish the deployed filter with the known bots added. Returns the new bits and the names on each."""
     deployed, names = inputs.deployed_filter(spark, data_dir), inputs.bot_names(spark, data_dir)
     filter_files.save_filter(deployed.insert(names, "username"), output or output_folder(spark, "blocklist"))
-    per_position = deployed.shape.explode_positions(names, "username").groupBy("position").count()
+    per_position = deployed.shape.explode_positions(names, "username").distinct().groupBy("position").count()
     return deployed.where_clear(per_position).toDF("bit_position", "names")
 
 

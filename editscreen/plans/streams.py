@@ -6,7 +6,10 @@ Each call starts a fresh run under ``output``. To resume a run or to follow a li
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from editscreen.defaults import EDIT_BUDGET
 from editscreen.functions.times import formatted_time
@@ -27,6 +30,9 @@ from editscreen.streaming.relay import relay_feed
 from editscreen.streaming.runs import Progress, Run, log_progress
 from editscreen.streaming.screen import Screen, screen_with_latest
 
+# The event fields that features and signatures are made of.
+_CONTENT = ("title", "comment", "length")
+
 
 def _fresh_run(spark: SparkSession, output: str | None, purpose: str) -> Run:
     return Run(spark, output or output_folder(spark, purpose), fresh=True)
@@ -36,8 +42,12 @@ def _lines(spark: SparkSession, data_dir: str, *leading_order: str) -> Stream:
     return replay(read_table(spark, data_dir, "edit_lines"), [*leading_order, "line_id"])
 
 
-def _events(spark: SparkSession, data_dir: str, *leading_order: str) -> Stream:
-    return replay(read_table(spark, data_dir, "edit_events").drop("wiki", "event_type"), [*leading_order, "edit_id"])
+def _events(spark: SparkSession, data_dir: str, *fields: str, order: Sequence[str] = ("edit_id",)) -> Stream:
+    """The events in order. Of the optional fields, only the named ones are replayed; the others are null."""
+    events = read_table(spark, data_dir, "edit_events")
+    needed = {"edit_id", "received_at", "timestamp", "bot", *fields}
+    unused = {name: F.lit(None).cast(kind) for name, kind in events.dtypes if name not in needed}
+    return replay(events.drop(*unused), order).transform(lambda rows: rows.withColumns(unused))
 
 
 def relay_feed_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -71,12 +81,13 @@ def capture_until_budget(spark: SparkSession, data_dir: str, output: str | None
 
 def stream_title_intervals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each streamed edit's interval, with titles remembered across batches."""
-    return track_intervals(_events(spark, data_dir), _fresh_run(spark, output, "intervals"))
+    return track_intervals(_events(spark, data_dir, "title"), _fresh_run(spark, output, "intervals"))
 
 
 def stream_expiring_intervals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The same with bounded memory, which forgets the titles that were idle for over an hour."""
-    return track_recent_intervals(_events(spark, data_dir, "received_at"), _fresh_run(spark, output, "intervals"))
+    events = _events(spark, data_dir, "title", order=["received_at", "edit_id"])
+    return track_recent_intervals(events, _fresh_run(spark, output, "intervals"))
 
 
 def screen_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -88,7 +99,7 @@ def screen_stream(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def stream_adaptive_screen(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Screen every streamed event in the same way, unsampled."""
-    return _deployed_screen(spark, data_dir, output).events(_events(spark, data_dir))
+    return _deployed_screen(spark, data_dir, output).events(_events(spark, data_dir, "user", *_CONTENT))
 
 
 def _deployed_screen(spark: SparkSession, data_dir: str, output: str | None) -> Screen:
@@ -98,14 +109,14 @@ def _deployed_screen(spark: SparkSession, data_dir: str, output: str | None) ->
 
 def stream_blocklist_growth(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the deployed filter current from the feed's bot flags, and report what it caught beforehand."""
-    blocklist = inputs.deployed_filter(spark, data_dir)
-    return grow_blocklist(_events(spark, data_dir), _fresh_run(spark, output, "blocklist-growth"), blocklist)
+    blocklist, events = inputs.deployed_filter(spark, data_dir), _events(spark, data_dir, "user")
+    return grow_blocklist(events, _fresh_run(spark, output, "blocklist-growth"), blocklist)
 
 
 def stream_signature_screen(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Mark streamed edits whose signature a bot had before, with a filter sized for one capture's rows."""
-    capacity = inputs.capture(spark, data_dir).count()
-    return screen_signatures(_events(spark, data_dir), _fresh_run(spark, output, "signature-screen"), capacity)
+    capacity, events = inputs.capture(spark, data_dir).count(), _events(spark, data_dir, *_CONTENT)
+    return screen_signatures(events, _fresh_run(spark, output, "signature-screen"), capacity)
 
 
 def feed_to_verdicts(
@@ -136,4 +147,4 @@ def screen_with_model_refresh(
             train_and_seed(inputs.capture(spark, data_dir), artifacts, settings)
 
     run = Run(spark, output, fresh=True, on_progress=retrain_after_first_batch)
-    return screen_with_latest(_events(spark, data_dir), run, artifacts)
+    return screen_with_latest(_events(spark, data_dir, "user", *_CONTENT), run, artifacts)

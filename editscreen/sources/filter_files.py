@@ -109,7 +109,7 @@ def _to_documents(bloom: BloomFilter) -> DataFrame:
         .groupBy("first_bit", "word_index")
         .agg(F.expr("bit_or(bits) AS bits"))
     )
-    entries = f"array({', '.join(f'getbit(bits, {bit})' for bit in range(WORD_BITS))})"
+    entries = f"transform(sequence(0, {WORD_BITS - 1}), bit -> getbit(bits, bit))"
     in_order = every_word.groupBy("first_bit").agg(
         F.expr(f"sort_array(collect_list(struct(word_index, {entries} AS entries))) AS words")
     )

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from editscreen.operators.ordering import Cuts
 from editscreen.session import shuffle_partitions
 from editscreen.sources import folders
 from editscreen.sources.scratch import temporary_folder
 
 REPLAY_BATCHES = 3
+_MIN_REPLAY_FILE_ROWS = 4_000
 
 # Within one partition, monotonically_increasing_id numbers up to this many rows in order.
 _IDS_PER_TEXT_BATCH = 2**33
@@ -80,9 +82,18 @@ def text_stream(spark: SparkSession, folder: str, live: bool = True) -> Stream:
 
 
 def replay(table: DataFrame, order: Sequence[str], batches: int = REPLAY_BATCHES) -> Stream:
-    """An archived table as a stream whose batches follow ``order``, each spread over all tasks."""
-    spark = table.sparkSession
-    folder, files_per_batch = temporary_folder(spark), shuffle_partitions(spark)
-    table.repartitionByRange(batches * files_per_batch, *order).write.parquet(folder, mode="append")
+    """An archived table as a stream that follows ``order``, which names unique numeric or timestamp columns.
+
+    The table is copied into files that each hold one range of the order, and a batch reads several of them.
+    """
+    spark, row_count, types = table.sparkSession, table.count(), dict(table.dtypes)
+    keys = {f"_{name}": F.unix_micros(name) if types[name] == "timestamp" else F.col(name) for name in order}
+    keyed = table.withColumns(keys)
+    files_per_batch = min(shuffle_partitions(spark), 1 + row_count // (batches * _MIN_REPLAY_FILE_ROWS))
+    files = batches * files_per_batch
+    ranged = Cuts.even(keyed.select(*keys), row_count, files).with_range_number(keyed, "_file", list(keys))
+
+    folder = temporary_folder(spark)
+    ranged.repartitionById(files, "_file").select(*table.columns).write.parquet(folder, mode="append")
     folders.date_files_in_name_order(spark, folder)
     return folder_stream(spark, folder, table.schema, live=False, files_per_batch=files_per_batch)

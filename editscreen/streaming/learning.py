@@ -10,7 +10,6 @@ from editscreen.functions.signatures import edit_signature
 from editscreen.functions.times import batch_start
 from editscreen.operators.bloom import XXHASH64, BloomFilter, FilterShape
 from editscreen.operators.edits import usable_edits
-from editscreen.operators.feedback import GrowingFilter, first_setters
 from editscreen.operators.tallies import counts, sums
 from editscreen.sources.filter_files import save_filter
 from editscreen.sources.streams import Stream
@@ -27,10 +26,6 @@ GROWTH_CASES = {
 }
 
 
-def _learn_from_labels(start: BloomFilter, edits: DataFrame, key: str, keep: Keep) -> GrowingFilter:
-    return GrowingFilter(start, keep(first_setters(start, edits.where("bot"), key, "edit_id")))
-
-
 def grow_blocklist(events: Stream, run: Run, blocklist: BloomFilter) -> DataFrame:
     """Add every flagged bot's name to a blocklist, which is published in the run's folder ``blocklist``.
 
@@ -42,8 +37,7 @@ def grow_blocklist(events: Stream, run: Run, blocklist: BloomFilter) -> DataFram
     def learn(step: int, arrived: DataFrame) -> None:
         with step_cache() as keep:
             edits = keep(arrived)
-            growing = _learn_from_labels(memory.before(step), edits, "username", keep)
-            memory.remember(step, growing.additions())
+            growing = memory.learn(step, edits.where("bot"), "username", "edit_id")
             gains = growing.new_bits.groupBy(F.col("set_by").alias("edit_id")).agg(F.expr("count(*) AS new_bits"))
             tested = growing.probe(edits, "username", "edit_id").drop("username").join(gains, "edit_id", "left")
             batches = run.append("batches", step, tested.groupBy("batch_start").agg(*counts(GROWTH_CASES), *sums(["new_bits"])))
@@ -63,10 +57,11 @@ def screen_signatures(events: Stream, run: Run, capacity: int, fp_rate: float =
     memory = FilterMemory(run, BloomFilter.empty(run.spark, FilterShape.sized_for(capacity, fp_rate, XXHASH64)))
 
     def mark(step: int, timed: DataFrame, keep: Keep) -> None:
-        signed = keep(timed.select("edit_id", edit_signature().alias("signature"), "bot"))
-        growing = _learn_from_labels(memory.before(step), signed, "signature", keep)
-        memory.remember(step, growing.additions())
-        run.append("marks", step, growing.probe(signed, "signature", "edit_id").drop("hit_at_start"))
+        signed = timed.select("edit_id", edit_signature().alias("signature"), "bot")
+        # The filter is keyed by a hash of the signature, which is an eighth of the bytes to shuffle.
+        keyed = keep(signed.withColumn("key", F.xxhash64("signature")))
+        growing = memory.learn(step, keyed.where("bot"), "key", "edit_id")
+        run.append("marks", step, growing.probe(keyed, "key", "edit_id").select(*signed.columns, "hit"))
 
     columns = ("edit_id", "title", "timestamp", "bot", "comment", "edit_size")
     edits = events.transform(lambda rows: usable_edits(rows).select(*columns))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editscreen import schemas
-from editscreen.operators.bloom import WORDS, BloomFilter, FilterShape, merge_words
+from editscreen.operators.bloom import WORDS, BloomFilter, FilterShape, merge_words, word_of_position
+from editscreen.operators.feedback import GrowingFilter, first_setters
 from editscreen.operators.intervals import last_seen, with_time_interval
 from editscreen.operators.skew import HIGHEST_ID, last_row
 from editscreen.sources import folders
@@ -37,16 +38,16 @@ class StateTable:
         pieces = self._pieces_before(step)
         return self._read(pieces) if pieces else None
 
-    def advance(self, step: int, changes: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
-        """Store a step's changes. ``fold`` reduces the rows of several steps to one row per key."""
-        pieces = self._pieces_before(step)
+    def advance(self, step: int, changes: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store a step's changes and return them as stored. ``fold`` reduces several steps to one row per key."""
+        pieces, this_step = self._pieces_before(step), F.expr(f"{step}L")
         self._own.keep_only(set(pieces))
-        this_step = F.lit(step).cast("BIGINT")
-        kind, rows = _CHANGES, changes.withColumn("step", this_step)
+        changed = f"{self._folder}/{_CHANGES}{step}"
+        self._own.write_once(changed, changes.withColumn("step", this_step).write.parquet)
         if len(pieces) + 1 >= self._compact_every:
-            everything = rows.unionByName(self._read(pieces)) if pieces else rows
-            kind, rows = _SNAPSHOT, fold(everything).withColumn("step", this_step)
-        self._own.write_once(f"{self._folder}/{kind}{step}", rows.write.parquet)
+            snapshot = fold(self._read([*pieces, changed])).withColumn("step", this_step)
+            self._own.write_once(f"{self._folder}/{_SNAPSHOT}{step}", snapshot.write.parquet)
+        return self._spark.read.schema(changes.schema).parquet(changed)
 
     def _read(self, pieces: list[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*pieces)
@@ -127,17 +128,19 @@ class FilterMemory:
         folders.write_record(run.spark, shape_file, asdict(start.shape))
         self._shape = FilterShape(**folders.read_record(run.spark, shape_file))
         if self._table.before(HIGHEST_ID) is None:
-            self.remember(-1, start)
+            if start.shape != self._shape:
+                raise ValueError(f"this run began with a filter of the shape {self._shape}; start a fresh one")
+            self._table.advance(-1, start.words, merge_words)
 
     def before(self, step: int) -> BloomFilter:
         """The filter as the steps before this one left it."""
         return BloomFilter(self._shape, merge_words(self._table.before(step)))
 
-    def remember(self, step: int, additions: BloomFilter) -> None:
-        """Store the bits that a step sets."""
-        if additions.shape != self._shape:
-            raise ValueError(f"this run keeps a filter of the shape {self._shape}, not {additions.shape}")
-        self._table.advance(step, additions.words, merge_words)
+    def learn(self, step: int, inserted: DataFrame, key: str, order: str) -> GrowingFilter:
+        """Store the bits that a step's inserted rows set, and return the filter as it grows in that step."""
+        start = self.before(step)
+        new_bits = first_setters(start, inserted, key, order).withColumns(word_of_position())
+        return GrowingFilter(start, self._table.advance(step, new_bits, merge_words).select("position", "set_by"))
 
     def latest(self) -> BloomFilter:
         """The filter after the last stored step."""

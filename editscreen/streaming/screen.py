@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editscreen.defaults import ONLINE_THRESHOLD, SAMPLE_RATE, SEED
+from editscreen.functions.decisions import is_flagged
 from editscreen.model.artifacts import Artifacts
 from editscreen.model.scoring import with_score
 from editscreen.model.trees import Model
 from editscreen.operators.bloom import BloomFilter
 from editscreen.operators.decoding import decode_lines
 from editscreen.operators.edits import scored_layout, usable_edits
-from editscreen.operators.screening import VERDICTS, learn_from_flags, not_blocked, screen, screen_with_feedback
+from editscreen.operators.screening import VERDICTS, not_blocked, screen, screen_with_feedback
 from editscreen.operators.tallies import count_cases
 from editscreen.sources.filter_files import save_filter
 from editscreen.sources.streams import Stream
@@ -92,12 +93,11 @@ class Screen:
         return _read_verdicts(run, columns)
 
     def _judge(self, step: int, scored: DataFrame, order: str, keep: Keep) -> DataFrame:
-        blocklist = self._blocklist.before(step)
         if not self._feedback:
-            return screen(scored, blocklist, order, self._threshold)
+            return screen(scored, self._blocklist.before(step), order, self._threshold)
         scored = keep(scored)
-        growing = learn_from_flags(scored, blocklist, order, self._threshold, keep)
-        self._blocklist.remember(step, growing.additions())
+        flagged = scored.where(is_flagged(threshold=self._threshold))
+        growing = self._blocklist.learn(step, flagged, "username", order)
         return screen_with_feedback(scored, growing, order, self._threshold)
 
 

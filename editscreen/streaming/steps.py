@@ -18,6 +18,13 @@ from editscreen.streaming.runs import Keep, Run, step_cache
 
 _POLL_SECONDS = 0.25
 
+# A step's caches live for seconds: compressing them does not pay, and small ones need few partitions.
+# These go into the stream's own copy of the session, not into the caller's.
+_STEP_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def trigger_for(stream: Stream) -> dict[str, object]:
     """The trigger that runs a stream live or to its present end."""
@@ -29,6 +36,8 @@ def run_stream(stream: Stream, run: Run, process: Callable[[int, DataFrame], Non
 
     def on_batch(batch: DataFrame, number: int) -> None:
         if not run.progress.finished and run.is_due(number):
+            for name, value in _STEP_SETTINGS.items():
+                batch.sparkSession.conf.set(name, value)
             process(number, stream.per_batch(batch, number) if stream.per_batch else batch)
 
     if run.progress.finished:
@@ -48,17 +57,19 @@ class TimedEditStep:
 
     ``handle`` gets the step's number, the timed edits and a cache. It writes the step's outputs and may
     return further counts. Under a ``budget``, a 5-second batch of arrival is taken whole if fewer edits were
-    taken before it, however the batch is spread over steps.
+    taken before it, however the batch is spread over steps. The edits are read several times, so they are
+    cached unless ``cache_edits`` says that scanning them again is cheaper.
     """
 
     run: Run
     titles: TitleMemory
     handle: Callable[[int, DataFrame, Keep], Mapping[str, int] | None]
     budget: int | None = None
+    cache_edits: bool = True
 
     def __call__(self, step: int, arrived: DataFrame) -> None:
         with step_cache() as keep:
-            edits = keep(arrived)
+            edits = keep(arrived) if self.cache_edits else arrived
             counts = offered = count_cases(edits, CLASS_CASES)
             closing_batch = self._closing_batch(edits, offered["total_edits"])
             if closing_batch is not None:

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from editscreen import schemas
-from editscreen.operators.intervals import merge_title_state, with_time_interval
+from editscreen.operators.intervals import with_time_interval
 from editscreen.operators.ordering import Cuts, Ranking, with_running_totals
 from editscreen.operators.skew import HotKeys, lookup
 from editscreen.operators.splits import with_chronological_split, with_stratified_split
-from editscreen.plans import features, inputs
+from editscreen.plans import features
 from editscreen.session import MIN_SLICE_ROWS
 from tests import invented
 from tests.support import assert_same_rows, settings, table_rows
@@ -104,6 +104,6 @@ def test_a_lookup_equals_a_left_join(spark, skewed_edits, either_scale):
     assert_same_rows(lookup(skewed_edits, table, "title", "edit_id"), expected)
 
 
-def test_merging_the_same_edits_again_changes_no_timestamp(spark, odd_tables):
-    once = features.upsert_title_state(spark, odd_tables).drop("action")
-    assert_same_rows(merge_title_state(once, inputs.edits(spark, odd_tables)).drop("action"), once.collect())
+def test_merging_the_same_edits_again_changes_no_timestamp(spark, odd_tables, tmp_path):
+    once, twice = (features.upsert_title_state(spark, odd_tables, str(tmp_path)) for _ in range(2))
+    assert_same_rows(twice, once.replace("inserted", "updated", "action").collect())
