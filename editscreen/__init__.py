@@ -1,3 +1 @@
 """Tell bot edits from human edits in wiki change feeds, on Apache Spark."""
-
-__version__ = "0.1.0"

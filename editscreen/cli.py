@@ -77,7 +77,8 @@ def _run(spark: SparkSession, args: Namespace) -> Run:
 
 
 def _training_inputs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Artifacts, BoostingSettings]:
-    return read_capture(spark, args.capture, args.format), Artifacts(spark, args.artifacts), BoostingSettings(args.trees)
+    capture = read_capture(spark, args.capture, args.format)
+    return capture, Artifacts(spark, args.artifacts), BoostingSettings(args.trees)
 
 
 def _relay(spark: SparkSession, args: Namespace) -> None:

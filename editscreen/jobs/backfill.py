@@ -44,7 +44,11 @@ def salvage(files: DataFrame, rejects: str) -> DataFrame:
 
 
 def bootstrap(
-    feed: DataFrame, lines: Stream, run: Run, settings: BoostingSettings = DEFAULT_BOOSTING, threshold: float = ONLINE_THRESHOLD
+    feed: DataFrame,
+    lines: Stream,
+    run: Run,
+    settings: BoostingSettings = DEFAULT_BOOSTING,
+    threshold: float = ONLINE_THRESHOLD,
 ) -> DataFrame:
     """Capture an archived feed, train a model and seed a blocklist from it, then screen a stream with both.
 

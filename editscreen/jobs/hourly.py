@@ -61,10 +61,9 @@ def rebuild_blocklist_hourly(
     Unlike a filter that only grows, this one never fills up. The edits are read once, into counts per hour
     and account. Returns one row per hour, with the filter it used and the verdicts on its edits.
     """
-    per_account = _with_hour(scored).withColumn("high", is_flagged(threshold=threshold)).groupBy("username", "hour_start")
-    activity = materialize(
-        per_account.agg(*counts({"edits": "true", "human_edits": "NOT bot", "high_scores": "high"})), "hour_start"
-    )
+    marked = _with_hour(scored).withColumn("high", is_flagged(threshold=threshold))
+    cases = {"edits": "true", "human_edits": "NOT bot", "high_scores": "high"}
+    activity = materialize(marked.groupBy("username", "hour_start").agg(*counts(cases)), partition_by="hour_start")
     for hour in filter(run.is_due, _hours(activity)):
         _screen_hour(activity.where(F.col("hour_start") == hour), run, hour, fp_rate)
 

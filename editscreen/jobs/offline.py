@@ -49,19 +49,24 @@ class Training:
         return with_capture_features(rows).withColumn("score", bot_probability(self.model))
 
 
-def train_classifier(capture: DataFrame, artifacts: Artifacts, settings: BoostingSettings = DEFAULT_BOOSTING) -> DataFrame:
+def train_classifier(
+    capture: DataFrame, artifacts: Artifacts, settings: BoostingSettings = DEFAULT_BOOSTING
+) -> DataFrame:
     """Train and publish the classifier. Returns its quality on each split, also saved as a report."""
     training = Training.on_earliest(capture, settings)
     artifacts.save_model(training.model)
-    return artifacts.save_report("quality", score_quality(training.scored(training.capture), ["split"]).drop("mean_score"))
+    quality = score_quality(training.scored(training.capture), ["split"])
+    return artifacts.save_report("quality", quality.drop("mean_score"))
 
 
-def train_to_best_size(capture: DataFrame, artifacts: Artifacts, settings: BoostingSettings = DEFAULT_BOOSTING) -> DataFrame:
+def train_to_best_size(
+    capture: DataFrame, artifacts: Artifacts, settings: BoostingSettings = DEFAULT_BOOSTING
+) -> DataFrame:
     """Train, and publish only as many trees as give the lowest validation loss. Returns the loss curves."""
     training = Training.on_earliest(capture, settings)
     watched = with_capture_features(training.capture.where(F.col("split") != TEST))
-    losses = [F.expr(f"max(log_loss) FILTER (WHERE split = '{split}') AS {split}_loss") for split in (TRAIN, VALIDATION)]
-    curves = artifacts.save_report("loss_curves", loss_by_tree_count(watched, training.model).groupBy("trees").agg(*losses))
+    losses = loss_by_tree_count(watched, training.model).groupBy("trees").pivot("split", [TRAIN, VALIDATION])
+    curves = artifacts.save_report("loss_curves", losses.max("log_loss").toDF("trees", "train_loss", "validation_loss"))
     best = curves.where("validation_loss IS NOT NULL").orderBy("validation_loss", "trees").first()
     kept = best.trees if best else len(training.model)
     artifacts.save_model(training.model[:kept])
@@ -93,7 +98,8 @@ def train_and_seed(
     )
     confirmed = accounts.where("confirmed_edits > 0")
     bots = known_bots(capture).selectExpr("false AS confirmed").union(confirmed.selectExpr("true"))
-    found = artifacts.save_report("bots", bots.agg(*counts({"known_bots": "NOT confirmed", "confirmed_bots": "confirmed"}))).first()
+    bot_counts = bots.agg(*counts({"known_bots": "NOT confirmed", "confirmed_bots": "confirmed"}))
+    found = artifacts.save_report("bots", bot_counts).first()
     log.info("confirmed %d of %d known bots", found.confirmed_bots, found.known_bots)
 
     shape = FilterShape.sized_for(max(found.confirmed_bots, capacity), fp_rate)
@@ -101,7 +107,9 @@ def train_and_seed(
     return blocklist.probe(accounts, "username", row_id=None)
 
 
-def compare_on_test_rows(capture: DataFrame, artifacts: Artifacts, settings: BoostingSettings = DEFAULT_BOOSTING) -> DataFrame:
+def compare_on_test_rows(
+    capture: DataFrame, artifacts: Artifacts, settings: BoostingSettings = DEFAULT_BOOSTING
+) -> DataFrame:
     """Build the model and both Bloom detectors from the same train rows and judge them on the same test rows."""
     training = Training.on_earliest(capture, settings)
     train, test = only(training.capture, TRAIN), only(training.capture, TEST)

@@ -57,7 +57,7 @@ def loss_by_tree_count(featured: DataFrame, model: Model) -> DataFrame:
                 edits[split] = edits.get(split, 0) + int(rows.sum())
                 losses[split] = losses.get(split, 0) + (rows[:, None] * loss_of_case[cases]).sum(axis=0)
         if edits:
-            yield pa.record_batch({"split": list(edits), "edits": list(edits.values()), "losses": list(losses.values())})
+            yield pa.record_batch({"split": [*edits], "edits": [*edits.values()], "losses": [*losses.values()]})
 
     partial = featured.select("split", "bot", *index.features).mapInArrow(
         partial_sums, "split STRING, edits BIGINT, losses ARRAY<DOUBLE>"

@@ -32,7 +32,8 @@ def estimate_capacities(keys: DataFrame, fp_rate: float = FP_RATE) -> DataFrame:
     def measure(kind: str) -> str:
         # Sketches skip the empty string, but not its hash.
         sketch = f"hll_sketch_agg(if(`{kind}` IS NULL, NULL, xxhash64(`{kind}`)), {SKETCH_LOG_BUCKETS})"
-        return f"struct('{kind}' AS key_kind, count(`{kind}`) AS occurrences, hll_sketch_estimate({sketch}) AS estimate)"
+        estimate = f"hll_sketch_estimate({sketch})"
+        return f"struct('{kind}' AS key_kind, count(`{kind}`) AS occurrences, {estimate} AS estimate)"
 
     measured = keys.selectExpr(f"array({', '.join(map(measure, keys.columns))}) AS kinds")
     per_kind = measured.selectExpr("inline(kinds)", f"{fp_rate}D AS fp_rate")
@@ -61,7 +62,8 @@ def fill_over_time(inserted: DataFrame, shape: FilterShape) -> DataFrame:
 def measure_rates(members: DataFrame, visitors: DataFrame, fp_rates: Sequence[float]) -> DataFrame:
     """Build a filter of the members' names at each rate, and count the visitors that it wrongly hits."""
     everyone = members.selectExpr("username", "true AS member").union(visitors.selectExpr("username", "false"))
-    accounts = materialize(everyone.where("username IS NOT NULL").groupBy("username").agg(F.expr("bool_or(member) AS member")))
+    named = everyone.where("username IS NOT NULL")
+    accounts = materialize(named.groupBy("username").agg(F.expr("bool_or(member) AS member")))
     member_count = accounts.where("member").count()
     shapes = {repr(rate): FilterShape.sized_for(member_count, rate) for rate in fp_rates}
     filters = FilterBank(shapes, materialize(FilterBank.of(accounts.where("member"), "username", shapes).words))

@@ -27,22 +27,21 @@ def inspect_records(files: DataFrame) -> DataFrame:
     The reason is null for a good record, and otherwise the first of incomplete, bad_timestamp and bad_label.
     ``record`` keeps the text of the rejected ones.
     """
-    records = files.select("file_id", F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("number", "record"))
-    parsed = F.from_csv("record", _RECORD_SCHEMA, {**DIALECT, "columnNameOfCorruptRecord": "malformed"})
-    typed = (
-        records.where("number > 0")
-        .select("file_id", "record", F.inline(F.array(parsed)))
-        .withColumns(
-            {
-                "timestamp": finite_number("timestamp"),
-                "bot_ground_truth": F.expr("CASE lower(bot_ground_truth) WHEN 'true' THEN true WHEN 'false' THEN false END"),
-                "time_interval": finite_number("time_interval"),
-                "edit_size": number_or_zero("edit_size"),
-            }
-        )
+    texts = F.regexp_extract_all("content", F.lit(_RECORD), 0)
+    records = files.select("file_id", F.posexplode(texts).alias("number", "record")).where("number > 0")
+    fields = F.from_csv("record", _RECORD_SCHEMA, {**DIALECT, "columnNameOfCorruptRecord": "malformed"})
+    label = "CASE lower(bot_ground_truth) WHEN 'true' THEN true WHEN 'false' THEN false END"
+    typed = records.select("file_id", "record", F.inline(F.array(fields))).withColumns(
+        {
+            "timestamp": finite_number("timestamp"),
+            "bot_ground_truth": F.expr(label),
+            "time_interval": finite_number("time_interval"),
+            "edit_size": number_or_zero("edit_size"),
+        }
     )
     reason = f"""
-        CASE WHEN malformed IS NOT NULL OR contains(record, '"') AND record RLIKE r'{_ENDS_INSIDE_QUOTES}' THEN 'incomplete'
+        CASE WHEN malformed IS NOT NULL THEN 'incomplete'
+             WHEN contains(record, '"') AND record RLIKE r'{_ENDS_INSIDE_QUOTES}' THEN 'incomplete'
              WHEN timestamp IS NULL THEN 'bad_timestamp'
              WHEN bot_ground_truth IS NULL THEN 'bad_label'
         END"""

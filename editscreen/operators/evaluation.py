@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editscreen.functions.decisions import is_predicted_bot, log_loss
+from editscreen.operators.tallies import counts
 
 OUTCOMES = {
     "tp": "bot AND predicted",
@@ -42,19 +43,17 @@ def with_metrics(outcomes: DataFrame) -> DataFrame:
     return outcomes.selectExpr("*", *metrics)
 
 
-def detector_quality(predictions: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
+def detector_quality(predictions: DataFrame, by: Sequence[str] = (), **further: Column) -> DataFrame:
     """Edit counts, outcomes and metrics of the column ``predicted`` per group, with any further aggregates."""
-    outcomes = (F.expr(f"count_if({case}) AS {name}") for name, case in OUTCOMES.items())
-    counted = predictions.groupBy(*by).agg(*outcomes, *also)
-    return with_metrics(counted).selectExpr(
-        *by, "tp + fp + fn + tn AS edits", "tp + fn AS bot_edits", *QUALITY_COLUMNS, *counted.columns[len(by) + len(OUTCOMES) :]
-    )
+    counted = predictions.groupBy(*by).agg(*counts(OUTCOMES), *(value.alias(name) for name, value in further.items()))
+    totals = ("tp + fp + fn + tn AS edits", "tp + fn AS bot_edits")
+    return with_metrics(counted).selectExpr(*by, *totals, *QUALITY_COLUMNS, *further)
 
 
 def score_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The same for the column ``score`` under the offline threshold, with its log loss and mean."""
-    means = [F.avg(log_loss()).alias("log_loss"), F.expr("avg(score) AS mean_score")]
-    return detector_quality(scored.withColumn("predicted", is_predicted_bot()), by, means)
+    predictions = scored.withColumn("predicted", is_predicted_bot())
+    return detector_quality(predictions, by, log_loss=F.avg(log_loss()), mean_score=F.avg("score"))
 
 
 def confusion_cells(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -100,4 +99,5 @@ def outcomes_gated_by(scored: DataFrame, known: DataFrame) -> DataFrame:
     counted = predictions.groupBy("bot", "predicted", F.expr(f"if({OUTCOMES['tp']}, `user`, NULL) AS username")).count()
     marked = counted.join(known.selectExpr("username", "true AS known"), "username", "left")
     cases = {**OUTCOMES, "tp": f"{OUTCOMES['tp']} AND known", "uncounted": f"{OUTCOMES['tp']} AND known IS NULL"}
-    return marked.selectExpr(*(f"coalesce(sum(count) FILTER (WHERE {case}), 0) AS {name}" for name, case in cases.items()))
+    totals = (f"coalesce(sum(count) FILTER (WHERE {case}), 0) AS {name}" for name, case in cases.items())
+    return marked.selectExpr(*totals)

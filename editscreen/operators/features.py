@@ -42,4 +42,5 @@ def learn_vocabulary(split_capture: DataFrame) -> DataFrame:
 def with_token_counts(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Add ``token_counts``: 1 or 0 for each token of a vocabulary, in its order. Other tokens are ignored."""
     flags = keyword_flags()
-    return rows.withColumn("token_counts", F.array(*(flags[flag_name(token)] for token in vocabulary)).cast("ARRAY<INT>"))
+    token_counts = F.array(*(flags[flag_name(token)] for token in vocabulary))
+    return rows.withColumn("token_counts", token_counts.cast("ARRAY<INT>"))

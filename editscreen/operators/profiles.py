@@ -49,7 +49,8 @@ def bot_share_by_keywords(capture: DataFrame) -> DataFrame:
 
 def feature_distributions(featured: DataFrame) -> DataFrame:
     """Exact counts and extremes, and approximate quantiles, of each numeric feature for each ``label``."""
-    values = featured.withColumn("label", F.expr("int(bot)")).unpivot("label", list(NUMERIC_FEATURES), "feature", "value")
+    labelled = featured.withColumn("label", F.expr("int(bot)"))
+    values = labelled.unpivot("label", list(NUMERIC_FEATURES), "feature", "value")
     fractions = ", ".join(f"{fraction}D" for fraction in QUANTILES.values())
     summary = values.groupBy("label", "feature").agg(
         *counts({"present": "value IS NOT NULL", "missing": "value IS NULL", "negative": "value < 0"}),
@@ -57,7 +58,8 @@ def feature_distributions(featured: DataFrame) -> DataFrame:
         F.expr("max(value) AS largest"),
         F.expr(f"percentile_approx(value, array({fractions}), {QUANTILE_ACCURACY}) AS quantiles"),
     )
-    return summary.selectExpr("* EXCEPT (quantiles)", *(f"quantiles[{n}] AS {name}" for n, name in enumerate(QUANTILES)))
+    quantiles = (f"quantiles[{index}] AS {name}" for index, name in enumerate(QUANTILES))
+    return summary.selectExpr("* EXCEPT (quantiles)", *quantiles)
 
 
 def classes_by_signature(signed: DataFrame) -> DataFrame:

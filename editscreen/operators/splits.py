@@ -1,7 +1,8 @@
 """Exact splits of a capture into rows to train on and rows to hold out.
 
 Only the keys at which a split ends are computed. Membership is then a comparison with those keys, so the
-capture itself is neither sorted nor shuffled.
+capture itself is neither sorted nor shuffled. A split capture names each row's side in ``split``, and says the
+same in the flags ``in_train``, ``in_validation`` and ``in_test``.
 """
 
 from __future__ import annotations
@@ -27,16 +28,23 @@ _TIME_ORDER = ("timestamp", "row_id")
 
 
 def only(split_rows: DataFrame, split: str) -> DataFrame:
-    """The rows of one split."""
-    return split_rows.where(f"split = '{split}'")
+    """The rows of one split. Unlike a test of its name, this condition lets a scan skip the other rows."""
+    return split_rows.where(f"in_{split}")
 
 
 def _last_ranks(row_count: int, train: Fraction, validation: Fraction) -> tuple[int, int]:
     return math.floor(row_count * train), math.floor(row_count * (train + validation))
 
 
-def _split_name(through_train: Column, through_validation: Column) -> Column:
-    return F.when(through_train, TRAIN).when(through_validation, VALIDATION).otherwise(TEST)
+def _with_split(rows: DataFrame, through_train: Column, through_validation: Column) -> DataFrame:
+    return rows.withColumns(
+        {
+            "split": F.when(through_train, TRAIN).when(through_validation, VALIDATION).otherwise(TEST),
+            f"in_{TRAIN}": through_train,
+            f"in_{VALIDATION}": ~through_train & through_validation,
+            f"in_{TEST}": ~through_validation,
+        }
+    )
 
 
 def with_chronological_split(
@@ -46,14 +54,16 @@ def with_chronological_split(
     ranking = Ranking(capture, _TIME_ORDER)
     last_ranks = _last_ranks(ranking.row_count, train, validation)
     last_keys = ranking.keys_at(last_ranks)
-    return capture.withColumn("split", _split_name(*(up_to(_TIME_ORDER, last_keys.get(rank)) for rank in last_ranks)))
+    return _with_split(capture, *(up_to(_TIME_ORDER, last_keys.get(rank)) for rank in last_ranks))
 
 
-def with_time_rank(capture: DataFrame, train: Fraction = TRAIN_SHARE, validation: Fraction = VALIDATION_SHARE) -> DataFrame:
+def with_time_rank(
+    capture: DataFrame, train: Fraction = TRAIN_SHARE, validation: Fraction = VALIDATION_SHARE
+) -> DataFrame:
     """Add ``time_rank``, each row's place in time counted from 1, and the ``split`` that follows from it."""
     ranking = Ranking(capture, _TIME_ORDER)
     last_ranks = _last_ranks(ranking.row_count, train, validation)
-    return ranking.ranked("time_rank").withColumn("split", _split_name(*(F.col("time_rank") <= rank for rank in last_ranks)))
+    return _with_split(ranking.ranked("time_rank"), *(F.col("time_rank") <= rank for rank in last_ranks))
 
 
 def with_stratified_split(capture: DataFrame, test: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
@@ -70,4 +80,4 @@ def with_stratified_split(capture: DataFrame, test: Fraction = TEST_SHARE, seed:
     before_train, last_train = test_rows - test_bots, humans + bots - test_bots
     keys = Ranking(drawn, order, humans + bots).keys_at([before_train, last_train])
     in_train = ~up_to(order, keys.get(before_train)) & up_to(order, keys.get(last_train))
-    return drawn.withColumn("split", F.when(in_train, TRAIN).otherwise(TEST)).drop("_draw")
+    return _with_split(drawn, in_train, in_train).drop("_draw")

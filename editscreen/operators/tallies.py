@@ -85,7 +85,8 @@ def _with_false_positive_share(hit_counts: DataFrame) -> DataFrame:
 def errors_by_filter(edits: DataFrame, filters: FilterBank) -> DataFrame:
     """For every filter, even without edits, the bot edits that it catches and the human edits that it hits."""
     probed = filters.probe(edits_per_name(edits), "username").unionByName(filters.names(), allowMissingColumns=True)
-    return _with_false_positive_share(probed.groupBy("filter_name").agg(*sums(["bot_edits", "human_edits"]), *_hit_sums()))
+    per_filter = probed.groupBy("filter_name").agg(*sums(["bot_edits", "human_edits"]), *_hit_sums())
+    return _with_false_positive_share(per_filter)
 
 
 def final_report(edits: DataFrame, fp_rate: float = FP_RATE) -> DataFrame:

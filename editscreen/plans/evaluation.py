@@ -44,7 +44,8 @@ def gated_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confirmed_bots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known bots that the logged scores also caught in live traffic."""
-    return evaluation.confirmed_known_bots(inputs.logged_predictions(spark, data_dir), inputs.bot_names(spark, data_dir))
+    predictions = inputs.logged_predictions(spark, data_dir)
+    return evaluation.confirmed_known_bots(predictions, inputs.bot_names(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

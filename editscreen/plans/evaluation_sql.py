@@ -47,7 +47,8 @@ FROM (SELECT unnest(range(101))::INT AS threshold_pct) LEFT JOIN predictions ON
 GROUP BY threshold_pct"""
 
 _CAPTURE_FEATURES = f"""
-SELECT row_id AS id, time_interval, coalesce({finite_number("edit_size")}, 0) AS edit_size, comment FROM captured_edits"""
+SELECT row_id AS id, time_interval, coalesce({finite_number("edit_size")}, 0) AS edit_size, comment
+FROM captured_edits"""
 
 LOSS_BY_TREE_COUNT = f"""
 WITH RECURSIVE {SPLIT_CAPTURE}, {leaves(_CAPTURE_FEATURES)},

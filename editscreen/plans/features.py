@@ -48,7 +48,8 @@ def upsert_title_state(spark: SparkSession, data_dir: str, output: str | None =
 
 def comment_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event's comment, reduced to the keywords that hint at automated editing."""
-    return read_table(spark, data_dir, "edit_events").select("edit_id", keywords.comment_keywords().alias("comment_keywords"))
+    events = read_table(spark, data_dir, "edit_events")
+    return events.select("edit_id", keywords.comment_keywords().alias("comment_keywords"))
 
 
 def edit_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +87,5 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random 90/10 split of the capture with the same bot share on both sides."""
-    return with_stratified_split(inputs.capture(spark, data_dir)).selectExpr("row_id", "int(bot_ground_truth) AS label", "split")
+    capture = with_stratified_split(inputs.capture(spark, data_dir))
+    return capture.selectExpr("row_id", "int(bot_ground_truth) AS label", "split")

@@ -61,7 +61,8 @@ def bloom_rate_sweep(
 
 def bloom_fill_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast an empty filter of the deployed size would fill up if every bot edit were inserted."""
-    return capacity.fill_over_time(inputs.edits(spark, data_dir).where("bot"), inputs.deployed_filter(spark, data_dir).shape)
+    shape = inputs.deployed_filter(spark, data_dir).shape
+    return capacity.fill_over_time(inputs.edits(spark, data_dir).where("bot"), shape)
 
 
 def bloom_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -112,8 +113,9 @@ def bloom_merge(spark: SparkSession, data_dir: str, output: str | None = None) -
 
     ``single_hits`` counts the filters that block an account on their own; at 0, only the merge does.
     """
+    output = output or output_folder(spark, "blocklist")
     replicas = _sound_filters(spark, data_dir).like(DEPLOYED_FILTER)
-    merged = filter_files.save_filter(replicas.merged_into(DEPLOYED_FILTER), output or output_folder(spark, "blocklist"))
+    merged = filter_files.save_filter(replicas.merged_into(DEPLOYED_FILTER), output)
     blocked = merged.probe(_active_accounts(spark, data_dir), "username", row_id=None).where("hit").drop("hit")
     return replicas.probe(blocked, "username").groupBy("username", "edits").agg(F.expr("count_if(hit) AS single_hits"))
 
@@ -121,10 +123,12 @@ def bloom_merge(spark: SparkSession, data_dir: str, output: str | None = None) -
 def name_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out rows, tested against a filter of the bot names seen in training."""
     capture = inputs.split_capture(spark, data_dir)
-    return detect_by_name(only(capture, TRAIN), only(capture, TEST)).select("row_id", "username", "bot_ground_truth", "hit")
+    tested = detect_by_name(only(capture, TRAIN), only(capture, TEST))
+    return tested.select("row_id", "username", "bot_ground_truth", "hit")
 
 
 def signature_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out rows, tested against a filter of the bot signatures seen in training."""
     capture = inputs.split_capture(spark, data_dir)
-    return detect_by_signature(only(capture, TRAIN), only(capture, TEST)).select("row_id", "bot_ground_truth", "hit")
+    tested = detect_by_signature(only(capture, TRAIN), only(capture, TEST))
+    return tested.select("row_id", "bot_ground_truth", "hit")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from editscreen import schemas
 from editscreen.functions.sampling import in_sample
@@ -38,8 +37,10 @@ def sample_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable events as plain rows with a 0/1 label, a size and a clock time."""
-    labelled = inputs.edits(spark, data_dir).withColumns({"label": F.expr("int(bot)"), "formatted_time": formatted_time()})
-    return labelled.select("edit_id", "title", "username", "timestamp", "label", "comment", "edit_size", "formatted_time")
+    edits = inputs.edits(spark, data_dir).withColumn("formatted_time", formatted_time())
+    return edits.selectExpr(
+        "edit_id", "title", "username", "timestamp", "int(bot) AS label", "comment", "edit_size", "formatted_time"
+    )
 
 
 def load_capture_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

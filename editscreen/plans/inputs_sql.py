@@ -1,8 +1,7 @@
 """Building blocks of the DuckDB SQL that restates the queries, over views named like the tables.
 
 The SQL is written to be obviously right, not to scale: it uses plain windows, walks every tree and hashes
-byte by byte. Constants and functions in upper or lower case alike give common table expressions or parts of
-a select list.
+byte by byte. Each block is a list of common table expressions or a part of a select list.
 """
 
 from __future__ import annotations
@@ -110,10 +109,12 @@ def positions(name: str, rows: str) -> str:
     block = " + ".join(f"coalesce(bytes[4 * b + {i + 1}], 0) * {256**i}" for i in range(4))
     return f"""{name} AS (
     WITH encoded AS (
-        SELECT *, list_transform(regexp_extract_all(hex(encode(username)), '..'), lambda x: ('0x' || x)::BIGINT) AS bytes
+        SELECT *, list_transform(regexp_extract_all(hex(encode(username)), '..'), lambda x: ('0x' || x)::BIGINT)
+                  AS bytes
         FROM ({rows})),
     blocks AS (
-        SELECT *, list_transform(range(len(bytes) // 4 + 1), lambda b: {_times(block, 0xCC9E2D51)}) AS raw FROM encoded),
+        SELECT *, list_transform(range(len(bytes) // 4 + 1), lambda b: {_times(block, 0xCC9E2D51)}) AS raw
+        FROM encoded),
     seeded AS (
         SELECT *, list_transform(raw, lambda k: {_times(_rotated("k", 15), 0x1B873593)}) AS mixed,
                unnest(range(hash_count)) AS seed
@@ -156,7 +157,8 @@ growing_hits AS (
 
 def leaves(rows: str) -> str:
     """The leaf value that each ``id`` reaches in each tree. It needs WITH RECURSIVE."""
-    by_name = " ".join(f"WHEN '{name}' THEN {name}" for name in ["time_interval", "edit_size", *(f"kw_{t}" for t in TOKENS)])
+    features = ["time_interval", "edit_size", *(f"kw_{token}" for token in TOKENS)]
+    by_name = " ".join(f"WHEN '{name}' THEN {name}" for name in features)
     return f"""featured AS MATERIALIZED (SELECT id, time_interval, edit_size, {keyword_flags()} FROM ({rows})),
 splits AS MATERIALIZED (
     SELECT tree_id, unnest(range(len(threshold)))::INT AS node, unnest(split_feature) AS feature,
@@ -176,7 +178,8 @@ leaves AS (
 
 SCORED = f"""{leaves("SELECT edit_id AS id, time_interval, coalesce(edit_size, 0) AS edit_size, comment FROM edits")},
 scored AS MATERIALIZED (
-    FROM edits JOIN (SELECT id AS edit_id, 1 / (1 + exp(-sum(leaf))) AS score FROM leaves GROUP BY id) USING (edit_id))"""
+    FROM edits
+    JOIN (SELECT id AS edit_id, 1 / (1 + exp(-sum(leaf))) AS score FROM leaves GROUP BY id) USING (edit_id))"""
 
 
 def _field(key: str, of: str = "entries") -> str:
@@ -185,13 +188,15 @@ def _field(key: str, of: str = "entries") -> str:
 
 def inspected(lines: str) -> str:
     """Lines with the ``reason`` why they are not valid, and the valid ones as ``decoded`` edits."""
+    keys = ("title", "user", "timestamp", "bot", "comment", "length")
     outside_strings = r"""regexp_replace(value, '"([^"\\]|\\.)*"', '""', 'g')"""
     lenient = rf"regexp_matches({outside_strings}, '(?i)nan|inf|,\s*[}}\]]')"
     return f"""objects AS (
-    SELECT *, CASE WHEN json_valid(value) AND NOT {lenient} AND regexp_matches(value, '^\\s*{{') THEN value::JSON END AS event
+    SELECT *, CASE WHEN json_valid(value) AND NOT {lenient} AND regexp_matches(value, '^\\s*{{')
+                   THEN value::JSON END AS event
     FROM ({lines})),
 fields AS (
-    SELECT *, {", ".join(f"{_field(key)} AS raw_{key}" for key in ("title", "user", "timestamp", "bot", "comment", "length"))}
+    SELECT *, {", ".join(f"{_field(key)} AS raw_{key}" for key in keys)}
     FROM (SELECT *, (SELECT list({{key: e.key, value: e.value}} ORDER BY e.id) FROM json_each(event) e) AS entries
           FROM objects)),
 lengths AS (

@@ -63,7 +63,8 @@ def exact_blocklist_screen(spark: SparkSession, data_dir: str, output: str | Non
 
 def hourly_blocklist_rebuild(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The verdicts per hour on logged scores if the filter is rebuilt every hour instead of filling up."""
-    return rebuild_blocklist_hourly(inputs.logged_predictions(spark, data_dir), inputs.run(spark, output, "hourly-blocklist"))
+    run = inputs.run(spark, output, "hourly-blocklist")
+    return rebuild_blocklist_hourly(inputs.logged_predictions(spark, data_dir), run)
 
 
 def export_scored_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -38,8 +38,8 @@ def _fresh_run(spark: SparkSession, output: str | None, purpose: str) -> Run:
     return Run(spark, output or output_folder(spark, purpose), fresh=True)
 
 
-def _lines(spark: SparkSession, data_dir: str, *leading_order: str) -> Stream:
-    return replay(read_table(spark, data_dir, "edit_lines"), [*leading_order, "line_id"])
+def _lines(spark: SparkSession, data_dir: str, order: Sequence[str] = ("line_id",)) -> Stream:
+    return replay(read_table(spark, data_dir, "edit_lines"), order)
 
 
 def _events(spark: SparkSession, data_dir: str, *fields: str, order: Sequence[str] = ("edit_id",)) -> Stream:
@@ -58,7 +58,8 @@ def relay_feed_stream(spark: SparkSession, data_dir: str, output: str | None = N
 
 def stream_line_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How many lines of each 5-second batch are usable."""
-    return monitor_lines(inputs.unordered_stream(spark, data_dir, "edit_lines"), _fresh_run(spark, output, "line-monitor"))
+    lines = inputs.unordered_stream(spark, data_dir, "edit_lines")
+    return monitor_lines(lines, _fresh_run(spark, output, "line-monitor"))
 
 
 def stream_running_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -72,9 +73,12 @@ def capture_stream(spark: SparkSession, data_dir: str, output: str | None = None
     return capture_lines(_lines(spark, data_dir), _fresh_run(spark, output, "capture")).drop("received_at")
 
 
-def capture_until_budget(spark: SparkSession, data_dir: str, output: str | None = None, budget: int = EDIT_BUDGET) -> DataFrame:
+def capture_until_budget(
+    spark: SparkSession, data_dir: str, output: str | None = None, budget: int = EDIT_BUDGET
+) -> DataFrame:
     """Capture until a budget of edits is used up, and return the counts of each captured 5-second batch."""
-    captured = capture_lines(_lines(spark, data_dir, "received_at"), _fresh_run(spark, output, "capture"), budget=budget)
+    lines = _lines(spark, data_dir, order=["received_at", "line_id"])
+    captured = capture_lines(lines, _fresh_run(spark, output, "capture"), budget=budget)
     progress = progress_by_batch(captured.withColumnRenamed("bot_ground_truth", "bot"))
     return progress.selectExpr("batch_start", *CLASS_CASES, "running_total AS captured_so_far")
 

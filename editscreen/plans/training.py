@@ -70,6 +70,8 @@ def train_stratified(spark: SparkSession, data_dir: str, settings: BoostingSetti
     return tested.selectExpr("row_id", "username", "int(bot) AS label", "score", "int(predicted) AS pred")
 
 
-def hourly_retrain_backtest(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_BOOSTING) -> DataFrame:
+def hourly_retrain_backtest(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_BOOSTING
+) -> DataFrame:
     """What hourly retraining would have scored: each hour by a model that saw only the hours before it."""
     return backtest_retraining(with_edit_features(inputs.timed_edits(spark, data_dir)), settings)

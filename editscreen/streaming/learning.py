@@ -40,7 +40,8 @@ def grow_blocklist(events: Stream, run: Run, blocklist: BloomFilter) -> DataFram
             growing = memory.learn(step, edits.where("bot"), "username", "edit_id")
             gains = growing.new_bits.groupBy(F.col("set_by").alias("edit_id")).agg(F.expr("count(*) AS new_bits"))
             tested = growing.probe(edits, "username", "edit_id").drop("username").join(gains, "edit_id", "left")
-            batches = run.append("batches", step, tested.groupBy("batch_start").agg(*counts(GROWTH_CASES), *sums(["new_bits"])))
+            per_batch = tested.groupBy("batch_start").agg(*counts(GROWTH_CASES), *sums(["new_bits"]))
+            batches = run.append("batches", step, per_batch)
         run.record(step, batches.agg(*sums(reported)).first().asDict())
 
     columns = ("edit_id", "username", "bot", batch_start().alias("batch_start"))

@@ -42,13 +42,16 @@ class StateTable:
         """Store a step's changes and return them as stored. ``fold`` reduces several steps to one row per key."""
         pieces, this_step = self._pieces_before(step), F.expr(f"{step}L")
         self._own.keep_only(set(pieces))
-        changed = f"{self._folder}/{_CHANGES}{step}"
+        changed = self._piece(_CHANGES, step)
         self._own.write_once(changed, changes.withColumn("step", this_step).write.parquet)
         if len(pieces) + 1 >= self._compact_every:
             snapshot = fold(self._read([*pieces, changed])).withColumn("step", this_step)
-            self._own.write_once(f"{self._folder}/{_SNAPSHOT}{step}", snapshot.write.parquet)
+            self._own.write_once(self._piece(_SNAPSHOT, step), snapshot.write.parquet)
         return self._spark.read.schema(changes.schema).parquet(changed)
 
+    def _piece(self, kind: str, step: int) -> str:
+        return f"{self._folder}/{kind}{step}"
+
     def _read(self, pieces: list[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*pieces)
 
@@ -56,9 +59,9 @@ class StateTable:
         def steps_of(kind: str) -> list[int]:
             return [number for number in folders.entry_numbers(self._spark, self._folder, kind) if number < step]
 
-        snapshot = steps_of(_SNAPSHOT)[-1:]
-        changes = [number for number in steps_of(_CHANGES) if not snapshot or number > snapshot[0]]
-        return [f"{self._folder}/{kind}{n}" for kind, steps in ((_SNAPSHOT, snapshot), (_CHANGES, changes)) for n in steps]
+        snapshots = steps_of(_SNAPSHOT)[-1:]
+        changes = [number for number in steps_of(_CHANGES) if not snapshots or number > snapshots[0]]
+        return [self._piece(_SNAPSHOT, n) for n in snapshots] + [self._piece(_CHANGES, n) for n in changes]
 
 
 def _latest_per_title(memory: DataFrame) -> DataFrame:
@@ -80,8 +83,9 @@ class TitleMemory:
 
     def with_intervals(self, step: int, edits: DataFrame, row_count: int) -> DataFrame:
         """Add ``time_interval`` to a step's edits, continuing from the steps before it."""
-        memory = self._table.before(step)
-        timed = with_time_interval(edits, self._order, memory=memory, forget_after=self.forget_after, row_count=row_count)
+        timed = with_time_interval(
+            edits, self._order, memory=self._table.before(step), forget_after=self.forget_after, row_count=row_count
+        )
         return timed.drop("from_state")
 
     def remember(self, step: int, edits: DataFrame) -> None:

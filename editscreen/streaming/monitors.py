@@ -33,7 +33,8 @@ def monitor_lines(lines: Stream, run: Run) -> DataFrame:
         stored = run.append("batches", step, inspected.groupBy("batch_start").agg(*counts(LINE_CASES)))
         run.record(step, stored.agg(*sums(LINE_CASES)).first().asDict())
 
-    run_stream(lines.transform(lambda rows: inspect_lines(rows).select(batch_start().alias("batch_start"), "reason")), run, count)
+    reasons = lines.transform(lambda rows: inspect_lines(rows).select(batch_start().alias("batch_start"), "reason"))
+    run_stream(reasons, run, count)
     return read_batch_counts(run, list(LINE_CASES))
 
 

@@ -65,8 +65,9 @@ class Run:
         self.spark = spark
         self.folder = folders.open_version(spark, output, fresh)
         self._on_progress = on_progress
-        recorded = folders.entry_numbers(spark, self.path(_PROGRESS), _STEP_PREFIX, ".json")
-        self.progress = Progress(**folders.read_record(spark, self._record_path(recorded[-1]))) if recorded else Progress()
+        self.progress = Progress()
+        if recorded := folders.entry_numbers(spark, self.path(_PROGRESS), _STEP_PREFIX, ".json"):
+            self.progress = Progress(**folders.read_record(spark, self._record_path(recorded[-1])))
 
     def path(self, name: str, step: int | None = None) -> str:
         """The folder of a named output, or of one step's share of it."""
@@ -99,7 +100,9 @@ class Run:
         folders.write_record(self.spark, path, choice)
         return folders.read_record(self.spark, path)
 
-    def record(self, step: int, counts: Mapping[str, int], closing_batch: int | None = None, finished: bool = False) -> None:
+    def record(
+        self, step: int, counts: Mapping[str, int], closing_batch: int | None = None, finished: bool = False
+    ) -> None:
         """Mark a step as complete and report it."""
         totals = {**self.progress.totals, **{name: self.total(name) + count for name, count in counts.items()}}
         progress = Progress(step, counts, totals, closing_batch, finished)

@@ -56,7 +56,9 @@ class Screen:
         self._run, self._model, self._threshold, self._feedback = run, model, threshold, feedback
         self._blocklist = FilterMemory(run, blocklist)
 
-    def lines(self, lines: Stream, sample_rate: float = SAMPLE_RATE, seed: int = SEED, budget: int | None = None) -> DataFrame:
+    def lines(
+        self, lines: Stream, sample_rate: float = SAMPLE_RATE, seed: int = SEED, budget: int | None = None
+    ) -> DataFrame:
         """Screen a sample of JSON lines. Edits that are not blocked also go to the folder ``scored_csv``."""
 
         def publish(step: int, verdicts: DataFrame) -> None:
@@ -101,7 +103,9 @@ class Screen:
         return screen_with_feedback(scored, growing, order, self._threshold)
 
 
-def screen_with_latest(events: Stream, run: Run, artifacts: Artifacts, threshold: float = ONLINE_THRESHOLD) -> DataFrame:
+def screen_with_latest(
+    events: Stream, run: Run, artifacts: Artifacts, threshold: float = ONLINE_THRESHOLD
+) -> DataFrame:
     """Screen each micro-batch with the newest published model and blocklist, picking them up as they appear.
 
     Every verdict names the ``model_version`` and ``filter_version`` behind it, and a repeated micro-batch

@@ -74,7 +74,8 @@ def reason_to_reject(line):
         return "no_title"
     if event.get("timestamp") is None:
         return "no_timestamp"
-    kinds = {"bot": [bool], "timestamp": [int, float], "title": [str], "user": [str], "comment": [str], "length": [dict]}
+    kinds = {"bot": [bool], "timestamp": [int, float], "length": [dict]}
+    kinds |= dict.fromkeys(["title", "user", "comment"], [str])
     if any(event.get(key) is not None and type(event[key]) not in allowed for key, allowed in kinds.items()):
         return "wrong_type"
     ends = [(event.get("length") or {}).get(end) for end in ("old", "new")]
@@ -84,7 +85,7 @@ def reason_to_reject(line):
 def events_of_lines(lines):
     """The valid lines as events, with the line id as edit id."""
     valid = [line for line in lines if not reason_to_reject(line["value"])]
-    return [{**json.loads(line["value"]), "edit_id": line["line_id"], "received_at": line["received_at"]} for line in valid]
+    return [{**json.loads(line["value"]), **line, "edit_id": line["line_id"]} for line in valid]
 
 
 def timed_edits(events):

@@ -31,7 +31,8 @@ COMMENTS = [
     " ｂｏｔ and bоt are look-alikes ",
     "x" * 5000 + " fix",
 ]
-SIZES = [None, "", "0", "-20", "300", " 7 ", "+5", "-3.5", "1e3", ".5", "5.", "NaN", "n/a", "1,024", "1e999", "12d", "−8"]
+SIZES = [None, "", "0", "-20", "300", " 7 ", "+5", "-3.5", "1e3", ".5", "5."]
+SIZES += ["NaN", "n/a", "1,024", "1e999", "12d", "−8"]
 
 _WELL_FORMED = '"title":"Hot","bot":true,"timestamp":1700000000'
 ODD_LINES = [
@@ -174,7 +175,8 @@ def lines(chance, count):
     rows = []
     for event in events(chance, count):
         line_id, received_at = event.pop("edit_id"), event.pop("received_at")
-        rows.append({"line_id": line_id, "received_at": received_at, "value": json.dumps(event, ensure_ascii=line_id % 2)})
+        text = json.dumps(event, ensure_ascii=line_id % 2)
+        rows.append({"line_id": line_id, "received_at": received_at, "value": text})
     for row, odd in zip(chance.sample(rows, len(ODD_LINES)), ODD_LINES):
         row["value"] = odd
     return rows
@@ -280,7 +282,10 @@ def odd_tables():
     chance = random.Random(2024)
     edit_events = events(chance, 400)
     scores = [None, 0.0, 0.07, 0.1, 0.1, 0.15, 0.2, 0.2, 0.29, 0.5, 0.57, 0.995, 1.0]
-    logged = [{"edit_id": row["edit_id"] + chance.choice([0] * 9 + [1]), "score": chance.choice(scores)} for row in edit_events]
+    logged = [
+        {"edit_id": row["edit_id"] + chance.choice([0] * 9 + [1]), "score": chance.choice(scores)}
+        for row in edit_events
+    ]
     return {
         "feed_lines": _feed(chance),
         "edit_lines": lines(chance, 600),
@@ -290,5 +295,7 @@ def odd_tables():
         "logged_scores": logged + logged[:50] + logged[:1] * 200,
         "title_state": [{"title": title, "last_timestamp": 1710046800.0} for title in ["Gone", *TITLES[1:20]]],
         "stored_filters": _stored_filters(),
-        "model_trees": [{"tree_id": 10 * n - 5, **random_tree(chance, leaves)} for n, leaves in enumerate([2, 5, 31, 64, 9])],
+        "model_trees": [
+            {"tree_id": 10 * n - 5, **random_tree(chance, leaves)} for n, leaves in enumerate([2, 5, 31, 64, 9])
+        ],
     }

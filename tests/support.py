@@ -110,4 +110,5 @@ def set_bits(bloom):
 
 def deployed_bits(data_dir):
     """A data folder's blocklist, read without the library."""
-    return BitSet.stored(next(row for row in table_rows(data_dir, "stored_filters") if row["filter_name"] == "blocklist"))
+    stored = table_rows(data_dir, "stored_filters")
+    return BitSet.stored(next(row for row in stored if row["filter_name"] == "blocklist"))

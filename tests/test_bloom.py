@@ -19,7 +19,9 @@ from tests import by_hand, invented
 from tests.by_hand import BitSet
 from tests.support import assert_same_rows, deployed_bits, set_bits, table_rows
 
-few_examples = settings(max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+few_examples = settings(
+    max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 
 
 def named(spark, names):
@@ -37,13 +39,15 @@ def test_murmur3_gives_the_published_values(spark):
 @given(st.lists(st.text(), min_size=60, max_size=100))
 def test_murmur3_is_standard_for_any_text_and_seed(spark, texts):
     hashed = with_murmur3(named(spark, texts), "name", [f"hash{seed}" for seed in range(12)])
-    assert_same_rows(hashed.drop("id"), [(text, *(by_hand.murmur3(text, seed) for seed in range(12))) for text in texts])
+    expected = [(text, *(by_hand.murmur3(text, seed) for seed in range(12))) for text in texts]
+    assert_same_rows(hashed.drop("id"), expected)
 
 
 def test_building_extending_and_probing_equal_a_set_of_bits(spark, either_scale):
     members, shape = [f"bot {n}" for n in range(100)], FilterShape.sized_for(100)
     expected = BitSet.holding(members)
-    bloom = BloomFilter.of(named(spark, [None, *members[:60]]), "name", shape).insert(named(spark, members[40:]), "name")
+    partial = BloomFilter.of(named(spark, [None, *members[:60]]), "name", shape)
+    bloom = partial.insert(named(spark, members[40:]), "name")
     assert set_bits(bloom) == expected.bits
 
     visitors = [None, "", *members, *(f"human {n}" for n in range(300)), *["bot 1"] * 200]
@@ -54,7 +58,8 @@ def test_building_extending_and_probing_equal_a_set_of_bits(spark, either_scale)
 
 def test_filters_of_different_shapes_cannot_be_merged(spark):
     with pytest.raises(ValueError, match="cannot merge"):
-        BloomFilter.empty(spark, FilterShape(480, 4, 0.1)).merge(BloomFilter.empty(spark, FilterShape(480, 4, 0.1, XXHASH64)))
+        other_hash = FilterShape(480, 4, 0.1, XXHASH64)
+        BloomFilter.empty(spark, FilterShape(480, 4, 0.1)).merge(BloomFilter.empty(spark, other_hash))
 
 
 def test_a_filter_of_half_a_trillion_bits_uses_all_of_them(spark):
@@ -67,7 +72,8 @@ def test_a_filter_of_half_a_trillion_bits_uses_all_of_them(spark):
 @pytest.mark.parametrize("size", [7, 64, 300])
 def test_growing_while_probing_equals_a_loop_over_the_rows(spark, either_scale, size):
     chance = random.Random(size)
-    rows = [(3 * n - 50, chance.choice(["hot"] * 40 + [*map(str, range(80))]), chance.random() < 0.15) for n in range(300)]
+    names = ["hot"] * 40 + [*map(str, range(80))]
+    rows = [(3 * n - 50, chance.choice(names), chance.random() < 0.15) for n in range(300)]
     expected, at_start, answers = BitSet(size, 3), BitSet(size, 3), []
     for bloom in (expected, at_start):
         bloom.insert("1")
@@ -104,7 +110,8 @@ def test_a_large_filter_is_saved_in_segments_and_refused_if_one_is_wrong(spark,
     loaded = load_filter(spark, str(tmp_path / "saved"))
     assert (loaded.shape, set_bits(loaded)) == (bloom.shape, set_bits(bloom))
 
-    segments = sorted((line for file in tmp_path.glob("saved/*/*.json") for line in file.read_text().splitlines()), key=len)
+    files = tmp_path.glob("saved/*/*.json")
+    segments = sorted((line for file in files for line in file.read_text().splitlines()), key=len)
     assert len(segments) == 8
     for name, damaged in {"lost": segments[:-1], "swapped": [*segments[:-1], segments[-2]]}.items():
         (tmp_path / name).mkdir()
@@ -113,13 +120,17 @@ def test_a_large_filter_is_saved_in_segments_and_refused_if_one_is_wrong(spark,
             load_filter(spark, str(tmp_path / name))
 
 
-@pytest.mark.parametrize("name", ["cut short", "too long", "holds a two", "holds a null", "no hashes", "no bits", "absent"])
+@pytest.mark.parametrize(
+    "name", ["cut short", "too long", "holds a two", "holds a null", "no hashes", "no bits", "absent"]
+)
 def test_an_unsound_filter_is_refused(spark, odd_tables, name):
     with pytest.raises(UnsoundFilterError):
         stored_filter(read_table(spark, odd_tables, "stored_filters"), name)
 
 
-@pytest.mark.parametrize("query", [filters.bloom_gate, filters.bloom_extend, screening.screen_edits, screening.adaptive_screen])
+@pytest.mark.parametrize(
+    "query", [filters.bloom_gate, filters.bloom_extend, screening.screen_edits, screening.adaptive_screen]
+)
 def test_no_job_runs_with_an_unsound_blocklist(spark, tmp_path, query):
     damaged = {**invented.stored_filter("blocklist", 64, 2, []), "size": 65}
     with pytest.raises(UnsoundFilterError):
@@ -131,7 +142,8 @@ def test_a_broken_file_does_not_stop_the_others_from_loading(spark, tmp_path):
     (tmp_path / "whole.json").write_text(text)
     (tmp_path / "torn.json").write_text(text[:10])
     health = filter_files.filter_health(filter_files.import_filter_table(spark, str(tmp_path)))
-    assert_same_rows(health.select("filter_name", "sound", "current_fp_rate"), [("whole", True, 0.125), ("torn.json", False, None)])
+    expected = [("whole", True, 0.125), ("torn.json", False, None)]
+    assert_same_rows(health.select("filter_name", "sound", "current_fp_rate"), expected)
 
 
 def test_without_a_sound_filter_nobody_is_probed(spark):

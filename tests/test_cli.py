@@ -23,14 +23,16 @@ def command(spark):
 def test_relay_capture_seed_and_screen_work_together(spark, command, small_tables, tmp_path):
     command(f"relay --source {small_tables}/feed_lines.parquet --output {tmp_path}/relay --once")
     command(f"capture --source {tmp_path}/relay/v000001/lines --output {tmp_path}/capture --rate 1 --once")
-    command(f"seed --capture {tmp_path}/capture/v000001/training_csv --artifacts {tmp_path}/kit --trees 3 --capacity 500")
+    capture = f"{tmp_path}/capture/v000001/training_csv"
+    command(f"seed --capture {capture} --artifacts {tmp_path}/kit --trees 3 --capacity 500")
     source = f"--source {small_tables}/edit_lines.parquet --once --rate 1"
     command(f"screen {source} --artifacts {tmp_path}/kit --output {tmp_path}/screen --threshold 0.6 --budget 200")
 
     run = Run(spark, f"{tmp_path}/screen")
     assert run.progress.finished and 200 <= run.total("total_edits") < 220
     assert run.total("blocked") > 0
-    assert read_csv(spark, run.path("scored_csv"), schemas.SCORED_CSV).count() == run.total("flagged") + run.total("passed")
+    published = read_csv(spark, run.path("scored_csv"), schemas.SCORED_CSV)
+    assert published.count() == run.total("flagged") + run.total("passed")
 
 
 def test_a_resumed_bootstrap_neither_retrains_nor_repeats_a_row(spark, command, small_tables, tmp_path):

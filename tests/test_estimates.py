@@ -62,7 +62,8 @@ def test_quantiles_are_values_near_the_right_rank(spark, tables):
 
 def test_capacity_estimates_are_close_to_the_distinct_counts(spark, tables):
     bots = [edit for edit in by_hand.timed_edits(table_rows(tables, "edit_events")) if edit["bot"]]
-    keys = {"name": [edit["user"] for edit in bots if edit["user"] is not None], "signature": [*map(by_hand.signature, bots)]}
+    names = [edit["user"] for edit in bots if edit["user"] is not None]
+    keys = {"name": names, "signature": [*map(by_hand.signature, bots)]}
     estimates = filters.estimate_filter_capacity(spark, tables).collect()
     assert sorted(row.key_kind for row in estimates) == sorted(keys)
     for row in estimates:

@@ -5,6 +5,7 @@ import io
 import json
 import re
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -32,7 +33,8 @@ def test_each_odd_line_gets_the_first_reason_that_applies(spark):
 def test_a_line_damaged_at_any_place_is_judged_like_strict_json(spark):
     # Made up for the test, and then corrupted on purpose.
     line = '{"title":"A\\u00e9","user":null,"bot":true,"timestamp":17,"x":[1,{}],"length":{"old":10,"new":2}}'
-    damaged = {line[:at] + junk + line[at + skip :] for at in range(len(line) + 1) for junk in ["", *'"\\,]}{ 0.-e'] for skip in (0, 1)}
+    changes = product(range(len(line) + 1), ["", *'"\\,]}{ 0.-e'], (0, 1))
+    damaged = {line[:at] + junk + line[at + skip :] for at, junk, skip in changes}
     damaged |= {line[:at] for at in range(len(line))}
     assert reasons(spark, damaged) == {line: by_hand.reason_to_reject(line) for line in damaged}
 
@@ -112,7 +114,8 @@ def test_a_csv_capture_gets_row_ids_and_loses_only_unusable_records(spark, tmp_p
     unusable = [["c", "u", "NaN", True, "", "", "", ""], ["d", "u", 1, "maybe", "", "", "", ""]]
     (tmp_path / "capture.csv").write_bytes(invented.csv_text(records + unusable).encode())
     capture = read_capture(spark, str(tmp_path / "capture.csv"), "csv")
-    assert_same_rows(capture.select("row_id", "title", "time_interval", "edit_size"), [(0, "a", None, "junk"), (1, "b", None, "3")])
+    expected = [(0, "a", None, "junk"), (1, "b", None, "3")]
+    assert_same_rows(capture.select("row_id", "title", "time_interval", "edit_size"), expected)
 
 
 def test_hourly_runs_survive_an_interruption_and_never_rewrite_an_hour(spark, odd_tables, tmp_path):

@@ -39,7 +39,9 @@ def test_scores_equal_a_walk_through_each_tree(spark):
     assert_same_rows(with_score(edits, [Tree(**tree) for tree in trees]), expected)
 
 
-@pytest.mark.parametrize("damage", [{"split_feature": ["username"]}, {"left_child": [0]}, {"threshold": []}, {"leaf_value": [1.0, None]}])
+@pytest.mark.parametrize(
+    "damage", [{"split_feature": ["username"]}, {"left_child": [0]}, {"threshold": []}, {"leaf_value": [1.0, None]}]
+)
 def test_a_damaged_model_is_refused(spark, damage):
     tree = {"tree_id": 0, **invented.random_tree(random.Random(0), 2), **damage}
     with pytest.raises(UnusableModelError):
@@ -49,7 +51,8 @@ def test_a_damaged_model_is_refused(spark, damage):
 def test_exported_trees_give_the_probabilities_of_mllib_on_raw_features(spark, medium_tables):
     featured = with_capture_features(inputs.capture(spark, medium_tables))
     fitted = boosting.boost(boosting.weighted_examples(featured), BoostingSettings(trees=12))
-    between_bins = featured.withColumns({"edit_size": F.expr("edit_size * 1.03 + 0.4"), "time_interval": F.expr("time_interval * 1.07")})
+    shifted = {"edit_size": F.expr("edit_size * 1.03 + 0.4"), "time_interval": F.expr("time_interval * 1.07")}
+    between_bins = featured.withColumns(shifted)
     scored = featured.union(between_bins).withColumn("score", bot_probability(boosting.export_trees(fitted)))
     both = fitted.transform(boosting.with_feature_vector(boosting.with_binned_features(scored)))
     assert both.select(F.max(F.abs(vector_to_array("probability")[1] - F.col("score")))).first()[0] < 1e-12
@@ -57,7 +60,8 @@ def test_exported_trees_give_the_probabilities_of_mllib_on_raw_features(spark, m
 
 def test_weighted_examples_stop_growing_with_the_data(spark):
     def examples(rows):
-        values = [f"double(pmod(hash(id, {n}), 100000)) AS {name}" for n, name in enumerate(["time_interval", "edit_size"])]
+        numeric = ["time_interval", "edit_size"]
+        values = [f"double(pmod(hash(id, {n}), 100000)) AS {name}" for n, name in enumerate(numeric)]
         featured = with_edit_features(spark.range(rows).selectExpr("id % 2 = 0 AS bot", "'' AS comment", *values))
         return boosting.weighted_examples(featured).selectExpr("count(*)", "sum(weight)").first()
 
@@ -67,8 +71,10 @@ def test_weighted_examples_stop_growing_with_the_data(spark):
 
 def test_the_model_depends_on_neither_later_rows_nor_names_nor_layout(spark, small_tables):
     split = inputs.split_capture(spark, small_tables)
-    changed = split.withColumns({"bot_ground_truth": F.expr("bot_ground_truth = (split = 'train')"), "username": F.lit("x")})
-    models = [offline.Training.on_earliest(rows.drop("split"), FEW_TREES).model for rows in (split, changed.repartition(5))]
+    flipped_later = F.expr("bot_ground_truth = (split = 'train')")
+    changed = split.withColumns({"bot_ground_truth": flipped_later, "username": F.lit("x")})
+    captures = (split, changed.repartition(5))
+    models = [offline.Training.on_earliest(rows.drop("split"), FEW_TREES).model for rows in captures]
     assert models[0] == models[1]
 
 
@@ -178,18 +184,21 @@ def test_the_seeded_blocklist_holds_exactly_the_confirmed_bots(spark, medium_tab
     assert sorted(accounts) == sorted((name, edits[name], bots[name], confirmed[name], name in bloom) for name in edits)
     assert saved_bits(spark, folder).bits == bloom.bits and confirmed.total() >= bots.total() / 3
     report = spark.read.json(f"{folder}/reports/bots/v000001").first()
-    assert (report.known_bots, report.confirmed_bots) == (inputs.bot_names(spark, medium_tables).count(), len(confirmed))
+    known = inputs.bot_names(spark, medium_tables).count()
+    assert (report.known_bots, report.confirmed_bots) == (known, len(confirmed))
 
 
 def test_the_comparison_agrees_with_each_detector_on_its_own(spark, medium_tables, trained):
     comparison, folder = trained[training.compare_detectors]
     [test] = [row for row in trained[training.train_bot_classifier][0] if row.split == "test"]
     expected = {"model": (test.tp, test.fp, test.fn, test.tn)}
-    for name, detector in {"name_filter": filters.name_detector, "signature_filter": filters.signature_detector}.items():
+    detectors = {"name_filter": filters.name_detector, "signature_filter": filters.signature_detector}
+    for name, detector in detectors.items():
         cells = Counter((row.bot_ground_truth, row.hit) for row in detector(spark, medium_tables).collect())
         expected[name] = cells[True, True], cells[False, True], cells[True, False], cells[False, False]
     assert {row.detector: (row.tp, row.fp, row.fn, row.tn) for row in comparison} == expected
-    matrices = spark.read.json(f"{folder}/reports/detector_confusion/v000001").select("detector", "truth", "pred", "edits")
+    saved = spark.read.json(f"{folder}/reports/detector_confusion/v000001")
+    matrices = saved.select("detector", "truth", "pred", "edits")
     corners = (1, 1), (0, 1), (1, 0), (0, 0)
     assert_same_rows(matrices, [(name, *at, n) for name, cells in expected.items() for at, n in zip(corners, cells)])
 
@@ -222,11 +231,13 @@ def test_the_system_starts_from_a_feed_and_screens_with_what_it_saved(spark, med
     artifacts = f"{folder}/v000001/artifacts"
     edits = by_hand.timed_edits(by_hand.events_of_lines(table_rows(medium_tables, "edit_lines")))
     expected = by_hand.screened(edits, saved_trees(spark, artifacts), saved_bits(spark, artifacts), feedback=False)
-    assert_same_rows(spark.createDataFrame(verdicts), by_hand.columns(expected, "edit_id", "username", "bot", "score", "verdict"))
+    judged = by_hand.columns(expected, "edit_id", "username", "bot", "score", "verdict")
+    assert_same_rows(spark.createDataFrame(verdicts), judged)
 
     bots, humans = ([row.score for row in verdicts if row.bot is flag and row.score] for flag in (True, False))
     assert sum(bots) / len(bots) > sum(humans) / len(humans)
-    assert len(csv_records(f"{folder}/v000001/scored_csv", invented.SCORED_HEADER)) == len(bots + humans) < len(verdicts)
+    published = csv_records(f"{folder}/v000001/scored_csv", invented.SCORED_HEADER)
+    assert len(published) == len(bots + humans) < len(verdicts)
 
 
 def test_a_running_screen_picks_up_a_new_release(spark, medium_tables, trained):
@@ -237,6 +248,7 @@ def test_a_running_screen_picks_up_a_new_release(spark, medium_tables, trained):
     edits, switch = by_hand.timed_edits(table_rows(medium_tables, "edit_events")), versions.index((2, 2))
     old = table_rows(medium_tables, "model_trees"), deployed_bits(medium_tables)
     new = saved_trees(spark, f"{folder}/artifacts"), saved_bits(spark, f"{folder}/artifacts")
-    expected = by_hand.screened(edits[:switch], *old, feedback=False) + by_hand.screened(edits[switch:], *new, feedback=False)
+    expected = by_hand.screened(edits[:switch], *old, feedback=False)
+    expected += by_hand.screened(edits[switch:], *new, feedback=False)
     columns = ("edit_id", "username", "score", "verdict")
     assert_same_rows(spark.createDataFrame(verdicts).select(*columns), by_hand.columns(expected, *columns))

@@ -23,7 +23,8 @@ from tests.support import assert_same_rows, settings, table_rows
 def test_a_key_lands_after_exactly_the_cuts_below_it(spark, cut_count):
     cuts = [(float(n // 3), 2**60 + n % 3) for n in range(cut_count)]
     keys = [(float(a), 2**60 + b) for a in (-1, 0, 1, 2, 900, 9999) for b in (-1, 0, 1, 2, 3)]
-    numbered = Cuts(cuts, ["double", "bigint"]).with_range_number(spark.createDataFrame(keys, "a DOUBLE, b BIGINT"), "n", "ab")
+    rows = spark.createDataFrame(keys, "a DOUBLE, b BIGINT")
+    numbered = Cuts(cuts, ["double", "bigint"]).with_range_number(rows, "n", ["a", "b"])
     assert_same_rows(numbered, [(*key, sum(cut < key for cut in cuts)) for key in keys])
 
 
@@ -36,7 +37,9 @@ def test_ranks_are_exact_when_a_third_of_the_rows_tie(spark):
     assert ranking.keys_at([0, *ranks, 30_001]) == {rank: ordered[rank - 1] for rank in ranks}
 
 
-@pytest.mark.parametrize(("rows", "sizes"), [(1, (0, 0, 1)), (7, (5, 1, 1)), (10, (8, 1, 1)), (40_007, (32_005, 4_001, 4_001))])
+@pytest.mark.parametrize(
+    ("rows", "sizes"), [(1, (0, 0, 1)), (7, (5, 1, 1)), (10, (8, 1, 1)), (40_007, (32_005, 4_001, 4_001))]
+)
 def test_the_chronological_cuts_fall_at_exact_row_positions(spark, rows, sizes):
     split = with_chronological_split(spark.range(rows).selectExpr("id AS row_id", "double(id DIV 6) AS timestamp"))
     expected = [name for name, size in zip(["train", "validation", "test"], sizes) for _ in range(size)]
@@ -59,13 +62,15 @@ def test_the_stratified_split_follows_neither_time_nor_user_nor_layout(spark, me
         in_test = Counter(group_of(row) for row in capture if row["row_id"] in tested)
         for group, size in Counter(map(group_of, capture)).items():
             assert size < 100 or abs(in_test[group] - size / 10) <= 2 * size**0.5
-    assert_same_rows(features.stratified_split(spark, invented.write_tables(tmp_path, {"captured_edits": capture})), split)
+    shuffled = invented.write_tables(tmp_path, {"captured_edits": capture})
+    assert_same_rows(features.stratified_split(spark, shuffled), split)
 
 
 def test_running_totals_carry_over_days_and_gaps(spark):
     starts = sorted(random.Random(3).sample(range(-200_000, 900_000, 5), 300))
     periods = spark.createDataFrame(zip(starts, range(300)), "start BIGINT, n BIGINT")
-    assert_same_rows(with_running_totals(periods, "start", {"so_far": "n"}), zip(starts, range(300), accumulate(range(300))))
+    expected = zip(starts, range(300), accumulate(range(300)))
+    assert_same_rows(with_running_totals(periods, "start", {"so_far": "n"}), expected)
 
 
 def test_intervals_follow_arrival_and_may_be_negative_or_zero(spark):
@@ -79,7 +84,8 @@ def skewed_edits(spark):
     """A third of these have one title, and the null title has a burst of a sixth."""
     title = "CASE WHEN id % 3 = 0 THEN 'Hot' WHEN id < 15000 THEN NULL ELSE string(pmod(hash(id), 9000)) END AS title"
     with settings(spark, {MIN_SLICE_ROWS: "100"}):
-        yield spark.range(60_000).selectExpr("id * id AS edit_id", title, "double(pmod(hash(id, 1), 99999)) AS timestamp")
+        timestamp = "double(pmod(hash(id, 1), 99999)) AS timestamp"
+        yield spark.range(60_000).selectExpr("id * id AS edit_id", title, timestamp)
 
 
 def test_only_hot_keys_are_sliced_and_no_slice_is_large(skewed_edits):
@@ -90,7 +96,8 @@ def test_only_hot_keys_are_sliced_and_no_slice_is_large(skewed_edits):
 
 
 def test_slicing_changes_no_interval(spark, skewed_edits):
-    memory = spark.createDataFrame([("Hot", 7.0, 2), ("Hot", 9.0, 1), (None, 7.0, 0)], f"{schemas.TITLE_STATE}, step BIGINT")
+    earlier = [("Hot", 7.0, 2), ("Hot", 9.0, 1), (None, 7.0, 0)]
+    memory = spark.createDataFrame(earlier, f"{schemas.TITLE_STATE}, step BIGINT")
     remembered = "if(title = 'Hot' OR title IS NULL, 7, NULL)"
     plain = F.expr(f"timestamp - coalesce(lag(timestamp) OVER (PARTITION BY title ORDER BY edit_id), {remembered})")
     timed = with_time_interval(skewed_edits, memory=memory, row_count=60_000)

@@ -37,7 +37,8 @@ def test_both_screens_equal_the_loop_and_the_grown_filter_is_saved(spark, reques
     bloom = deployed_bits(data_dir)
     fixed, adaptive = (by_hand.screened(edits, trees, bloom, feedback) for feedback in (False, True))
     assert_same_rows(screening.screen_edits(spark, data_dir), by_hand.columns(fixed, *VERDICT_COLUMNS))
-    assert_same_rows(screening.adaptive_screen(spark, data_dir, str(tmp_path)), by_hand.columns(adaptive, *VERDICT_COLUMNS))
+    with_feedback = screening.adaptive_screen(spark, data_dir, str(tmp_path))
+    assert_same_rows(with_feedback, by_hand.columns(adaptive, *VERDICT_COLUMNS))
     assert set_bits(load_filter(spark, str(tmp_path))) == bloom.bits
 
 

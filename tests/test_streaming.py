@@ -25,9 +25,17 @@ from editscreen.streaming.runs import Run
 from editscreen.streaming.screen import Screen, screen_with_latest
 from editscreen.streaming.steps import run_stream
 from tests import by_hand, invented
-from tests.support import assert_matches_sql, assert_same_rows, csv_records, deployed_bits, interrupt, set_bits, table_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    csv_records,
+    deployed_bits,
+    interrupt,
+    set_bits,
+    table_rows,
+)
 
-CAPTURED = ("edit_id", "title", "username", "timestamp", "bot", "time_interval", "comment", "edit_size", "formatted_time")
+CAPTURED = "edit_id title username timestamp bot time_interval comment edit_size formatted_time".split()
 
 
 class Inbox:
@@ -79,7 +87,8 @@ def sampled_edits(spark, data_dir):
 def test_a_replay_comes_in_several_ordered_batches(spark, tmp_path):
     batches = []
     stream = replay(spark.range(1000).repartition(7), ["id"], batches=5)
-    run_stream(stream, Run(spark, str(tmp_path)), lambda step, rows: batches.append(sorted(n for (n,) in rows.collect())))
+    run = Run(spark, str(tmp_path))
+    run_stream(stream, run, lambda step, rows: batches.append(sorted(n for (n,) in rows.collect())))
     assert len(batches) == 5 and sum(batches, []) == list(range(1000))
 
 
@@ -106,7 +115,8 @@ def test_running_totals_survive_crashes_and_are_reported_per_batch(spark, odd_ta
     totals = events.play_with_crashes(job, table_rows(odd_tables, "edit_events"), ["record"])
     assert_matches_sql(totals, streams_sql.FILTER_TOTALS, odd_tables)
     history = events.run().history().orderBy("step").collect()
-    assert [step.totals["bot_edits"] for step in history] == list(accumulate(step.counts["bot_edits"] for step in history))
+    running = list(accumulate(step.counts["bot_edits"] for step in history))
+    assert [step.totals["bot_edits"] for step in history] == running
 
 
 def test_intervals_survive_crashes(odd_tables, events, either_scale):
@@ -122,7 +132,7 @@ def test_expiring_intervals_survive_crashes(odd_tables, events):
 def test_a_title_is_kept_for_exactly_an_hour_and_then_released(events):
     arrivals = [("kept", 0), ("late", 0), ("gone", 0), ("other", 3600), ("kept", 3600), ("late", 3600.000001)]
     rows = [
-        {"edit_id": n, "title": title, "received_at": invented.START + timedelta(seconds=after), "timestamp": n, "bot": True}
+        dict(edit_id=n, title=title, received_at=invented.START + timedelta(seconds=after), timestamp=n, bot=True)
         for n, (title, after) in enumerate(arrivals)
     ]
     intervals = track_recent_intervals(events.deliver(rows[:4], rows[4:]), events.run())
@@ -135,10 +145,12 @@ def test_the_capture_survives_crashes_and_a_fresh_start_replaces_it(spark, odd_t
     expected = sampled_edits(spark, odd_tables)
     captured = lines.play_with_crashes(capture_lines, table_rows(odd_tables, "edit_lines"), ["append_csv", "record"])
     assert_same_rows(captured.drop("received_at"), by_hand.columns(expected, *CAPTURED))
-    as_text = [["" if value is None else str(value) for value in row] for row in by_hand.columns(expected, *CAPTURED[1:])]
+    records = by_hand.columns(expected, *CAPTURED[1:])
+    as_text = [["" if value is None else str(value) for value in row] for row in records]
     assert sorted(csv_records(lines.run().path("training_csv"), invented.CSV_HEADER)) == sorted(as_text)
     bots = sum(edit["bot"] for edit in expected)
-    assert lines.run().progress.totals == {"total_edits": len(expected), "bot_edits": bots, "human_edits": len(expected) - bots}
+    totals = lines.run().progress.totals
+    assert totals == {"total_edits": len(expected), "bot_edits": bots, "human_edits": len(expected) - bots}
 
     assert capture_lines(lines.deliver(), lines.run(fresh=True), sample_rate=0).count() == 0
     assert csv_records(lines.run().path("training_csv"), invented.CSV_HEADER) == []
@@ -179,9 +191,11 @@ def test_the_sampled_queries_are_exact_given_the_sample(spark, request, tables):
 
     sizes = Counter(by_hand.window_start(edit, 5) for edit in edits)
     bots = Counter(by_hand.window_start(edit, 5) for edit in edits if edit["bot"])
-    batches = [(at, n, bots[at], n - bots[at], total) for (at, n), total in zip(sizes.items(), accumulate(sizes.values()))]
+    running = accumulate(sizes.values())
+    batches = [(at, n, bots[at], n - bots[at], total) for (at, n), total in zip(sizes.items(), running)]
     assert_same_rows(streams.capture_until_budget(spark, data_dir), batches)
-    assert_same_rows(streams.capture_until_budget(spark, data_dir, budget=300), [b for b in batches if b[4] - b[1] < 300])
+    within_budget = [b for b in batches if b[4] - b[1] < 300]
+    assert_same_rows(streams.capture_until_budget(spark, data_dir, budget=300), within_budget)
 
 
 def deployed_screen(spark, data_dir, run):
@@ -194,8 +208,10 @@ def test_the_line_screen_survives_crashes_with_its_filter_and_its_csv(spark, odd
 
     verdicts = lines.play_with_crashes(job, table_rows(odd_tables, "edit_lines"), ["append", "append_csv"])
     bloom, run = deployed_bits(odd_tables), lines.run()
-    expected = by_hand.screened(sampled_edits(spark, odd_tables), table_rows(odd_tables, "model_trees"), bloom, feedback=True)
-    assert_same_rows(verdicts.select("line_id", "score", "verdict"), by_hand.columns(expected, "edit_id", "score", "verdict"))
+    trees = table_rows(odd_tables, "model_trees")
+    expected = by_hand.screened(sampled_edits(spark, odd_tables), trees, bloom, feedback=True)
+    judged = by_hand.columns(expected, "edit_id", "score", "verdict")
+    assert_same_rows(verdicts.select("line_id", "score", "verdict"), judged)
     assert set_bits(load_filter(spark, run.path("blocklist"))) == bloom.bits
     assert Counter(edit["verdict"] for edit in expected).items() <= run.progress.totals.items()
     published = sorted(float(record[2]) for record in csv_records(run.path("scored_csv"), invented.SCORED_HEADER))
