@@ -19,6 +19,7 @@ from editscreen.operators.tallies import final_report
 from editscreen.plans import evaluation, features, filters, ingestion, reports, screening, streams, training
 from editscreen.session import build_session
 from editscreen.sources.csv_files import read_capture, read_whole_files
+from editscreen.sources.filter_files import load_filter
 from editscreen.sources.folders import publish_table
 from editscreen.sources.streams import Stream, folder_stream, socket_stream, text_stream
 from editscreen.streaming.capture import capture_lines
@@ -44,6 +45,7 @@ _OPTIONS = {
     "seed": {"type": int, "default": defaults.SEED, "help": "the seed of the sample"},
     "budget": {"type": int, "nargs": "?", "const": defaults.EDIT_BUDGET, "help": "stop after so many edits"},
     "artifacts": {"required": True, "help": "the folder of the model, the blocklist and their reports"},
+    "blocklist": {"help": "a filter file to use in place of the published blocklist"},
     "threshold": {"type": float, "default": defaults.ONLINE_THRESHOLD, "help": "flag scores above this"},
     "no-feedback": {"action": "store_true", "help": "do not add flagged accounts to the blocklist"},
     "capture": {"required": True, "help": "the labelled capture to learn from"},
@@ -60,6 +62,7 @@ _OPTIONS = {
     "save": {"help": "publish the result here as Parquet"},
 }
 _STREAM_OPTIONS = ("source", "text", "once", "files-per-batch", "output", "fresh")
+_SAMPLED_STREAM_OPTIONS = (*_STREAM_OPTIONS, "rate", "seed", "budget")
 _TRAINING_OPTIONS = ("capture", "format", "artifacts", "trees")
 
 
@@ -94,7 +97,8 @@ def _capture(spark: SparkSession, args: Namespace) -> None:
 def _screen(spark: SparkSession, args: Namespace) -> None:
     """Screen a sample of a line stream with the published blocklist and model."""
     artifacts = Artifacts(spark, args.artifacts)
-    model, blocklist = artifacts.load_model(), artifacts.load_blocklist()
+    model = artifacts.load_model()
+    blocklist = load_filter(spark, args.blocklist) if args.blocklist else artifacts.load_blocklist()
     screen = Screen(_run(spark, args), model, blocklist, args.threshold, feedback=not args.no_feedback)
     screen.lines(_lines(spark, args), args.rate, args.seed, args.budget)
 
@@ -155,8 +159,8 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None], tuple[str, ...]]] = {
     "relay": (_relay, _STREAM_OPTIONS),
-    "capture": (_capture, (*_STREAM_OPTIONS, "rate", "seed", "budget")),
-    "screen": (_screen, (*_STREAM_OPTIONS, "rate", "seed", "budget", "artifacts", "threshold", "no-feedback")),
+    "capture": (_capture, _SAMPLED_STREAM_OPTIONS),
+    "screen": (_screen, (*_SAMPLED_STREAM_OPTIONS, "artifacts", "blocklist", "threshold", "no-feedback")),
     "report": (_report, ("source", "rate", "seed", "fp-rate")),
     "train": (_train, (*_TRAINING_OPTIONS, "early-stopping")),
     "seed": (_seed, (*_TRAINING_OPTIONS, "fp-rate", "capacity")),

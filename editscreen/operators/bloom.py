@@ -121,10 +121,14 @@ def greatest_over_positions(
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """An immutable Bloom filter of text keys. Null keys are never inserted and never hit."""
+    """An immutable Bloom filter. Null keys are never inserted and never hit.
+
+    ``most_words`` bounds the rows of the word table, where more is known than the shape tells.
+    """
 
     shape: FilterShape
     words: DataFrame
+    most_words: int | None = None
 
     @classmethod
     def empty(cls, spark: SparkSession, shape: FilterShape) -> BloomFilter:
@@ -138,8 +142,23 @@ class BloomFilter:
 
     @property
     def is_small(self) -> bool:
-        """Whether the word table may be broadcast however full it is."""
-        return fits_broadcast(self.words.sparkSession, self.shape.word_count * WORD_ROW_BYTES)
+        """Whether the word table is certain to fit in a broadcast."""
+        most_words = self.shape.word_count if self.most_words is None else self.most_words
+        return fits_broadcast(self.words.sparkSession, most_words * WORD_ROW_BYTES)
+
+    def narrowed_to(self, rows: DataFrame, key: str) -> BloomFilter:
+        """A filter that answers alike for the keys of these rows, and is small if they are few.
+
+        This spares a micro-batch the shuffle of a huge filter, of which it needs only a few words.
+        """
+        if self.is_small:
+            return self
+        most_words = rows.count() * self.shape.hash_count
+        if not fits_broadcast(rows.sparkSession, most_words * WORD_ROW_BYTES):
+            return self
+        touched = self.shape.explode_positions(rows.select(key), key).withColumns(word_of_position())
+        words = self.words.join(F.broadcast(touched.select("word_index")), "word_index", "left_semi")
+        return BloomFilter(self.shape, words, most_words)
 
     def insert(self, rows: DataFrame, key: str) -> BloomFilter:
         """This filter with more keys. Its size stays the same."""
@@ -156,12 +175,13 @@ class BloomFilter:
 
         ``row_id`` names a unique numeric column, or is ``None`` if no key repeats.
         """
+        needed = self.narrowed_to(rows, key)
 
         def is_clear(probed: DataFrame, position: str) -> tuple[DataFrame, str]:
-            joined, is_set = self.join_bit(probed, position)
+            joined, is_set = needed.join_bit(probed, position)
             return joined, f"NOT {is_set}"
 
-        answered = greatest_over_positions(rows, key, self.shape, is_clear, self.is_small, row_id)
+        answered = greatest_over_positions(rows, key, self.shape, is_clear, needed.is_small, row_id)
         return answered.select(*rows.columns, F.expr(f"`{key}` IS NOT NULL AND NOT _answer AS `{name}`"))
 
     def gate(self, rows: DataFrame, key: str, row_id: str | None) -> DataFrame:

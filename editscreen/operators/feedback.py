@@ -23,7 +23,8 @@ _NEW_BIT_ROW_BYTES = 16
 def first_setters(start: BloomFilter, inserted: DataFrame, key: str, order: str) -> DataFrame:
     """Each ``position`` that the inserted rows add to a filter, and the order of the first, as ``set_by``."""
     positions = start.shape.explode_positions(inserted.select(key, order), key)
-    return start.where_clear(positions.groupBy("position").agg(F.expr(f"min(`{order}`) AS set_by")))
+    setters = positions.groupBy("position").agg(F.expr(f"min(`{order}`) AS set_by"))
+    return start.narrowed_to(inserted, key).where_clear(setters)
 
 
 @dataclass(frozen=True)
@@ -35,29 +36,30 @@ class GrowingFilter:
 
     def probe(self, rows: DataFrame, key: str, order: str) -> DataFrame:
         """Add ``hit``, the answer just before a row's own turn, and ``hit_at_start``."""
-        spark, shape = rows.sparkSession, self.start.shape
-        few_new_bits = fits_broadcast(spark, shape.size * _NEW_BIT_ROW_BYTES) or fits_broadcast(
-            spark, self.new_bits.count() * _NEW_BIT_ROW_BYTES
-        )
+        start, few_new_bits = self.start.narrowed_to(rows, key), self._has_few_new_bits()
         new_bits = F.broadcast(self.new_bits) if few_new_bits else self.new_bits
 
         def set_since(probed: DataFrame, position: str) -> tuple[DataFrame, str]:
-            probed, set_at_start = self.start.join_bit(probed, position)
+            probed, set_at_start = start.join_bit(probed, position)
             new, set_by = f"_{position}_new", f"_{position}_set_by"
             probed = probed.join(new_bits.toDF(new, set_by), F.expr(f"{new} = {position}"), "left")
             return probed, f"if({set_at_start}, {LOWEST_ID}L, coalesce({set_by}, {HIGHEST_ID}L))"
 
-        answered = greatest_over_positions(rows, key, shape, set_since, few_new_bits and self.start.is_small, order)
+        answered = greatest_over_positions(rows, key, start.shape, set_since, few_new_bits and start.is_small, order)
         return answered.select(
             *rows.columns,
             F.expr(f"`{key}` IS NOT NULL AND _answer < `{order}` AS hit"),
             F.expr(f"`{key}` IS NOT NULL AND _answer = {LOWEST_ID}L AS hit_at_start"),
         )
 
-    def additions(self) -> BloomFilter:
-        """A filter of only the new bits."""
-        return BloomFilter(self.start.shape, pack_words(self.new_bits))
-
     def grown(self) -> BloomFilter:
         """The filter after the last row."""
-        return self.start.merge(self.additions())
+        return self.start.merge(BloomFilter(self.start.shape, pack_words(self.new_bits)))
+
+    def _has_few_new_bits(self) -> bool:
+        """Whether the new bits fit in a broadcast. They are counted only if the filter's size leaves it open."""
+
+        def fit(bits: int) -> bool:
+            return fits_broadcast(self.new_bits.sparkSession, bits * _NEW_BIT_ROW_BYTES)
+
+        return fit(self.start.shape.size) or fit(self.new_bits.count())

@@ -17,6 +17,8 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every Column operation takes longer than planning a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch uses more generated classes than the default of 100, so each would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 Result = TypeVar("Result")

@@ -48,12 +48,19 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def entry_numbers(spark: SparkSession, folder: str, prefix: str, suffix: str = "") -> list[int]:
-    """The sorted numbers of the entries named ``<prefix><number><suffix>``."""
-    pattern = re.compile(f"{re.escape(prefix)}(-?[0-9]+){re.escape(suffix)}")
+def entry_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The sorted numbers of the entries named ``<prefix><number>``."""
+    pattern = re.compile(f"{re.escape(prefix)}(-?[0-9]+)")
     return sorted(int(match[1]) for match in map(pattern.fullmatch, entry_names(spark, folder)) if match)
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The alphabetically last path that matches a glob pattern. The others never leave the JVM."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[-1].getPath().toString() if matches else None
+
+
 def write_once(spark: SparkSession, target: str, write: Writer) -> bool:
     """Have ``write`` produce ``target`` atomically, unless it exists. Returns whether this call made it."""
     file_system, location = _locate(spark, target)

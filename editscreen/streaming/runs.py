@@ -65,13 +65,12 @@ class Run:
         self.spark = spark
         self.folder = folders.open_version(spark, output, fresh)
         self._on_progress = on_progress
-        self.progress = Progress()
-        if recorded := folders.entry_numbers(spark, self.path(_PROGRESS), _STEP_PREFIX, ".json"):
-            self.progress = Progress(**folders.read_record(spark, self._record_path(recorded[-1])))
+        last_record = folders.last_match(spark, f"{self.path(_PROGRESS)}/{_STEP_PREFIX}*.json")
+        self.progress = Progress(**folders.read_record(spark, last_record)) if last_record else Progress()
 
     def path(self, name: str, step: int | None = None) -> str:
         """The folder of a named output, or of one step's share of it."""
-        return f"{self.folder}/{name}" if step is None else f"{self.folder}/{name}/{_STEP_PREFIX}{step}"
+        return f"{self.folder}/{name}" if step is None else f"{self.folder}/{name}/{_STEP_PREFIX}{step:012d}"
 
     def total(self, count: str) -> int:
         """The sum of a count over all recorded steps."""

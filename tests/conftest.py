@@ -2,9 +2,9 @@ import os
 
 import pytest
 
-from editscreen.session import BROADCAST_BYTES, MIN_SLICE_ROWS, build_session
+from editscreen.session import build_session
 from tests import invented
-from tests.support import settings
+from tests.support import LARGE_SCALE_PLANS, settings
 
 
 @pytest.fixture(scope="session")
@@ -48,8 +48,7 @@ def empty_tables(tmp_path_factory):
 
 @pytest.fixture
 def large_scale_plans(spark):
-    """Makes tiny tables take the paths of huge ones: nothing is broadcast, and frequent keys are sliced."""
-    with settings(spark, {BROADCAST_BYTES: "-1", MIN_SLICE_ROWS: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, LARGE_SCALE_PLANS):
         yield
 
 

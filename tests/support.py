@@ -11,8 +11,12 @@ import duckdb
 import pyarrow.parquet as pq
 
 from editscreen.schemas import TABLES
+from editscreen.session import BROADCAST_BYTES, MIN_SLICE_ROWS
 from tests.by_hand import BitSet
 
+# These make tiny tables take the paths of huge ones: nothing is broadcast, and frequent keys are sliced.
+LARGE_SCALE_PLANS = {BROADCAST_BYTES: "-1", MIN_SLICE_ROWS: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "array<int>": "INTEGER[]"}
 
 

@@ -62,14 +62,14 @@ def test_filters_of_different_shapes_cannot_be_merged(spark):
         BloomFilter.empty(spark, FilterShape(480, 4, 0.1)).merge(BloomFilter.empty(spark, other_hash))
 
 
-def test_a_filter_of_half_a_trillion_bits_uses_all_of_them(spark):
+def test_a_filter_of_half_a_trillion_bits_uses_all_of_them(spark, either_scale):
     bloom = BloomFilter.of(named(spark, map(str, range(200))), "name", FilterShape.sized_for(10**11, 0.1, XXHASH64))
     assert not bloom.is_small and max(set_bits(bloom)) > 0.9 * bloom.shape.size
     hits = bloom.probe(named(spark, map(str, range(400))), "name", "id").where("hit")
     assert_same_rows(hits.select("id"), zip(range(200)))
 
 
-@pytest.mark.parametrize("size", [7, 64, 300])
+@pytest.mark.parametrize("size", [7, 64, 300, 2_000_000_011])
 def test_growing_while_probing_equals_a_loop_over_the_rows(spark, either_scale, size):
     chance = random.Random(size)
     names = ["hot"] * 40 + [*map(str, range(80))]

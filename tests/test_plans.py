@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from editscreen.operators.bloom import XXHASH64, BloomFilter, FilterShape
 from editscreen.plans import evaluation, features, filters, ingestion, screening
 from tests.support import plan_of
 
@@ -61,3 +62,9 @@ def test_a_split_is_a_filter_on_the_scan(spark, small_tables):
 
 def test_the_model_is_evaluated_once_per_edit(spark, small_tables):
     assert plan_of(screening.screen_edits(spark, small_tables)).count("leaf_sum(") == 1
+
+
+def test_a_huge_filter_is_not_shuffled_for_a_few_rows(spark):
+    words = spark.range(10**10).selectExpr("id AS word_index", "-1L AS bits")
+    huge = BloomFilter(FilterShape(64 * 10**10, 4, 0.1, XXHASH64), words)
+    assert shuffles(plan_of(huge.probe(spark.range(100), "id", row_id=None))) == []

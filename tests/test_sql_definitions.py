@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from editscreen.plans import (
@@ -18,7 +20,7 @@ from editscreen.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import LARGE_SCALE_PLANS, assert_matches_sql, settings
 
 DEFINITIONS = {
     ingestion.decode_edit_lines: ingestion_sql.DECODED_LINES,
@@ -82,19 +84,22 @@ DEFINITIONS = {
     streams.stream_blocklist_growth: streams_sql.BLOCKLIST_GROWTH,
 }
 
-every_query = pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
+# The odd tables also take the plans of very large data.
+SETTINGS = {"small_tables": {}, "odd_tables": LARGE_SCALE_PLANS, "empty_tables": {}}
 
 
-@every_query
-def test_on_recorded_tables(spark, small_tables, query):
-    assert_matches_sql(query(spark, small_tables), DEFINITIONS[query], small_tables)
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(spark, request):
+    """The finished comparisons on one set of tables. Tiny queries use one core each, so they run side by side."""
+    data_dir = request.getfixturevalue(request.param)
 
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), DEFINITIONS[query], data_dir)
 
-@every_query
-def test_on_odd_tables_with_large_scale_plans(spark, odd_tables, large_scale_plans, query):
-    assert_matches_sql(query(spark, odd_tables), DEFINITIONS[query], odd_tables)
+    with settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(compare, query) for query in reversed(DEFINITIONS)}
 
 
-@every_query
-def test_without_any_edits(spark, empty_tables, query):
-    assert_matches_sql(query(spark, empty_tables), DEFINITIONS[query], empty_tables)
+@pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
+def test_a_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
