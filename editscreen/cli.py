@@ -18,12 +18,12 @@ from editscreen.operators.decoding import decode_lines
 from editscreen.operators.tallies import final_report
 from editscreen.plans import evaluation, features, filters, ingestion, reports, screening, streams, training
 from editscreen.session import build_session
-from editscreen.sources.csv_files import read_capture, read_whole_files
+from editscreen.sources.csv_files import read_csv_capture, read_whole_files
 from editscreen.sources.filter_files import load_filter
-from editscreen.sources.folders import publish_table
+from editscreen.sources.folders import exists, publish_table, resolve_version
 from editscreen.sources.streams import Stream, folder_stream, socket_stream, text_stream
-from editscreen.streaming.capture import capture_lines
-from editscreen.streaming.relay import relay_feed
+from editscreen.streaming.capture import TRAINING_FILES, capture_lines
+from editscreen.streaming.relay import RELAYED_LINES, relay_feed
 from editscreen.streaming.runs import Run
 from editscreen.streaming.screen import Screen
 
@@ -35,7 +35,7 @@ QUERIES = {
 }
 
 _OPTIONS = {
-    "source": {"required": True, "help": "a folder of Parquet lines or, for a stream, socket://HOST:PORT"},
+    "source": {"required": True, "help": "Parquet lines, a relay's output or, for a stream, socket://HOST:PORT"},
     "text": {"action": "store_true", "help": "the source folder holds plain text files"},
     "once": {"action": "store_true", "help": "stop at the present end of the source instead of following it"},
     "files-per-batch": {"type": int, "help": "the most files that one micro-batch takes"},
@@ -48,7 +48,7 @@ _OPTIONS = {
     "blocklist": {"help": "a filter file to use in place of the published blocklist"},
     "threshold": {"type": float, "default": defaults.ONLINE_THRESHOLD, "help": "flag scores above this"},
     "no-feedback": {"action": "store_true", "help": "do not add flagged accounts to the blocklist"},
-    "capture": {"required": True, "help": "the labelled capture to learn from"},
+    "capture": {"required": True, "help": "the labelled capture, or the output of the job that made it"},
     "format": {"choices": ["csv", "parquet"], "default": "csv", "help": "how the capture is stored"},
     "trees": {"type": int, "default": DEFAULT_BOOSTING.trees, "help": "the number of trees to fit"},
     "early-stopping": {"action": "store_true", "help": "keep only the trees up to the best validation loss"},
@@ -66,13 +66,20 @@ _SAMPLED_STREAM_OPTIONS = (*_STREAM_OPTIONS, "rate", "seed", "budget")
 _TRAINING_OPTIONS = ("capture", "format", "artifacts", "trees")
 
 
+def _input_at(spark: SparkSession, path: str, name: str) -> str:
+    """The named folder of the current run if ``path`` is another job's output, and otherwise ``path``."""
+    produced = f"{resolve_version(spark, path)}/{name}"
+    return produced if exists(spark, produced) else path
+
+
 def _lines(spark: SparkSession, args: Namespace) -> Stream:
     address = urlsplit(args.source)
     if address.scheme == "socket":
         return socket_stream(spark, address.hostname, address.port)
     if args.text:
         return text_stream(spark, args.source, live=not args.once)
-    return folder_stream(spark, args.source, schemas.LINES, not args.once, args.files_per_batch)
+    source = _input_at(spark, args.source, RELAYED_LINES)
+    return folder_stream(spark, source, schemas.LINES, not args.once, args.files_per_batch)
 
 
 def _run(spark: SparkSession, args: Namespace) -> Run:
@@ -80,7 +87,10 @@ def _run(spark: SparkSession, args: Namespace) -> Run:
 
 
 def _training_inputs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Artifacts, BoostingSettings]:
-    capture = read_capture(spark, args.capture, args.format)
+    if args.format == "csv":
+        capture = read_csv_capture(spark, _input_at(spark, args.capture, TRAINING_FILES))
+    else:
+        capture = spark.read.schema(schemas.CAPTURED_EDITS).parquet(args.capture)
     return capture, Artifacts(spark, args.artifacts), BoostingSettings(args.trees)
 
 
@@ -105,7 +115,7 @@ def _screen(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the bot share of a sample of stored lines, and how a filter of its bot names does."""
-    lines = spark.read.schema(schemas.LINES).parquet(args.source)
+    lines = spark.read.schema(schemas.LINES).parquet(_input_at(spark, args.source, RELAYED_LINES))
     return final_report(decode_lines(lines, args.rate, args.seed), args.fp_rate)
 
 

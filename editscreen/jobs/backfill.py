@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from editscreen.defaults import ONLINE_THRESHOLD
 from editscreen.jobs.offline import train_and_seed
@@ -14,7 +13,7 @@ from editscreen.operators.decoding import decode_lines, feed_payloads
 from editscreen.operators.edits import training_layout
 from editscreen.operators.intervals import with_time_interval
 from editscreen.sources import folders
-from editscreen.sources.csv_files import csv_writer, publish_csv, read_capture
+from editscreen.sources.csv_files import csv_writer, publish_csv, read_csv_capture
 from editscreen.sources.quarantine import quarantine
 from editscreen.sources.scratch import materialize
 from editscreen.sources.streams import Stream
@@ -57,9 +56,9 @@ def bootstrap(
     """
     spark, artifacts = run.spark, Artifacts(run.spark, run.path("artifacts"))
     if not folders.exists(spark, run.path(TRAINING_FILES)):
-        ordered = training_rows(feed).withColumn("row_id", F.col("line_id")).drop("line_id")
+        ordered = training_rows(feed).withColumnRenamed("line_id", "row_id")
         folders.write_once(spark, run.path(TRAINING_FILES), csv_writer(ordered))
     if not all(artifacts.latest_versions().values()):
-        train_and_seed(read_capture(spark, run.path(TRAINING_FILES), "csv"), artifacts, settings)
+        train_and_seed(read_csv_capture(spark, run.path(TRAINING_FILES), has_row_id=True), artifacts, settings)
     screen = Screen(run, artifacts.load_model(), artifacts.load_blocklist(), threshold, feedback=False)
     return screen.lines(lines, sample_rate=1.0)

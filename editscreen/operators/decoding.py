@@ -53,7 +53,7 @@ def _well_typed(struct: str, fields: Mapping[str, list[str]]) -> str:
 
 
 def _with_parsed_fields(lines: DataFrame) -> DataFrame:
-    """Add ``event``, null unless a line is exactly one JSON object, and ``ends``, the fields of its length.
+    """Add ``event``, null unless a line is exactly one JSON object, with its length's ``ends`` and its ``seconds``.
 
     Spark's parser stops after the first complete value and ignores the rest. So a line is parsed as the first
     item of a list whose second is the line's own hash: surplus text breaks the list or displaces the hash.
@@ -65,6 +65,7 @@ def _with_parsed_fields(lines: DataFrame) -> DataFrame:
         .selectExpr("*", "try_parse_json(concat('[', value, ',', string(seal), ']')) AS pair")
         .selectExpr("*", f"if({intact}, try_variant_get(pair, '$[0]', '{_untyped(EVENT_FIELDS)}'), NULL) AS event")
         .selectExpr("*", f"try_variant_get(event.length, '$', '{_untyped(LENGTH_FIELDS)}') AS ends")
+        .selectExpr("*", "try_cast(event.timestamp AS DOUBLE) AS seconds")
     )
 
 
@@ -74,24 +75,28 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
     The reason is the first that applies of not_object, no_bot, no_title, no_timestamp and wrong_type. This
     turns on the session's ``spark.sql.variant.allowDuplicateKeys``, which has no option of its own.
     """
-    seconds = "try_cast(event.timestamp AS DOUBLE)"
     well_typed = f"{_well_typed('event', EVENT_FIELDS)} AND {_well_typed('ends', LENGTH_FIELDS)}"
-    fields = f"""
+    reason = f"""
         CASE WHEN event IS NULL THEN 'not_object'
              WHEN event.bot IS NULL OR is_variant_null(event.bot) THEN 'no_bot'
              WHEN event.title IS NULL THEN 'no_title'
              WHEN event.timestamp IS NULL OR is_variant_null(event.timestamp) THEN 'no_timestamp'
-             WHEN NOT ({well_typed} AND {seconds} BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}) THEN 'wrong_type'
-        END AS reason,
-        try_cast(event.title AS STRING) AS title,
-        coalesce(try_cast(event.user AS STRING), '') AS username,
-        {seconds} AS timestamp,
-        try_cast(event.bot AS BOOLEAN) AS bot,
-        coalesce(try_cast(event.comment AS STRING), '') AS comment,
-        try_cast(ends.old AS BIGINT) AS length_old,
-        try_cast(ends.new AS BIGINT) AS length_new"""
+             WHEN NOT ({well_typed} AND seconds BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}) THEN 'wrong_type'
+        END"""
     # Filters cannot move below a generator, where each of them would parse the line once more.
-    return _with_parsed_fields(lines).selectExpr(*lines.columns, f"inline(array(struct({fields})))")
+    once = f"inline(array(struct({reason} AS reason, event, ends, seconds)))"
+    judged = _with_parsed_fields(lines).selectExpr(*lines.columns, once)
+    return judged.selectExpr(
+        *lines.columns,
+        "reason",
+        "try_cast(event.title AS STRING) AS title",
+        "coalesce(try_cast(event.user AS STRING), '') AS username",
+        "seconds AS timestamp",
+        "try_cast(event.bot AS BOOLEAN) AS bot",
+        "coalesce(try_cast(event.comment AS STRING), '') AS comment",
+        "try_cast(ends.old AS BIGINT) AS length_old",
+        "try_cast(ends.new AS BIGINT) AS length_new",
+    )
 
 
 def decode_lines(lines: DataFrame, sample_rate: float = 1.0, seed: int = SEED) -> DataFrame:

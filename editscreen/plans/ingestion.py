@@ -14,19 +14,19 @@ from editscreen.plans import inputs
 from editscreen.sources.csv_files import publish_csv, read_csv
 from editscreen.sources.quarantine import quarantine
 from editscreen.sources.scratch import output_folder
-from editscreen.sources.tables import read_table
+from editscreen.sources.tables import read_table, read_text_table
 
 
 def decode_edit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid JSON lines as a typed table. A bad line is skipped and costs no other."""
-    return decode_lines(read_table(spark, data_dir, "edit_lines")).select(
+    return decode_lines(read_text_table(spark, data_dir, "edit_lines")).select(
         "line_id", "title", "username", "timestamp", "bot", "comment", "length_old", "length_new"
     )
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set every other line aside with its reason, so that faults of the feed can be studied and replayed."""
-    rejected = rejected_lines(read_table(spark, data_dir, "edit_lines"))
+    rejected = rejected_lines(read_text_table(spark, data_dir, "edit_lines"))
     return quarantine(rejected, output or output_folder(spark, "bad-lines"))
 
 
@@ -45,12 +45,12 @@ def flatten_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_capture_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The good records of old CSV captures as one typed table. Damaged ones go to quarantine."""
-    return salvage(read_table(spark, data_dir, "capture_files"), output or output_folder(spark, "bad-records"))
+    return salvage(read_text_table(spark, data_dir, "capture_files"), output or output_folder(spark, "bad-records"))
 
 
 def backfill_training_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the whole training table from the archived feed, unsampled, and publish it as CSV."""
-    return backfill(read_table(spark, data_dir, "feed_lines"), output or output_folder(spark, "backfill"))
+    return backfill(read_text_table(spark, data_dir, "feed_lines"), output or output_folder(spark, "backfill"))
 
 
 def append_hourly_capture(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

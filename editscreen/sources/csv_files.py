@@ -40,26 +40,17 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.csv(folders.resolve_version(spark, path))
 
 
-def read_capture(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    """Read a labelled capture from ``parquet`` or ``csv``, leaving out records without a time or a label.
+def read_csv_capture(spark: SparkSession, path: str, has_row_id: bool = False) -> DataFrame:
+    """Read training CSV as a capture table, leaving out the records without a time or a label.
 
-    CSV may carry the order of capture as a ninth column ``row_id``. Without it, the order in which records
-    are read takes its place; it only decides between records with equal timestamps.
+    With ``has_row_id``, a leading ninth column holds the order of capture. Otherwise the order in which the
+    records are read takes its place; it only decides between records with equal timestamps.
     """
-    if file_format == "parquet":
-        return spark.read.schema(schemas.CAPTURED_EDITS).parquet(folders.resolve_version(spark, path))
-    if file_format != "csv":
-        raise ValueError(f"a capture is stored as parquet or csv, not {file_format!r}")
-    records = read_csv(spark, path, f"{schemas.TRAINING_CSV}, row_id BIGINT")
-    usable = records.where("abs(timestamp) < double('inf') AND bot_ground_truth IS NOT NULL")
-    return materialize(
-        usable.withColumns(
-            {
-                "row_id": F.coalesce("row_id", F.monotonically_increasing_id()),
-                "time_interval": F.expr("if(abs(time_interval) < double('inf'), time_interval, NULL)"),
-            }
-        )
+    records = read_csv(spark, path, schemas.CAPTURED_EDITS if has_row_id else schemas.TRAINING_CSV)
+    usable = records.where("abs(timestamp) < double('inf') AND bot_ground_truth IS NOT NULL").withColumn(
+        "time_interval", F.expr("if(abs(time_interval) < double('inf'), time_interval, NULL)")
     )
+    return materialize(usable if has_row_id else usable.withColumn("row_id", F.monotonically_increasing_id()))
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,8 +17,10 @@ def shared_folder(spark: SparkSession) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="editscreen-"))
-        root = context.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="editscreen-")
+    # MLlib cuts the lineage of boosting only if the context itself has a checkpoint folder.
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return f"{root.rstrip('/')}/editscreen"
 
 

@@ -15,3 +15,12 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables that ``schemas.TABLES`` declares."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of text that is about to be parsed, which costs far more than moving it.
+
+    A table stored in so few pieces that most cores would idle is spread by its id. A large one is not moved.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return table.repartition(cores, table.columns[0]) if table.rdd.getNumPartitions() <= cores // 2 else table

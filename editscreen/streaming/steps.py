@@ -40,12 +40,16 @@ def run_stream(stream: Stream, run: Run, process: Callable[[int, DataFrame], Non
                 batch.sparkSession.conf.set(name, value)
             process(number, stream.per_batch(batch, number) if stream.per_batch else batch)
 
+    def last_step_is_committed() -> bool:
+        committed = query.lastProgress if run.progress.finished else None
+        return committed is not None and committed.batchId >= run.progress.step
+
     if run.progress.finished:
         return
     writer = stream.rows.writeStream.foreachBatch(on_batch).trigger(**trigger_for(stream))
     query = writer.start(checkpointLocation=run.path("checkpoint"))
     try:
-        while not query.awaitTermination(_POLL_SECONDS) and not run.progress.finished:
+        while not query.awaitTermination(_POLL_SECONDS) and not last_step_is_committed():
             continue
     finally:
         query.stop()

@@ -22,9 +22,8 @@ def command(spark):
 
 def test_relay_capture_seed_and_screen_work_together(spark, command, small_tables, tmp_path):
     command(f"relay --source {small_tables}/feed_lines.parquet --output {tmp_path}/relay --once")
-    command(f"capture --source {tmp_path}/relay/v000001/lines --output {tmp_path}/capture --rate 1 --once")
-    capture = f"{tmp_path}/capture/v000001/training_csv"
-    command(f"seed --capture {capture} --artifacts {tmp_path}/kit --trees 3 --capacity 500")
+    command(f"capture --source {tmp_path}/relay --output {tmp_path}/capture --rate 1 --once")
+    command(f"seed --capture {tmp_path}/capture --artifacts {tmp_path}/kit --trees 3 --capacity 500")
     source = f"--source {small_tables}/edit_lines.parquet --once --rate 1"
     command(f"screen {source} --artifacts {tmp_path}/kit --output {tmp_path}/screen --threshold 0.6 --budget 200")
 

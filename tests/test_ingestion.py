@@ -15,7 +15,7 @@ from editscreen.jobs.backfill import salvage
 from editscreen.jobs.hourly import load_all_hours, load_hour
 from editscreen.operators.decoding import inspect_lines
 from editscreen.plans import ingestion, ingestion_sql
-from editscreen.sources.csv_files import publish_csv, read_capture, read_csv, read_whole_files
+from editscreen.sources.csv_files import publish_csv, read_csv, read_csv_capture, read_whole_files
 from editscreen.sources.tables import read_table
 from editscreen.streaming.runs import Run
 from tests import by_hand, invented
@@ -113,7 +113,7 @@ def test_a_csv_capture_gets_row_ids_and_loses_only_unusable_records(spark, tmp_p
     records = [["a", "u", 1, True, "n/a", "", "junk", ""], ["b", "u", 1, False, "NaN", "", 3, ""]]
     unusable = [["c", "u", "NaN", True, "", "", "", ""], ["d", "u", 1, "maybe", "", "", "", ""]]
     (tmp_path / "capture.csv").write_bytes(invented.csv_text(records + unusable).encode())
-    capture = read_capture(spark, str(tmp_path / "capture.csv"), "csv")
+    capture = read_csv_capture(spark, str(tmp_path / "capture.csv"))
     expected = [(0, "a", None, "junk"), (1, "b", None, "3")]
     assert_same_rows(capture.select("row_id", "title", "time_interval", "edit_size"), expected)
 
