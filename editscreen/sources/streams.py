@@ -15,7 +15,7 @@ from editscreen.sources import folders
 from editscreen.sources.scratch import temporary_folder
 
 REPLAY_BATCHES = 3
-_MIN_REPLAY_FILE_ROWS = 4_000
+_MIN_REPLAY_FILE_ROWS, _MAX_REPLAY_FILE_ROWS = 4_000, 2_000_000
 
 # Within one partition, monotonically_increasing_id numbers up to this many rows in order.
 _IDS_PER_TEXT_BATCH = 2**33
@@ -84,13 +84,14 @@ def text_stream(spark: SparkSession, folder: str, live: bool = True) -> Stream:
 def replay(table: DataFrame, order: Sequence[str], batches: int = REPLAY_BATCHES) -> Stream:
     """An archived table as a stream that follows ``order``, which names unique numeric or timestamp columns.
 
-    The table is copied into files that each hold one range of the order, and a batch reads several of them.
+    The table is copied into files that each hold one range of the order, and a batch reads one per task.
+    A table that is too large for the given number of batches gets more, so a task's share stays bounded.
     """
     spark, row_count, types = table.sparkSession, table.count(), dict(table.dtypes)
     keys = {f"_{name}": F.unix_micros(name) if types[name] == "timestamp" else F.col(name) for name in order}
     keyed = table.withColumns(keys)
     files_per_batch = min(shuffle_partitions(spark), 1 + row_count // (batches * _MIN_REPLAY_FILE_ROWS))
-    files = batches * files_per_batch
+    files = max(batches * files_per_batch, row_count // _MAX_REPLAY_FILE_ROWS)
     ranged = Cuts.even(keyed.select(*keys), row_count, files).with_range_number(keyed, "_file", list(keys))
 
     folder = temporary_folder(spark)
