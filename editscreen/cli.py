@@ -25,7 +25,7 @@ from editscreen.sources.streams import Stream, folder_stream, socket_stream, tex
 from editscreen.streaming.capture import TRAINING_FILES, capture_lines
 from editscreen.streaming.relay import RELAYED_LINES, relay_feed
 from editscreen.streaming.runs import Run
-from editscreen.streaming.screen import Screen
+from editscreen.streaming.screen import AdaptiveScreen, RefreshingScreen, StaticScreen
 
 QUERIES = {
     name: query
@@ -45,9 +45,13 @@ _OPTIONS = {
     "seed": {"type": int, "default": defaults.SEED, "help": "the seed of the sample"},
     "budget": {"type": int, "nargs": "?", "const": defaults.EDIT_BUDGET, "help": "stop after so many edits"},
     "artifacts": {"required": True, "help": "the folder of the model, the blocklist and their reports"},
-    "blocklist": {"help": "a filter file to use in place of the published blocklist"},
+    "blocklist": {"help": "a filter file to use in place of the published blocklist, unless refreshing"},
     "threshold": {"type": float, "default": defaults.ONLINE_THRESHOLD, "help": "flag scores above this"},
-    "no-feedback": {"action": "store_true", "help": "do not add flagged accounts to the blocklist"},
+    "mode": {
+        "choices": ["adaptive", "static", "refreshing"],
+        "default": "adaptive",
+        "help": "add flagged accounts to the blocklist, leave it as it is, or follow newly published artifacts",
+    },
     "capture": {"required": True, "help": "the labelled capture, or the output of the job that made it"},
     "format": {"choices": ["csv", "parquet"], "default": "csv", "help": "how the capture is stored"},
     "trees": {"type": int, "default": DEFAULT_BOOSTING.trees, "help": "the number of trees to fit"},
@@ -107,9 +111,13 @@ def _capture(spark: SparkSession, args: Namespace) -> None:
 def _screen(spark: SparkSession, args: Namespace) -> None:
     """Screen a sample of a line stream with the published blocklist and model."""
     artifacts = Artifacts(spark, args.artifacts)
-    model = artifacts.load_model()
-    blocklist = load_filter(spark, args.blocklist) if args.blocklist else artifacts.load_blocklist()
-    screen = Screen(_run(spark, args), model, blocklist, args.threshold, feedback=not args.no_feedback)
+    if args.mode == "refreshing":
+        screen = RefreshingScreen(_run(spark, args), artifacts, args.threshold)
+    else:
+        model = artifacts.load_model()
+        blocklist = load_filter(spark, args.blocklist) if args.blocklist else artifacts.load_blocklist()
+        kind = AdaptiveScreen if args.mode == "adaptive" else StaticScreen
+        screen = kind(_run(spark, args), model, blocklist, args.threshold)
     screen.lines(_lines(spark, args), args.rate, args.seed, args.budget)
 
 
@@ -170,7 +178,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None], tuple[str, ...]]] = {
     "relay": (_relay, _STREAM_OPTIONS),
     "capture": (_capture, _SAMPLED_STREAM_OPTIONS),
-    "screen": (_screen, (*_SAMPLED_STREAM_OPTIONS, "artifacts", "blocklist", "threshold", "no-feedback")),
+    "screen": (_screen, (*_SAMPLED_STREAM_OPTIONS, "artifacts", "blocklist", "threshold", "mode")),
     "report": (_report, ("source", "rate", "seed", "fp-rate")),
     "train": (_train, (*_TRAINING_OPTIONS, "early-stopping")),
     "seed": (_seed, (*_TRAINING_OPTIONS, "fp-rate", "capacity")),

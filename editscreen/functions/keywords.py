@@ -17,21 +17,23 @@ def flag_name(token: str) -> str:
     return f"kw_{token}"
 
 
-def _mentions(comment: str) -> dict[str, str]:
-    return {word: f"contains(lower(coalesce(`{comment}`, '')), '{word}')" for word in KEYWORDS}
+def keyword_bits(comment: str = "comment") -> Column:
+    """A number whose bit i is set if ``KEYWORDS[i]`` occurs anywhere in a comment, in any letter case.
 
+    Matching is by substring, so "both prefixes" has ``fix`` and ``bot``. Features and signatures need only
+    this number, which lets a job leave the comments behind before it shuffles.
+    """
+    text = f"lower(coalesce(`{comment}`, ''))"
+    return F.expr(" | ".join(f"(int(contains({text}, '{word}')) << {bit})" for bit, word in enumerate(KEYWORDS)))
 
-def comment_keywords(comment: str = "comment") -> Column:
-    """The keywords found anywhere in a comment, in any letter case, joined by spaces.
 
-    Matching is by substring: "both prefixes" gives ``fix bot``.
-    """
-    found = ", ".join(f"if({test}, '{word}', NULL)" for word, test in _mentions(comment).items())
-    return F.expr(f"coalesce(nullif(concat_ws(' ', {found}), ''), '{GENERIC_EDIT}')")
+def keyword_text(bits: str = "keyword_bits") -> Column:
+    """The keywords behind those bits, joined by spaces; ``generic_edit`` if there are none."""
+    found = ", ".join(f"if((`{bits}` & {1 << bit}) > 0, '{word}', NULL)" for bit, word in enumerate(KEYWORDS))
+    return F.expr(f"if(`{bits}` = 0, '{GENERIC_EDIT}', concat_ws(' ', {found}))")
 
 
-def keyword_flags(comment: str = "comment") -> dict[str, Column]:
-    """One 0/1 column per token, by feature name."""
-    tests = _mentions(comment)
-    tests[GENERIC_EDIT] = f"NOT ({' OR '.join(tests.values())})"
-    return {flag_name(token): F.expr(f"int({test})") for token, test in tests.items()}
+def keyword_flags(bits: str = "keyword_bits") -> dict[str, Column]:
+    """The same as one 0/1 column per token, by feature name."""
+    flags = {flag_name(word): F.expr(f"(`{bits}` >> {bit}) & 1") for bit, word in enumerate(KEYWORDS)}
+    return {**flags, flag_name(GENERIC_EDIT): F.expr(f"int(`{bits}` = 0)")}

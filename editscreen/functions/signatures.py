@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from editscreen.functions.keywords import comment_keywords
+from editscreen.functions.keywords import keyword_text
 from editscreen.functions.numbers import seconds_text
 
 
-def edit_signature() -> Column:
-    """SHA-256 of ``time_interval|keywords|title|edit_size``, such as ``5.0|fix auto bot|A|-20``.
+def signature_text() -> Column:
+    """``time_interval|keywords|title|edit_size``, such as ``5.0|fix auto bot|A|-20``.
 
-    A missing part is empty and keeps its bar.
+    A missing part is empty and keeps its bar. Jobs that only compare signatures can use this text as it is.
     """
-    parts = [seconds_text("time_interval"), comment_keywords(), "title", F.expr("string(edit_size)")]
-    return F.sha2(F.concat_ws("|", *(F.coalesce(part, F.lit("")) for part in parts)), 256)
+    parts = [seconds_text("time_interval"), keyword_text(), "title", F.expr("string(edit_size)")]
+    return F.concat_ws("|", *(F.coalesce(part, F.lit("")) for part in parts))
+
+
+def edit_signature() -> Column:
+    """The published form of a signature: the SHA-256 of its text, in hexadecimal."""
+    return F.sha2(signature_text(), 256)

@@ -10,7 +10,7 @@ from editscreen.model.artifacts import Artifacts
 from editscreen.model.training import DEFAULT_BOOSTING, BoostingSettings
 from editscreen.operators.capture_files import good_records, inspect_records, rejected_records
 from editscreen.operators.decoding import decode_lines, feed_payloads
-from editscreen.operators.edits import training_layout
+from editscreen.operators.edits import CAPTURED_FIELDS, training_layout
 from editscreen.operators.intervals import with_time_interval
 from editscreen.sources import folders
 from editscreen.sources.csv_files import csv_writer, publish_csv, read_csv_capture
@@ -19,12 +19,12 @@ from editscreen.sources.scratch import materialize
 from editscreen.sources.streams import Stream
 from editscreen.streaming.capture import TRAINING_FILES
 from editscreen.streaming.runs import Run
-from editscreen.streaming.screen import Screen
+from editscreen.streaming.screen import StaticScreen
 
 
 def training_rows(feed: DataFrame) -> DataFrame:
     """Every valid edit of a raw feed, unsampled, as ``line_id`` and the eight training columns."""
-    edits = materialize(decode_lines(feed_payloads(feed)).drop("received_at", "length_old", "length_new"))
+    edits = materialize(decode_lines(feed_payloads(feed)).select("line_id", *CAPTURED_FIELDS))
     return training_layout(with_time_interval(edits, ["line_id"]), "line_id")
 
 
@@ -60,5 +60,5 @@ def bootstrap(
         folders.write_once(spark, run.path(TRAINING_FILES), csv_writer(ordered))
     if not all(artifacts.latest_versions().values()):
         train_and_seed(read_csv_capture(spark, run.path(TRAINING_FILES), has_row_id=True), artifacts, settings)
-    screen = Screen(run, artifacts.load_model(), artifacts.load_blocklist(), threshold, feedback=False)
+    screen = StaticScreen(run, artifacts.load_model(), artifacts.load_blocklist(), threshold)
     return screen.lines(lines, sample_rate=1.0)

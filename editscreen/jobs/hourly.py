@@ -42,7 +42,7 @@ def load_hour(events: DataFrame, run: Run, hour: int) -> None:
         run.append("training", step, training_layout(_with_hour(timed), "edit_id", "hour_start"))
 
     if run.is_due(hour):
-        edits = usable_edits(events.where(within_hour(hour))).drop("wiki", "event_type", "user")
+        edits = usable_edits(events.where(within_hour(hour)))
         TimedEditStep(run, TitleMemory(run, ["edit_id"]), write, cache_edits=False)(hour, edits)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from editscreen.defaults import SEED
 from editscreen.functions.sampling import in_sample
+from editscreen.operators.edits import with_keywords
 
 # What a server-sent event feed puts before each payload.
 DATA_PREFIX = "data: "
@@ -103,7 +104,7 @@ def decode_lines(lines: DataFrame, sample_rate: float = 1.0, seed: int = SEED) -
     """The valid lines as edits. A sample is drawn by ``line_id`` first, so that the rest is never parsed."""
     if sample_rate != 1:
         lines = lines.where(in_sample("line_id", rate=sample_rate, seed=seed))
-    valid = inspect_lines(lines).where("reason IS NULL")
+    valid = with_keywords(inspect_lines(lines).where("reason IS NULL"))
     return valid.selectExpr("* EXCEPT (value, reason)", "try_subtract(length_new, length_old) AS edit_size")
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from editscreen.defaults import FP_RATE
-from editscreen.functions.signatures import edit_signature
+from editscreen.functions.signatures import signature_text
 from editscreen.operators.bloom import XXHASH64, fitted_filter
+from editscreen.operators.edits import with_keywords
 
 
 def detect_by_name(train: DataFrame, test: DataFrame, fp_rate: float = FP_RATE) -> DataFrame:
@@ -17,7 +18,6 @@ def detect_by_name(train: DataFrame, test: DataFrame, fp_rate: float = FP_RATE)
 
 def detect_by_signature(train: DataFrame, test: DataFrame, fp_rate: float = FP_RATE) -> DataFrame:
     """The same with signatures in place of names. There can be billions of them, hence the 64-bit hash."""
-    signature = edit_signature()
-    bots = train.where("bot_ground_truth").withColumn("signature", signature)
-    bloom, _ = fitted_filter(bots, "signature", fp_rate, XXHASH64)
-    return bloom.probe(test.withColumn("signature", signature), "signature", "row_id").drop("signature")
+    train, test = (with_keywords(rows).withColumn("signature", signature_text()) for rows in (train, test))
+    bloom, _ = fitted_filter(train.where("bot_ground_truth"), "signature", fp_rate, XXHASH64)
+    return bloom.probe(test, "signature", "row_id").drop("keyword_bits", "signature")

@@ -1,7 +1,7 @@
 """Decoded events as plain edit rows, and the two layouts in which edits are published.
 
-An *edit* has ``title``, ``username``, ``timestamp`` (epoch seconds), ``bot``, ``comment`` and ``edit_size``,
-beside the id that gives its arrival order.
+An *edit* has ``title``, ``username``, ``timestamp`` (epoch seconds), ``bot``, ``comment``, ``keyword_bits``
+and ``edit_size``, beside the id that gives its arrival order.
 """
 
 from __future__ import annotations
@@ -9,20 +9,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from editscreen.functions.keywords import keyword_bits
 from editscreen.functions.times import formatted_time
 
+# What the training layout takes from an edit, and its own schema.
+CAPTURED_FIELDS = ("title", "username", "timestamp", "bot", "comment", "edit_size")
 TRAINING_LAYOUT = (
     "title STRING, username STRING, timestamp DOUBLE, bot_ground_truth BOOLEAN, time_interval DOUBLE, "
     "comment STRING, edit_size BIGINT, formatted_time STRING"
 )
 
 
+def with_keywords(rows: DataFrame) -> DataFrame:
+    """Add the ``keyword_bits`` of each row's comment."""
+    return rows.withColumn("keyword_bits", keyword_bits())
+
+
 def flatten_events(events: DataFrame) -> DataFrame:
     """Every event as an edit. A missing user name or comment becomes ''; ``user`` keeps its nulls.
 
     An event has a size only if it has both page lengths, so a new page has none.
     """
-    return events.selectExpr(
+    return with_keywords(events).selectExpr(
         "* EXCEPT (timestamp, comment, length)",
         "coalesce(`user`, '') AS username",
         "double(timestamp) AS timestamp",

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editscreen.functions.keywords import TOKENS, comment_keywords, flag_name, keyword_flags
+from editscreen.functions.keywords import TOKENS, flag_name, keyword_flags, keyword_text
 from editscreen.functions.numbers import number_or_zero
+from editscreen.operators.edits import with_keywords
 from editscreen.operators.splits import SPLITS, TRAIN
 
 NUMERIC_FEATURES = ("time_interval", "edit_size")
@@ -21,15 +22,15 @@ def with_edit_features(edits: DataFrame) -> DataFrame:
 
 def with_capture_features(capture: DataFrame) -> DataFrame:
     """Give captured rows the same features, and their label under the name ``bot`` that edits use."""
-    return capture.withColumns(
+    return with_keywords(capture).withColumns(
         {"bot": F.col("bot_ground_truth"), "edit_size": number_or_zero("edit_size"), **keyword_flags()}
     )
 
 
 def learn_vocabulary(split_capture: DataFrame) -> DataFrame:
     """The tokens seen in training, numbered alphabetically, with their number of edits in every split."""
-    combinations = split_capture.groupBy("split", comment_keywords().alias("keywords")).count()
-    tokens = combinations.selectExpr("split", "count", "explode(split(keywords, ' ')) AS token")
+    combinations = with_keywords(split_capture).groupBy("split", "keyword_bits").count()
+    tokens = combinations.withColumn("token", F.explode(F.split(keyword_text(), " ")))
     counts = [F.expr(f"sum(if(split = '{split}', count, 0)) AS {split}_edits") for split in SPLITS]
     known = tokens.groupBy("token").agg(*counts).where(f"{TRAIN}_edits > 0")
     # There are at most as many rows as there are TOKENS.
@@ -43,4 +44,4 @@ def with_token_counts(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Add ``token_counts``: 1 or 0 for each token of a vocabulary, in its order. Other tokens are ignored."""
     flags = keyword_flags()
     token_counts = F.array(*(flags[flag_name(token)] for token in vocabulary))
-    return rows.withColumn("token_counts", token_counts.cast("ARRAY<INT>"))
+    return with_keywords(rows).withColumn("token_counts", token_counts.cast("ARRAY<INT>"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from editscreen.defaults import SAMPLE_RATE, SEED
 from editscreen.functions.decisions import is_predicted_bot
-from editscreen.functions.keywords import comment_keywords
+from editscreen.functions.keywords import keyword_text
 from editscreen.functions.sampling import in_sample
+from editscreen.operators.edits import with_keywords
 from editscreen.operators.features import NUMERIC_FEATURES
 from editscreen.operators.splits import TRAIN
 from editscreen.operators.tallies import counts, sums
@@ -40,7 +41,8 @@ def summarize_splits(split_capture: DataFrame) -> DataFrame:
 
 def bot_share_by_keywords(capture: DataFrame) -> DataFrame:
     """For each combination of comment keywords, its edits, the bots' share of them and its accounts."""
-    return capture.groupBy(comment_keywords().alias("comment_keywords")).agg(
+    combinations = with_keywords(capture).groupBy(keyword_text().alias("comment_keywords"))
+    return combinations.agg(
         *counts({"edits": "true", "bot_edits": "bot_ground_truth"}),
         F.expr("count_if(bot_ground_truth) / count(*) AS bot_share"),
         F.expr("count(DISTINCT username) AS users"),

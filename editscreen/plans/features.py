@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from editscreen.functions import keywords
+from editscreen.functions.keywords import keyword_text
 from editscreen.functions.signatures import edit_signature
 from editscreen.jobs.title_state import upsert_state
+from editscreen.operators.edits import with_keywords
 from editscreen.operators.features import (
     FEATURES,
     KEYWORD_FEATURES,
@@ -48,8 +49,8 @@ def upsert_title_state(spark: SparkSession, data_dir: str, output: str | None =
 
 def comment_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event's comment, reduced to the keywords that hint at automated editing."""
-    events = read_table(spark, data_dir, "edit_events")
-    return events.select("edit_id", keywords.comment_keywords().alias("comment_keywords"))
+    events = with_keywords(read_table(spark, data_dir, "edit_events"))
+    return events.select("edit_id", keyword_text().alias("comment_keywords"))
 
 
 def edit_signatures(spark: SparkSession, data_dir: str) -> DataFrame:

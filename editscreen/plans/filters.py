@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editscreen.defaults import DEPLOYED_FILTER, FP_RATE
-from editscreen.functions.signatures import edit_signature
+from editscreen.functions.signatures import signature_text
 from editscreen.operators import capacity
 from editscreen.operators.bloom import fitted_filter
 from editscreen.operators.detectors import detect_by_name, detect_by_signature
@@ -48,7 +48,7 @@ def bloom_sizing(spark: SparkSession, data_dir: str, fp_rates: Sequence[float] =
 def estimate_filter_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap estimate of the distinct bot names and bot signatures, and the filter that each would need."""
     bots = inputs.timed_edits(spark, data_dir).where("bot")
-    return capacity.estimate_capacities(bots.select(F.col("user").alias("name"), edit_signature().alias("signature")))
+    return capacity.estimate_capacities(bots.select(F.col("user").alias("name"), signature_text().alias("signature")))
 
 
 def bloom_rate_sweep(

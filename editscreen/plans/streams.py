@@ -28,7 +28,7 @@ from editscreen.streaming.learning import grow_blocklist, screen_signatures
 from editscreen.streaming.monitors import monitor_filter, monitor_lines
 from editscreen.streaming.relay import relay_feed
 from editscreen.streaming.runs import Progress, Run, log_progress
-from editscreen.streaming.screen import Screen, screen_with_latest
+from editscreen.streaming.screen import AdaptiveScreen, RefreshingScreen
 
 # The event fields that features and signatures are made of.
 _CONTENT = ("title", "comment", "length")
@@ -106,9 +106,9 @@ def stream_adaptive_screen(spark: SparkSession, data_dir: str, output: str | Non
     return _deployed_screen(spark, data_dir, output).events(_events(spark, data_dir, "user", *_CONTENT))
 
 
-def _deployed_screen(spark: SparkSession, data_dir: str, output: str | None) -> Screen:
+def _deployed_screen(spark: SparkSession, data_dir: str, output: str | None) -> AdaptiveScreen:
     model, blocklist = inputs.deployed_model(spark, data_dir), inputs.deployed_filter(spark, data_dir)
-    return Screen(_fresh_run(spark, output, "screen"), model, blocklist)
+    return AdaptiveScreen(_fresh_run(spark, output, "screen"), model, blocklist)
 
 
 def stream_blocklist_growth(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -151,4 +151,4 @@ def screen_with_model_refresh(
             train_and_seed(inputs.capture(spark, data_dir), artifacts, settings)
 
     run = Run(spark, output, fresh=True, on_progress=retrain_after_first_batch)
-    return screen_with_latest(_events(spark, data_dir, "user", *_CONTENT), run, artifacts)
+    return RefreshingScreen(run, artifacts).events(_events(spark, data_dir, "user", *_CONTENT))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from editscreen.defaults import SAMPLE_RATE, SEED
 from editscreen.operators.decoding import decode_lines
-from editscreen.operators.edits import TRAINING_LAYOUT, training_layout
+from editscreen.operators.edits import CAPTURED_FIELDS, TRAINING_LAYOUT, training_layout
 from editscreen.sources.streams import Stream
 from editscreen.streaming.memory import TitleMemory
 from editscreen.streaming.runs import Keep, Run
@@ -33,7 +33,7 @@ def capture_lines(
         stored = run.append("edits", step, training_layout(timed, *arrival))
         run.append_csv(TRAINING_FILES, step, stored.drop(*arrival))
 
-    edits = lines.transform(lambda rows: decode_lines(rows, sample_rate, seed).drop("length_old", "length_new"))
+    edits = lines.transform(lambda rows: decode_lines(rows, sample_rate, seed).select(*arrival, *CAPTURED_FIELDS))
     run_stream(edits, run, TimedEditStep(run, TitleMemory(run, ["line_id"]), write, budget))
     if total := run.total("total_edits"):
         bots = 100 * run.total("bot_edits") / total

@@ -64,7 +64,7 @@ def screen_signatures(events: Stream, run: Run, capacity: int, fp_rate: float =
         growing = memory.learn(step, keyed.where("bot"), "key", "edit_id")
         run.append("marks", step, growing.probe(keyed, "key", "edit_id").select(*signed.columns, "hit"))
 
-    columns = ("edit_id", "title", "timestamp", "bot", "comment", "edit_size")
+    columns = ("edit_id", "title", "timestamp", "bot", "keyword_bits", "edit_size")
     edits = events.transform(lambda rows: usable_edits(rows).select(*columns))
     run_stream(edits, run, TimedEditStep(run, TitleMemory(run, ["edit_id"]), mark))
     return run.read("marks", "edit_id BIGINT, signature STRING, bot BOOLEAN, hit BOOLEAN")

@@ -93,10 +93,11 @@ class Run:
         """Add a step's rows to a CSV output."""
         folders.write_once(self.spark, self.path(name, step), csv_writer(rows))
 
-    def pin(self, name: str, step: int, choice: dict[str, int]) -> dict[str, int]:
-        """Note a choice that depends on when a step runs. A repeat of the step gets the first choice back."""
+    def pin(self, name: str, step: int, choose: Callable[[], dict[str, int]]) -> dict[str, int]:
+        """Make a choice that depends on when a step runs. A repeat of the step gets the first choice back."""
         path = f"{self.path(name, step)}.json"
-        folders.write_record(self.spark, path, choice)
+        if not folders.exists(self.spark, path):
+            folders.write_record(self.spark, path, choose())
         return folders.read_record(self.spark, path)
 
     def record(

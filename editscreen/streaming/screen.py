@@ -1,11 +1,9 @@
-"""Live screening: edits by accounts in the blocklist are blocked, and the model judges the others.
-
-Each job appends all verdicts to its run's folder ``verdicts``.
-"""
+"""Live screening: edits by accounts in the blocklist are blocked, and the model judges the others."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
@@ -30,10 +28,12 @@ from editscreen.streaming.steps import TimedEditStep, run_stream
 SCORED_FILES = "scored_csv"
 GROWN_BLOCKLIST = "blocklist"
 
-_EDIT_COLUMNS = ("received_at", "title", "username", "timestamp", "bot", "comment", "edit_size")
+_JUDGED_FIELDS = ("received_at", "title", "username", "timestamp", "bot", "keyword_bits", "edit_size")
 _VERDICT_CASES = {outcome: f"verdict = '{outcome}'" for outcome in VERDICTS}
-_EVENT_VERDICTS = {"edit_id": "BIGINT", "username": "STRING", "score": "DOUBLE", "verdict": "STRING"}
-_LINE_VERDICTS = {
+
+# What is stored of an edit beside its verdict. A line is stored in full, as nothing else holds it decoded.
+_OF_EVENT = {"edit_id": "BIGINT", "username": "STRING"}
+_OF_LINE = {
     "line_id": "BIGINT",
     "title": "STRING",
     "username": "STRING",
@@ -42,89 +42,119 @@ _LINE_VERDICTS = {
     "time_interval": "DOUBLE",
     "comment": "STRING",
     "edit_size": "BIGINT",
-    "score": "DOUBLE",
-    "verdict": "STRING",
 }
 
 
-class Screen:
-    """One run's model and blocklist. With ``feedback``, a flagged account is blocked from then on."""
+class Screen(ABC):
+    """A job that appends its verdict on each streamed edit to its run's folder ``verdicts``.
+
+    Subclasses say which model and which blocklist judge a micro-batch.
+    """
 
-    def __init__(
-        self, run: Run, model: Model, blocklist: BloomFilter, threshold: float = ONLINE_THRESHOLD, feedback: bool = True
-    ) -> None:
-        self._run, self._model, self._threshold, self._feedback = run, model, threshold, feedback
-        self._blocklist = FilterMemory(run, blocklist)
+    findings: Mapping[str, str] = {"score": "DOUBLE", "verdict": "STRING"}
+
+    def __init__(self, run: Run, threshold: float) -> None:
+        self._run, self._threshold = run, threshold
 
     def lines(
         self, lines: Stream, sample_rate: float = SAMPLE_RATE, seed: int = SEED, budget: int | None = None
     ) -> DataFrame:
         """Screen a sample of JSON lines. Edits that are not blocked also go to the folder ``scored_csv``."""
-
-        def publish(step: int, verdicts: DataFrame) -> None:
-            self._run.append_csv(SCORED_FILES, step, scored_layout(not_blocked(verdicts)))
-
-        edits = lines.transform(lambda rows: decode_lines(rows, sample_rate, seed))
-        return self._screen(edits, "line_id", _LINE_VERDICTS, budget, publish)
+        fields = ("line_id", "comment", *_JUDGED_FIELDS)
+        edits = lines.transform(lambda rows: decode_lines(rows, sample_rate, seed).select(*fields))
+        return self._screen(edits, "line_id", _OF_LINE, budget, write_csv=True)
 
     def events(self, events: Stream, budget: int | None = None) -> DataFrame:
         """Screen every usable event of a stream."""
-        return self._screen(events.transform(usable_edits), "edit_id", _EVENT_VERDICTS, budget)
+        edits = events.transform(lambda rows: usable_edits(rows).select("edit_id", *_JUDGED_FIELDS))
+        return self._screen(edits, "edit_id", _OF_EVENT, budget, write_csv=False)
 
     def _screen(
-        self,
-        edits: Stream,
-        order: str,
-        columns: dict[str, str],
-        budget: int | None,
-        publish: Callable[[int, DataFrame], None] | None = None,
+        self, edits: Stream, order: str, of_edit: Mapping[str, str], budget: int | None, write_csv: bool
     ) -> DataFrame:
-        run = self._run
+        run, columns = self._run, {**of_edit, **self.findings}
 
         def write(step: int, timed: DataFrame, keep: Keep) -> dict[str, int]:
-            scored = with_score(timed, self._model).select(*(name for name in columns if name != "verdict"))
+            scored = with_score(timed, self._model_for(step)).select(*of_edit, "score")
             verdicts = run.append("verdicts", step, self._judge(step, scored, order, keep).select(*columns))
-            if publish:
-                publish(step, verdicts)
+            if write_csv:
+                run.append_csv(SCORED_FILES, step, scored_layout(not_blocked(verdicts)))
             return count_cases(verdicts, _VERDICT_CASES)
 
-        narrow = edits.transform(lambda rows: rows.select(order, *_EDIT_COLUMNS))
-        run_stream(narrow, run, TimedEditStep(run, TitleMemory(run, [order]), write, budget))
-        if self._feedback:
-            save_filter(self._blocklist.latest(), run.path(GROWN_BLOCKLIST))
-        return _read_verdicts(run, columns)
+        run_stream(edits, run, TimedEditStep(run, TitleMemory(run, [order]), write, budget))
+        self._finish()
+        return run.read("verdicts", ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+
+    @abstractmethod
+    def _model_for(self, step: int) -> Model:
+        """The model that scores a step's edits."""
+
+    @abstractmethod
+    def _judge(self, step: int, scored: DataFrame, order: str, keep: Keep) -> DataFrame:
+        """A step's scored edits with the ``findings``."""
+
+    def _finish(self) -> None:
+        """Called when the stream has stopped by itself."""
+
+
+class StaticScreen(Screen):
+    """Screens with one model and a blocklist that does not change."""
+
+    def __init__(self, run: Run, model: Model, blocklist: BloomFilter, threshold: float = ONLINE_THRESHOLD) -> None:
+        super().__init__(run, threshold)
+        self._model, self._blocklist = model, FilterMemory(run, blocklist)
+
+    def _model_for(self, step: int) -> Model:
+        return self._model
+
+    def _judge(self, step: int, scored: DataFrame, order: str, keep: Keep) -> DataFrame:
+        return screen(scored, self._blocklist.before(step), order, self._threshold)
+
+
+class AdaptiveScreen(StaticScreen):
+    """Blocks a flagged account from then on.
+
+    The grown blocklist is saved with every step, and published in the run's folder ``blocklist`` at the end.
+    """
 
     def _judge(self, step: int, scored: DataFrame, order: str, keep: Keep) -> DataFrame:
-        if not self._feedback:
-            return screen(scored, self._blocklist.before(step), order, self._threshold)
         scored = keep(scored)
         flagged = scored.where(is_flagged(threshold=self._threshold))
         growing = self._blocklist.learn(step, flagged, "username", order)
         return screen_with_feedback(scored, growing, order, self._threshold)
 
+    def _finish(self) -> None:
+        save_filter(self._blocklist.latest(), self._run.path(GROWN_BLOCKLIST))
+
 
-def screen_with_latest(
-    events: Stream, run: Run, artifacts: Artifacts, threshold: float = ONLINE_THRESHOLD
-) -> DataFrame:
-    """Screen each micro-batch with the newest published model and blocklist, picking them up as they appear.
+class RefreshingScreen(Screen):
+    """Screens each micro-batch with the newest published model and blocklist, so a release needs no restart.
 
-    Every verdict names the ``model_version`` and ``filter_version`` behind it, and a repeated micro-batch
-    uses the versions of its first attempt.
+    Every verdict names the versions behind it, and a repeated micro-batch uses those of its first attempt.
     """
-    model_at, blocklist_at = lru_cache(1)(artifacts.load_model), lru_cache(1)(artifacts.load_blocklist)
-    columns = {**_EVENT_VERDICTS, "model_version": "INT", "filter_version": "INT"}
 
-    def write(step: int, timed: DataFrame, keep: Keep) -> dict[str, int]:
-        versions = run.pin("versions", step, artifacts.latest_versions())
-        scored = with_score(timed, model_at(versions["model_version"]))
-        judged = screen(scored, blocklist_at(versions["filter_version"]), "edit_id", threshold)
-        stamped = judged.withColumns({name: F.lit(number) for name, number in versions.items()})
-        return count_cases(run.append("verdicts", step, stamped.select(*columns)), _VERDICT_CASES)
+    findings = {**Screen.findings, "model_version": "INT", "filter_version": "INT"}
 
-    edits = events.transform(lambda rows: usable_edits(rows).select("edit_id", *_EDIT_COLUMNS))
-    run_stream(edits, run, TimedEditStep(run, TitleMemory(run, ["edit_id"]), write))
-    return _read_verdicts(run, columns)
+    def __init__(self, run: Run, artifacts: Artifacts, threshold: float = ONLINE_THRESHOLD) -> None:
+        super().__init__(run, threshold)
+        self._artifacts = artifacts
+        self._model_at = lru_cache(1)(artifacts.load_model)
+        self._blocklist_at = lru_cache(1)(artifacts.load_blocklist)
 
+    def _release_for(self, step: int) -> dict[str, int]:
+        return self._run.pin("releases", step, self._newest_usable_release)
 
-def _read_verdicts(run: Run, columns: dict[str, str]) -> DataFrame:
-    return run.read("verdicts", ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    def _newest_usable_release(self) -> dict[str, int]:
+        """The newest versions. They are loaded first, so that no step is ever tied to a damaged release."""
+        versions = self._artifacts.latest_versions()
+        self._model_at(versions["model_version"])
+        self._blocklist_at(versions["filter_version"])
+        return versions
+
+    def _model_for(self, step: int) -> Model:
+        return self._model_at(self._release_for(step)["model_version"])
+
+    def _judge(self, step: int, scored: DataFrame, order: str, keep: Keep) -> DataFrame:
+        release = self._release_for(step)
+        judged = screen(scored, self._blocklist_at(release["filter_version"]), order, self._threshold)
+        return judged.withColumns({name: F.lit(number) for name, number in release.items()})

@@ -5,18 +5,19 @@ import hashlib
 import pytest
 
 from editscreen.functions.decisions import is_flagged, is_predicted_bot
-from editscreen.functions.keywords import comment_keywords, keyword_flags
+from editscreen.functions.keywords import keyword_flags, keyword_text
 from editscreen.functions.numbers import finite_number, percentage, seconds_text
 from editscreen.functions.sampling import in_sample
 from editscreen.functions.signatures import edit_signature
 from editscreen.functions.sizing import expected_fp_rate, filter_dimensions
 from editscreen.functions.times import batch_start, formatted_time
 from editscreen.operators.bloom import FilterShape
+from editscreen.operators.edits import with_keywords
 
 
-def evaluate(spark, schema, inputs, *columns):
+def evaluate(spark, schema, inputs, *columns, prepare=lambda rows: rows):
     rows = [value if isinstance(value, tuple) else (value,) for value in inputs]
-    results = spark.createDataFrame(rows, schema).select(*columns).collect()
+    results = prepare(spark.createDataFrame(rows, schema)).select(*columns).collect()
     return dict(zip(inputs, (row[0] if len(row) == 1 else tuple(row) for row in results)))
 
 
@@ -32,10 +33,10 @@ def test_keywords_are_substrings_in_any_case_once_each_and_in_a_fixed_order(spar
         "": "generic_edit",
         None: "generic_edit",
     }
-    assert evaluate(spark, "comment STRING", cases, comment_keywords()) == cases
+    assert evaluate(spark, "comment STRING", cases, keyword_text(), prepare=with_keywords) == cases
 
     flags = keyword_flags()
-    for comment, values in evaluate(spark, "comment STRING", cases, *flags.values()).items():
+    for comment, values in evaluate(spark, "comment STRING", cases, *flags.values(), prepare=with_keywords).items():
         assert [name.removeprefix("kw_") for name, value in zip(flags, values) if value] == cases[comment].split()
 
 
@@ -75,7 +76,7 @@ def test_a_signature_keeps_the_bars_of_missing_parts(spark):
     texts = {(None, None, "A", None): "|generic_edit|A|", (5.0, "bot autofix", "A", -20): "5.0|fix auto bot|A|-20"}
     schema = "time_interval DOUBLE, comment STRING, title STRING, edit_size BIGINT"
     expected = {edit: hashlib.sha256(text.encode()).hexdigest() for edit, text in texts.items()}
-    assert evaluate(spark, schema, texts, edit_signature()) == expected
+    assert evaluate(spark, schema, texts, edit_signature(), prepare=with_keywords) == expected
 
 
 def test_the_offline_threshold_is_inclusive_and_the_online_one_is_not(spark):

@@ -18,6 +18,7 @@ from editscreen.model.artifacts import Artifacts
 from editscreen.model.scoring import bot_probability, with_score
 from editscreen.model.training import BoostingSettings
 from editscreen.model.trees import Tree, UnusableModelError, model_from_table
+from editscreen.operators.edits import with_keywords
 from editscreen.operators.features import with_capture_features, with_edit_features
 from editscreen.plans import features, filters, inputs, streams, training
 from editscreen.session import run_together
@@ -36,7 +37,8 @@ def test_scores_equal_a_walk_through_each_tree(spark):
     rows = [(a if a is None else float(a), b, c) for a in values for b in values for c in invented.COMMENTS[:7]]
     edits = spark.createDataFrame(rows, "time_interval DOUBLE, edit_size BIGINT, comment STRING")
     expected = [(*row, by_hand.score(trees, dict(zip(edits.columns, row)))) for row in rows]
-    assert_same_rows(with_score(edits, [Tree(**tree) for tree in trees]), expected)
+    scored = with_score(with_keywords(edits), [Tree(**tree) for tree in trees])
+    assert_same_rows(scored.drop("keyword_bits"), expected)
 
 
 @pytest.mark.parametrize(
@@ -62,7 +64,7 @@ def test_weighted_examples_stop_growing_with_the_data(spark):
     def examples(rows):
         numeric = ["time_interval", "edit_size"]
         values = [f"double(pmod(hash(id, {n}), 100000)) AS {name}" for n, name in enumerate(numeric)]
-        featured = with_edit_features(spark.range(rows).selectExpr("id % 2 = 0 AS bot", "'' AS comment", *values))
+        featured = with_edit_features(spark.range(rows).selectExpr("id % 2 = 0 AS bot", "0 AS keyword_bits", *values))
         return boosting.weighted_examples(featured).selectExpr("count(*)", "sum(weight)").first()
 
     (few, _), (many, weight) = examples(200_000), examples(2_000_000)

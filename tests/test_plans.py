@@ -68,3 +68,9 @@ def test_a_huge_filter_is_not_shuffled_for_a_few_rows(spark):
     words = spark.range(10**10).selectExpr("id AS word_index", "-1L AS bits")
     huge = BloomFilter(FilterShape(64 * 10**10, 4, 0.1, XXHASH64), words)
     assert shuffles(plan_of(huge.probe(spark.range(100), "id", row_id=None))) == []
+
+
+@pytest.mark.parametrize("query", [features.edit_signatures, features.serving_features, screening.score_edits])
+def test_comments_are_left_behind_before_the_shuffle(spark, small_tables, query):
+    after_shuffle, _ = plan_of(query(spark, small_tables)).split("Exchange")
+    assert "keyword_bits" in after_shuffle and "comment" not in after_shuffle

@@ -3,12 +3,16 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 from editscreen.jobs.hourly import rebuild_blocklist_hourly
+from editscreen.model.scoring import with_score
 from editscreen.operators.bloom import BloomFilter, FilterShape
+from editscreen.operators.intervals import with_time_interval
 from editscreen.operators.screening import learn_from_flags, screen, screen_with_feedback
 from editscreen.plans import inputs, screening
 from editscreen.sources.filter_files import load_filter
+from editscreen.sources.scratch import materialize
 from editscreen.streaming.runs import Run
 from tests import by_hand
 from tests.by_hand import BitSet
@@ -42,6 +46,21 @@ def test_both_screens_equal_the_loop_and_the_grown_filter_is_saved(spark, reques
     assert set_bits(load_filter(spark, str(tmp_path))) == bloom.bits
 
 
+def test_the_verdicts_are_the_same_if_every_scan_dies_halfway_once(spark, odd_tables, large_scale_plans):
+    def fail_on_first_attempt(batches):
+        for batch in batches:
+            yield batch[: len(batch) // 2]
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("this stands for a lost executor")
+            yield batch[len(batch) // 2 :]
+
+    edits = inputs.edits(spark, odd_tables)
+    timed = with_time_interval(edits.mapInArrow(fail_on_first_attempt, edits.schema))
+    scored = materialize(with_score(timed, inputs.deployed_model(spark, odd_tables)))
+    verdicts = screen_with_feedback(scored, learn_from_flags(scored, inputs.deployed_filter(spark, odd_tables)))
+    assert_same_rows(verdicts.select(*VERDICT_COLUMNS), screening.adaptive_screen(spark, odd_tables).collect())
+
+
 def test_the_odd_tables_show_every_cause_of_a_wrong_block(spark, odd_tables):
     causes = {row.cause for row in screening.wrongly_blocked_users(spark, odd_tables).collect()}
     assert causes == {"saved_filter", "model", "collision"}

@@ -22,7 +22,7 @@ from editscreen.streaming.memory import ExpiringTitleMemory
 from editscreen.streaming.monitors import monitor_filter, monitor_lines
 from editscreen.streaming.relay import relay_feed
 from editscreen.streaming.runs import Run
-from editscreen.streaming.screen import Screen, screen_with_latest
+from editscreen.streaming.screen import AdaptiveScreen, RefreshingScreen
 from editscreen.streaming.steps import run_stream
 from tests import by_hand, invented
 from tests.support import (
@@ -199,7 +199,7 @@ def test_the_sampled_queries_are_exact_given_the_sample(spark, request, tables):
 
 
 def deployed_screen(spark, data_dir, run):
-    return Screen(run, inputs.deployed_model(spark, data_dir), inputs.deployed_filter(spark, data_dir))
+    return AdaptiveScreen(run, inputs.deployed_model(spark, data_dir), inputs.deployed_filter(spark, data_dir))
 
 
 def test_the_line_screen_survives_crashes_with_its_filter_and_its_csv(spark, odd_tables, lines):
@@ -226,16 +226,18 @@ def test_the_event_screen_survives_crashes(spark, odd_tables, events):
     assert_matches_sql(verdicts, screening_sql.ADAPTIVE_VERDICTS, odd_tables)
 
 
-def test_a_repeated_batch_keeps_the_release_of_its_first_attempt(spark, odd_tables, events, tmp_path):
+def test_a_repeated_batch_keeps_the_first_usable_release_it_saw(spark, odd_tables, events, tmp_path):
     artifacts, rows = Artifacts(spark, str(tmp_path / "artifacts")), table_rows(odd_tables, "edit_events")
     artifacts.save_model(inputs.deployed_model(spark, odd_tables))
-    artifacts.save_blocklist(inputs.deployed_filter(spark, odd_tables))
     stream = events.deliver(rows[:200], rows[200:])
+    with pytest.raises(StreamingQueryException, match="blocklist"):
+        RefreshingScreen(events.run(), artifacts).events(stream)
+    artifacts.save_blocklist(inputs.deployed_filter(spark, odd_tables))
     with pytest.raises(StreamingQueryException, match="Interrupted"):
-        screen_with_latest(stream, interrupt(events.run(), "append", call=1), artifacts)
+        RefreshingScreen(interrupt(events.run(), "append", call=1), artifacts).events(stream)
     artifacts.save_blocklist(BloomFilter.empty(spark, FilterShape.sized_for(10)))
 
-    verdicts = screen_with_latest(stream, events.run(), artifacts).collect()
+    verdicts = RefreshingScreen(events.run(), artifacts).events(stream).collect()
     assert all(row.filter_version == (1 if row.edit_id < rows[200]["edit_id"] else 2) for row in verdicts)
     assert {row.filter_version for row in verdicts if row.verdict == "blocked"} == {1}
 
