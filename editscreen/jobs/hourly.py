@@ -47,7 +47,10 @@ def load_hour(events: DataFrame, run: Run, hour: int) -> None:
 
 
 def load_all_hours(events: DataFrame, run: Run) -> DataFrame:
-    """Load each hour that is not loaded yet, and return the whole training table."""
+    """Load each hour that is not loaded yet, and return the whole training table.
+
+    An hour is loaded only once, so leave out the events of an hour that is still arriving.
+    """
     for hour in _hours(_with_hour(usable_edits(events))):
         load_hour(events, run, hour)
     return run.read("training", f"edit_id BIGINT, hour_start BIGINT, {TRAINING_LAYOUT}")

@@ -13,9 +13,11 @@ from editscreen.functions.keywords import KEYWORDS
 from editscreen.operators.features import FEATURES
 from editscreen.sources import folders
 
-# Every scoring task gets a copy of the model; these limits keep that copy to a few megabytes.
-MAX_TREES = 2_000
+# Executors get a copy of the model, as one 64-bit mask of leaves per tree and distinct threshold. These
+# limits keep that copy within 32 MiB; the default model needs under half a megabyte.
+MAX_TREES = 1_000
 MAX_LEAVES = 64
+MAX_THRESHOLDS = 4_000
 
 _DEFINITIONS_FILE = "_features.json"
 _FEATURE_DEFINITIONS = {"features": list(FEATURES), "keywords": list(KEYWORDS)}
@@ -55,6 +57,8 @@ def model_from_table(trees: DataFrame) -> Model:
             raise UnusableModelError(f"tree {number} is not a complete tree of at most {MAX_LEAVES} leaves")
         if unknown := set(tree.split_feature) - set(FEATURES):
             raise UnusableModelError(f"tree {number} splits on unknown features: {sorted(unknown)}")
+    if len({split for tree in model for split in zip(tree.split_feature, tree.threshold)}) > MAX_THRESHOLDS:
+        raise UnusableModelError(f"a model has at most {MAX_THRESHOLDS} distinct thresholds")
     return model
 
 

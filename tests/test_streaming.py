@@ -14,7 +14,7 @@ from editscreen.operators.bloom import BloomFilter, FilterShape
 from editscreen.plans import ingestion, inputs, screening_sql, streams, streams_sql
 from editscreen.sources import folders
 from editscreen.sources.filter_files import load_filter
-from editscreen.sources.streams import folder_stream, replay, text_stream
+from editscreen.sources.streams import folder_stream, replay, socket_stream, text_stream
 from editscreen.streaming.capture import capture_lines
 from editscreen.streaming.intervals import track_intervals, track_recent_intervals
 from editscreen.streaming.learning import grow_blocklist, screen_signatures
@@ -179,6 +179,12 @@ def test_a_live_capture_of_bare_text_numbers_its_lines_and_stops_by_itself(spark
     assert [row.time_interval for row in sorted(captured.collect())] == [None, *(2.0 * n - 1 for n in range(1, 20))]
 
 
+def test_a_socket_source_offers_the_same_lines_as_a_text_folder(spark, lines):
+    # The stream is only declared and never started, so nothing connects to this made-up address.
+    from_socket, from_files = socket_stream(spark, "feed.invalid", 9001), text_stream(spark, str(lines.folder))
+    assert from_socket.live and from_socket.per_batch and from_socket.rows.dtypes == from_files.rows.dtypes
+
+
 @pytest.mark.parametrize("tables", ["medium_tables", "empty_tables"])
 def test_the_sampled_queries_are_exact_given_the_sample(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
