@@ -67,13 +67,15 @@ class Cuts:
     def with_range_number(self, rows: DataFrame, name: str, key: Sequence[str], where: str = "true") -> DataFrame:
         """Add the number of cuts below the ``key`` columns, or 0 for rows that fail the condition ``where``.
 
-        This is a binary search with one projection per halving, which keeps it in generated code.
+        This is a binary search with one projection per halving, which keeps it in generated code. Each
+        projection carries only the cuts that it can be asked about, which keeps the plan small.
         """
-        parts = [_array_literal(values, kind) for values, kind in zip(zip(*self.keys), self.types)]
         rows = rows.withColumn(name, F.lit(0))
         for power in reversed(range(len(self.keys).bit_length())):
-            cut = [f"get({part}, {name} + {2**power - 1})" for part in parts]
-            rows = rows.withColumn(name, F.expr(f"{name} + if({where} AND {_before(cut, key)}, {2**power}, 0)"))
+            stride = 2**power
+            parts = zip(zip(*self.keys[stride - 1 :: 2 * stride]), self.types)
+            cut = [f"get({_array_literal(values, kind)}, {name} >> {power + 1})" for values, kind in parts]
+            rows = rows.withColumn(name, F.expr(f"{name} + if({where} AND {_before(cut, key)}, {stride}, 0)"))
         return rows
 
 
