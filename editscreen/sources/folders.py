@@ -13,6 +13,7 @@ import re
 import time
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,28 +116,33 @@ def publish_table(table: DataFrame, root: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(publish(spark, root, table.write.parquet))
 
 
-def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
-    """Store a small JSON record atomically, unless it exists. This starts no Spark job."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small new file. This starts no Spark job."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
 
-    def write(draft: str) -> None:
-        file_system, location = _locate(spark, draft)
-        stream = file_system.create(location, False)
-        try:
-            stream.write(json.dumps(record).encode() + b"\n")
-        finally:
-            stream.close()
 
-    write_once(spark, path, write)
+def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
+    """Store a small JSON record atomically, unless it exists. This starts no Spark job."""
+    write_once(spark, path, lambda draft: write_bytes(spark, draft, json.dumps(record).encode() + b"\n"))
 
 
 def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read what ``write_record`` stored."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
+
+
+def change_suffixes(spark: SparkSession, draft: str, old: str, new: str) -> None:
+    """Give the files that one of Spark's writers just put into a draft folder the suffix of their real format."""
+    file_system, _ = _locate(spark, draft)
+    for name in entry_names(spark, draft):
+        if name.endswith(old):
+            source, target = (_locate(spark, f"{draft}/{each}")[1] for each in (name, name.removesuffix(old) + new))
+            if not file_system.rename(source, target):
+                raise OSError(f"could not rename {name} in {draft}")
 
 
 def date_files_in_name_order(spark: SparkSession, folder: str) -> None:

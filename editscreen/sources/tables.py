@@ -17,10 +17,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of text that is about to be parsed, which costs far more than moving it.
+def spread_over_cores(table: DataFrame) -> DataFrame:
+    """Spread a table by its first column if it is stored in so few pieces that most cores would idle.
 
-    A table stored in so few pieces that most cores would idle is spread by its id. A large one is not moved.
+    A large table is not moved.
     """
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return table.repartition(cores, table.columns[0]) if table.rdd.getNumPartitions() <= cores // 2 else table
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, table[0]) if table.rdd.getNumPartitions() <= cores // 2 else table
+
+
+def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of text that is about to be parsed, which costs far more than moving it."""
+    return spread_over_cores(read_table(spark, data_dir, name))
