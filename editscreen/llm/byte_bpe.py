@@ -13,8 +13,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from editscreen.llm.merge_tree import PairMerger
 from editscreen.llm.tasks import Batches, binary_column, declared, list_column, map_batches, raw_bytes, sliced
@@ -36,6 +37,10 @@ class ByteVocabulary:
             raise ValueError("two tokens have the same rank")
         self.ranks = dict(ranks)
 
+    def __getstate__(self) -> dict[str, object]:
+        """Only the ranks travel to the executors, which build their own lookup tables."""
+        return {"ranks": self.ranks}
+
     @classmethod
     def load(cls, path: str) -> ByteVocabulary:
         """Read a local file with one base64 token and its rank per line. Executors do not need the file."""
@@ -66,7 +71,8 @@ class ByteVocabulary:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        split, merger = regex.compile(SPLIT_PATTERN).findall, PairMerger(self.ranks)
+        # This regular expression engine knows the same letters as tiktoken's. The regex module knows newer ones.
+        split, merger = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str, PairMerger(self.ranks)
 
         def encode_pieces(pieces: pa.Array) -> pa.ListArray:
             # A piece that is itself a token stays whole, whether or not merging would arrive at it.
@@ -74,7 +80,8 @@ class ByteVocabulary:
             return pc.if_else(whole >= 0, list_column(whole[:, None]), merger.merge(pieces))
 
         def encode_words(words: list[str]) -> pa.ListArray:
-            return encode_parts(pa.array(list(map(split, words)), pa.list_(pa.binary())), encode_pieces)
+            pieces = [[piece for piece, _ in split(word)] for word in words]
+            return encode_parts(pa.array(pieces, pa.list_(pa.binary())), encode_pieces)
 
         return WordMemo(encode_words)
 

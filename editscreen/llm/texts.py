@@ -32,6 +32,8 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     is_start = np.zeros(len(data) + 1, bool)
     is_start[blanks] = _STARTS_VISIBLE[data[blanks + 1]]
+    # What follows the last byte of a text belongs to another text.
+    is_start[bounds - 1] = False
     is_start[bounds] = True
     starts = np.flatnonzero(is_start)
     return pa.ListArray.from_arrays(np.searchsorted(starts, bounds), binary_column(data, starts))
