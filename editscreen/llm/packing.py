@@ -40,6 +40,10 @@ class DocumentTokenizer:
     def __init__(self, path: str, *, by_words: bool = True) -> None:
         self._definition, self._by_words = Path(path).read_text(encoding="utf-8"), by_words
 
+    def __getstate__(self) -> dict[str, object]:
+        """Only the definition travels to the executors, which build their own tokenizer."""
+        return {"_definition": self._definition, "_by_words": self._by_words}
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         return self._memo.encode(texts) if self._by_words else self._encode_each(texts.to_pylist())

@@ -38,8 +38,11 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int, groups: int, sma
     if large:
         sizes, demand = np.array(list(round_up_in_groups(large, groups).items())).T
         stock = _Stock(large)
-        for configuration, uses in zip(*cheapest_configurations(sizes, demand, capacity)):
+        chosen = zip(*cheapest_configurations(sizes, demand, capacity))
+        for configuration, uses in sorted(chosen, key=lambda choice: -(choice[0] @ sizes)):
             runs += stock.substitute(np.repeat(sizes, configuration).tolist(), int(uses + 1e-6), capacity)
+    # Rounding can ask for sequences that the actual pieces leave half empty. Best fit needs no more for those.
+    runs = [run for run in runs if 2 * run.free < capacity]
     for run in runs:
         waiting.subtract({length: copies * run.count for length, copies in run.slots})
     return best_fit(runs, +waiting, capacity)
