@@ -184,7 +184,7 @@ def _read_files(batches: Batches) -> Batches:
 def _open(path: str, content: pa.BinaryScalar) -> BinaryIO:
     if content.is_valid:
         return io.BufferedReader(pa.BufferReader(content.as_buffer()))
-    file_system, name = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+    file_system, name = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(path, safe=":/@")))
     return io.BufferedReader(file_system.open_input_file(name), _SLICE_BYTES)
 
 
