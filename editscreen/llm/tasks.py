@@ -10,7 +10,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,6 +49,12 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def column_function(spark: SparkSession, function: Callable[..., pa.Array], result: str) -> Callable[..., Column]:
+    """``arrow_udf`` for a function of this library."""
+    ship_library(spark)
+    return F.arrow_udf(function, result)
+
+
 def declared(rows: DataFrame, name: str) -> str:
     """The DDL of a column that a task hands through unchanged."""
     return f"`{name}` {rows.select(name).dtypes[0][1]}"
