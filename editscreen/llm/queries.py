@@ -10,20 +10,80 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editscreen.llm import byte_bpe, packing, simhash, warc
+from editscreen.llm import (
+    byte_bpe,
+    cross_entropy,
+    exact_search,
+    language,
+    multiprobe,
+    packing,
+    quality,
+    simhash,
+    url_filter,
+    warc,
+)
+from editscreen.llm.url_filter import ALLOW, BLOCK, Rule
 from editscreen.sources.scratch import materialize, temporary_folder
 from editscreen.sources.tables import spread_over_cores, table_path
 
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of texts so that all cores get some."""
-    return spread_over_cores(spark.read.parquet(table_path(data_dir, name)))
+    """Read one of the corpus tables. Those that hold texts are spread so that all cores get some."""
+    table = spark.read.parquet(table_path(data_dir, name))
+    return spread_over_cores(table) if name in ("documents", "pages") else table
 
 
 def _tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's cross-entropy difference, where the target is the documents labelled good and not toxic."""
+    target = read_corpus_table(spark, data_dir, "labels").where("quality = 1 AND NOT toxic <=> 1")
+    return cross_entropy.cross_entropy_difference(read_corpus_table(spark, data_dir, "documents"), target)
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products that hashing finds among all embeddings, for every twentieth as the query."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return multiprobe.approximate_top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good, from a classifier co-trained on the labels and the corpus."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return quality.score_quality(documents, quality.co_train(documents, read_corpus_table(spark, data_dir, "labels")))
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 highest integer inner products among embeddings in steps of 1/1024, for every hundredth as the query."""
+    # A component that is not finite, or too large for an integer, becomes null, which leaves its vector out.
+    steps = "transform(embedding, x -> if(abs(double(x)) < pow(2, 53), floor(1024 * double(x)), NULL)) AS embedding"
+    vectors = read_corpus_table(spark, data_dir, "embeddings").selectExpr("vec_id", steps)
+    return exact_search.exact_top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page: by ``URL_RULES``, or else by the trust that spreads from their hosts."""
+    return url_filter.judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, from a model that has not seen the third of them marked ``held_out``."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = F.expr("crc32(binary(string(doc_id))) % 3 <=> 1")
+    predicted = language.identify_languages(documents, language.train_language_model(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give the digests by which both directions can be audited."""
     vocabulary = byte_bpe.ByteVocabulary.load(_tokenizer_file("byte_bpe_multi_50k.tiktoken"))
