@@ -8,7 +8,7 @@ features have exactly one leaf per tree in common.
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -18,9 +18,32 @@ from pyspark import cloudpickle
 if TYPE_CHECKING:
     from editscreen.model.trees import Model, Tree
 
+_MASK_BITS = 64
+
+
+def _mask_count(tree: Tree) -> int:
+    return -(-len(tree.leaf_value) // _MASK_BITS)
+
+
+def indexes_within(model: Model, max_bytes: int) -> Iterator[LeafIndex]:
+    """Indexes of consecutive groups of trees, each of at most ``max_bytes`` or else of a single tree.
+
+    The tables of one index grow with its trees times its thresholds, so a large model needs several.
+    """
+    group, splits, masks = [], set(), 0
+    for tree in model:
+        own = set(zip(tree.split_feature, tree.threshold))
+        if group and (len(splits) + len(own - splits)) * (masks + _mask_count(tree)) * _MASK_BITS // 8 > max_bytes:
+            yield LeafIndex(group)
+            group, splits, masks = [], set(), 0
+        group.append(tree)
+        splits |= own
+        masks += _mask_count(tree)
+    yield LeafIndex(group)
+
 
 class LeafIndex:
-    """The lookup tables of one model."""
+    """The lookup tables of some trees. A tree has a 64-bit mask for every 64 of its leaves."""
 
     def __init__(self, model: Model) -> None:
         thresholds: dict[str, set[float]] = {}
@@ -29,28 +52,32 @@ class LeafIndex:
                 thresholds.setdefault(feature, set()).add(threshold)
         self.features = sorted(thresholds)
         self._edges = {feature: np.array(sorted(values)) for feature, values in thresholds.items()}
+        *self._first_mask, masks = np.cumsum([0, *map(_mask_count, model)]).tolist()
         # A feature has a bin up to each edge, one above them all, and a last one for null.
-        self._reachable = {
-            feature: ~np.zeros((len(edges) + 2, len(model)), np.uint64) for feature, edges in self._edges.items()
-        }
-        self._values = np.concatenate([tree.leaf_value for tree in model])
-        self._first_leaf = np.cumsum([0, *(len(tree.leaf_value) for tree in model)])[:-1]
-        for number, tree in enumerate(model):
-            self._index_subtree(tree, number, 0)
-
-    def _index_subtree(self, tree: Tree, number: int, node: int) -> np.uint64:
-        """Rule out, at each split below a node, the side that a bin does not take. Returns the node's leaves."""
-        if node < 0:
-            return np.uint64(1 << (-node - 1))
-        left = self._index_subtree(tree, number, tree.left_child[node])
-        right = self._index_subtree(tree, number, tree.right_child[node])
-        feature = tree.split_feature[node]
-        bins = self._reachable[feature][:, number]
-        going_left = self._edges[feature].searchsorted(tree.threshold[node]) + 1
-        bins[:going_left] &= ~right
-        bins[going_left:-1] &= ~left
-        bins[-1] &= ~right if tree.missing_left[node] else ~left
-        return left | right
+        self._reachable = {name: ~np.zeros((len(edges) + 2, masks), np.uint64) for name, edges in self._edges.items()}
+        # A mask has a value for each of its bits, and a last one, zero, for when the leaf lies in another mask.
+        self._values = np.zeros((masks, _MASK_BITS + 1))
+        for first_mask, tree in zip(self._first_mask, model):
+            mask, bit = np.divmod(np.arange(len(tree.leaf_value)), _MASK_BITS)
+            self._values[first_mask + mask, bit] = tree.leaf_value
+            self._index_tree(tree, slice(first_mask, first_mask + _mask_count(tree)))
+
+    def _index_tree(self, tree: Tree, masks: slice) -> None:
+        """Rule out, at each split, the leaves on the side that a bin does not take."""
+        top_down = [0]
+        for node in top_down:
+            top_down.extend(child for child in (tree.left_child[node], tree.right_child[node]) if child >= 0)
+        leaves = {-leaf - 1: 1 << leaf for leaf in range(len(tree.leaf_value))}
+        for node in reversed(top_down):
+            sides = leaves[tree.left_child[node]], leaves[tree.right_child[node]]
+            leaves[node] = sides[0] | sides[1]
+            left, right = (np.frombuffer(side.to_bytes(8 * _mask_count(tree), "little"), "<u8") for side in sides)
+            feature = tree.split_feature[node]
+            bins = self._reachable[feature][:, masks]
+            going_left = self._edges[feature].searchsorted(tree.threshold[node]) + 1
+            bins[:going_left] &= ~right
+            bins[going_left:-1] &= ~left
+            bins[-1] &= ~right if tree.missing_left[node] else ~left
 
     def leaf_values(self, columns: Sequence[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
         """Look up rows given as one column per entry of ``features``.
@@ -65,16 +92,29 @@ class LeafIndex:
                 code = np.unique(code, return_inverse=True)[1]
             code = code * len(self._reachable[feature]) + bins[feature]
         _, first_rows, cell_of_row = np.unique(code, return_index=True, return_inverse=True)
-        reached = ~np.zeros((len(first_rows), len(self._first_leaf)), np.uint64)
+        reached = ~np.zeros((len(first_rows), len(self._values)), np.uint64)
         for feature in self.features:
             reached &= self._reachable[feature][bins[feature][first_rows]]
         lowest_set_bit = np.bitwise_count(~reached & (reached - np.uint64(1)))
-        return self._values[self._first_leaf + lowest_set_bit], cell_of_row
+        values = self._values.take(np.arange(0, self._values.size, _MASK_BITS + 1) + lowest_set_bit)
+        if len(self._values) > len(self._first_mask):
+            values = np.add.reduceat(values, self._first_mask, axis=1)
+        return values, cell_of_row
 
     def _bins(self, feature: str, column: pa.Array) -> np.ndarray:
         values, edges = column.to_numpy(zero_copy_only=False), self._edges[feature]
         return np.where(np.isnan(values), len(edges) + 1, edges.searchsorted(values))
 
 
+def all_leaf_values(indexes: Sequence[LeafIndex], batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """``leaf_values`` across the indexes of one model. A cell is then the rows that agree in all of them."""
+    values, cell_of_row = np.zeros((1, 0)), np.zeros(len(batch), np.int64)
+    for index in indexes:
+        more, own_cell = index.leaf_values([batch[feature] for feature in index.features])
+        _, rows, refined = np.unique(cell_of_row * len(more) + own_cell, return_index=True, return_inverse=True)
+        values, cell_of_row = np.hstack([values[cell_of_row[rows]], more[own_cell[rows]]]), refined
+    return values, cell_of_row
+
+
 # Tasks receive this module's code along with the index, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

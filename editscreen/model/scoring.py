@@ -3,34 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editscreen.functions.decisions import MIN_PROBABILITY
-from editscreen.model.leaf_index import LeafIndex
+from editscreen.model.leaf_index import LeafIndex, all_leaf_values, indexes_within
 from editscreen.model.trees import Model
 from editscreen.operators.features import with_edit_features
+from editscreen.session import broadcast_bytes
 
 
-def bot_probability(model: Model) -> Column:
-    """The model's score of a row whose feature columns are present. Features are matched by name."""
-    index = LeafIndex(model)
+def _indexes(model: Model) -> list[LeafIndex]:
+    """The model's lookup tables, in as many groups of trees as it takes for each to fit a broadcast."""
+    return list(indexes_within(model, broadcast_bytes(SparkSession.active())))
 
-    @F.arrow_udf("double")
-    def leaf_sum(*features: pa.Array) -> pa.Array:
-        values, cell_of_row = index.leaf_values(features)
-        return pa.array(values.sum(axis=1)[cell_of_row])
 
-    return 1 / (1 + F.exp(-leaf_sum(*index.features)))
+def bot_probability(model: Model, unless: str | None = None) -> Column:
+    """The model's score of a row whose feature columns are present. Features are matched by name.
+
+    Rows in which the boolean column ``unless`` is true skip the trees and get null.
+    """
+    wanted = ~F.col(unless) if unless else F.lit(True)
+
+    def margin(index: LeafIndex) -> Column:
+        @F.arrow_udf("double")
+        def leaf_sum(*columns: pa.Array) -> pa.Array:
+            chosen, *features = columns
+            values, cell_of_row = index.leaf_values([feature.filter(chosen) for feature in features])
+            return pc.replace_with_mask(pa.nulls(len(chosen), pa.float64()), chosen, values.sum(axis=1)[cell_of_row])
+
+        return leaf_sum(wanted, *index.features)
+
+    return 1 / (1 + F.exp(-reduce(add, map(margin, _indexes(model)))))
 
 
-def with_score(edits: DataFrame, model: Model) -> DataFrame:
+def with_score(edits: DataFrame, model: Model, unless: str | None = None) -> DataFrame:
     """Add ``score`` to edits that have their interval, and change nothing else. Works on streams too."""
     featured = with_edit_features(edits.withColumn("_size", F.col("edit_size")))
-    scored = featured.withColumn("score", bot_probability(model))
+    scored = featured.withColumn("score", bot_probability(model, unless))
     return scored.withColumn("edit_size", F.col("_size")).select(*edits.columns, "score")
 
 
@@ -39,14 +55,15 @@ def loss_by_tree_count(featured: DataFrame, model: Model) -> DataFrame:
 
     All tree counts are evaluated in one pass, and a task hands on just one sum per split and tree count.
     """
-    index = LeafIndex(model)
+    indexes = _indexes(model)
+    features = sorted({feature for index in indexes for feature in index.features})
     greatest_loss = -np.log(MIN_PROBABILITY)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edits: dict[str, int] = {}
         losses: dict[str, np.ndarray] = {}
         for batch in batches:
-            values, cell_of_row = index.leaf_values([batch[feature] for feature in index.features])
+            values, cell_of_row = all_leaf_values(indexes, batch)
             margins = values.cumsum(axis=1).clip(-2 * greatest_loss, 2 * greatest_loss)
             human_loss = np.log1p(np.exp(margins))
             loss_of_case = np.minimum(np.concatenate([human_loss, human_loss - margins]), greatest_loss)
@@ -59,10 +76,10 @@ def loss_by_tree_count(featured: DataFrame, model: Model) -> DataFrame:
         if edits:
             yield pa.record_batch({"split": [*edits], "edits": [*edits.values()], "losses": [*losses.values()]})
 
-    partial = featured.select("split", "bot", *index.features).mapInArrow(
+    per_task = featured.select("split", "bot", *features).mapInArrow(
         partial_sums, "split STRING, edits BIGINT, losses ARRAY<DOUBLE>"
     )
-    per_count = partial.selectExpr("split", "edits", "posexplode(losses) AS (last_tree, loss)")
+    per_count = per_task.selectExpr("split", "edits", "posexplode(losses) AS (last_tree, loss)")
     return per_count.groupBy("split", F.expr("last_tree + 1 AS trees")).agg(
         F.expr("sum(edits) AS edits"), F.expr("sum(loss) / sum(edits) AS log_loss")
     )

@@ -19,13 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editscreen.defaults import SEED
-from editscreen.model.trees import MAX_LEAVES, MAX_TREES, Model, Tree
+from editscreen.model.trees import UNFITTED_MODEL, Model, Tree, constant_tree
 from editscreen.operators.features import FEATURES, NUMERIC_FEATURES
 from editscreen.sources.scratch import materialize
 
-# Whole numbers up to 16 are bins of their own; beyond that, each doubling is cut into eight bins.
-BINS_PER_DOUBLING = 8
-
 # MLlib takes no nulls. A page that was never seen before counts as idle for longer than any other.
 NEVER_SEEN_INTERVAL = 2.0**100
 
@@ -34,54 +31,60 @@ EXAMPLES_PER_TASK = 20_000
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How trees are grown. MLlib grows them level by level, so a depth of 5 gives about 31 leaves."""
+    """How trees are grown.
+
+    MLlib grows them level by level, so a tree can fill its ``depth`` and is then pruned back to ``max_leaves``.
+    With eight ``bins_per_doubling``, whole numbers up to 16 are bins of their own and larger ones share them.
+    """
 
     trees: int = 100
     learning_rate: float = 0.05
     depth: int = 5
+    max_leaves: int = 31
     feature_fraction: float = 0.9
     min_leaf_rows: int = 20
     max_thresholds: int = 255
+    bins_per_doubling: int = 8
     seed: int = SEED
 
     def __post_init__(self) -> None:
-        if self.trees > MAX_TREES or 2**self.depth > MAX_LEAVES:
-            raise ValueError(f"a model has at most {MAX_TREES} trees of at most {MAX_LEAVES} leaves")
+        if self.max_leaves < 2 or self.bins_per_doubling.bit_count() != 1:
+            raise ValueError("a tree needs two leaves, and the bins per doubling must be a power of two")
 
 
 DEFAULT_BOOSTING = BoostingSettings()
 
 
-def with_binned_features(featured: DataFrame) -> DataFrame:
+def with_binned_features(featured: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING) -> DataFrame:
     """Raise the numeric features to the upper edge of their bin, and fill in missing intervals."""
 
     def upper_edge(value: str) -> str:
-        width = f"greatest(pow(2, floor(log2(abs({value})))) / {BINS_PER_DOUBLING}, 1)"
+        width = f"greatest(pow(2, floor(log2(abs({value})))) / {settings.bins_per_doubling}, 1)"
         return f"coalesce(ceil({value} / {width}) * {width}, {NEVER_SEEN_INTERVAL}D)"
 
     return featured.withColumns({feature: F.expr(upper_edge(feature)) for feature in NUMERIC_FEATURES})
 
 
-def _edge_at_or_below(value: float) -> float:
+def _edge_at_or_below(value: float, bins_per_doubling: int) -> float:
     """The threshold on raw values that sends the same rows left as ``value`` does on binned ones."""
-    width = max(2.0 ** (math.frexp(value)[1] - 1) / BINS_PER_DOUBLING, 1.0)
+    width = max(2.0 ** (math.frexp(value)[1] - 1) / bins_per_doubling, 1.0)
     return math.floor(value / width) * width
 
 
-def weighted_examples(featured: DataFrame, *by: str) -> DataFrame:
+def weighted_examples(featured: DataFrame, *by: str, settings: BoostingSettings = DEFAULT_BOOSTING) -> DataFrame:
     """Count rows by ``bot`` and binned features, as ``weight``. Counts of different rows can be added up."""
-    return with_binned_features(featured).groupBy(*by, "bot", *FEATURES).agg(F.expr("count(*) AS weight"))
+    return with_binned_features(featured, settings).groupBy(*by, "bot", *FEATURES).agg(F.expr("count(*) AS weight"))
 
 
 def fit_model(featured: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING) -> Model:
     """Fit boosted trees to the column ``bot``, using the ten features and nothing else."""
-    return fit_examples(weighted_examples(featured), settings)
+    return fit_examples(weighted_examples(featured, settings=settings), settings)
 
 
 def fit_examples(examples: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING) -> Model:
     """Fit boosted trees to weighted examples. Without any, the model scores every edit 0.5."""
     fitted = boost(examples, settings)
-    return export_trees(fitted) if fitted else [_constant_tree(0.0)]
+    return export_trees(fitted, settings) if fitted else UNFITTED_MODEL
 
 
 def with_feature_vector(binned: DataFrame) -> DataFrame:
@@ -114,40 +117,53 @@ def boost(examples: DataFrame, settings: BoostingSettings) -> GBTClassificationM
 _NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<prediction>\S+)")
 
 
-def export_trees(fitted: GBTClassificationModel) -> Model:
-    """MLlib's trees in portable form, giving the same probabilities on features that are not binned.
+@dataclass
+class _Node:
+    """A leaf with a ``value``, or a split with a feature, a threshold and two ``children``."""
 
-    PySpark shows a tree's nodes only in its description, which lists them depth first at full precision.
-    """
-    # MLlib's probability is the logistic function of twice the weighted sum of its trees.
-    return [
-        _export_tree(_NODE.finditer(tree.toDebugString), 2 * weight)
-        for tree, weight in zip(fitted.trees, fitted.treeWeights)
-    ]
+    value: float = 0.0
+    feature: str = ""
+    threshold: float = 0.0
+    children: tuple[_Node, ...] = ()
 
+    def splits(self) -> list[_Node]:
+        """The splits from here down, depth first."""
+        return [self, *(split for child in self.children for split in child.splits())] if self.children else []
 
-def _export_tree(nodes: Iterator[re.Match[str]], scale: float) -> Tree:
-    tree = Tree([], [], [], [], [], [])
 
-    def add_subtree() -> int:
+def export_trees(fitted: GBTClassificationModel, settings: BoostingSettings = DEFAULT_BOOSTING) -> Model:
+    """MLlib's trees in portable form, for features that are not binned, and pruned to ``max_leaves``.
+
+    PySpark shows a tree's nodes only in its description, which lists them depth first at full precision.
+    """
+
+    def read(nodes: Iterator[re.Match[str]], scale: float) -> _Node:
         node = next(nodes)
         if node["prediction"]:
-            tree.leaf_value.append(scale * float(node["prediction"]))
-            return -len(tree.leaf_value)
-        split = len(tree.threshold)
-        tree.split_feature.append(FEATURES[int(node["feature"])])
-        tree.threshold.append(_edge_at_or_below(float(node["threshold"])))
-        tree.missing_left.append(False)
-        tree.left_child.append(0)
-        tree.right_child.append(0)
-        tree.left_child[split] = add_subtree()
-        tree.right_child[split] = add_subtree()
-        return split
-
-    add_subtree()
-    return tree if tree.threshold else _constant_tree(tree.leaf_value[0])
-
-
-def _constant_tree(value: float) -> Tree:
-    """The stored form needs at least one split, so a single leaf becomes two equal ones."""
-    return Tree(["edit_size"], [0.0], [False], [-1], [-2], [value, value])
+            return _Node(scale * float(node["prediction"]))
+        threshold = _edge_at_or_below(float(node["threshold"]), settings.bins_per_doubling)
+        return _Node(0.0, FEATURES[int(node["feature"])], threshold, (read(nodes, scale), read(nodes, scale)))
+
+    # MLlib's probability is the logistic function of twice the weighted sum of its trees.
+    described = zip((_NODE.finditer(tree.toDebugString) for tree in fitted.trees), fitted.treeWeights)
+    return [_as_tree(_pruned(read(nodes, 2 * weight), settings.max_leaves)) for nodes, weight in described]
+
+
+def _pruned(root: _Node, max_leaves: int) -> _Node:
+    """Undo the weakest last split, the one whose two leaves differ least, until few enough leaves are left."""
+    while len(splits := root.splits()) >= max_leaves:
+        last = (split for split in splits if not any(child.children for child in split.children))
+        weakest = min(last, key=lambda split: abs(split.children[0].value - split.children[1].value))
+        weakest.value, weakest.children = sum(leaf.value for leaf in weakest.children) / 2, ()
+    return root
+
+
+def _as_tree(root: _Node) -> Tree:
+    splits = root.splits()
+    if not splits:
+        return constant_tree(root.value)
+    leaves = [child for split in splits for child in split.children if not child.children]
+    numbers = {id(node): number for number, node in enumerate([*reversed(leaves), *splits], -len(leaves))}
+    left, right = ([numbers[id(split.children[side])] for split in splits] for side in (0, 1))
+    features, thresholds = [split.feature for split in splits], [split.threshold for split in splits]
+    return Tree(features, thresholds, [False] * len(splits), left, right, [leaf.value for leaf in leaves])

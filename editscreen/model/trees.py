@@ -13,12 +13,6 @@ from editscreen.functions.keywords import KEYWORDS
 from editscreen.operators.features import FEATURES
 from editscreen.sources import folders
 
-# Executors get a copy of the model, as one 64-bit mask of leaves per tree and distinct threshold. These
-# limits keep that copy within 32 MiB; the default model needs under half a megabyte.
-MAX_TREES = 1_000
-MAX_LEAVES = 64
-MAX_THRESHOLDS = 4_000
-
 _DEFINITIONS_FILE = "_features.json"
 _FEATURE_DEFINITIONS = {"features": list(FEATURES), "keywords": list(KEYWORDS)}
 
@@ -42,23 +36,30 @@ class Tree(NamedTuple):
 Model = Sequence[Tree]
 
 
+def constant_tree(value: float) -> Tree:
+    """The stored form needs at least one split, so a single leaf becomes two equal ones."""
+    return Tree(["edit_size"], [0.0], [False], [-1], [-2], [value, value])
+
+
+# What fitting to no rows gives. It scores every edit 0.5.
+UNFITTED_MODEL = [constant_tree(0.0)]
+
+
 class UnusableModelError(ValueError):
-    """A stored model is empty, too large or incomplete, or was trained on other features."""
+    """A stored model is empty or incomplete, or was trained on other features."""
 
 
 def model_from_table(trees: DataFrame) -> Model:
-    """The model that a table with one tree per row describes."""
-    rows = trees.orderBy("tree_id").limit(MAX_TREES + 1).select(*Tree._fields).collect()
-    if not 1 <= len(rows) <= MAX_TREES:
-        raise UnusableModelError(f"a model has 1 to {MAX_TREES} trees")
-    model = [Tree(*row) for row in rows]
+    """The model that a table with one tree per row describes, with any number of trees and leaves."""
+    rows = sorted(trees.select("tree_id", *Tree._fields).collect(), key=lambda row: row.tree_id)
+    if not rows:
+        raise UnusableModelError("a model has at least one tree")
+    model = [Tree(*fields) for _, *fields in rows]
     for number, tree in enumerate(model):
         if not _is_complete(tree):
-            raise UnusableModelError(f"tree {number} is not a complete tree of at most {MAX_LEAVES} leaves")
+            raise UnusableModelError(f"tree {number} is not a complete tree")
         if unknown := set(tree.split_feature) - set(FEATURES):
             raise UnusableModelError(f"tree {number} splits on unknown features: {sorted(unknown)}")
-    if len({split for tree in model for split in zip(tree.split_feature, tree.threshold)}) > MAX_THRESHOLDS:
-        raise UnusableModelError(f"a model has at most {MAX_THRESHOLDS} distinct thresholds")
     return model
 
 
@@ -68,7 +69,7 @@ def _is_complete(tree: Tree) -> bool:
     leaves = len(tree.leaf_value)
     every_node_but_the_root = [*range(-leaves, 0), *range(1, leaves - 1)]
     return (
-        2 <= leaves <= MAX_LEAVES
+        leaves >= 2
         and all(len(entries) == leaves - 1 for entries in tree[:-1])
         and sorted(tree.left_child + tree.right_child) == every_node_but_the_root
     )

@@ -11,10 +11,16 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.editscreen.broadcastBytes"
 MIN_SLICE_ROWS = "spark.editscreen.minSliceRows"
+BATCH_BYTES = "spark.editscreen.batchBytes"
+STEP_ROWS = "spark.editscreen.stepRows"
+
+# A JSON object may repeat a key. Spark's parser has no option for that, only this setting of the session.
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    REPEATED_JSON_KEYS: "true",
     # Recording the Python call site of every Column operation takes longer than planning a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch uses more generated classes than the default of 100, so each would compile them anew.
@@ -30,14 +36,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def prepare_for_decoding(spark: SparkSession) -> SparkSession:
+    """Let a session that ``build_session`` did not start decode JSON lines. For entry points to call."""
+    spark.conf.set(REPEATED_JSON_KEYS, "true")
+    return spark
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most raw data that may be copied to every executor in one piece (32 MiB by default)."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
+
+
 def fits_broadcast(spark: SparkSession, payload_bytes: int) -> bool:
-    """Whether a table with this much raw data may be copied to every executor (32 MiB by default)."""
-    return payload_bytes <= int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
+    """Whether a table with this much raw data may be copied to every executor."""
+    return payload_bytes <= broadcast_bytes(spark)
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -45,6 +62,16 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS, "20000"))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The most input that a micro-batch of files takes (128 MiB per core by default)."""
+    return int(spark.conf.get(BATCH_BYTES, str(128 * 2**20 * spark.sparkContext.defaultParallelism)))
+
+
+def step_rows(spark: SparkSession) -> int:
+    """About the most edits in one step of a stream job (two million per shuffle partition by default)."""
+    return int(spark.conf.get(STEP_ROWS, str(2_000_000 * shuffle_partitions(spark))))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8) -> list[Result]:
     """Submit independent Spark actions side by side and return their results in order.
 
