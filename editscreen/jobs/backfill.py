@@ -58,7 +58,7 @@ def bootstrap(
     if not folders.exists(spark, run.path(TRAINING_FILES)):
         ordered = training_rows(feed).withColumnRenamed("line_id", "row_id")
         folders.write_once(spark, run.path(TRAINING_FILES), csv_writer(ordered))
-    if not all(artifacts.latest_versions().values()):
-        train_and_seed(read_csv_capture(spark, run.path(TRAINING_FILES), has_row_id=True), artifacts, settings)
-    screen = StaticScreen(run, artifacts.load_model(), artifacts.load_blocklist(), threshold)
+    if not artifacts.current_release().model_version:
+        train_and_seed(read_csv_capture(spark, run.path(TRAINING_FILES), artifacts.rejects), artifacts, settings)
+    screen = StaticScreen(run, *artifacts.load_release(artifacts.current_release()), threshold)
     return screen.lines(lines, sample_rate=1.0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from editscreen.defaults import FP_RATE, ONLINE_THRESHOLD
 from editscreen.functions.decisions import is_flagged
 from editscreen.functions.sizing import filter_dimensions
-from editscreen.functions.times import hour_start, within_hour
+from editscreen.functions.times import HOUR_SECONDS, hour_start, within_hour
 from editscreen.model.scoring import bot_probability
 from editscreen.model.training import DEFAULT_BOOSTING, BoostingSettings, fit_examples, weighted_examples
 from editscreen.operators.bloom import BloomFilter, FilterShape
@@ -22,8 +22,9 @@ from editscreen.sources import folders
 from editscreen.sources.filter_files import filter_writer, reread_filter
 from editscreen.sources.scratch import materialize, temporary_folder
 from editscreen.streaming.memory import TitleMemory
-from editscreen.streaming.runs import Keep, Run, step_cache
-from editscreen.streaming.steps import TimedEditStep
+from editscreen.streaming.runs import Run, step_cache
+from editscreen.streaming.steps import Step
+from editscreen.streaming.timed_steps import TimedEditStep
 
 
 def _with_hour(rows: DataFrame) -> DataFrame:
@@ -35,24 +36,53 @@ def _hours(rows: DataFrame) -> list[int]:
     return sorted(hour for (hour,) in rows.select("hour_start").distinct().collect())
 
 
-def load_hour(events: DataFrame, run: Run, hour: int) -> None:
-    """Append one hour's edits to the training table, from that hour's events and the saved title memory."""
+def _known_complete(events: DataFrame, complete_through: float | None) -> float:
+    """The epoch second up to which all events are there: as stated, or else the newest arrival."""
+    if complete_through is not None:
+        return complete_through
+    return events.selectExpr("coalesce(double(max(unix_seconds(received_at))), double('-inf'))").first()[0]
 
-    def write(step: int, timed: DataFrame, keep: Keep) -> None:
-        run.append("training", step, training_layout(_with_hour(timed), "edit_id", "hour_start"))
 
-    if run.is_due(hour):
-        edits = usable_edits(events.where(within_hour(hour)))
-        TimedEditStep(run, TitleMemory(run, ["edit_id"]), write, cache_edits=False)(hour, edits)
+def load_hour(events: DataFrame, run: Run, hour: int, complete_through: float | None = None) -> None:
+    """Append one hour's edits to the training table, from that hour's events and the saved title memory.
+
+    An hour is loaded only once, so it has to be over: by the epoch second ``complete_through``, or else by the
+    arrival of a later event. Raises ``ValueError`` if it is not, or if a loaded hour now has another size.
+    """
+    if hour % HOUR_SECONDS:
+        raise ValueError(f"{hour} is not the start of an hour")
+    if hour + HOUR_SECONDS > _known_complete(events, complete_through):
+        raise ValueError(f"the hour from {hour} may still be arriving; say until when the events are complete")
+
+    def write(step: Step, timed: DataFrame) -> None:
+        run.append("training", hour, training_layout(_with_hour(timed), "edit_id", "hour_start"))
+
+    with step_cache() as keep:
+        is_due, step = run.is_due(hour), Step.of(hour, usable_edits(events.where(within_hour(hour))), ["edit_id"], keep)
+        if is_due:
+            TimedEditStep(run, TitleMemory(run, ["edit_id"]), write)(step)
+        else:
+            _check_unchanged(run, hour, step.size)
+
+
+def _check_unchanged(run: Run, hour: int, edits: int) -> None:
+    loaded = run.recorded_counts(hour)["total_edits"]
+    if edits != loaded:
+        raise ValueError(f"the hour from {hour} was loaded with {loaded} edits and now has {edits}; start a fresh run")
 
 
-def load_all_hours(events: DataFrame, run: Run) -> DataFrame:
-    """Load each hour that is not loaded yet, and return the whole training table.
+def load_all_hours(events: DataFrame, run: Run, complete_through: float | None = None) -> DataFrame:
+    """Load each hour that is over and not loaded yet, and return the whole training table.
 
-    An hour is loaded only once, so leave out the events of an hour that is still arriving.
+    The hour of the newest event is left for a later run unless ``complete_through`` covers it; pass infinity for
+    a table that will not grow.
     """
-    for hour in _hours(_with_hour(usable_edits(events))):
-        load_hour(events, run, hour)
+    complete_through = _known_complete(events, complete_through)
+    for hour, edits in sorted(_with_hour(usable_edits(events)).groupBy("hour_start").count().collect()):
+        if not run.is_due(hour):
+            _check_unchanged(run, hour, edits)
+        elif hour + HOUR_SECONDS <= complete_through:
+            load_hour(events, run, hour, complete_through)
     return run.read("training", f"edit_id BIGINT, hour_start BIGINT, {TRAINING_LAYOUT}")
 
 
@@ -115,7 +145,7 @@ def backtest_retraining(featured: DataFrame, settings: BoostingSettings = DEFAUL
     """
     spark = featured.sparkSession
     edits = materialize(_with_hour(featured).select("edit_id", "bot", *FEATURES, "hour_start"), "hour_start")
-    examples = materialize(weighted_examples(edits, "hour_start"))
+    examples = materialize(weighted_examples(edits, "hour_start", settings=settings))
     results = Run(spark, temporary_folder(spark))
 
     def score_hour(hour: int) -> None:

@@ -20,6 +20,7 @@ from editscreen.operators.detectors import detect_by_name, detect_by_signature
 from editscreen.operators.evaluation import confusion_cells, detector_quality, score_quality
 from editscreen.operators.features import with_capture_features
 from editscreen.operators.profiles import known_bots
+from editscreen.operators.skew import LOWEST_ID
 from editscreen.operators.splits import TEST, TRAIN, VALIDATION, only, with_chronological_split
 from editscreen.operators.tallies import counts
 from editscreen.sources.scratch import materialize
@@ -79,15 +80,16 @@ def train_and_seed(
     settings: BoostingSettings = DEFAULT_BOOSTING,
     fp_rate: float = FP_RATE,
     capacity: int = 0,
+    first_id: int = LOWEST_ID,
 ) -> DataFrame:
-    """Publish a new classifier, and a blocklist of the bots that it confirms on held-out edits.
+    """Release a new classifier together with a blocklist of the bots that it confirms on held-out edits.
 
     An account is confirmed if one of its test rows is both labelled and predicted bot. The blocklist is
-    sized for those accounts, or for ``capacity`` if that is more, which leaves room for feedback. Returns
-    the test accounts with their edit counts and whether they hit the blocklist as it was saved.
+    sized for those accounts, or for ``capacity`` if that is more, which leaves room for feedback. A running
+    screen applies both from ``first_id`` on. Returns the test accounts with their edit counts and whether they
+    hit the blocklist as it was saved.
     """
     training = Training.on_earliest(capture, settings)
-    artifacts.save_model(training.model)
     tested = materialize(training.scored(only(training.capture, TEST)).select("username", "bot", "score"))
     quality = artifacts.save_report("test_quality", score_quality(tested).drop("mean_score"))
     artifacts.save_report("test_confusion", confusion_cells(quality))
@@ -103,8 +105,8 @@ def train_and_seed(
     log.info("confirmed %d of %d known bots", found.confirmed_bots, found.known_bots)
 
     shape = FilterShape.sized_for(max(found.confirmed_bots, capacity), fp_rate)
-    blocklist = artifacts.save_blocklist(BloomFilter.of(confirmed, "username", shape))
-    return blocklist.probe(accounts, "username", row_id=None)
+    release = artifacts.publish(training.model, BloomFilter.of(confirmed, "username", shape), first_id)
+    return artifacts.load_blocklist(release.filter_version).probe(accounts, "username", row_id=None)
 
 
 def compare_on_test_rows(
@@ -120,7 +122,9 @@ def compare_on_test_rows(
     }
     columns = ("bot_ground_truth AS bot", "hit AS predicted")
     labelled = (rows.selectExpr(f"'{name}' AS detector", *columns) for name, rows in predictions.items())
-    by_detector = reduce(DataFrame.union, labelled)
+    # A row that counts for nothing keeps each detector in the report even if there is no test row.
+    names = capture.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(predictions))).alias("detector"))
+    by_detector = reduce(DataFrame.union, labelled).unionByName(names, allowMissingColumns=True)
     quality = artifacts.save_report("detector_quality", detector_quality(by_detector, ["detector"]))
     artifacts.save_report("detector_confusion", confusion_cells(quality, ["detector"]))
     return quality

@@ -3,55 +3,118 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from editscreen.model.trees import Model, load_model, read_model_table, save_model
+from editscreen.model.trees import UNFITTED_MODEL, Model, load_model, read_model_table, save_model
 from editscreen.operators.bloom import BloomFilter
+from editscreen.operators.skew import LOWEST_ID
 from editscreen.sources import folders
 from editscreen.sources.filter_files import load_filter, save_filter
 
 log = logging.getLogger(__name__)
 
+_RELEASE_FILE = "release.json"
+
+
+class DamagedReleaseError(ValueError):
+    """The model or the blocklist of a release is missing or cannot be used."""
+
+
+@dataclass(frozen=True)
+class Release:
+    """A model and a blocklist that belong together. A running screen applies them from the id ``first_id`` on."""
+
+    model_version: int
+    filter_version: int
+    first_id: int = LOWEST_ID
+
 
 @dataclass(frozen=True)
 class Artifacts:
-    """A folder with the versions of a ``model``, of a ``blocklist`` and of the ``reports`` on them."""
+    """The versions of a ``model`` and a ``blocklist``, the ``releases`` that pair them, and ``reports``."""
 
     spark: SparkSession
     folder: str
 
+    def publish(
+        self, model: Model | None = None, blocklist: BloomFilter | None = None, first_id: int = LOWEST_ID
+    ) -> Release:
+        """Store a model, a blocklist or both, and then commit the one record that puts them in force.
+
+        What is not given stays as in the current release. A model that was fitted to no rows would flag every
+        edit, so it never replaces another; then nothing changes.
+        """
+        current = self.current_release()
+        if model == UNFITTED_MODEL and current.model_version:
+            log.warning("the new model was fitted to no rows; %s stays in force", current)
+            return current
+        model_version, filter_version = current.model_version, current.filter_version
+        if blocklist is not None:
+            save_filter(blocklist, self._blocklists)
+            filter_version = folders.latest_version_number(self.spark, self._blocklists)
+        if model is not None:
+            save_model(self.spark, model, self._models)
+            model_version = folders.latest_version_number(self.spark, self._models)
+        release = Release(model_version, filter_version, first_id)
+
+        def write(draft: str) -> None:
+            folders.write_record(self.spark, f"{draft}/{_RELEASE_FILE}", asdict(release))
+
+        folders.publish(self.spark, self._releases, write)
+        return release
+
+    def releases(self) -> Iterator[Release]:
+        """All releases, newest first. In a folder that has none, the newest model and blocklist count as one."""
+        newest = folders.latest_version_number(self.spark, self._releases)
+        for number in range(newest, 0, -1):
+            record = f"{folders.resolve_version(self.spark, self._releases, number)}/{_RELEASE_FILE}"
+            if folders.exists(self.spark, record):
+                yield Release(**folders.read_record(self.spark, record))
+        if not newest:
+            yield Release(*(folders.latest_version_number(self.spark, at) for at in (self._models, self._blocklists)))
+
+    def current_release(self) -> Release:
+        """The newest release. A version of 0 means that there is no such part yet."""
+        return next(self.releases())
+
+    def load_release(self, release: Release) -> tuple[Model, BloomFilter]:
+        """The model and the blocklist of a release."""
+        try:
+            return self.load_model(release.model_version), self.load_blocklist(release.filter_version)
+        except (ValueError, AnalysisException, Py4JJavaError) as error:
+            raise DamagedReleaseError(f"{release} cannot be used: {str(error).splitlines()[0]}") from error
+
     def save_model(self, model: Model) -> DataFrame:
-        """Make a model the current one, and return its table of trees as stored."""
-        save_model(self.spark, model, self._models)
-        return read_model_table(self.spark, self._models)
+        """Release a model, and return the table of trees that is then in force."""
+        version = self.publish(model=model).model_version
+        return read_model_table(self.spark, folders.resolve_version(self.spark, self._models, version))
 
     def load_model(self, version: int | None = None) -> Model:
-        """Load a model, by default the current one."""
+        """Load a model, by default the released one."""
+        version = self.current_release().model_version if version is None else version
         return load_model(self.spark, folders.resolve_version(self.spark, self._models, version))
 
-    def save_blocklist(self, blocklist: BloomFilter) -> BloomFilter:
-        """Make a filter the current blocklist, and return it as stored."""
-        return save_filter(blocklist, self._blocklists)
-
     def load_blocklist(self, version: int | None = None) -> BloomFilter:
-        """Load a blocklist, by default the current one. Refuses an unsound filter."""
+        """Load a blocklist, by default the released one. Refuses an unsound filter."""
+        version = self.current_release().filter_version if version is None else version
         return load_filter(self.spark, folders.resolve_version(self.spark, self._blocklists, version))
 
-    def latest_versions(self) -> dict[str, int]:
-        """The current ``model_version`` and ``filter_version``."""
-        return {
-            "model_version": folders.latest_version_number(self.spark, self._models),
-            "filter_version": folders.latest_version_number(self.spark, self._blocklists),
-        }
-
     def save_report(self, name: str, report: DataFrame) -> DataFrame:
         """Publish an aggregated table as JSON lines, and return it as stored."""
         folder = folders.publish(self.spark, f"{self.folder}/reports/{name}", report.write.json)
         log.info("wrote the report %s", folder)
         return self.spark.read.schema(report.schema).json(folder)
 
+    @property
+    def rejects(self) -> str:
+        """Where the capture records that training could not use are set aside."""
+        return f"{self.folder}/rejected"
+
     @property
     def _models(self) -> str:
         return f"{self.folder}/model"
@@ -59,3 +122,7 @@ class Artifacts:
     @property
     def _blocklists(self) -> str:
         return f"{self.folder}/blocklist"
+
+    @property
+    def _releases(self) -> str:
+        return f"{self.folder}/releases"

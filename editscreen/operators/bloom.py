@@ -7,7 +7,6 @@ place and can be as large as the cluster allows.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,8 +27,8 @@ WORDS = "word_index BIGINT, bits BIGINT"
 WORD_BITS = 64
 WORD_ROW_BYTES = 16
 
-# Joins what is known about one position column, and returns the joined rows and SQL for the answer.
-PositionLookup = Callable[[DataFrame, str], tuple[DataFrame, str]]
+# The column that lists the positions of a row's key which a filter has not set.
+CLEAR_POSITIONS = "clear_positions"
 
 
 @dataclass(frozen=True)
@@ -96,27 +95,15 @@ def join_bit(rows: DataFrame, position: str, words: DataFrame) -> tuple[DataFram
     return joined, f"(getbit({bits}, int({position} % {WORD_BITS})) <=> 1)"
 
 
-def greatest_over_positions(
-    rows: DataFrame, key: str, shape: FilterShape, look_up: PositionLookup, small: bool, row_id: str | None
-) -> DataFrame:
-    """Add ``_answer``: the greatest answer that ``look_up`` gives for the positions of a row's key.
+def all_bits_set(key: str) -> Column:
+    """Whether the key of a row that has its ``clear_positions`` hits the filter."""
+    return F.expr(f"`{key}` IS NOT NULL AND array_max({CLEAR_POSITIONS}) IS NULL")
 
-    If the tables behind ``look_up`` are ``small``, they are broadcast and the rows stay where they are.
-    Otherwise each distinct key is answered once by shuffled joins, and the answers are joined back with hot
-    keys spread along ``row_id``. Pass ``None`` for it if no key repeats. Null keys get no defined answer.
-    """
-    if small:
-        probed, positions = shape.with_positions(rows, key)
-        answers = []
-        for position in positions:
-            probed, answer = look_up(probed, position)
-            answers.append(answer)
-        return probed.select(*rows.columns, F.expr(f"greatest(NULL, {', '.join(answers)}) AS _answer"))
 
-    probed, answer = look_up(shape.explode_positions(rows.select(key).distinct(), key), "position")
-    per_key = probed.groupBy(key).agg(F.expr(f"max({answer}) AS _answer"))
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, row_id: str | None) -> DataFrame:
+    """Give rows the answer that was found once for each distinct key, with hot keys spread along ``row_id``."""
     joined = rows.join(per_key, key, "left") if row_id is None else spread_join(rows, per_key, key, row_id)
-    return joined.select(*rows.columns, "_answer")
+    return joined.select(*rows.columns, *per_key.drop(key).columns)
 
 
 @dataclass(frozen=True)
@@ -170,19 +157,28 @@ class BloomFilter:
             raise ValueError(f"cannot merge filters of the shapes {self.shape} and {other.shape}")
         return BloomFilter(self.shape, merge_words(self.words.unionByName(other.words)))
 
-    def probe(self, rows: DataFrame, key: str, row_id: str | None, name: str = "hit") -> DataFrame:
-        """Add the column ``name``: whether all bits of a row's key are set.
+    def with_clear_positions(self, rows: DataFrame, key: str, row_id: str | None) -> DataFrame:
+        """Add ``clear_positions``: those positions of a row's key that are not set here, perhaps among nulls.
 
-        ``row_id`` names a unique numeric column, or is ``None`` if no key repeats.
+        A small filter is broadcast and the rows stay where they are. Otherwise each distinct key is looked up
+        once by a shuffled join. ``row_id`` names a unique numeric column, or is ``None`` if no key repeats.
         """
         needed = self.narrowed_to(rows, key)
+        if not needed.is_small:
+            clear = needed.where_clear(self.shape.explode_positions(rows.select(key).distinct(), key))
+            per_key = clear.groupBy(key).agg(F.collect_list("position").alias(CLEAR_POSITIONS))
+            return join_per_key(rows, per_key, key, row_id)
+        probed, positions = self.shape.with_positions(rows, key)
+        entries = []
+        for position in positions:
+            probed, is_set = needed.join_bit(probed, position)
+            entries.append(f"if({is_set}, NULL, {position})")
+        return probed.select(*rows.columns, F.expr(f"array({', '.join(entries)}) AS {CLEAR_POSITIONS}"))
 
-        def is_clear(probed: DataFrame, position: str) -> tuple[DataFrame, str]:
-            joined, is_set = needed.join_bit(probed, position)
-            return joined, f"NOT {is_set}"
-
-        answered = greatest_over_positions(rows, key, self.shape, is_clear, needed.is_small, row_id)
-        return answered.select(*rows.columns, F.expr(f"`{key}` IS NOT NULL AND NOT _answer AS `{name}`"))
+    def probe(self, rows: DataFrame, key: str, row_id: str | None, name: str = "hit") -> DataFrame:
+        """Add the column ``name``: whether all bits of a row's key are set."""
+        rows = rows.drop(CLEAR_POSITIONS)
+        return self.with_clear_positions(rows, key, row_id).select(*rows.columns, all_bits_set(key).alias(name))
 
     def gate(self, rows: DataFrame, key: str, row_id: str | None) -> DataFrame:
         """The rows whose key does not hit."""
@@ -197,6 +193,10 @@ class BloomFilter:
         joined, is_set = self.join_bit(rows, "position")
         return joined.where(f"NOT {is_set}").select(*rows.columns)
 
+    def count_set_bits(self) -> int:
+        """How many bits are set."""
+        return self.words.selectExpr("coalesce(sum(bit_count(bits)), 0)").first()[0]
+
     def set_positions(self) -> DataFrame:
         """One row per set bit, with its ``bit_position``."""
         bits = self.words.selectExpr("*", f"explode(sequence(0, {WORD_BITS - 1})) AS bit")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editscreen.functions.numbers import finite_number, number_or_zero
-from editscreen.sources.csv_files import DIALECT
+from editscreen.sources.csv_files import DIALECT, LABEL_OF_TEXT
 
 # Fields are parsed as text, so that only a wrong number of them marks a record as malformed.
 _RECORD_SCHEMA = (
@@ -22,19 +22,18 @@ _ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+(?:"[^"]*+")*+"[^"]*+\z'
 
 
 def inspect_records(files: DataFrame) -> DataFrame:
-    """One row per record after a file's header: its ``file_id``, its typed fields and a ``reason``.
+    """One row per record after a file's header: its ``file_id``, ``place`` there, typed fields and ``reason``.
 
     The reason is null for a good record, and otherwise the first of incomplete, bad_timestamp and bad_label.
     ``record`` keeps the text of the rejected ones.
     """
     texts = F.regexp_extract_all("content", F.lit(_RECORD), 0)
-    records = files.select("file_id", F.posexplode(texts).alias("number", "record")).where("number > 0")
+    records = files.select("file_id", F.posexplode(texts).alias("place", "record")).where("place > 0")
     fields = F.from_csv("record", _RECORD_SCHEMA, {**DIALECT, "columnNameOfCorruptRecord": "malformed"})
-    label = "CASE lower(bot_ground_truth) WHEN 'true' THEN true WHEN 'false' THEN false END"
-    typed = records.select("file_id", "record", F.inline(F.array(fields))).withColumns(
+    typed = records.select("file_id", "place", "record", F.inline(F.array(fields))).withColumns(
         {
             "timestamp": finite_number("timestamp"),
-            "bot_ground_truth": F.expr(label),
+            "bot_ground_truth": F.expr(LABEL_OF_TEXT),
             "time_interval": finite_number("time_interval"),
             "edit_size": number_or_zero("edit_size"),
         }
@@ -51,7 +50,7 @@ def inspect_records(files: DataFrame) -> DataFrame:
 
 def good_records(inspected: DataFrame) -> DataFrame:
     """The typed records that can be used."""
-    return inspected.where("reason IS NULL").drop("record", "reason")
+    return inspected.where("reason IS NULL").drop("place", "record", "reason")
 
 
 def rejected_records(inspected: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from editscreen.defaults import SEED
 from editscreen.functions.sampling import in_sample
 from editscreen.operators.edits import with_keywords
+from editscreen.session import REPEATED_JSON_KEYS
 
 # What a server-sent event feed puts before each payload.
 DATA_PREFIX = "data: "
@@ -59,7 +60,8 @@ def _with_parsed_fields(lines: DataFrame) -> DataFrame:
     Spark's parser stops after the first complete value and ignores the rest. So a line is parsed as the first
     item of a list whose second is the line's own hash: surplus text breaks the list or displaces the hash.
     """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if lines.sparkSession.conf.get(REPEATED_JSON_KEYS).lower() != "true":
+        raise RuntimeError(f"decoding needs a session with {REPEATED_JSON_KEYS}=true; see prepare_for_decoding")
     intact = "try_variant_get(pair, '$[1]', 'BIGINT') = seal"
     return (
         lines.selectExpr("*", "xxhash64(value) AS seal")
@@ -73,8 +75,8 @@ def _with_parsed_fields(lines: DataFrame) -> DataFrame:
 def inspect_lines(lines: DataFrame) -> DataFrame:
     """Add the decoded fields of each line, and the ``reason`` why it is not valid, null if it is.
 
-    The reason is the first that applies of not_object, no_bot, no_title, no_timestamp and wrong_type. This
-    turns on the session's ``spark.sql.variant.allowDuplicateKeys``, which has no option of its own.
+    The reason is the first that applies of not_object, no_bot, no_title, no_timestamp and wrong_type. A line
+    beyond the limits of Spark's JSON parser, such as 1,000 levels of nesting, counts as not_object.
     """
     well_typed = f"{_well_typed('event', EVENT_FIELDS)} AND {_well_typed('ends', LENGTH_FIELDS)}"
     reason = f"""

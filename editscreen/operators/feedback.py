@@ -13,18 +13,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editscreen.operators.bloom import BloomFilter, greatest_over_positions, pack_words
-from editscreen.operators.skew import HIGHEST_ID, LOWEST_ID
+from editscreen.operators.bloom import CLEAR_POSITIONS, BloomFilter, all_bits_set, join_per_key, pack_words
+from editscreen.operators.skew import HIGHEST_ID
 from editscreen.session import fits_broadcast
 
 _NEW_BIT_ROW_BYTES = 16
 
 
+def _looked_up(start: BloomFilter, rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Rows with their ``clear_positions`` in the starting filter. Rows that have them are not looked up again."""
+    return rows if CLEAR_POSITIONS in rows.columns else start.with_clear_positions(rows, key, order)
+
+
+def _each_clear_position(rows: DataFrame, *kept: str) -> DataFrame:
+    return rows.select(*kept, F.explode(CLEAR_POSITIONS).alias("position")).where("position IS NOT NULL")
+
+
 def first_setters(start: BloomFilter, inserted: DataFrame, key: str, order: str) -> DataFrame:
     """Each ``position`` that the inserted rows add to a filter, and the order of the first, as ``set_by``."""
-    positions = start.shape.explode_positions(inserted.select(key, order), key)
-    setters = positions.groupBy("position").agg(F.expr(f"min(`{order}`) AS set_by"))
-    return start.narrowed_to(inserted, key).where_clear(setters)
+    positions = _each_clear_position(_looked_up(start, inserted, key, order), order)
+    return positions.groupBy("position").agg(F.expr(f"min(`{order}`) AS set_by"))
 
 
 @dataclass(frozen=True)
@@ -36,21 +44,21 @@ class GrowingFilter:
 
     def probe(self, rows: DataFrame, key: str, order: str) -> DataFrame:
         """Add ``hit``, the answer just before a row's own turn, and ``hit_at_start``."""
-        start, few_new_bits = self.start.narrowed_to(rows, key), self._has_few_new_bits()
-        new_bits = F.broadcast(self.new_bits) if few_new_bits else self.new_bits
-
-        def set_since(probed: DataFrame, position: str) -> tuple[DataFrame, str]:
-            probed, set_at_start = start.join_bit(probed, position)
-            new, set_by = f"_{position}_new", f"_{position}_set_by"
-            probed = probed.join(new_bits.toDF(new, set_by), F.expr(f"{new} = {position}"), "left")
-            return probed, f"if({set_at_start}, {LOWEST_ID}L, coalesce({set_by}, {HIGHEST_ID}L))"
-
-        answered = greatest_over_positions(rows, key, start.shape, set_since, few_new_bits and start.is_small, order)
-        return answered.select(
-            *rows.columns,
-            F.expr(f"`{key}` IS NOT NULL AND _answer < `{order}` AS hit"),
-            F.expr(f"`{key}` IS NOT NULL AND _answer = {LOWEST_ID}L AS hit_at_start"),
-        )
+        probed = _looked_up(self.start, rows, key, order)
+        if self._has_few_new_bits():
+            new_bits, waits = F.broadcast(self.new_bits), []
+            for seed in range(self.start.shape.hash_count):
+                position, new, set_by = f"get({CLEAR_POSITIONS}, {seed})", f"_new{seed}", f"_set_by{seed}"
+                probed = probed.join(new_bits.toDF(new, set_by), F.expr(f"{new} = {position}"), "left")
+                waits.append(f"({position} IS NULL OR {set_by} < `{order}`)")
+            in_time = " AND ".join(waits)
+        else:
+            needed = _each_clear_position(probed, key).distinct().join(self.new_bits, "position", "left")
+            per_key = needed.groupBy(key).agg(F.expr(f"max(coalesce(set_by, {HIGHEST_ID}L)) AS _complete_after"))
+            probed = join_per_key(probed, per_key, key, order)
+            in_time = f"_complete_after IS NULL OR _complete_after < `{order}`"
+        hit = F.expr(f"`{key}` IS NOT NULL AND coalesce({in_time}, false) AS hit")
+        return probed.select(*rows.columns, hit, all_bits_set(key).alias("hit_at_start"))
 
     def grown(self) -> BloomFilter:
         """The filter after the last row."""

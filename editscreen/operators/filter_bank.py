@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -46,8 +47,7 @@ class FilterBank:
 
     def like(self, name: str) -> FilterBank:
         """The filters that place keys as the named one does, itself included."""
-        shapes = {other: shape for other, shape in self.shapes.items() if shape.places_keys_like(self.shapes[name])}
-        return FilterBank(shapes, self.words.where(F.col("filter_name").isin(list(shapes))))
+        return self._only([other for other, shape in self.shapes.items() if shape.places_keys_like(self.shapes[name])])
 
     def merged_into(self, name: str) -> BloomFilter:
         """The named filter with the bits of all filters that are like it."""
@@ -60,14 +60,31 @@ class FilterBank:
     def probe(self, rows: DataFrame, key: str) -> DataFrame:
         """Repeat rows with distinct keys once per filter, with ``filter_name`` and ``hit``.
 
-        Filters that are too large to be broadcast together are probed one by one, each as its size allows.
+        The filters are probed in groups that each fit a broadcast. One that is too large alone is joined by shuffle.
         """
-        word_count = sum(shape.word_count for shape in self.shapes.values())
-        if self.shapes and fits_broadcast(rows.sparkSession, word_count * WORD_ROW_BYTES):
-            return self._probe_together(rows, key)
-        nothing = rows.selectExpr("*", "'' AS filter_name", "false AS hit").where("false")
-        probes = (self[name].probe(rows.withColumn("filter_name", F.lit(name)), key, None) for name in self.shapes)
-        return reduce(DataFrame.unionByName, probes, nothing)
+        probes = [rows.selectExpr("*", "'' AS filter_name", "false AS hit").where("false")]
+        for names in self._groups():
+            if self[names[0]].is_small:
+                probes.append(self._only(names)._probe_together(rows, key))
+            else:
+                probes.append(self[names[0]].probe(rows.withColumn("filter_name", F.lit(names[0])), key, None))
+        return reduce(DataFrame.unionByName, probes)
+
+    def _groups(self) -> list[list[str]]:
+        groups, word_count = [], 0
+        for name, shape in self.shapes.items():
+            word_count += shape.word_count
+            if not groups or not fits_broadcast(self.words.sparkSession, word_count * WORD_ROW_BYTES):
+                groups.append([])
+                word_count = shape.word_count
+            groups[-1].append(name)
+        return groups
+
+    def _only(self, names: list[str]) -> FilterBank:
+        if len(names) == len(self.shapes):
+            return self
+        words = self.words.where(F.col("filter_name").isin(names))
+        return FilterBank({name: self.shapes[name] for name in names}, words)
 
     def _probe_together(self, rows: DataFrame, key: str) -> DataFrame:
         """Probe the filters laid end to end, as one long bit string that is broadcast once."""
@@ -97,11 +114,11 @@ def _per_filter(rows: DataFrame, key: str, shapes: Mapping[str, FilterShape]) ->
     if len(families) != 1:
         raise ValueError(f"the filters of a bank share one hash family, got {sorted(families)}")
     hashes = [f"_hash{seed}" for seed in range(max(shape.hash_count for shape in shapes.values()))]
-    filters = (
-        F.struct(*map(F.lit, (name, shape.size, shape.hash_count, first_word)))
+    filters = [
+        {"filter_name": name, "_size": shape.size, "_hash_count": shape.hash_count, "_first_word": first_word}
         for (name, shape), first_word in zip(shapes.items(), _first_words(shapes))
-    )
+    ]
     fields = "filter_name: STRING, _size: BIGINT, _hash_count: INT, _first_word: BIGINT"
     hashed = HASH_FAMILIES[families.pop()](rows, key, hashes)
-    repeated = hashed.select("*", F.inline(F.array(*filters).cast(f"ARRAY<STRUCT<{fields}>>")))
+    repeated = hashed.select("*", F.inline(F.from_json(F.lit(json.dumps(filters)), f"ARRAY<STRUCT<{fields}>>")))
     return repeated, [f"pmod({name}, _size)" for name in hashes]

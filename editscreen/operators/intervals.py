@@ -8,9 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editscreen.operators.skew import LOWEST_ID, HotKeys, last_row, with_previous
-from editscreen.session import fits_broadcast
-
-_HASH_TABLE_ROW_BYTES = 64
 
 
 def with_time_interval(
@@ -48,7 +45,7 @@ def with_time_interval(
     if memory is None:
         paired = with_previous(edits, page, order, values, hot)
     else:
-        remembered = _as_earlier_edits(_relevant_memory(memory, edits, page, row_count))
+        remembered = _as_earlier_edits(memory)
         timeline = edits.withColumn("_place", F.col(order[0])).unionByName(remembered, allowMissingColumns=True)
         paired = with_previous(timeline, page, ["_place", *order[1:]], [*values, "remembered"], hot)
         paired = paired.where("remembered IS NULL")
@@ -56,14 +53,6 @@ def with_time_interval(
     return paired.select(*edits.columns, *(column.alias(name) for name, column in derived.items()))
 
 
-def _relevant_memory(memory: DataFrame, edits: DataFrame, page: Sequence[str], row_count: int | None) -> DataFrame:
-    """Keep a long memory out of the shuffle when the edits are known to be few."""
-    if row_count is None or not fits_broadcast(edits.sparkSession, _HASH_TABLE_ROW_BYTES * row_count):
-        return memory
-    edited = F.broadcast(edits.select(F.xxhash64(*page).alias("_page_hash")))
-    return memory.join(edited, F.xxhash64(*page) == F.col("_page_hash"), "left_semi")
-
-
 def _as_earlier_edits(memory: DataFrame) -> DataFrame:
     """Remembered timestamps as rows whose ``_place`` is before every real edit, and in order of their steps."""
     step = "step" if "step" in memory.columns else "0"

@@ -33,6 +33,12 @@ _MIN_RANGE_ROWS = 4_000
 _SAMPLE_SEED = 7_919
 
 
+def numeric_order(rows: DataFrame, order: Sequence[str]) -> list[str]:
+    """SQL for the columns of an order as numbers: a timestamp becomes its microseconds."""
+    types = dict(rows.dtypes)
+    return [f"unix_micros({name})" if types[name] == "timestamp" else name for name in order]
+
+
 def range_count(rows: DataFrame) -> int:
     """Into how many ranges an order is cut: a few per task, as hashing them onto tasks is uneven."""
     return min(4 * shuffle_partitions(rows.sparkSession), MAX_RANGES)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from editscreen.defaults import ONLINE_THRESHOLD
 from editscreen.functions.decisions import is_flagged
 from editscreen.functions.numbers import percentage
-from editscreen.operators.bloom import BloomFilter
+from editscreen.model.scoring import with_score
+from editscreen.model.trees import Model
+from editscreen.operators.bloom import CLEAR_POSITIONS, BloomFilter, all_bits_set
 from editscreen.operators.feedback import GrowingFilter, first_setters
 from editscreen.operators.skew import lookup
 from editscreen.sources.scratch import materialize
@@ -31,11 +33,17 @@ def not_blocked(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(f"verdict != '{BLOCKED}'")
 
 
+def score_unless_listed(timed: DataFrame, model: Model, blocklist: BloomFilter, order: str = "edit_id") -> DataFrame:
+    """Probe first: add ``hit`` and ``clear_positions``, and a ``score`` for only the edits that do not hit."""
+    probed = blocklist.with_clear_positions(timed, "username", order).withColumn("hit", all_bits_set("username"))
+    return with_score(probed, model, unless="hit")
+
+
 def screen(
-    scored: DataFrame, blocklist: BloomFilter, order: str = "edit_id", threshold: float = ONLINE_THRESHOLD
+    timed: DataFrame, model: Model, blocklist: BloomFilter, order: str = "edit_id", threshold: float = ONLINE_THRESHOLD
 ) -> DataFrame:
-    """Judge scored edits against a blocklist that does not change."""
-    return with_verdict(blocklist.probe(scored, "username", order), threshold)
+    """Judge edits that have their interval by a blocklist that does not change, and then by a model."""
+    return with_verdict(score_unless_listed(timed, model, blocklist, order), threshold).drop(CLEAR_POSITIONS)
 
 
 def learn_from_flags(
@@ -50,7 +58,7 @@ def screen_with_feedback(
     scored: DataFrame, blocklist: GrowingFilter, order: str = "edit_id", threshold: float = ONLINE_THRESHOLD
 ) -> DataFrame:
     """Judge each scored edit against the blocklist as it stood just before that edit."""
-    return with_verdict(blocklist.probe(scored, "username", order), threshold)
+    return with_verdict(blocklist.probe(scored.drop("hit"), "username", order), threshold)
 
 
 def grow_name_list(scored: DataFrame, names: DataFrame, threshold: float = ONLINE_THRESHOLD) -> DataFrame:
@@ -75,7 +83,7 @@ def screen_by_name_list(scored: DataFrame, grown_list: DataFrame, threshold: flo
 def outcomes_by_screen(scored: DataFrame, blocklist: GrowingFilter) -> DataFrame:
     """Bot and human edits per verdict, for the ``static`` and the ``adaptive`` screen, from one pass."""
     screens = {"static": verdict("hit_at_start"), "adaptive": verdict("hit")}
-    judged = blocklist.probe(scored, "username", "edit_id").withColumns(screens)
+    judged = blocklist.probe(scored.drop("hit"), "username", "edit_id").withColumns(screens)
     cells = ", ".join(
         f"struct('{name}' AS screen, '{outcome}' AS verdict, count_if({name} = '{outcome}' AND bot) AS bot_edits,"
         f" count_if({name} = '{outcome}' AND NOT bot) AS human_edits)"

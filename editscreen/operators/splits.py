@@ -8,6 +8,7 @@ same in the flags ``in_train``, ``in_validation`` and ``in_test``.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -48,13 +49,16 @@ def _with_split(rows: DataFrame, through_train: Column, through_validation: Colu
 
 
 def with_chronological_split(
-    capture: DataFrame, train: Fraction = TRAIN_SHARE, validation: Fraction = VALIDATION_SHARE
+    capture: DataFrame,
+    train: Fraction = TRAIN_SHARE,
+    validation: Fraction = VALIDATION_SHARE,
+    order: Sequence[str] = _TIME_ORDER,
 ) -> DataFrame:
     """Add ``split``: the earliest rows by timestamp and row id train, the next validate, the rest test."""
-    ranking = Ranking(capture, _TIME_ORDER)
+    ranking = Ranking(capture, order)
     last_ranks = _last_ranks(ranking.row_count, train, validation)
     last_keys = ranking.keys_at(last_ranks)
-    return _with_split(capture, *(up_to(_TIME_ORDER, last_keys.get(rank)) for rank in last_ranks))
+    return _with_split(capture, *(up_to(order, last_keys.get(rank)) for rank in last_ranks))
 
 
 def with_time_rank(

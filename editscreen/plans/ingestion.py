@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from editscreen import schemas
@@ -19,14 +21,14 @@ from editscreen.sources.tables import read_table, read_text_table
 
 def decode_edit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid JSON lines as a typed table. A bad line is skipped and costs no other."""
-    return decode_lines(read_text_table(spark, data_dir, "edit_lines")).select(
+    return decode_lines(inputs.lines(spark, data_dir)).select(
         "line_id", "title", "username", "timestamp", "bot", "comment", "length_old", "length_new"
     )
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set every other line aside with its reason, so that faults of the feed can be studied and replayed."""
-    rejected = rejected_lines(read_text_table(spark, data_dir, "edit_lines"))
+    rejected = rejected_lines(inputs.lines(spark, data_dir))
     return quarantine(rejected, output or output_folder(spark, "bad-lines"))
 
 
@@ -50,12 +52,13 @@ def load_capture_files(spark: SparkSession, data_dir: str, output: str | None =
 
 def backfill_training_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the whole training table from the archived feed, unsampled, and publish it as CSV."""
-    return backfill(read_text_table(spark, data_dir, "feed_lines"), output or output_folder(spark, "backfill"))
+    return backfill(inputs.lines(spark, data_dir, "feed_lines"), output or output_folder(spark, "backfill"))
 
 
 def append_hourly_capture(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Grow the training table one hour at a time, carrying each title's last timestamp along."""
-    return load_all_hours(read_table(spark, data_dir, "edit_events"), inputs.run(spark, output, "hourly-capture"))
+    events = read_table(spark, data_dir, "edit_events")
+    return load_all_hours(events, inputs.run(spark, output, "hourly-capture"), complete_through=math.inf)
 
 
 def export_training_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from editscreen import schemas
@@ -14,10 +16,11 @@ from editscreen.operators.evaluation import with_logged_score
 from editscreen.operators.intervals import with_time_interval
 from editscreen.operators.profiles import known_bots
 from editscreen.operators.splits import with_chronological_split
+from editscreen.session import prepare_for_decoding
 from editscreen.sources.filter_files import stored_filter
 from editscreen.sources.scratch import output_folder
-from editscreen.sources.streams import Stream, folder_stream
-from editscreen.sources.tables import read_table, table_path
+from editscreen.sources.streams import Stream, archive_stream
+from editscreen.sources.tables import read_table, read_text_table, table_path
 from editscreen.streaming.runs import Run
 
 
@@ -67,9 +70,24 @@ def deployed_filter(spark: SparkSession, data_dir: str) -> BloomFilter:
     return stored_filter(read_table(spark, data_dir, "stored_filters"))
 
 
-def unordered_stream(spark: SparkSession, data_dir: str, table: str) -> Stream:
-    """A table's own files as a stream, for jobs whose result does not depend on the order of rows."""
-    return folder_stream(spark, table_path(data_dir, table), schemas.TABLES[table], live=False)
+def lines(spark: SparkSession, data_dir: str, table: str = "edit_lines") -> DataFrame:
+    """Stored lines that are about to be decoded."""
+    return read_text_table(prepare_for_decoding(spark), data_dir, table)
+
+
+def line_stream(spark: SparkSession, data_dir: str, order: Sequence[str] = ("line_id",)) -> Stream:
+    """The stored JSON lines as a stream that is about to be decoded."""
+    return stream(prepare_for_decoding(spark), data_dir, "edit_lines", order)
+
+
+def event_stream(spark: SparkSession, data_dir: str, order: Sequence[str] = ("edit_id",)) -> Stream:
+    """The stored events as a stream."""
+    return stream(spark, data_dir, "edit_events", order)
+
+
+def stream(spark: SparkSession, data_dir: str, table: str, order: Sequence[str] = ()) -> Stream:
+    """A table's own files as a stream. Leave ``order`` empty for a job whose result does not depend on it."""
+    return archive_stream(spark, table_path(data_dir, table), schemas.TABLES[table], order)
 
 
 def run(spark: SparkSession, output: str | None, purpose: str) -> Run:

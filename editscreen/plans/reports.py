@@ -12,12 +12,11 @@ from editscreen.operators import profiles, tallies
 from editscreen.operators.decoding import decode_lines
 from editscreen.operators.features import with_capture_features
 from editscreen.plans import inputs
-from editscreen.sources.tables import read_text_table
 
 
 def capture_final_report(spark: SparkSession, data_dir: str, sample_rate: float = SAMPLE_RATE) -> DataFrame:
     """From raw lines to one row: a sample's bot share, and how well a filter of bot names picks bots out."""
-    return tallies.final_report(decode_lines(read_text_table(spark, data_dir, "edit_lines"), sample_rate))
+    return tallies.final_report(decode_lines(inputs.lines(spark, data_dir), sample_rate))
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from editscreen import schemas
 from editscreen.jobs.hourly import rebuild_blocklist_hourly
 from editscreen.model.scoring import with_score
 from editscreen.operators import screening
+from editscreen.operators.bloom import CLEAR_POSITIONS
 from editscreen.operators.edits import scored_layout
 from editscreen.operators.feedback import GrowingFilter
 from editscreen.plans import inputs
@@ -20,8 +21,9 @@ _VERDICT_COLUMNS = ("edit_id", "username", "score", "verdict")
 
 
 def _scores_and_feedback(spark: SparkSession, data_dir: str) -> tuple[DataFrame, GrowingFilter]:
-    blocklist = inputs.deployed_filter(spark, data_dir)
-    scored = materialize(inputs.scored_edits(spark, data_dir).select("edit_id", "username", "bot", "score"))
+    model, blocklist = inputs.deployed_model(spark, data_dir), inputs.deployed_filter(spark, data_dir)
+    scored = screening.score_unless_listed(inputs.timed_edits(spark, data_dir), model, blocklist)
+    scored = materialize(scored.select("edit_id", "username", "bot", "score", CLEAR_POSITIONS))
     return scored, screening.learn_from_flags(scored, blocklist)
 
 
@@ -32,8 +34,8 @@ def score_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edit's verdict from the deployed filter and then the deployed model, without feedback."""
-    blocklist = inputs.deployed_filter(spark, data_dir)
-    return screening.screen(inputs.scored_edits(spark, data_dir), blocklist).select(*_VERDICT_COLUMNS)
+    model, blocklist = inputs.deployed_model(spark, data_dir), inputs.deployed_filter(spark, data_dir)
+    return screening.screen(inputs.timed_edits(spark, data_dir), model, blocklist).select(*_VERDICT_COLUMNS)
 
 
 def adaptive_screen(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -14,19 +14,19 @@ from editscreen.plans.inputs_sql import (
 
 _VERDICT = "CASE WHEN hit THEN 'blocked' WHEN score > 0.2::DOUBLE THEN 'flagged' ELSE 'passed' END AS verdict"
 
-_SCREENS = f"""RECURSIVE {EDITS}, {SCORED}, {FILTERS}, {DEPLOYED_HITS},
+SCREENS = f"""RECURSIVE {EDITS}, {SCORED}, {FILTERS}, {DEPLOYED_HITS},
 {growth("FROM scored WHERE score > 0.2::DOUBLE")},
 fixed AS (SELECT *, {_VERDICT} FROM scored JOIN deployed_hits USING (username)),
 adaptive AS (SELECT *, {_VERDICT} FROM scored JOIN growing_hits USING (edit_id))"""
 
 SCORES = f"WITH RECURSIVE {EDITS}, {SCORED} SELECT edit_id, score FROM scored"
 
-STATIC_VERDICTS = f"WITH {_SCREENS} SELECT edit_id, username, if(hit, NULL, score) AS score, verdict FROM fixed"
+STATIC_VERDICTS = f"WITH {SCREENS} SELECT edit_id, username, if(hit, NULL, score) AS score, verdict FROM fixed"
 
-ADAPTIVE_VERDICTS = f"WITH {_SCREENS} SELECT edit_id, username, if(hit, NULL, score) AS score, verdict FROM adaptive"
+ADAPTIVE_VERDICTS = f"WITH {SCREENS} SELECT edit_id, username, if(hit, NULL, score) AS score, verdict FROM adaptive"
 
 OUTCOMES_BY_SCREEN = f"""
-WITH {_SCREENS},
+WITH {SCREENS},
 judged AS (SELECT 'static' AS screen, verdict, bot FROM fixed UNION ALL SELECT 'adaptive', verdict, bot FROM adaptive),
 cells AS (
     SELECT screen, verdict, count(*) FILTER (bot) AS bot_edits, count(*) FILTER (NOT bot) AS human_edits
@@ -39,7 +39,7 @@ SELECT *, {percentage("bot_edits", "sum(bot_edits) OVER (PARTITION BY screen)")}
 FROM cells"""
 
 BLOCKED_HUMANS = f"""
-WITH {_SCREENS}
+WITH {SCREENS}
 SELECT username, count(*) AS edits, count(*) FILTER (verdict = 'blocked') AS blocked_edits,
        min(edit_id) FILTER (verdict = 'blocked') AS first_blocked_id,
        CASE WHEN username IN (SELECT username FROM deployed_hits WHERE hit) THEN 'saved_filter'
@@ -59,7 +59,7 @@ SELECT edit_id, username, {_VERDICT}, if(known, NULL, flag) AS listed_by
 FROM (SELECT *, known OR flag IS NOT NULL AS hit FROM earlier)"""
 
 SCORED_CSV_ROWS = f"""
-WITH {_SCREENS}
+WITH {SCREENS}
 SELECT nullif(title, '') AS title, timestamp, score AS is_bot_predicted, time_interval,
        nullif(comment, '') AS comment, edit_size, {FORMATTED_TIME} AS formatted_time
 FROM fixed WHERE NOT hit"""

@@ -1,4 +1,4 @@
-"""The streaming jobs, run to the end of a stored table. Where order matters, the table is replayed in it.
+"""The streaming jobs, run to the end of a stored table, which is streamed from where it lies.
 
 Each call starts a fresh run under ``output``. To resume a run or to follow a live source, use the jobs in
 ``editscreen.streaming`` or the command line.
@@ -6,10 +6,10 @@ Each call starts a fresh run under ``output``. To resume a run or to follow a li
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from editscreen.defaults import EDIT_BUDGET
 from editscreen.functions.times import formatted_time
@@ -17,67 +17,56 @@ from editscreen.jobs.backfill import bootstrap
 from editscreen.jobs.offline import train_and_seed
 from editscreen.model.artifacts import Artifacts
 from editscreen.model.training import DEFAULT_BOOSTING, BoostingSettings
+from editscreen.operators.ordering import Ranking
 from editscreen.operators.tallies import CLASS_CASES, progress_by_batch
 from editscreen.plans import inputs
 from editscreen.sources.scratch import output_folder
-from editscreen.sources.streams import Stream, replay
 from editscreen.sources.tables import read_table
 from editscreen.streaming.capture import capture_lines
 from editscreen.streaming.intervals import track_intervals, track_recent_intervals
 from editscreen.streaming.learning import grow_blocklist, screen_signatures
 from editscreen.streaming.monitors import monitor_filter, monitor_lines
 from editscreen.streaming.relay import relay_feed
-from editscreen.streaming.runs import Progress, Run, log_progress
+from editscreen.streaming.runs import Run
 from editscreen.streaming.screen import AdaptiveScreen, RefreshingScreen
 
-# The event fields that features and signatures are made of.
-_CONTENT = ("title", "comment", "length")
+# The share of the stored events that has passed when the retrained model and filter are to take over.
+_HANDOVER_SHARE = 0.75
 
 
 def _fresh_run(spark: SparkSession, output: str | None, purpose: str) -> Run:
     return Run(spark, output or output_folder(spark, purpose), fresh=True)
 
 
-def _lines(spark: SparkSession, data_dir: str, order: Sequence[str] = ("line_id",)) -> Stream:
-    return replay(read_table(spark, data_dir, "edit_lines"), order)
-
-
-def _events(spark: SparkSession, data_dir: str, *fields: str, order: Sequence[str] = ("edit_id",)) -> Stream:
-    """The events in order. Of the optional fields, only the named ones are replayed; the others are null."""
-    events = read_table(spark, data_dir, "edit_events")
-    needed = {"edit_id", "received_at", "timestamp", "bot", *fields}
-    unused = {name: F.lit(None).cast(kind) for name, kind in events.dtypes if name not in needed}
-    return replay(events.drop(*unused), order).transform(lambda rows: rows.withColumns(unused))
-
-
 def relay_feed_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Relay the raw feed, and return the payloads that were written for the other jobs to read."""
-    relayed = relay_feed(inputs.unordered_stream(spark, data_dir, "feed_lines"), _fresh_run(spark, output, "relay"))
+    relayed = relay_feed(inputs.stream(spark, data_dir, "feed_lines"), _fresh_run(spark, output, "relay"))
     return relayed.selectExpr("line_id", "value AS payload")
 
 
 def stream_line_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How many lines of each 5-second batch are usable."""
-    lines = inputs.unordered_stream(spark, data_dir, "edit_lines")
+    lines = inputs.line_stream(spark, data_dir, order=())
     return monitor_lines(lines, _fresh_run(spark, output, "line-monitor"))
 
 
 def stream_running_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A live run's final totals: edits, bots, humans, and the deployed filter's true and false positives."""
-    events = inputs.unordered_stream(spark, data_dir, "edit_events")
+    events = inputs.event_stream(spark, data_dir, order=())
     return monitor_filter(events, _fresh_run(spark, output, "filter-monitor"), inputs.deployed_filter(spark, data_dir))
 
 
 def capture_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Capture a 20% sample of the line stream as training CSV, and return the captured rows."""
-    return capture_lines(_lines(spark, data_dir), _fresh_run(spark, output, "capture")).drop("received_at")
+    captured = capture_lines(inputs.line_stream(spark, data_dir), _fresh_run(spark, output, "capture"))
+    return captured.drop("received_at")
 
 
 def capture_until_budget(
     spark: SparkSession, data_dir: str, output: str | None = None, budget: int = EDIT_BUDGET
 ) -> DataFrame:
     """Capture until a budget of edits is used up, and return the counts of each captured 5-second batch."""
-    lines = _lines(spark, data_dir, order=["received_at", "line_id"])
+    lines = inputs.line_stream(spark, data_dir, order=["received_at", "line_id"])
     captured = capture_lines(lines, _fresh_run(spark, output, "capture"), budget=budget)
     progress = progress_by_batch(captured.withColumnRenamed("bot_ground_truth", "bot"))
     return progress.selectExpr("batch_start", *CLASS_CASES, "running_total AS captured_so_far")
@@ -85,25 +74,32 @@ def capture_until_budget(
 
 def stream_title_intervals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each streamed edit's interval, with titles remembered across batches."""
-    return track_intervals(_events(spark, data_dir, "title"), _fresh_run(spark, output, "intervals"))
+    return track_intervals(inputs.event_stream(spark, data_dir), _fresh_run(spark, output, "intervals"))
 
 
 def stream_expiring_intervals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The same with bounded memory, which forgets the titles that were idle for over an hour."""
-    events = _events(spark, data_dir, "title", order=["received_at", "edit_id"])
+    events = inputs.event_stream(spark, data_dir, order=["received_at", "edit_id"])
     return track_recent_intervals(events, _fresh_run(spark, output, "intervals"))
 
 
 def screen_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Screen a 20% sample of the line stream with the deployed model and a filter that learns from flags."""
-    verdicts = _deployed_screen(spark, data_dir, output).lines(_lines(spark, data_dir))
+    verdicts = _deployed_screen(spark, data_dir, output).lines(inputs.line_stream(spark, data_dir))
     edit = ("line_id", "title", "username", "timestamp", "time_interval", "comment", "edit_size")
     return verdicts.select(*edit, formatted_time().alias("formatted_time"), "score", "verdict")
 
 
 def stream_adaptive_screen(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Screen every streamed event in the same way, unsampled."""
-    return _deployed_screen(spark, data_dir, output).events(_events(spark, data_dir, "user", *_CONTENT))
+    return _deployed_screen(spark, data_dir, output).events(inputs.event_stream(spark, data_dir))
+
+
+def stream_screen_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Watch that screen per 5-second batch: whom its filter blocks, how full it is, and when it needs rebuilding."""
+    screen = _deployed_screen(spark, data_dir, output)
+    screen.events(inputs.event_stream(spark, data_dir))
+    return screen.health()
 
 
 def _deployed_screen(spark: SparkSession, data_dir: str, output: str | None) -> AdaptiveScreen:
@@ -113,13 +109,13 @@ def _deployed_screen(spark: SparkSession, data_dir: str, output: str | None) ->
 
 def stream_blocklist_growth(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the deployed filter current from the feed's bot flags, and report what it caught beforehand."""
-    blocklist, events = inputs.deployed_filter(spark, data_dir), _events(spark, data_dir, "user")
+    blocklist, events = inputs.deployed_filter(spark, data_dir), inputs.event_stream(spark, data_dir)
     return grow_blocklist(events, _fresh_run(spark, output, "blocklist-growth"), blocklist)
 
 
 def stream_signature_screen(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Mark streamed edits whose signature a bot had before, with a filter sized for one capture's rows."""
-    capacity, events = inputs.capture(spark, data_dir).count(), _events(spark, data_dir, *_CONTENT)
+    capacity, events = inputs.capture(spark, data_dir).count(), inputs.event_stream(spark, data_dir)
     return screen_signatures(events, _fresh_run(spark, output, "signature-screen"), capacity)
 
 
@@ -128,7 +124,7 @@ def feed_to_verdicts(
 ) -> DataFrame:
     """The system from nothing: learn a model and a filter from the archived feed, then screen the line stream."""
     feed = read_table(spark, data_dir, "feed_lines")
-    verdicts = bootstrap(feed, _lines(spark, data_dir), _fresh_run(spark, output, "bootstrap"), settings)
+    verdicts = bootstrap(feed, inputs.line_stream(spark, data_dir), _fresh_run(spark, output, "bootstrap"), settings)
     return verdicts.select("line_id", "username", "bot", "score", "verdict")
 
 
@@ -137,18 +133,29 @@ def screen_with_model_refresh(
 ) -> DataFrame:
     """Screen the event stream across a release, which the running stream picks up without a restart.
 
-    It starts with the deployed model and filter. After its first batch, the offline job trains on the
-    capture and publishes new ones. Each verdict names the versions that gave it.
+    It starts with the deployed model and filter, while the offline job trains on the capture beside it. The new
+    release is announced for a stated edit, three quarters into the table, so the verdicts do not depend on how fast
+    either runs: the stream commits the steps before that edit meanwhile, and waits only if it gets there first.
+    Each verdict names the versions that gave it.
     """
     output = output or output_folder(spark, "refreshing-screen")
     artifacts = Artifacts(spark, f"{output}/artifacts")
-    artifacts.save_model(inputs.deployed_model(spark, data_dir))
-    artifacts.save_blocklist(inputs.deployed_filter(spark, data_dir))
+    artifacts.publish(inputs.deployed_model(spark, data_dir), inputs.deployed_filter(spark, data_dir))
+    ranking = Ranking(read_table(spark, data_dir, "edit_events"), ["edit_id"])
+    rank = int(ranking.row_count * _HANDOVER_SHARE) + 1
+    (first_id,) = ranking.keys_at([rank]).get(rank, (0,))
+
+    def retrain() -> None:
+        train_and_seed(inputs.capture(spark, data_dir), artifacts, settings, first_id=first_id)
+
+    with ThreadPoolExecutor(1) as beside:
+        retraining = beside.submit(inheritable_thread_target(spark)(retrain))
 
-    def retrain_after_first_batch(progress: Progress) -> None:
-        log_progress(progress)
-        if progress.step == 0:
-            train_and_seed(inputs.capture(spark, data_dir), artifacts, settings)
+        def await_release(highest_id: int) -> None:
+            if highest_id >= first_id:
+                retraining.result()
 
-    run = Run(spark, output, fresh=True, on_progress=retrain_after_first_batch)
-    return RefreshingScreen(run, artifacts).events(_events(spark, data_dir, "user", *_CONTENT))
+        screen = RefreshingScreen(Run(spark, output, fresh=True), artifacts, await_releases=await_release)
+        verdicts = screen.events(inputs.event_stream(spark, data_dir))
+        retraining.result()
+    return verdicts

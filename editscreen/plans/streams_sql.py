@@ -1,6 +1,16 @@
 """The results of ``editscreen.plans.streams`` in DuckDB SQL, which knows nothing of batches."""
 
-from editscreen.plans.inputs_sql import BATCH_START, CLASS_COUNTS, DEPLOYED_HITS, EDITS, FILTERS, growth, inspected
+from editscreen.plans.inputs_sql import (
+    BATCH_START,
+    CLASS_COUNTS,
+    DEPLOYED_HITS,
+    EDITS,
+    FILTERS,
+    growth,
+    inspected,
+    percentage,
+)
+from editscreen.plans.screening_sql import SCREENS
 
 PAYLOADS = "SELECT line_id, value[7:] AS payload FROM feed_lines WHERE starts_with(value, 'data: ')"
 
@@ -33,3 +43,20 @@ SELECT {BATCH_START} AS batch_start, count(*) AS edits, count(*) FILTER (bot AND
        coalesce(sum(gained), 0)::BIGINT AS new_bits
 FROM edits JOIN growing_hits USING (edit_id) LEFT JOIN gains USING (edit_id)
 GROUP BY batch_start"""
+
+SCREEN_HEALTH = f"""
+WITH {SCREENS},
+gains AS (SELECT edit_id, count(*) AS gained FROM new_bits GROUP BY edit_id),
+running AS (
+    SELECT DISTINCT batch_start,
+           count(*) FILTER (bot) OVER so_far AS bot_edits, count(*) FILTER (NOT bot) OVER so_far AS human_edits,
+           count(*) FILTER (bot AND hit) OVER so_far AS true_positives,
+           count(*) FILTER (NOT bot AND hit) OVER so_far AS false_positives,
+           count(*) FILTER (verdict = 'flagged') OVER so_far AS insertions,
+           ((SELECT count(*) FROM deployed_bits) + coalesce(sum(gained) OVER so_far, 0))::BIGINT AS set_bits
+    FROM (SELECT *, {BATCH_START} AS batch_start FROM adaptive LEFT JOIN gains USING (edit_id))
+    WINDOW so_far AS (ORDER BY batch_start))
+SELECT batch_start, bot_edits, human_edits, true_positives, false_positives,
+       {percentage("false_positives", "human_edits")} AS false_positive_pct, insertions, running.set_bits,
+       pow(running.set_bits / size, hash_count) AS current_fp_rate, current_fp_rate > fp_rate AS overfull
+FROM running, (FROM stored_filters SEMI JOIN deployed USING (filter_name))"""

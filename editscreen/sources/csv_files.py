@@ -6,19 +6,25 @@ spaces are plain text. CSV cannot tell empty text from a missing value, so both
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from editscreen import schemas
-from editscreen.functions.numbers import seconds_text
+from editscreen.functions.numbers import finite_number, seconds_text
 from editscreen.sources import folders
-from editscreen.sources.scratch import materialize
+from editscreen.sources.quarantine import quarantine
+from editscreen.sources.scratch import materialize, output_folder
 
 # A file with line breaks inside fields can only be read by one task, so files are kept moderate.
 RECORDS_PER_FILE = 1_000_000
 
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+LABEL_OF_TEXT = "CASE lower(bot_ground_truth) WHEN 'true' THEN true WHEN 'false' THEN false END"
+
 
 def csv_writer(rows: DataFrame) -> folders.Writer:
     """A function that writes rows in the training or scored layout to a new folder."""
@@ -35,22 +41,40 @@ def publish_csv(rows: DataFrame, root: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a CSV file, a folder of them or the current version of a published location."""
-    reader = spark.read.schema(schema).options(**DIALECT, header=True, multiLine=True, recursiveFileLookup=True)
+    """Read a CSV file, a folder of them or a published location. A header that names other columns fails the read."""
+    options = {"header": True, "enforceSchema": False, "multiLine": True, "recursiveFileLookup": True}
+    reader = spark.read.schema(schema).options(**DIALECT, **options, columnNameOfCorruptRecord="malformed")
     return reader.csv(folders.resolve_version(spark, path))
 
 
-def read_csv_capture(spark: SparkSession, path: str, has_row_id: bool = False) -> DataFrame:
-    """Read training CSV as a capture table, leaving out the records without a time or a label.
+def read_csv_capture(spark: SparkSession, path: str, rejects: str | None = None) -> DataFrame:
+    """Read training CSV as a capture table. Records that are incomplete or lack a time or a label are set aside.
 
-    With ``has_row_id``, a leading ninth column holds the order of capture. Otherwise the order in which the
-    records are read takes its place; it only decides between records with equal timestamps.
+    They are counted, and published at ``rejects`` or else in the shared folder. If the header begins with a ninth
+    column ``row_id``, that is the order of capture. Otherwise the order in which the records are read takes its
+    place; it only decides between records with equal timestamps. Any other header raises ``ValueError``.
     """
-    records = read_csv(spark, path, schemas.CAPTURED_EDITS if has_row_id else schemas.TRAINING_CSV)
-    usable = records.where("abs(timestamp) < double('inf') AND bot_ground_truth IS NOT NULL").withColumn(
-        "time_interval", F.expr("if(abs(time_interval) < double('inf'), time_interval, NULL)")
-    )
-    return materialize(usable if has_row_id else usable.withColumn("row_id", F.monotonically_increasing_id()))
+    columns = _capture_columns(spark, folders.resolve_version(spark, path))
+    texts = read_csv(spark, path, ", ".join(f"{name} STRING" for name in [*columns, "malformed"]))
+    row_id = F.expr("try_cast(row_id AS BIGINT)") if "row_id" in columns else F.monotonically_increasing_id()
+    stored = materialize(texts.withColumns({"row_id": row_id, "file_id": F.col("_metadata.file_path")}))
+    seconds, label = finite_number("timestamp"), F.expr(LABEL_OF_TEXT)
+    incomplete = F.expr("malformed IS NOT NULL OR row_id IS NULL")
+    reason = F.when(incomplete, "incomplete").when(seconds.isNull(), "bad_timestamp").when(label.isNull(), "bad_label")
+    judged = stored.withColumn("reason", reason)
+    quarantine(judged.where("reason IS NOT NULL"), rejects or output_folder(spark, "bad-records"))
+    typed = {"timestamp": seconds, "bot_ground_truth": label, "time_interval": finite_number("time_interval")}
+    return judged.where("reason IS NULL").withColumns(typed).drop("malformed", "file_id", "reason")
+
+
+def _capture_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that the first file's header names. All other files have to agree when they are read."""
+    plain, numbered = (StructType.fromDDL(ddl).names for ddl in (schemas.TRAINING_CSV, schemas.CAPTURED_EDITS))
+    first = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0").first()
+    header = next(csv.reader([first.value.lstrip("\ufeff")])) if first else plain
+    if header not in (plain, numbered):
+        raise ValueError(f"{path} is no training CSV: its header is {header}, not {plain}")
+    return header
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,27 +1,40 @@
 """Bloom filters as JSON documents with ``size``, ``hash_count``, ``fp_rate`` and a 0/1 ``bit_array``.
 
-A filter of up to ``SEGMENT_BITS`` bits is one such document. A larger one is cut into several, which say in
-``first_bit`` where they begin, so that no task ever holds a whole large filter. ``hash_family`` is written
-only if it is not MurmurHash3.
+A saved filter of any size is one such document, ``filter.json``, with ``hash_family`` as a fifth field only if it is
+not MurmurHash3. Executors render it in ordered pieces, which are joined as a stream of bytes. Beside it lies the
+word table as Parquet, from which the library reloads the filter in parallel. So no task holds a whole filter.
 
 A filter is *sound* if its size and hash count are positive and it has exactly one entry, 0 or 1, per bit.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import json
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from editscreen import schemas
 from editscreen.defaults import DEPLOYED_FILTER
-from editscreen.operators.bloom import HASH_FAMILIES, MURMUR3, WORD_BITS, BloomFilter, FilterShape, pack_words
+from editscreen.operators.bloom import (
+    HASH_FAMILIES,
+    MURMUR3,
+    WORD_BITS,
+    WORDS,
+    BloomFilter,
+    FilterShape,
+    merge_words,
+    pack_words,
+)
 from editscreen.operators.filter_bank import FilterBank
 from editscreen.sources import folders
+from editscreen.sources.scratch import borrowed_folder
 
-SEGMENT_BITS = 2**20
-MAX_FILTERS = 1_000
+WORDS_PER_PIECE = 2**18
 
-_DOCUMENT = f"{schemas.FILTER_FILE}, first_bit BIGINT, hash_family STRING"
+_DOCUMENT_FILE, _WORD_TABLE, _SUMMARY_FILE = "filter.json", "_table/words", "_table/summary.json"
+_DOCUMENT = f"{schemas.FILTER_FILE}, hash_family STRING"
 _SHAPE_COLUMNS = ("size", "hash_count", "fp_rate", "hash_family")
 
 
@@ -30,13 +43,25 @@ class UnsoundFilterError(ValueError):
 
 
 def filter_writer(bloom: BloomFilter) -> folders.Writer:
-    """A function that writes a filter's documents to a new folder."""
-    return _to_documents(bloom).write.json
+    """A function that writes a filter's document and word table to a new folder."""
+    spark, shape = bloom.words.sparkSession, bloom.shape
+
+    def write(folder: str) -> None:
+        bloom.words.write.parquet(f"{folder}/{_WORD_TABLE}")
+        rendered, document = Observation(), f"{folder}/{_DOCUMENT_FILE}"
+        words = _every_word(reread_filter(spark, folder, shape)).observe(rendered, F.expr("sum(bit_count(bits)) AS n"))
+        with borrowed_folder(spark) as pieces:
+            _as_text(words, shape).write.mode("append").option("maxRecordsPerFile", 0).text(pieces, "none", " ")
+            folders.join_files(spark, pieces, document)
+        summary = {"shape": asdict(shape), "set_bits": rendered.get["n"], "bytes": folders.size(spark, document)}
+        folders.write_record(spark, f"{folder}/{_SUMMARY_FILE}", summary)
+
+    return write
 
 
 def reread_filter(spark: SparkSession, folder: str, shape: FilterShape) -> BloomFilter:
     """Read back a filter that ``filter_writer`` wrote, which needs no check and whose shape is known."""
-    return BloomFilter(shape, _words(_read_documents(spark, folder)))
+    return BloomFilter(shape, spark.read.schema(WORDS).parquet(f"{folder}/{_WORD_TABLE}"))
 
 
 def save_filter(bloom: BloomFilter, root: str) -> BloomFilter:
@@ -47,7 +72,16 @@ def save_filter(bloom: BloomFilter, root: str) -> BloomFilter:
 
 def load_filter(spark: SparkSession, path: str) -> BloomFilter:
     """Load a published filter or a single filter file, which may be indented. Refuses an unsound one."""
-    return _sound_filter(_read_documents(spark, folders.resolve_version(spark, path)), path)
+    folder = folders.resolve_version(spark, path)
+    if not folders.exists(spark, f"{folder}/{_SUMMARY_FILE}"):
+        documents = spark.read.schema(_DOCUMENT).json(folder, multiLine=True)
+        return _sound_filter(documents.fillna({"hash_family": MURMUR3}), path)
+    summary = folders.read_record(spark, f"{folder}/{_SUMMARY_FILE}")
+    bloom = reread_filter(spark, folder, FilterShape(**summary["shape"]))
+    found = folders.size(spark, f"{folder}/{_DOCUMENT_FILE}"), bloom.count_set_bits()
+    if found != (summary["bytes"], summary["set_bits"]) or min(bloom.shape.size, bloom.shape.hash_count) < 1:
+        raise UnsoundFilterError(f"the filter {path!r} is damaged")
+    return bloom
 
 
 def stored_filter(filters: DataFrame, name: str = DEPLOYED_FILTER) -> BloomFilter:
@@ -56,11 +90,9 @@ def stored_filter(filters: DataFrame, name: str = DEPLOYED_FILTER) -> BloomFilte
 
 
 def sound_filters(filters: DataFrame) -> FilterBank:
-    """All sound filters of a table of stored filters."""
+    """All sound filters of a table of stored filters. Only their names and shapes are collected."""
     documents = _as_documents(filters)
-    sound = _health(documents, "filter_name").where("sound").limit(MAX_FILTERS + 1).collect()
-    if len(sound) > MAX_FILTERS:
-        raise ValueError(f"cannot probe more than {MAX_FILTERS} filters at once")
+    sound = _health(documents, "filter_name").where("sound").collect()
     shapes = {row.filter_name: _shape(row) for row in sorted(sound)}
     return FilterBank(shapes, _words(documents.where(F.col("filter_name").isin(list(shapes))), "filter_name"))
 
@@ -90,58 +122,39 @@ def filter_health(filters: DataFrame) -> DataFrame:
 
 
 def _as_documents(filters: DataFrame) -> DataFrame:
-    return filters.selectExpr("*", "0L AS first_bit", f"'{MURMUR3}' AS hash_family")
+    return filters.selectExpr("*", f"'{MURMUR3}' AS hash_family")
 
 
-def _read_documents(spark: SparkSession, path: str) -> DataFrame:
-    documents = spark.read.schema(_DOCUMENT).json(path, multiLine=folders.is_file(spark, path))
-    return documents.fillna({"first_bit": 0, "hash_family": MURMUR3})
+def _every_word(bloom: BloomFilter) -> DataFrame:
+    """All words in order, the empty ones too, with one piece of the document in each partition."""
+    word_count = bloom.shape.word_count
+    pieces = -(-word_count // WORDS_PER_PIECE)
+    zeros = bloom.words.sparkSession.range(0, word_count, 1, pieces).selectExpr("id AS word_index", "0L AS bits")
+    numbered = bloom.words.unionByName(zeros).withColumn("piece", F.expr(f"int(word_index DIV {WORDS_PER_PIECE})"))
+    return merge_words(numbered, "piece").repartitionById(pieces, "piece").sortWithinPartitions("word_index")
 
 
-def _to_documents(bloom: BloomFilter) -> DataFrame:
-    spark, shape = bloom.words.sparkSession, bloom.shape
-    segments = -(-shape.size // SEGMENT_BITS)
-    zeros = spark.range(0, shape.word_count, 1, segments).selectExpr("id AS word_index", "0L AS bits")
-    every_word = (
-        bloom.words.unionByName(zeros)
-        .withColumn("first_bit", F.expr(f"word_index DIV {SEGMENT_BITS // WORD_BITS} * {SEGMENT_BITS}"))
-        .repartition("first_bit")
-        .groupBy("first_bit", "word_index")
-        .agg(F.expr("bit_or(bits) AS bits"))
-    )
-    entries = f"transform(sequence(0, {WORD_BITS - 1}), bit -> getbit(bits, bit))"
-    in_order = every_word.groupBy("first_bit").agg(
-        F.expr(f"sort_array(collect_list(struct(word_index, {entries} AS entries))) AS words")
-    )
-    return in_order.selectExpr(
-        f"{shape.size}L AS size",
-        f"{shape.hash_count} AS hash_count",
-        f"{shape.fp_rate}D AS fp_rate",
-        f"slice(flatten(words.entries), 1, int(least({SEGMENT_BITS}, {shape.size}L - first_bit))) AS bit_array",
-        "nullif(first_bit, 0) AS first_bit",
-        f"nullif('{shape.hash_family}', '{MURMUR3}') AS hash_family",
-    )
+def _as_text(words: DataFrame, shape: FilterShape) -> DataFrame:
+    """Each word's share of the document. The first word also opens it and the last closes it."""
+    fields = {name: value for name, value in asdict(shape).items() if value != MURMUR3}
+    opening = F.lit(json.dumps({**fields, "bit_array": []}).removesuffix("]}"))
+    bit_count = f"int(least({WORD_BITS}, {shape.size}L - word_index * {WORD_BITS}))"
+    digits = f"left(reverse(lpad(bin(bits), {WORD_BITS}, '0')), {bit_count})"
+    entries = F.expr(f"substr(replace(replace({digits}, '0', ',0'), '1', ',1'), 2)")
+    before = F.when(F.col("word_index") == 0, opening).otherwise(",")
+    return words.select(F.concat_ws("", before, entries, F.when(F.col("word_index") == shape.word_count - 1, "]}")))
 
 
-def _health(documents: DataFrame, *by: str) -> DataFrame:
-    """One row per shape that occurs among a filter's documents, with ``sound`` and ``set_bits``."""
-    measured = documents.selectExpr(
-        "* EXCEPT (bit_array)",
-        "array_size(bit_array) AS entries",
-        "array_size(array_remove(bit_array, 0)) AS nonzero",
-        "array_size(array_remove(bit_array, 1)) AS not_one",
-    )
-    whole = "first_bit = 0 AND entries = size"
-    segment = f"first_bit >= 0 AND first_bit % {SEGMENT_BITS} = 0 AND entries = least({SEGMENT_BITS}, size - first_bit)"
+def _health(documents: DataFrame, *kept: str) -> DataFrame:
+    """Each document's shape, whether it is ``sound``, and its ``set_bits``."""
+    nonzero, not_one = (f"array_size(array_remove(bit_array, {entry}))" for entry in (0, 1))
     known_family = f"hash_family IN ({', '.join(map(repr, HASH_FAMILIES))})"
     sound = (
-        f"size > 0 AND hash_count > 0 AND fp_rate IS NOT NULL AND {known_family} AND sum(entries) = size"
-        f" AND bool_and(coalesce(nonzero + not_one = entries AND ({whole} OR {segment}), false))"
-        " AND array_size(collect_set(first_bit)) = count(*)"
-    )
-    return measured.groupBy(*by, *_SHAPE_COLUMNS).agg(
-        F.expr(f"coalesce({sound}, false) AS sound"), F.expr("sum(nonzero) AS set_bits")
+        f"size > 0 AND hash_count > 0 AND fp_rate IS NOT NULL AND {known_family}"
+        f" AND array_size(bit_array) = size AND bigint({nonzero}) + {not_one} = size"
     )
+    verdict = (f"coalesce({sound}, false) AS sound", f"bigint({nonzero}) AS set_bits")
+    return documents.selectExpr(*kept, *_SHAPE_COLUMNS, *verdict)
 
 
 def _sound_filter(documents: DataFrame, name: str) -> BloomFilter:
@@ -156,5 +169,5 @@ def _shape(health: Row) -> FilterShape:
 
 
 def _words(documents: DataFrame, *by: str) -> DataFrame:
-    entries = documents.selectExpr(*by, "first_bit", "posexplode(bit_array) AS (offset, entry)")
-    return pack_words(entries.where("entry = 1").selectExpr(*by, "first_bit + offset AS position"), *by)
+    entries = documents.selectExpr(*by, "posexplode(bit_array) AS (offset, entry)")
+    return pack_words(entries.where("entry = 1").selectExpr(*by, "bigint(offset) AS position"), *by)

@@ -10,10 +10,9 @@ from __future__ import annotations
 
 import json
 import re
-import time
 import uuid
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +40,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder; 0 if there is neither."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -123,12 +128,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
+def write_record(spark: SparkSession, path: str, record: Any) -> None:
     """Store a small JSON record atomically, unless it exists. This starts no Spark job."""
     write_once(spark, path, lambda draft: write_bytes(spark, draft, json.dumps(record).encode() + b"\n"))
 
 
-def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
+def read_record(spark: SparkSession, path: str) -> Any:
     """Read what ``write_record`` stored."""
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
@@ -145,16 +150,15 @@ def change_suffixes(spark: SparkSession, draft: str, old: str, new: str) -> None
                 raise OSError(f"could not rename {name} in {draft}")
 
 
-def date_files_in_name_order(spark: SparkSession, folder: str) -> None:
-    """Give a folder's files rising modification times, which is the order in which a stream reads them."""
-    names = sorted(entry_names(spark, folder), key=lambda name: (len(name), name))
-    first_second = int(time.time()) - len(names)
-    for index, name in enumerate(names):
-        file_system, location = _locate(spark, f"{folder}/{name}")
-        modified = (first_second + index) * 1000
-        file_system.setTimes(location, modified, -1)
-        if index == 0 and file_system.getFileStatus(location).getModificationTime() != modified:
-            raise OSError(f"the file system of {folder} cannot set modification times")
+def join_files(spark: SparkSession, folder: str, target: str) -> None:
+    """Stream the part files of a folder, in the order of their partitions, into one new file."""
+    file_system, location = _locate(spark, target)
+    parts = [name for name in entry_names(spark, folder) if name.startswith("part-")]
+    with closing(file_system.create(location, False)) as output:
+        for name in sorted(parts, key=lambda name: (len(name), name)):
+            part_system, part = _locate(spark, f"{folder}/{name}")
+            with closing(part_system.open(part)) as stream:
+                stream.transferTo(output)
 
 
 class OwnFolders:
@@ -184,3 +188,15 @@ def temporary_subfolder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def borrowed_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name, and remove it again when the block ends."""
+    folder = temporary_subfolder(spark, parent)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="editscreen-")
     # MLlib cuts the lineage of boosting only if the context itself has a checkpoint folder.
@@ -34,6 +36,11 @@ def temporary_folder(spark: SparkSession) -> str:
     return folders.temporary_subfolder(spark, shared_folder(spark))
 
 
+def borrowed_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new, empty folder that lasts for one ``with`` block, for jobs that may run for months."""
+    return folders.borrowed_subfolder(spark, shared_folder(spark))
+
+
 def materialize(table: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a table once and cut its lineage.
 

@@ -1,25 +1,28 @@
-"""Where streams come from: a folder of Parquet files, lines of bare text, or the replay of a table."""
+"""Where streams come from: a folder of Parquet files, a stored table, or lines of bare text."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from editscreen.operators.ordering import Cuts
-from editscreen.session import shuffle_partitions
+from editscreen.operators.ordering import numeric_order
+from editscreen.session import batch_bytes
 from editscreen.sources import folders
-from editscreen.sources.scratch import temporary_folder
 
-REPLAY_BATCHES = 3
-_MIN_REPLAY_FILE_ROWS, _MAX_REPLAY_FILE_ROWS = 4_000, 2_000_000
+# However small a stored table is, it is read in so many parts, each of which reports and saves its progress.
+ARCHIVE_PARTS = 3
 
 # Within one partition, monotonically_increasing_id numbers up to this many rows in order.
 _IDS_PER_TEXT_BATCH = 2**33
 
+# Where Spark's file sink lists the batches that it has written in full.
+_SINK_LOG = "_spark_metadata"
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -27,11 +30,15 @@ class Stream:
 
     A ``live`` stream is read in 5-second batches until its job stops; any other is read to its present end.
     ``per_batch`` holds the steps that cannot be part of the streaming plan, as they need the batch number.
+    A job that depends on order works through each micro-batch in at least ``min_steps`` ranges of ``order``,
+    which by default is the rows' id.
     """
 
     rows: DataFrame
     live: bool = True
     per_batch: Callable[[DataFrame, int], DataFrame] | None = None
+    order: Sequence[str] = ()
+    min_steps: int = 1
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Stream:
         """This stream after one more stateless step."""
@@ -44,15 +51,46 @@ class Stream:
 def folder_stream(
     spark: SparkSession, path: str, schema: str | StructType, live: bool = True, files_per_batch: int | None = None
 ) -> Stream:
-    """The Parquet files of a folder, in the order in which they appear there, or a single such file."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """The Parquet files of a folder, in the order in which they appear there, or a single such file.
+
+    A micro-batch takes ``files_per_batch`` files, or else a bounded number of bytes. The files that a relay wrote
+    in one batch have no order among themselves, so its output is only ever cut between whole batches.
+    """
+    if folders.exists(spark, f"{path}/{_SINK_LOG}"):
+        return Stream(_read_files(spark, path, schema), live)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes(spark)}
+    return Stream(_read_files(spark, path, schema, **limit), live)
+
+
+def archive_stream(spark: SparkSession, path: str, schema: str | StructType, order: Sequence[str] = ()) -> Stream:
+    """A stored table, read where it lies and to its end. ``order`` names unique numeric or timestamp columns.
+
+    If no order is asked for, or the files were written in it, they come in several micro-batches of bounded size.
+    Otherwise they come as one backlog, which the job cuts along the order once it has dropped what it does not need.
+    """
+    table = spark.read.schema(schema).parquet(path)
+    if order and not _written_in_order(table, order):
+        return Stream(_read_files(spark, path, schema), live=False, order=order, min_steps=ARCHIVE_PARTS)
+    limit = min(batch_bytes(spark), 1 + folders.size(spark, path) // ARCHIVE_PARTS)
+    return Stream(_read_files(spark, path, schema, maxBytesPerTrigger=limit), live=False, order=order)
+
+
+def _read_files(spark: SparkSession, path: str, schema: str | StructType, **options: int) -> DataFrame:
     if folders.is_file(spark, path):
         # A file source refuses the path of a file, but takes a pattern that matches just that file.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return Stream(reader.parquet(path), live)
+    return spark.readStream.schema(schema).options(**options).parquet(path)
+
+
+def _written_in_order(table: DataFrame, order: Sequence[str]) -> bool:
+    """Whether a table has several files, each newer than the one before and beginning after that one's end."""
+    if len(table.inputFiles()) < ARCHIVE_PARTS:
+        return False
+    key = f"struct({', '.join(numeric_order(table, order))})"
+    files = table.groupBy(F.unix_micros("_metadata.file_modification_time").alias("written"), "_metadata.file_path")
+    spans = sorted(files.agg(F.expr(f"min({key}) AS first"), F.expr(f"max({key}) AS last")).collect())
+    return all(older.written < newer.written and older.last < newer.first for older, newer in pairwise(spans))
 
 
 def _numbered_text(text: DataFrame, live: bool) -> Stream:
@@ -61,10 +99,11 @@ def _numbered_text(text: DataFrame, live: bool) -> Stream:
     Numbering follows the source, and all further work is spread over the cluster. A feed that outgrows one
     reader has to bring its own ids; see ``folder_stream``.
     """
+    cores = text.sparkSession.sparkContext.defaultParallelism
 
     def with_line_id(batch: DataFrame, number: int) -> DataFrame:
         line_id = F.monotonically_increasing_id() + number * _IDS_PER_TEXT_BATCH
-        return batch.coalesce(1).withColumn("line_id", line_id).repartition("line_id")
+        return batch.coalesce(1).withColumn("line_id", line_id).repartition(cores, "line_id")
 
     return Stream(text.select(F.current_timestamp().alias("received_at"), "value"), live, with_line_id)
 
@@ -79,22 +118,3 @@ def socket_stream(spark: SparkSession, host: str, port: int) -> Stream:
 def text_stream(spark: SparkSession, folder: str, live: bool = True) -> Stream:
     """The text files that a recorder drops into a folder, one per micro-batch, oldest first."""
     return _numbered_text(spark.readStream.option("maxFilesPerTrigger", 1).text(folder), live)
-
-
-def replay(table: DataFrame, order: Sequence[str], batches: int = REPLAY_BATCHES) -> Stream:
-    """An archived table as a stream that follows ``order``, which names unique numeric or timestamp columns.
-
-    The table is copied into files that each hold one range of the order, and a batch reads one per task.
-    A table that is too large for the given number of batches gets more, so a task's share stays bounded.
-    """
-    spark, row_count, types = table.sparkSession, table.count(), dict(table.dtypes)
-    keys = {f"_{name}": F.unix_micros(name) if types[name] == "timestamp" else F.col(name) for name in order}
-    keyed = table.withColumns(keys)
-    files_per_batch = min(shuffle_partitions(spark), 1 + row_count // (batches * _MIN_REPLAY_FILE_ROWS))
-    files = max(batches * files_per_batch, row_count // _MAX_REPLAY_FILE_ROWS)
-    ranged = Cuts.even(keyed.select(*keys), row_count, files).with_range_number(keyed, "_file", list(keys))
-
-    folder = temporary_folder(spark)
-    ranged.repartitionById(files, "_file").select(*table.columns).write.parquet(folder, mode="append")
-    folders.date_files_in_name_order(spark, folder)
-    return folder_stream(spark, folder, table.schema, live=False, files_per_batch=files_per_batch)

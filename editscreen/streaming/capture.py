@@ -11,8 +11,9 @@ from editscreen.operators.decoding import decode_lines
 from editscreen.operators.edits import CAPTURED_FIELDS, TRAINING_LAYOUT, training_layout
 from editscreen.sources.streams import Stream
 from editscreen.streaming.memory import TitleMemory
-from editscreen.streaming.runs import Keep, Run
-from editscreen.streaming.steps import TimedEditStep, run_stream
+from editscreen.streaming.runs import Run
+from editscreen.streaming.steps import Step, run_in_order, watching_arrivals
+from editscreen.streaming.timed_steps import TimedEditStep
 
 log = logging.getLogger(__name__)
 
@@ -25,16 +26,21 @@ def capture_lines(
     """Sample and validate lines, and append them to the run's folder ``training_csv``.
 
     Intervals lie between *sampled* edits of a title. With a budget, the job stops by itself after the
-    5-second batch that brings it to so many edits. Returns all captured rows, with line id and arrival time.
+    5-second batch that brings it to so many edits: on any later line or, if live, after ten quiet seconds. A
+    resumed run keeps its sample and budget. Returns all captured rows, with line id and arrival time.
     """
     arrival = ("line_id", "received_at")
+    sample, budget = run.settle("sample", {"sample_rate": sample_rate, "seed": seed}), run.settle("budget", budget)
 
-    def write(step: int, timed: DataFrame, keep: Keep) -> None:
-        stored = run.append("edits", step, training_layout(timed, *arrival))
-        run.append_csv(TRAINING_FILES, step, stored.drop(*arrival))
+    def write(step: Step, timed: DataFrame) -> None:
+        stored = run.append("edits", step.number, training_layout(timed, *arrival))
+        run.append_csv(TRAINING_FILES, step.number, stored.drop(*arrival))
 
-    edits = lines.transform(lambda rows: decode_lines(rows, sample_rate, seed).select(*arrival, *CAPTURED_FIELDS))
-    run_stream(edits, run, TimedEditStep(run, TitleMemory(run, ["line_id"]), write, budget))
+    def to_edits(rows: DataFrame) -> DataFrame:
+        return decode_lines(rows, **sample).select(*arrival, *CAPTURED_FIELDS)
+
+    edits = watching_arrivals(lines, budget).transform(to_edits)
+    run_in_order(edits, run, ["line_id"], TimedEditStep(run, TitleMemory(run, ["line_id"]), write, budget))
     if total := run.total("total_edits"):
         bots = 100 * run.total("bot_edits") / total
         log.info("captured %d edits: %.2f%% by bots and %.2f%% by humans", total, bots, 100 - bots)

@@ -15,8 +15,9 @@ from editscreen.sources.filter_files import save_filter
 from editscreen.sources.streams import Stream
 from editscreen.streaming.memory import FilterMemory, TitleMemory
 from editscreen.streaming.monitors import read_batch_counts
-from editscreen.streaming.runs import Keep, Run, step_cache
-from editscreen.streaming.steps import TimedEditStep, run_stream
+from editscreen.streaming.runs import Run
+from editscreen.streaming.steps import Step, run_in_order
+from editscreen.streaming.timed_steps import TimedEditStep
 
 GROWTH_CASES = {
     "edits": "true",
@@ -34,18 +35,20 @@ def grow_blocklist(events: Stream, run: Run, blocklist: BloomFilter) -> DataFram
     memory = FilterMemory(run, blocklist)
     reported = [*GROWTH_CASES, "new_bits"]
 
-    def learn(step: int, arrived: DataFrame) -> None:
-        with step_cache() as keep:
-            edits = keep(arrived)
-            growing = memory.learn(step, edits.where("bot"), "username", "edit_id")
-            gains = growing.new_bits.groupBy(F.col("set_by").alias("edit_id")).agg(F.expr("count(*) AS new_bits"))
-            tested = growing.probe(edits, "username", "edit_id").drop("username").join(gains, "edit_id", "left")
-            per_batch = tested.groupBy("batch_start").agg(*counts(GROWTH_CASES), *sums(["new_bits"]))
-            batches = run.append("batches", step, per_batch)
-        run.record(step, batches.agg(*sums(reported)).first().asDict())
+    def count(step: Step) -> dict[str, int]:
+        start = memory.before(step.number)
+        edits = step.keep(start.with_clear_positions(step.edits, "username", "edit_id"))
+        growing = memory.learn(step, start, edits.where("bot"), "username", "edit_id")
+        gains = growing.new_bits.groupBy(F.col("set_by").alias("edit_id")).agg(F.expr("count(*) AS new_bits"))
+        tested = growing.probe(edits, "username", "edit_id").drop("username").join(gains, "edit_id", "left")
+        per_batch = tested.groupBy("batch_start").agg(*counts(GROWTH_CASES), *sums(["new_bits"]))
+        return run.append_counts("batches", step.number, per_batch, reported)
+
+    def learn(step: Step) -> None:
+        run.record(step.number, count(step) if step.size else dict.fromkeys(reported, 0), last_key=step.last)
 
     columns = ("edit_id", "username", "bot", batch_start().alias("batch_start"))
-    run_stream(events.transform(lambda rows: usable_edits(rows).select(*columns)), run, learn)
+    run_in_order(events.transform(lambda rows: usable_edits(rows).select(*columns)), run, ["edit_id"], learn)
     save_filter(memory.latest(), run.path("blocklist"))
     return read_batch_counts(run, reported)
 
@@ -57,14 +60,14 @@ def screen_signatures(events: Stream, run: Run, capacity: int, fp_rate: float =
     """
     memory = FilterMemory(run, BloomFilter.empty(run.spark, FilterShape.sized_for(capacity, fp_rate, XXHASH64)))
 
-    def mark(step: int, timed: DataFrame, keep: Keep) -> None:
-        signed = timed.select("edit_id", edit_signature().alias("signature"), "bot")
+    def mark(step: Step, timed: DataFrame) -> None:
+        signed, start = timed.select("edit_id", edit_signature().alias("signature"), "bot"), memory.before(step.number)
         # The filter is keyed by a hash of the signature, which is an eighth of the bytes to shuffle.
-        keyed = keep(signed.withColumn("key", F.xxhash64("signature")))
-        growing = memory.learn(step, keyed.where("bot"), "key", "edit_id")
-        run.append("marks", step, growing.probe(keyed, "key", "edit_id").select(*signed.columns, "hit"))
+        keyed = step.keep(signed.withColumn("key", F.xxhash64("signature")))
+        growing = memory.learn(step, start, keyed.where("bot"), "key", "edit_id")
+        run.append("marks", step.number, growing.probe(keyed, "key", "edit_id").select(*signed.columns, "hit"))
 
     columns = ("edit_id", "title", "timestamp", "bot", "keyword_bits", "edit_size")
     edits = events.transform(lambda rows: usable_edits(rows).select(*columns))
-    run_stream(edits, run, TimedEditStep(run, TitleMemory(run, ["edit_id"]), mark))
+    run_in_order(edits, run, ["edit_id"], TimedEditStep(run, TitleMemory(run, ["edit_id"]), mark))
     return run.read("marks", "edit_id BIGINT, signature STRING, bot BOOLEAN, hit BOOLEAN")

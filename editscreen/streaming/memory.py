@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editscreen import schemas
@@ -13,111 +13,88 @@ from editscreen.operators.bloom import WORDS, BloomFilter, FilterShape, merge_wo
 from editscreen.operators.feedback import GrowingFilter, first_setters
 from editscreen.operators.intervals import last_seen, with_time_interval
 from editscreen.operators.skew import HIGHEST_ID, last_row
-from editscreen.sources import folders
+from editscreen.session import fits_broadcast
 from editscreen.streaming.runs import Run
+from editscreen.streaming.state import StateTable
+from editscreen.streaming.steps import Step
 
-COMPACT_EVERY = 16
+# The titles of up to so many edits are looked up by key. More would touch most pages of the state anyway.
+LOOKUP_EDITS = 5_000
 
-_SNAPSHOT, _CHANGES = "snapshot_", "changes_"
+_HASH_TABLE_ROW_BYTES = 64
+_MICROS = 1_000_000
+_TITLE_HASH, _TITLE_HASHES = "xxhash64(title) >>> 2 AS title_hash", 2**62
 
 
-class StateTable:
-    """A table that can be read as it stood before any step that may still be repeated.
-
-    A step writes only its changes. Every so often they are folded into a snapshot, so reads stay short, and
-    the superseded pieces that this object wrote are removed.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str, compact_every: int = COMPACT_EVERY) -> None:
-        self._spark, self._folder, self._compact_every = spark, folder, compact_every
-        self._schema = f"{schema}, step BIGINT"
-        self._own = folders.OwnFolders(spark)
-
-    def before(self, step: int) -> DataFrame | None:
-        """The last snapshot before a step and the changes since, each row with its ``step``; or ``None``."""
-        pieces = self._pieces_before(step)
-        return self._read(pieces) if pieces else None
-
-    def advance(self, step: int, changes: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Store a step's changes and return them as stored. ``fold`` reduces several steps to one row per key."""
-        pieces, this_step = self._pieces_before(step), F.expr(f"{step}L")
-        self._own.keep_only(set(pieces))
-        changed = self._piece(_CHANGES, step)
-        self._own.write_once(changed, changes.withColumn("step", this_step).write.parquet)
-        if len(pieces) + 1 >= self._compact_every:
-            snapshot = fold(self._read([*pieces, changed])).withColumn("step", this_step)
-            self._own.write_once(self._piece(_SNAPSHOT, step), snapshot.write.parquet)
-        return self._spark.read.schema(changes.schema).parquet(changed)
-
-    def _piece(self, kind: str, step: int) -> str:
-        return f"{self._folder}/{kind}{step}"
-
-    def _read(self, pieces: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*pieces)
-
-    def _pieces_before(self, step: int) -> list[str]:
-        def steps_of(kind: str) -> list[int]:
-            return [number for number in folders.entry_numbers(self._spark, self._folder, kind) if number < step]
-
-        snapshots = steps_of(_SNAPSHOT)[-1:]
-        changes = [number for number in steps_of(_CHANGES) if not snapshots or number > snapshots[0]]
-        return [self._piece(_SNAPSHOT, n) for n in snapshots] + [self._piece(_CHANGES, n) for n in changes]
+def _latest_per_title(memory: DataFrame) -> DataFrame:
+    title = ("title", "title_hash")
+    values = [name for name in memory.columns if name not in (*title, "step")]
+    return memory.groupBy(*title).agg(last_row(["step"], values).alias("latest")).select(*title, "latest.*")
 
 
-def _latest_per_title(memory: DataFrame) -> DataFrame:
-    values = [name for name in memory.columns if name not in ("title", "step")]
-    return memory.groupBy("title").agg(last_row(["step"], values).alias("latest")).select("title", "latest.*")
+def _with_hash(titles: DataFrame) -> DataFrame:
+    return titles.selectExpr("*", _TITLE_HASH)
 
 
 class TitleMemory:
     """The time of each title's last edit, which lets intervals reach across steps. It never expires."""
 
     forget_after: int | None = None
+    _columns = schemas.TITLE_STATE
 
     def __init__(self, run: Run, order: Sequence[str]) -> None:
-        self._order = order
-        self._table = self._open_table(run)
-
-    def _open_table(self, run: Run) -> StateTable:
-        return StateTable(run.spark, run.path("titles"), schemas.TITLE_STATE)
+        self._run, self._order, schema = run, order, f"{self._columns}, title_hash BIGINT"
+        self._table = StateTable(run.spark, run.path("titles"), schema, "title_hash", _TITLE_HASHES)
 
-    def with_intervals(self, step: int, edits: DataFrame, row_count: int) -> DataFrame:
-        """Add ``time_interval`` to a step's edits, continuing from the steps before it."""
+    def with_intervals(self, step: Step) -> DataFrame:
+        """A step's edits with their ``time_interval``, continuing from the steps before it."""
         timed = with_time_interval(
-            edits, self._order, memory=self._table.before(step), forget_after=self.forget_after, row_count=row_count
+            step.edits, self._order, memory=self._recall(step), forget_after=self.forget_after, row_count=step.size
         )
         return timed.drop("from_state")
 
-    def remember(self, step: int, edits: DataFrame) -> None:
+    def remember(self, step: Step) -> None:
         """Store what a step's edits change."""
-        self._table.advance(step, last_seen(edits, self._order), _latest_per_title)
+        self._table.advance(step.number, _with_hash(last_seen(step.edits, self._order)), step.size, _latest_per_title)
 
     def latest(self) -> DataFrame | None:
         """One row per remembered title, or ``None`` before the first edit."""
         memory = self._table.before(HIGHEST_ID)
-        return memory and _latest_per_title(memory)
+        return memory and _latest_per_title(memory).drop("title_hash")
+
+    def _recall(self, step: Step) -> DataFrame | None:
+        """What is remembered of a step's titles: by lookup if they are few, else by a scan that a broadcast thins."""
+        hashes = step.edits.selectExpr(_TITLE_HASH)
+        if step.size <= LOOKUP_EDITS:
+            memory = self._table.before(step.number, {key for (key,) in hashes.collect()})
+        else:
+            memory = self._table.before(step.number)
+            if memory and fits_broadcast(self._run.spark, _HASH_TABLE_ROW_BYTES * step.size):
+                memory = memory.join(F.broadcast(hashes), "title_hash", "left_semi")
+        return memory and memory.drop("title_hash")
 
 
 class ExpiringTitleMemory(TitleMemory):
     """A title memory of bounded size, for edits that come in order of ``received_micros``.
 
-    Each step drops the titles whose last edit was received over ``forget_after`` seconds before its newest.
+    Once per ``forget_after`` seconds of arrival time, the titles that were idle for longer than that are dropped.
     """
 
+    _columns = f"{schemas.TITLE_STATE}, last_received_micros BIGINT"
+
     def __init__(self, run: Run, order: Sequence[str], forget_after: int) -> None:
         super().__init__(run, order)
         self.forget_after = forget_after
 
-    def _open_table(self, run: Run) -> StateTable:
-        schema = f"{schemas.TITLE_STATE}, last_received_micros BIGINT"
-        return StateTable(run.spark, run.path("titles"), schema, compact_every=1)
-
-    def remember(self, step: int, edits: DataFrame) -> None:
-        """Store the titles that are still active after a step's edits."""
-        idle_before = edits.selectExpr("max(received_micros)").first()[0] - self.forget_after * 1_000_000
-        changes = last_seen(edits, self._order, ["timestamp", "received_micros"])
-        active = F.col("last_received_micros") >= idle_before
-        self._table.advance(step, changes, lambda memory: _latest_per_title(memory.where(active)))
+    def remember(self, step: Step) -> None:
+        """Store what a step's edits change, and release the idle titles if a new period has begun."""
+        period, newest = self.forget_after * _MICROS, step.last[0]
+        active = f"last_received_micros >= {newest - period}L"
+        changes = _with_hash(last_seen(step.edits, self._order, ["timestamp", "received_micros"])).where(active)
+        new_period = newest // max(period, 1) > (self._run.progress.last_key or step.last)[0] // max(period, 1)
+        self._table.advance(
+            step.number, changes, step.size, lambda memory: _latest_per_title(memory.where(active)), whole=new_period
+        )
 
 
 class FilterMemory:
@@ -127,24 +104,23 @@ class FilterMemory:
     """
 
     def __init__(self, run: Run, start: BloomFilter) -> None:
-        self._table = StateTable(run.spark, run.path("filter"), WORDS)
-        shape_file = f"{run.path('filter')}/shape.json"
-        folders.write_record(run.spark, shape_file, asdict(start.shape))
-        self._shape = FilterShape(**folders.read_record(run.spark, shape_file))
+        self.shape = FilterShape(**run.settle("filter_shape", asdict(start.shape)))
+        self._table = StateTable(run.spark, run.path("filter"), WORDS, "word_index", self.shape.word_count)
         if self._table.before(HIGHEST_ID) is None:
-            if start.shape != self._shape:
-                raise ValueError(f"this run began with a filter of the shape {self._shape}; start a fresh one")
-            self._table.advance(-1, start.words, merge_words)
+            if start.shape != self.shape:
+                raise ValueError(f"this run began with a filter of the shape {self.shape}; start a fresh one")
+            self._table.advance(-1, start.words, self.shape.word_count, merge_words)
 
     def before(self, step: int) -> BloomFilter:
         """The filter as the steps before this one left it."""
-        return BloomFilter(self._shape, merge_words(self._table.before(step)))
+        return BloomFilter(self.shape, merge_words(self._table.before(step)))
 
-    def learn(self, step: int, inserted: DataFrame, key: str, order: str) -> GrowingFilter:
-        """Store the bits that a step's inserted rows set, and return the filter as it grows in that step."""
-        start = self.before(step)
+    def learn(self, step: Step, start: BloomFilter, inserted: DataFrame, key: str, order: str) -> GrowingFilter:
+        """Store the bits that a step's inserted rows add to ``start``, and return the filter as it grows."""
         new_bits = first_setters(start, inserted, key, order).withColumns(word_of_position())
-        return GrowingFilter(start, self._table.advance(step, new_bits, merge_words).select("position", "set_by"))
+        most_bits = min(self.shape.size, step.size * self.shape.hash_count)
+        stored = self._table.advance(step.number, new_bits, most_bits, merge_words)
+        return GrowingFilter(start, stored.select("position", "set_by"))
 
     def latest(self) -> BloomFilter:
         """The filter after the last stored step."""

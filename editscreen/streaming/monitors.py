@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from editscreen.functions.times import batch_start
@@ -17,7 +19,7 @@ from editscreen.streaming.steps import run_stream
 LINE_CASES = {"total_lines": "true", "valid_lines": "reason IS NULL", "invalid_lines": "reason IS NOT NULL"}
 
 
-def read_batch_counts(run: Run, names: list[str]) -> DataFrame:
+def read_batch_counts(run: Run, names: Sequence[str]) -> DataFrame:
     """Add up the counts that a run's steps stored per 5-second batch.
 
     A batch may be spread over any steps, so no row is ever too late and no window has to be held open.
@@ -47,4 +49,4 @@ def monitor_filter(events: Stream, run: Run, blocklist: BloomFilter) -> DataFram
         run.record(step, count_cases(blocklist.probe(edits, "username", "edit_id"), cases))
 
     run_stream(events.transform(lambda rows: usable_edits(rows).select("edit_id", "username", "bot")), run, count)
-    return run.history().selectExpr(*(f"counts.{name} AS {name}" for name in cases)).agg(*sums(cases))
+    return run.spark.range(0, 1, 1, 1).selectExpr(*(f"{run.total(name)}L AS {name}" for name in cases))

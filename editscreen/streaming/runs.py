@@ -7,13 +7,16 @@ missing, and repeating a recorded step does nothing.
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from editscreen.operators.tallies import sums
 from editscreen.sources import folders
 from editscreen.sources.csv_files import csv_writer
 
@@ -30,6 +33,7 @@ Keep = Callable[[DataFrame], DataFrame]
 class Progress:
     """What one step counted, and the totals of the run up to and including it.
 
+    ``gauges`` are readings that are not summed, and ``last_key`` is how far along its order the run has come.
     Under a budget, ``closing_batch`` is the start of the 5-second batch that used it up, and the run is
     ``finished`` once that batch is known to be whole.
     """
@@ -39,11 +43,13 @@ class Progress:
     totals: Mapping[str, int] = field(default_factory=dict)
     closing_batch: int | None = None
     finished: bool = False
+    gauges: Mapping[str, float] = field(default_factory=dict)
+    last_key: Sequence[int] | None = None
 
 
 def log_progress(progress: Progress) -> None:
     """Report a step's counts and the running totals."""
-    log.info("step %d: %s; so far: %s", progress.step, progress.counts, progress.totals)
+    log.info("step %d: %s; so far: %s", progress.step, progress.counts, {**progress.totals, **progress.gauges})
 
 
 class Run:
@@ -93,19 +99,36 @@ class Run:
         """Add a step's rows to a CSV output."""
         folders.write_once(self.spark, self.path(name, step), csv_writer(rows))
 
-    def pin(self, name: str, step: int, choose: Callable[[], dict[str, int]]) -> dict[str, int]:
+    def append_counts(self, name: str, step: int, rows: DataFrame, counts: Sequence[str]) -> dict[str, int]:
+        """Add a step's counts, which are at least one row, to a Parquet output, and return their sums."""
+        written = Observation()
+        if folders.write_once(self.spark, self.path(name, step), rows.observe(written, *sums(counts)).write.parquet):
+            return written.get
+        return self.append(name, step, rows).agg(*sums(counts)).first().asDict()
+
+    def pin(self, name: str, step: int | None, choose: Callable[[], Any]) -> Any:
         """Make a choice that depends on when a step runs. A repeat of the step gets the first choice back."""
         path = f"{self.path(name, step)}.json"
         if not folders.exists(self.spark, path):
             folders.write_record(self.spark, path, choose())
         return folders.read_record(self.spark, path)
 
-    def record(
-        self, step: int, counts: Mapping[str, int], closing_batch: int | None = None, finished: bool = False
-    ) -> None:
-        """Mark a step as complete and report it."""
+    def settle(self, name: str, value: Any) -> Any:
+        """Fix a setting for the whole run. A resumed run gets back the value that it began with."""
+        settled = self.pin(f"settings/{name}", None, lambda: value)
+        if settled != json.loads(json.dumps(value)):
+            log.warning("this run keeps the %s that it began with; start a fresh run to change it", name)
+        return settled
+
+    def recorded_counts(self, step: int) -> Mapping[str, int]:
+        """What a recorded step counted."""
+        return folders.read_record(self.spark, self._record_path(step))["counts"]
+
+    def record(self, step: int, counts: Mapping[str, int], **changes: Any) -> None:
+        """Mark a step as complete and report it. Other fields of ``Progress`` stay unless ``changes`` has a value."""
         totals = {**self.progress.totals, **{name: self.total(name) + count for name, count in counts.items()}}
-        progress = Progress(step, counts, totals, closing_batch, finished)
+        given = {name: value for name, value in changes.items() if value is not None}
+        progress = replace(self.progress, step=step, counts=counts, totals=totals, **given)
         folders.write_record(self.spark, self._record_path(step), asdict(progress))
         self.progress = progress
         self._on_progress(progress)

@@ -2,34 +2,55 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from functools import lru_cache
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editscreen.defaults import ONLINE_THRESHOLD, SAMPLE_RATE, SEED
 from editscreen.functions.decisions import is_flagged
-from editscreen.model.artifacts import Artifacts
-from editscreen.model.scoring import with_score
-from editscreen.model.trees import Model
-from editscreen.operators.bloom import BloomFilter
+from editscreen.functions.numbers import percentage
+from editscreen.functions.times import batch_start
+from editscreen.model.artifacts import Artifacts, DamagedReleaseError, Release
+from editscreen.model.trees import Model, Tree
+from editscreen.operators.bloom import BloomFilter, FilterShape
 from editscreen.operators.decoding import decode_lines
 from editscreen.operators.edits import scored_layout, usable_edits
-from editscreen.operators.screening import VERDICTS, not_blocked, screen, screen_with_feedback
-from editscreen.operators.tallies import count_cases
+from editscreen.operators.ordering import with_running_totals
+from editscreen.operators.screening import (
+    BLOCKED,
+    VERDICTS,
+    not_blocked,
+    score_unless_listed,
+    screen,
+    screen_with_feedback,
+)
+from editscreen.operators.tallies import counts, sums
 from editscreen.sources.filter_files import save_filter
 from editscreen.sources.streams import Stream
 from editscreen.streaming.memory import FilterMemory, TitleMemory
-from editscreen.streaming.runs import Keep, Run
-from editscreen.streaming.steps import TimedEditStep, run_stream
+from editscreen.streaming.monitors import read_batch_counts
+from editscreen.streaming.runs import Run
+from editscreen.streaming.steps import Step, run_in_order, watching_arrivals
+from editscreen.streaming.timed_steps import Findings, TimedEditStep
+
+log = logging.getLogger(__name__)
 
 SCORED_FILES = "scored_csv"
 GROWN_BLOCKLIST = "blocklist"
 
 _JUDGED_FIELDS = ("received_at", "title", "username", "timestamp", "bot", "keyword_bits", "edit_size")
-_VERDICT_CASES = {outcome: f"verdict = '{outcome}'" for outcome in VERDICTS}
+_CASES = {
+    "bot_edits": "bot",
+    "human_edits": "NOT bot",
+    **{outcome: f"verdict = '{outcome}'" for outcome in VERDICTS},
+    "true_positives": f"bot AND verdict = '{BLOCKED}'",
+    "false_positives": f"NOT bot AND verdict = '{BLOCKED}'",
+}
 
 # What is stored of an edit beside its verdict. A line is stored in full, as nothing else holds it decoded.
 _OF_EVENT = {"edit_id": "BIGINT", "username": "STRING"}
@@ -45,70 +66,117 @@ _OF_LINE = {
 }
 
 
+@dataclass(frozen=True)
+class _Judgement:
+    """A step's verdicts, the shape and set bits of its filter beforehand, and the bits that the step adds."""
+
+    verdicts: DataFrame
+    shape: FilterShape
+    set_bits: int
+    new_bits: DataFrame | None = None
+
+
 class Screen(ABC):
     """A job that appends its verdict on each streamed edit to its run's folder ``verdicts``.
 
-    Subclasses say which model and which blocklist judge a micro-batch.
+    Each progress record counts the verdicts and the filter's true and false positives, and has the gauges
+    ``set_bits``, ``current_fp_rate`` and ``overfull``. A resumed run keeps the settings that it began with.
+    Subclasses say which model and which blocklist judge a step.
     """
 
     findings: Mapping[str, str] = {"score": "DOUBLE", "verdict": "STRING"}
 
     def __init__(self, run: Run, threshold: float) -> None:
-        self._run, self._threshold = run, threshold
+        self._run, self._threshold = run, run.settle("threshold", threshold)
 
     def lines(
         self, lines: Stream, sample_rate: float = SAMPLE_RATE, seed: int = SEED, budget: int | None = None
     ) -> DataFrame:
         """Screen a sample of JSON lines. Edits that are not blocked also go to the folder ``scored_csv``."""
-        fields = ("line_id", "comment", *_JUDGED_FIELDS)
-        edits = lines.transform(lambda rows: decode_lines(rows, sample_rate, seed).select(*fields))
-        return self._screen(edits, "line_id", _OF_LINE, budget, write_csv=True)
+        sample = self._run.settle("sample", {"sample_rate": sample_rate, "seed": seed})
+
+        def to_edits(rows: DataFrame) -> DataFrame:
+            return decode_lines(rows, **sample).select("line_id", "comment", *_JUDGED_FIELDS)
+
+        return self._screen(lines, to_edits, _OF_LINE, budget, write_csv=True)
 
     def events(self, events: Stream, budget: int | None = None) -> DataFrame:
         """Screen every usable event of a stream."""
-        edits = events.transform(lambda rows: usable_edits(rows).select("edit_id", *_JUDGED_FIELDS))
-        return self._screen(edits, "edit_id", _OF_EVENT, budget, write_csv=False)
+
+        def to_edits(rows: DataFrame) -> DataFrame:
+            return usable_edits(rows).select("edit_id", *_JUDGED_FIELDS)
+
+        return self._screen(events, to_edits, _OF_EVENT, budget, write_csv=False)
 
     def _screen(
-        self, edits: Stream, order: str, of_edit: Mapping[str, str], budget: int | None, write_csv: bool
+        self,
+        source: Stream,
+        to_edits: Callable[[DataFrame], DataFrame],
+        of_edit: Mapping[str, str],
+        budget: int | None,
+        write_csv: bool,
     ) -> DataFrame:
-        run, columns = self._run, {**of_edit, **self.findings}
+        run, columns, order = self._run, {**of_edit, **self.findings}, next(iter(of_edit))
+        budget = run.settle("budget", budget)
 
-        def write(step: int, timed: DataFrame, keep: Keep) -> dict[str, int]:
-            scored = with_score(timed, self._model_for(step)).select(*of_edit, "score")
-            verdicts = run.append("verdicts", step, self._judge(step, scored, order, keep).select(*columns))
+        def write(step: Step, timed: DataFrame) -> Findings:
+            judged = self._judge(step, timed, order)
+            stored = [*dict.fromkeys([*columns, "bot"]), batch_start().alias("batch_start")]
+            verdicts = run.append("verdicts", step.number, judged.verdicts.select(*stored))
             if write_csv:
-                run.append_csv(SCORED_FILES, step, scored_layout(not_blocked(verdicts)))
-            return count_cases(verdicts, _VERDICT_CASES)
-
-        run_stream(edits, run, TimedEditStep(run, TitleMemory(run, [order]), write, budget))
+                run.append_csv(SCORED_FILES, step.number, scored_layout(not_blocked(verdicts)))
+            tallies = _tally(verdicts, judged.new_bits, order)
+            counted = run.append_counts("batches", step.number, tallies, [*_CASES, "new_bits"])
+            return Findings(counted, self._gauges(judged.shape, judged.set_bits + counted["new_bits"]))
+
+        edits = watching_arrivals(source, budget).transform(to_edits)
+        run_in_order(edits, run, [order], TimedEditStep(run, TitleMemory(run, [order]), write, budget))
+        log.info("screened in all: %s; the blocklist: %s", run.progress.totals, run.progress.gauges)
         self._finish()
         return run.read("verdicts", ", ".join(f"{name} {kind}" for name, kind in columns.items()))
 
-    @abstractmethod
-    def _model_for(self, step: int) -> Model:
-        """The model that scores a step's edits."""
+    def _gauges(self, shape: FilterShape, set_bits: int) -> dict[str, float]:
+        rate = (set_bits / shape.size) ** shape.hash_count
+        if rate > shape.fp_rate and not self._run.progress.gauges.get("overfull"):
+            log.warning("the blocklist is overfull and needs rebuilding: it hits %.1f%% of all strangers", 100 * rate)
+        return {"set_bits": set_bits, "current_fp_rate": rate, "overfull": rate > shape.fp_rate}
 
     @abstractmethod
-    def _judge(self, step: int, scored: DataFrame, order: str, keep: Keep) -> DataFrame:
-        """A step's scored edits with the ``findings``."""
+    def _judge(self, step: Step, timed: DataFrame, order: str) -> _Judgement:
+        """Give a step's timed edits the ``findings``."""
 
     def _finish(self) -> None:
         """Called when the stream has stopped by itself."""
 
 
+def _tally(verdicts: DataFrame, new_bits: DataFrame | None, order: str) -> DataFrame:
+    """The counts of each 5-second batch of arrival, with the ``new_bits`` that its edits set."""
+    if new_bits is None:
+        return verdicts.groupBy("batch_start").agg(*counts(_CASES), F.expr("0L AS new_bits"))
+    gains = new_bits.groupBy(F.col("set_by").alias(order)).agg(F.expr("count(*) AS new_bits")).hint("merge")
+    return verdicts.join(gains, order, "left").groupBy("batch_start").agg(*counts(_CASES), *sums(["new_bits"]))
+
+
 class StaticScreen(Screen):
-    """Screens with one model and a blocklist that does not change."""
+    """Screens with one model and a blocklist that does not change.
+
+    The run keeps a copy of both, and resumes with those whatever it is given then.
+    """
 
     def __init__(self, run: Run, model: Model, blocklist: BloomFilter, threshold: float = ONLINE_THRESHOLD) -> None:
         super().__init__(run, threshold)
-        self._model, self._blocklist = model, FilterMemory(run, blocklist)
+        self._model = [Tree(*tree) for tree in run.settle("model", model)]
+        self._blocklist = FilterMemory(run, blocklist)
 
-    def _model_for(self, step: int) -> Model:
-        return self._model
+    def _judge(self, step: Step, timed: DataFrame, order: str) -> _Judgement:
+        start = self._blocklist.before(step.number)
+        verdicts = screen(timed, self._model, start, order, self._threshold)
+        return _Judgement(verdicts, start.shape, self._set_bits(start))
 
-    def _judge(self, step: int, scored: DataFrame, order: str, keep: Keep) -> DataFrame:
-        return screen(scored, self._blocklist.before(step), order, self._threshold)
+    def _set_bits(self, recorded: BloomFilter) -> int:
+        """The set bits of the filter as of the last progress record. Only a run's first step has to count them."""
+        gauges = self._run.progress.gauges
+        return gauges["set_bits"] if gauges else recorded.count_set_bits()
 
 
 class AdaptiveScreen(StaticScreen):
@@ -117,44 +185,92 @@ class AdaptiveScreen(StaticScreen):
     The grown blocklist is saved with every step, and published in the run's folder ``blocklist`` at the end.
     """
 
-    def _judge(self, step: int, scored: DataFrame, order: str, keep: Keep) -> DataFrame:
-        scored = keep(scored)
+    def health(self) -> DataFrame:
+        """Per 5-second batch of arrival, the run so far: whom the filter blocked, and how full it has become."""
+        counted = ("bot_edits", "human_edits", "true_positives", "false_positives", "flagged", "new_bits")
+        shape, totals = self._blocklist.shape, {f"total_{name}": name for name in counted}
+        at_start = self._set_bits(self._blocklist.latest()) - self._run.total("new_bits")
+        running = with_running_totals(read_batch_counts(self._run, counted), "batch_start", totals)
+        set_bits = F.col("total_new_bits") + at_start
+        rate = F.pow(set_bits / shape.size, shape.hash_count)
+        return running.select(
+            "batch_start",
+            *(F.col(f"total_{name}").alias(name) for name in counted[:4]),
+            percentage("total_false_positives", "total_human_edits").alias("false_positive_pct"),
+            F.col("total_flagged").alias("insertions"),
+            set_bits.alias("set_bits"),
+            rate.alias("current_fp_rate"),
+            (rate > shape.fp_rate).alias("overfull"),
+        )
+
+    def _judge(self, step: Step, timed: DataFrame, order: str) -> _Judgement:
+        start = self._blocklist.before(step.number)
+        scored = step.keep(score_unless_listed(timed, self._model, start, order))
         flagged = scored.where(is_flagged(threshold=self._threshold))
-        growing = self._blocklist.learn(step, flagged, "username", order)
-        return screen_with_feedback(scored, growing, order, self._threshold)
+        growing = self._blocklist.learn(step, start, flagged, "username", order)
+        verdicts = screen_with_feedback(scored, growing, order, self._threshold)
+        return _Judgement(verdicts, start.shape, self._set_bits(start), growing.new_bits)
 
     def _finish(self) -> None:
         save_filter(self._blocklist.latest(), self._run.path(GROWN_BLOCKLIST))
 
 
 class RefreshingScreen(Screen):
-    """Screens each micro-batch with the newest published model and blocklist, so a release needs no restart.
+    """Judges each edit by the newest release that covers its id, so a release needs no restart.
 
-    Every verdict names the versions behind it, and a repeated micro-batch uses those of its first attempt.
+    A damaged release is logged and passed over. Every verdict names the versions behind it, and a repeated step
+    uses the releases of its first attempt. ``await_releases`` is told the highest id of each step beforehand, and
+    may hold the step back until a release that was announced for one of its ids is there.
     """
 
     findings = {**Screen.findings, "model_version": "INT", "filter_version": "INT"}
 
-    def __init__(self, run: Run, artifacts: Artifacts, threshold: float = ONLINE_THRESHOLD) -> None:
+    def __init__(
+        self,
+        run: Run,
+        artifacts: Artifacts,
+        threshold: float = ONLINE_THRESHOLD,
+        await_releases: Callable[[int], object] | None = None,
+    ) -> None:
         super().__init__(run, threshold)
-        self._artifacts = artifacts
-        self._model_at = lru_cache(1)(artifacts.load_model)
-        self._blocklist_at = lru_cache(1)(artifacts.load_blocklist)
-
-    def _release_for(self, step: int) -> dict[str, int]:
-        return self._run.pin("releases", step, self._newest_usable_release)
-
-    def _newest_usable_release(self) -> dict[str, int]:
-        """The newest versions. They are loaded first, so that no step is ever tied to a damaged release."""
-        versions = self._artifacts.latest_versions()
-        self._model_at(versions["model_version"])
-        self._blocklist_at(versions["filter_version"])
-        return versions
-
-    def _model_for(self, step: int) -> Model:
-        return self._model_at(self._release_for(step)["model_version"])
-
-    def _judge(self, step: int, scored: DataFrame, order: str, keep: Keep) -> DataFrame:
-        release = self._release_for(step)
-        judged = screen(scored, self._blocklist_at(release["filter_version"]), order, self._threshold)
-        return judged.withColumns({name: F.lit(number) for name, number in release.items()})
+        self._artifacts, self._await_releases = artifacts, await_releases
+        self._damaged: set[Release] = set()
+        self._loaded = lru_cache(2)(self._load)
+
+    def _load(self, release: Release) -> tuple[Model, BloomFilter, int]:
+        model, blocklist = self._artifacts.load_release(release)
+        return model, blocklist, blocklist.count_set_bits()
+
+    def _releases_for(self, step: Step) -> list[dict[str, int]]:
+        """The releases that cover a step, newest first. Each is loaded, so that no step is tied to a damaged one."""
+        if self._await_releases:
+            self._await_releases(step.highest_id)
+        chosen, uncovered = [], step.highest_id
+        for release in self._artifacts.releases():
+            if release.first_id <= uncovered and self._is_usable(release):
+                chosen.append(asdict(release))
+                if release.first_id <= step.lowest_id:
+                    return chosen
+                uncovered = release.first_id - 1
+        raise DamagedReleaseError(f"no usable release of a model and a blocklist covers the id {step.lowest_id}")
+
+    def _is_usable(self, release: Release) -> bool:
+        if release not in self._damaged:
+            try:
+                self._loaded(release)
+            except DamagedReleaseError as error:
+                log.error("staying on the last good release: %s", error)
+                self._damaged.add(release)
+        return release not in self._damaged
+
+    def _judge(self, step: Step, timed: DataFrame, order: str) -> _Judgement:
+        pinned = self._run.pin("releases", step.number, lambda: self._releases_for(step))
+        releases = [Release(**fields) for fields in pinned]
+        _, newest, set_bits = self._loaded(releases[0])
+        rest, shares = step.keep(timed) if len(releases) > 1 else timed, []
+        for release in releases:
+            (model, blocklist, _), covered = self._loaded(release), F.col(order) >= release.first_id
+            judged, rest = screen(rest.where(covered), model, blocklist, order, self._threshold), rest.where(~covered)
+            versions = {"model_version": F.lit(release.model_version), "filter_version": F.lit(release.filter_version)}
+            shares.append(judged.withColumns(versions))
+        return _Judgement(reduce(DataFrame.union, shares), newest.shape, set_bits)

@@ -1,0 +1,108 @@
+"""State that a job carries from step to step, as Parquet that is laid out for looking up a few keys."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable, Collection, Iterable
+from itertools import batched
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from editscreen.sources import folders
+
+MERGE_AT = 8
+
+_ROWS_PER_SHARD = 2_000_000
+_ROWS_PER_PAGE = 256
+_KEYS_PER_LIST = 100
+_PIECE_NAME = re.compile(r"steps_(-?\d+)_(-?\d+)_in_(\d+)")
+
+
+class _Piece(NamedTuple):
+    """What the steps from ``first`` to ``last`` changed, cut into so many ranges of keys."""
+
+    first: int
+    last: int
+    shards: int
+
+
+class StateTable:
+    """A table that can be read as it stood before any step that may still be repeated.
+
+    Its ``key`` is a number from 0 to below ``key_limit``, and should be spread evenly over that range.
+
+    A step writes only its changes. Each range of keys has its own file, sorted into small pages, so a lookup
+    opens only the files of its keys, and Parquet's page index skips most of those. Several recent pieces are
+    merged when they are of like size; an old piece is rewritten only once half as much has changed since.
+    Superseded pieces are removed if this object wrote them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, key: str, key_limit: int, merge_at: int = MERGE_AT
+    ) -> None:
+        self._spark, self._folder, self._merge_at = spark, folder, merge_at
+        self._schema, self._key, self._key_limit = f"{schema}, step BIGINT", key, key_limit
+        self._own = folders.OwnFolders(spark)
+
+    def before(self, step: int, keys: Collection[int] | None = None) -> DataFrame | None:
+        """The rows stored before a step, or just those of some ``keys``, each with its ``step``; or ``None``."""
+        pieces = self._pieces_before(step)
+        if keys is None:
+            return self._read(map(self._path, pieces)) if pieces else None
+        shards = {f"{self._path(piece)}/shard={key // self._width(piece)}" for piece in pieces for key in keys}
+        present = [path for path in sorted(shards) if folders.exists(self._spark, path)]
+        # Parquet turns a list into a chain of comparisons, which must not get too deep.
+        lists = (", ".join(f"{key}L" for key in some) for some in batched(keys, _KEYS_PER_LIST))
+        wanted = " OR ".join(f"{self._key} IN ({listed})" for listed in lists)
+        return self._read(present).where(wanted) if present else None
+
+    def advance(
+        self, step: int, changes: DataFrame, most_rows: int, fold: Callable[[DataFrame], DataFrame], whole: bool = False
+    ) -> DataFrame:
+        """Store a step's changes, which are at most so many rows, and return them as stored.
+
+        ``fold`` reduces several steps to one row per key. With ``whole``, all of the table is folded now.
+        """
+        pieces = self._pieces_before(step)
+        self._own.keep_only(set(map(self._path, pieces)))
+        changed = self._write(changes, step, step, most_rows)
+        merged = [*pieces, changed] if whole else self._due_for_merging([*pieces, changed])
+        if len(merged) > 1:
+            rows = self._read(map(self._path, merged))
+            self._write(fold(rows), merged[0].first, step, rows.count())
+        return self._spark.read.schema(changes.schema).parquet(self._path(changed), recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, first: int, last: int, most_rows: int) -> _Piece:
+        piece = _Piece(first, last, 1 + most_rows // _ROWS_PER_SHARD)
+        dealt = rows.selectExpr("*", f"{last}L AS step", f"int({self._key} DIV {self._width(piece)}L) AS shard")
+        laid_out = dealt.repartitionById(piece.shards, F.col("shard")).sortWithinPartitions("shard", self._key)
+        options = {"parquet.page.row.count.limit": _ROWS_PER_PAGE, "parquet.enable.dictionary": False}
+        self._own.write_once(self._path(piece), laid_out.write.options(**options).partitionBy("shard").parquet)
+        return piece
+
+    def _due_for_merging(self, pieces: list[_Piece]) -> list[_Piece]:
+        if len(pieces) < self._merge_at:
+            return []
+        sizes = [folders.size(self._spark, self._path(piece)) for piece in pieces]
+        starts = range(len(pieces) - self._merge_at + 1)
+        return next((pieces[start:] for start in starts if sizes[start] <= 2 * sum(sizes[start + 1 :])), [])
+
+    def _width(self, piece: _Piece) -> int:
+        return -(-self._key_limit // piece.shards)
+
+    def _path(self, piece: _Piece) -> str:
+        return f"{self._folder}/steps_{piece.first}_{piece.last}_in_{piece.shards}"
+
+    def _read(self, paths: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _pieces_before(self, step: int) -> list[_Piece]:
+        """The fewest pieces that cover the earlier steps, oldest first."""
+        names = filter(None, map(_PIECE_NAME.fullmatch, folders.entry_names(self._spark, self._folder)))
+        cover: list[_Piece] = []
+        for piece in sorted((_Piece(*map(int, name.groups())) for name in names), key=lambda p: (-p.last, p.first)):
+            if piece.last < (cover[-1].first if cover else step):
+                cover.append(piece)
+        return cover[::-1]

@@ -1,97 +1,194 @@
-"""Running a stream step by step, and the part of a step that all jobs on timed edits share."""
+"""Running a stream in steps, each of which is saved and reported before the next begins."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+import math
+import threading
+import time
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from editscreen.defaults import BATCH_SECONDS
 from editscreen.functions.times import batch_start
-from editscreen.operators.tallies import CLASS_CASES, count_cases, progress_by_batch
-from editscreen.session import run_together
+from editscreen.operators.ordering import Cuts, Key, numeric_order
+from editscreen.operators.tallies import CLASS_CASES, counts
+from editscreen.session import min_slice_rows, step_rows
+from editscreen.sources.scratch import borrowed_folder
 from editscreen.sources.streams import Stream
-from editscreen.streaming.memory import TitleMemory
 from editscreen.streaming.runs import Keep, Run, step_cache
 
+# A live run that has used up its budget waits this long for more lines of its last 5-second batch.
+GRACE_SECONDS = 2 * BATCH_SECONDS
+
 _POLL_SECONDS = 0.25
+_ARRIVALS = "arrivals"
+
+# Up to so many steps each filter a cached backlog. More would scan it too often, so it is laid out by step first.
+_MOST_STEPS_FROM_CACHE = 4
 
-# A step's caches live for seconds: compressing them does not pay, and small ones need few partitions.
-# These go into the stream's own copy of the session, not into the caller's.
+# These go into the stream's own copy of the session, not into the caller's. A step's caches live for seconds, so
+# compressing them does not pay; and lookups in the state tables need their lists of keys to reach the files.
 _STEP_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.parquet.pushdown.inFilterThreshold": "128",
 }
 
+# For a few rows, starting a job per shuffle and a task per partition costs far more than the work.
+_SMALL_STEP_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}
+
+
+class OutOfOrderError(ValueError):
+    """Rows arrived that belong before rows which a job has already judged."""
+
+
+@dataclass(frozen=True)
+class Step:
+    """The edits of one step, with their class counts, their first and last key of order, and the span of their ids.
+
+    ``keep`` caches a table until the step ends.
+    """
+
+    number: int
+    edits: DataFrame
+    keep: Keep
+    counts: Mapping[str, int]
+    first: Key | None
+    last: Key | None
+    lowest_id: int | None
+    highest_id: int | None
+
+    @classmethod
+    def of(cls, number: int, edits: DataFrame, order: Sequence[str], keep: Keep) -> Step:
+        """Measure some edits in one pass. The last column of ``order`` is their id."""
+        key = f"array({', '.join(numeric_order(edits, order))})"
+        ends = [F.expr(f"{end}({of})") for of in (key, order[-1]) for end in ("min", "max")]
+        first, last, lowest_id, highest_id, *counted = edits.agg(*ends, *counts(CLASS_CASES)).collect()[0]
+        keys = (first and tuple(first), last and tuple(last))
+        return cls(number, edits, keep, dict(zip(CLASS_CASES, counted)), *keys, lowest_id, highest_id)
+
+    @property
+    def size(self) -> int:
+        """The number of edits."""
+        return self.counts["total_edits"]
+
 
 def trigger_for(stream: Stream) -> dict[str, object]:
     """The trigger that runs a stream live or to its present end."""
     return {"processingTime": f"{BATCH_SECONDS} seconds"} if stream.live else {"availableNow": True}
 
 
-def run_stream(stream: Stream, run: Run, process: Callable[[int, DataFrame], None]) -> None:
-    """Hand each micro-batch to ``process`` as one step, until the stream ends or the run is finished."""
+def watching_arrivals(stream: Stream, budget: int | None) -> Stream:
+    """Under a budget, let any raw row tell that a 5-second batch is over, even one that the job will drop."""
+    if budget is None:
+        return stream
+    return replace(stream, rows=stream.rows.observe(_ARRIVALS, F.max(batch_start()).alias("newest")))
 
-    def on_batch(batch: DataFrame, number: int) -> None:
-        if not run.progress.finished and run.is_due(number):
-            for name, value in _STEP_SETTINGS.items():
-                batch.sparkSession.conf.set(name, value)
-            process(number, stream.per_batch(batch, number) if stream.per_batch else batch)
 
-    def last_step_is_committed() -> bool:
-        committed = query.lastProgress if run.progress.finished else None
-        return committed is not None and committed.batchId >= run.progress.step
+def run_stream(stream: Stream, run: Run, process: Callable[[int, DataFrame], None]) -> None:
+    """Hand each micro-batch to ``process`` as one step, for a job to which the order of rows does not matter."""
+
+    def on_batch(number: int, rows: DataFrame) -> None:
+        if run.is_due(number):
+            process(number, rows)
 
-    if run.progress.finished:
-        return
-    writer = stream.rows.writeStream.foreachBatch(on_batch).trigger(**trigger_for(stream))
-    query = writer.start(checkpointLocation=run.path("checkpoint"))
-    try:
-        while not query.awaitTermination(_POLL_SECONDS) and not last_step_is_committed():
-            continue
-    finally:
-        query.stop()
+    _Follower(stream, run, on_batch).follow()
 
 
-@dataclass(frozen=True)
-class TimedEditStep:
-    """A step that counts some edits, gives them their intervals and passes them to ``handle``.
+def run_in_order(edits: Stream, run: Run, order: Sequence[str], process: Callable[[Step], None]) -> None:
+    """Hand edits to ``process`` in steps of rising ``order``, until the stream ends or the run is finished.
 
-    ``handle`` gets the step's number, the timed edits and a cache. It writes the step's outputs and may
-    return further counts. Under a ``budget``, a 5-second batch of arrival is taken whole if fewer edits were
-    taken before it, however the batch is spread over steps. The edits are read several times, so they are
-    cached unless ``cache_edits`` says that scanning them again is cheaper.
+    A micro-batch is one step, unless it is a backlog; that is cut into ranges of the order, whatever files its
+    rows came from. A micro-batch that reaches back before a finished step raises before anything is written.
     """
-
-    run: Run
-    titles: TitleMemory
-    handle: Callable[[int, DataFrame, Keep], Mapping[str, int] | None]
-    budget: int | None = None
-    cache_edits: bool = True
-
-    def __call__(self, step: int, arrived: DataFrame) -> None:
-        with step_cache() as keep:
-            edits = keep(arrived) if self.cache_edits else arrived
-            counts = offered = count_cases(edits, CLASS_CASES)
-            closing_batch = self._closing_batch(edits, offered["total_edits"])
-            if closing_batch is not None:
-                edits = edits.where(batch_start() <= closing_batch)
-                counts = count_cases(edits, CLASS_CASES)
-            further = self._write(step, edits, counts["total_edits"], keep) if counts["total_edits"] else {}
-        self.run.record(step, {**counts, **further}, closing_batch, finished=counts != offered)
-
-    def _write(self, step: int, edits: DataFrame, row_count: int, keep: Keep) -> Mapping[str, int]:
-        timed = self.titles.with_intervals(step, edits, row_count)
-        actions = [lambda: self.handle(step, timed, keep), lambda: self.titles.remember(step, edits)]
-        return run_together(self.run.spark, actions)[0] or {}
-
-    def _closing_batch(self, edits: DataFrame, row_count: int) -> int | None:
-        """The start of the 5-second batch that uses up the budget, once it has arrived."""
-        if self.budget is None or self.run.progress.closing_batch is not None:
-            return self.run.progress.closing_batch
-        remaining = self.budget - self.run.total("total_edits")
-        if row_count < remaining:
-            return None
-        return progress_by_batch(edits).where(F.col("running_total") >= remaining).agg(F.min("batch_start")).first()[0]
+    order = edits.order or order
+
+    def on_batch(number: int, rows: DataFrame) -> None:
+        with ExitStack() as held:
+            keep, session = held.enter_context(step_cache()), rows.sparkSession
+            _fit_session(session, run.spark, small=True)
+            whole = Step.of(run.progress.step + 1, keep(rows), order, keep)
+            plan = run.pin("cuts", number, lambda: _plan_steps(whole, run, order, edits.min_steps))
+            _fit_session(session, run.spark, small=False)
+            parts = _cut(whole.edits, order, plan["cuts"], held) if plan["cuts"] else [whole.edits]
+            for step_number, part in enumerate(parts, plan["first_step"]):
+                if not run.progress.finished and run.is_due(step_number):
+                    with step_cache() as keep_for_step:
+                        step = Step.of(step_number, part, order, keep_for_step) if plan["cuts"] else whole
+                        _fit_session(session, run.spark, small=step.size < min_slice_rows(session))
+                        process(step)
+
+    _Follower(edits, run, on_batch).follow()
+
+
+def _fit_session(session: SparkSession, caller: SparkSession, small: bool) -> None:
+    for name, value in _SMALL_STEP_SETTINGS.items():
+        session.conf.set(name, value if small else caller.conf.get(name))
+
+
+def _plan_steps(batch: Step, run: Run, order: Sequence[str], min_steps: int) -> dict[str, object]:
+    reached = run.progress.last_key
+    if reached and batch.first and batch.first <= tuple(reached):
+        raise OutOfOrderError(f"a batch starts at {list(batch.first)} of {list(order)}, but {reached} is done already")
+    steps = max(min_steps, math.ceil(batch.size / step_rows(run.spark)))
+    keys = batch.edits.selectExpr(*numeric_order(batch.edits, order))
+    return {"first_step": batch.number, "cuts": Cuts.even(keys, batch.size, steps).keys if steps > 1 else []}
+
+
+def _cut(backlog: DataFrame, order: Sequence[str], keys: Sequence[Key], held: ExitStack) -> Iterator[DataFrame]:
+    cuts = Cuts(keys, ["BIGINT"] * len(order))
+    numbered = cuts.with_range_number(backlog, "part", numeric_order(backlog, order))
+    if len(keys) >= _MOST_STEPS_FROM_CACHE:
+        folder = held.enter_context(borrowed_folder(backlog.sparkSession))
+        numbered.hint("rebalance", "part").write.parquet(folder, mode="append", partitionBy="part")
+        numbered = backlog.unpersist().sparkSession.read.schema(numbered.schema).parquet(folder)
+    return (numbered.where(f"part = {part}").drop("part") for part in range(len(keys) + 1))
+
+
+class _Follower:
+    """Runs a streaming query, and ends it once a run's budget is used up and its last batch is committed."""
+
+    def __init__(self, stream: Stream, run: Run, on_batch: Callable[[int, DataFrame], None]) -> None:
+        self._stream, self._run, self._on_batch = stream, run, on_batch
+        self._turn = threading.Lock()
+        self._last_batch, self._idle_since = -1, time.monotonic()
+
+    def follow(self) -> None:
+        if self._run.progress.finished:
+            return
+        writer = self._stream.rows.writeStream.foreachBatch(self._handle).trigger(**trigger_for(self._stream))
+        query = writer.start(checkpointLocation=self._run.path("checkpoint"))
+        try:
+            while not query.awaitTermination(_POLL_SECONDS) and not self._is_over(query):
+                continue
+        finally:
+            query.stop()
+
+    def _handle(self, batch: DataFrame, number: int) -> None:
+        with self._turn:
+            if self._run.progress.finished:
+                return
+            self._last_batch, self._idle_since = number, None
+            for name, value in _STEP_SETTINGS.items():
+                batch.sparkSession.conf.set(name, value)
+            self._on_batch(number, self._stream.per_batch(batch, number) if self._stream.per_batch else batch)
+            self._idle_since = time.monotonic()
+
+    def _is_over(self, query: StreamingQuery) -> bool:
+        if self._run.progress.closing_batch is None:
+            return False
+        with self._turn:
+            report = query.lastProgress
+            if self._idle_since is None or (report.batchId if report else -1) < self._last_batch:
+                return False
+            seen = report and report.observedMetrics.get(_ARRIVALS)
+            overtaken = seen and seen.newest is not None and seen.newest > self._run.progress.closing_batch
+            quiet = time.monotonic() - self._idle_since > GRACE_SECONDS and not query.status["isTriggerActive"]
+            if not self._run.progress.finished and (overtaken or self._stream.live and quiet):
+                self._run.record(self._run.progress.step + 1, {}, finished=True)
+            return self._run.progress.finished
