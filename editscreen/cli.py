@@ -11,17 +11,18 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from editscreen import defaults, schemas
-from editscreen.jobs import backfill, hourly, offline
+from editscreen.jobs import backfill, hourly, offline, promotion
 from editscreen.model.artifacts import Artifacts
 from editscreen.model.training import DEFAULT_BOOSTING, BoostingSettings
 from editscreen.operators.decoding import decode_lines
+from editscreen.operators.skew import LOWEST_ID
 from editscreen.operators.tallies import final_report
 from editscreen.plans import evaluation, features, filters, ingestion, reports, screening, streams, training
 from editscreen.session import build_session
 from editscreen.sources.csv_files import read_csv_capture, read_whole_files
 from editscreen.sources.filter_files import load_filter
 from editscreen.sources.folders import exists, publish_table, resolve_version
-from editscreen.sources.streams import Stream, folder_stream, socket_stream, text_stream
+from editscreen.sources.streams import Stream, archive_stream, folder_stream, socket_stream, text_stream
 from editscreen.streaming.capture import TRAINING_FILES, capture_lines
 from editscreen.streaming.relay import RELAYED_LINES, relay_feed
 from editscreen.streaming.runs import Run
@@ -38,7 +39,7 @@ _OPTIONS = {
     "source": {"required": True, "help": "Parquet lines, a relay's output or, for a stream, socket://HOST:PORT"},
     "text": {"action": "store_true", "help": "the source folder holds plain text files"},
     "once": {"action": "store_true", "help": "stop at the present end of the source instead of following it"},
-    "files-per-batch": {"type": int, "help": "the most files that one micro-batch takes"},
+    "files-per-batch": {"type": int, "help": "the most files in a micro-batch; a relay's batches stay whole"},
     "output": {"required": True, "help": "where the job keeps its output"},
     "fresh": {"action": "store_true", "help": "replace the earlier run instead of resuming it"},
     "rate": {"type": float, "default": defaults.SAMPLE_RATE, "help": "the share of lines to sample"},
@@ -61,6 +62,8 @@ _OPTIONS = {
     "feed": {"required": True, "help": "an archived raw feed, as Parquet lines"},
     "events": {"required": True, "help": "decoded edit events, as Parquet"},
     "hour": {"type": int, "help": "load only the hour that starts at this epoch second"},
+    "complete-through": {"type": float, "help": "the epoch second until which all events are there, or inf"},
+    "first-id": {"type": int, "default": LOWEST_ID, "help": "the id from which a refreshing screen uses the release"},
     "files": {"required": True, "help": "a folder of CSV captures"},
     "tables": {"required": True, "help": "the data folder"},
     "save": {"help": "publish the result here as Parquet"},
@@ -83,6 +86,8 @@ def _lines(spark: SparkSession, args: Namespace) -> Stream:
     if args.text:
         return text_stream(spark, args.source, live=not args.once)
     source = _input_at(spark, args.source, RELAYED_LINES)
+    if args.once and not args.files_per_batch:
+        return archive_stream(spark, source, schemas.LINES, ["line_id"])
     return folder_stream(spark, source, schemas.LINES, not args.once, args.files_per_batch)
 
 
@@ -91,11 +96,14 @@ def _run(spark: SparkSession, args: Namespace) -> Run:
 
 
 def _training_inputs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Artifacts, BoostingSettings]:
+    artifacts = Artifacts(spark, args.artifacts)
     if args.format == "csv":
-        capture = read_csv_capture(spark, _input_at(spark, args.capture, TRAINING_FILES))
+        capture = read_csv_capture(spark, _input_at(spark, args.capture, TRAINING_FILES), artifacts.rejects)
     else:
         capture = spark.read.schema(schemas.CAPTURED_EDITS).parquet(args.capture)
-    return capture, Artifacts(spark, args.artifacts), BoostingSettings(args.trees)
+    if capture.limit(2).count() < 2:
+        raise ValueError(f"{args.capture} holds too few usable records to train on")
+    return capture, artifacts, BoostingSettings(args.trees)
 
 
 def _relay(spark: SparkSession, args: Namespace) -> None:
@@ -114,8 +122,9 @@ def _screen(spark: SparkSession, args: Namespace) -> None:
     if args.mode == "refreshing":
         screen = RefreshingScreen(_run(spark, args), artifacts, args.threshold)
     else:
-        model = artifacts.load_model()
-        blocklist = load_filter(spark, args.blocklist) if args.blocklist else artifacts.load_blocklist()
+        release = artifacts.current_release()
+        model, file = artifacts.load_model(release.model_version), args.blocklist
+        blocklist = load_filter(spark, file) if file else artifacts.load_blocklist(release.filter_version)
         kind = AdaptiveScreen if args.mode == "adaptive" else StaticScreen
         screen = kind(_run(spark, args), model, blocklist, args.threshold)
     screen.lines(_lines(spark, args), args.rate, args.seed, args.budget)
@@ -135,7 +144,13 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _seed(spark: SparkSession, args: Namespace) -> None:
     """Train and publish the classifier, and a blocklist of the bots that it confirms."""
-    offline.train_and_seed(*_training_inputs(spark, args), args.fp_rate, args.capacity)
+    offline.train_and_seed(*_training_inputs(spark, args), args.fp_rate, args.capacity, args.first_id)
+
+
+def _promote(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Retrain on a folder of CSV captures, and release the new model only if it beats the current one."""
+    artifacts, settings = Artifacts(spark, args.artifacts), BoostingSettings(args.trees)
+    return promotion.promote_if_better(read_whole_files(spark, args.files), artifacts, settings)
 
 
 def _compare(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -155,12 +170,12 @@ def _salvage(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load_hours(spark: SparkSession, args: Namespace) -> None:
-    """Append hours of decoded events to the training table."""
+    """Append finished hours of decoded events to the training table."""
     events, run = spark.read.schema(schemas.EDIT_EVENTS).parquet(args.events), _run(spark, args)
     if args.hour is None:
-        hourly.load_all_hours(events, run)
+        hourly.load_all_hours(events, run, args.complete_through)
     else:
-        hourly.load_hour(events, run, args.hour)
+        hourly.load_hour(events, run, args.hour, args.complete_through)
 
 
 def _bootstrap(spark: SparkSession, args: Namespace) -> None:
@@ -181,11 +196,12 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     "screen": (_screen, (*_SAMPLED_STREAM_OPTIONS, "artifacts", "blocklist", "threshold", "mode")),
     "report": (_report, ("source", "rate", "seed", "fp-rate")),
     "train": (_train, (*_TRAINING_OPTIONS, "early-stopping")),
-    "seed": (_seed, (*_TRAINING_OPTIONS, "fp-rate", "capacity")),
+    "seed": (_seed, (*_TRAINING_OPTIONS, "fp-rate", "capacity", "first-id")),
+    "promote": (_promote, ("files", "artifacts", "trees")),
     "compare": (_compare, _TRAINING_OPTIONS),
     "backfill": (_backfill, ("feed", "output")),
     "salvage": (_salvage, ("files", "output")),
-    "load-hours": (_load_hours, ("events", "output", "fresh", "hour")),
+    "load-hours": (_load_hours, ("events", "output", "fresh", "hour", "complete-through")),
     "bootstrap": (_bootstrap, ("feed", *_STREAM_OPTIONS, "trees", "threshold")),
     "query": (_query, ("tables", "save")),
 }

@@ -8,11 +8,13 @@ from editscreen.functions.decisions import is_predicted_bot
 from editscreen.jobs import offline
 from editscreen.jobs.hourly import backtest_retraining
 from editscreen.jobs.offline import Training
+from editscreen.jobs.promotion import promote_if_better
 from editscreen.model.scoring import bot_probability
 from editscreen.model.training import DEFAULT_BOOSTING, BoostingSettings
 from editscreen.operators.features import with_edit_features
 from editscreen.operators.splits import TEST, only, with_stratified_split
 from editscreen.plans import inputs
+from editscreen.sources.tables import read_text_table
 
 
 def train_bot_classifier(
@@ -51,6 +53,15 @@ def publish_model_trees(
     return inputs.artifacts(spark, output).save_model(model)
 
 
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: BoostingSettings = DEFAULT_BOOSTING
+) -> DataFrame:
+    """Retrain on the raw CSV captures, and replace a stored copy of the deployed model only if the new one wins."""
+    artifacts = inputs.artifacts(spark, output)
+    artifacts.publish(model=inputs.deployed_model(spark, data_dir))
+    return promote_if_better(read_text_table(spark, data_dir, "capture_files"), artifacts, settings)
+
+
 def model_roundtrip_scores(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: BoostingSettings = DEFAULT_BOOSTING
 ) -> DataFrame:
