@@ -4,6 +4,7 @@ import pytest
 
 from editscreen.session import build_session
 from tests import invented
+from tests.inbox import Inbox
 from tests.support import LARGE_SCALE_PLANS, settings
 
 
@@ -26,14 +27,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _recorded_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the tables of {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _recorded_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _recorded_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +54,16 @@ def empty_tables(tmp_path_factory):
     return invented.write_tables(tmp_path_factory.mktemp("empty"), deployed)
 
 
+@pytest.fixture
+def events(spark, tmp_path):
+    return Inbox(spark, tmp_path, "edit_events")
+
+
+@pytest.fixture
+def lines(spark, tmp_path):
+    return Inbox(spark, tmp_path, "edit_lines")
+
+
 @pytest.fixture
 def large_scale_plans(spark):
     with settings(spark, LARGE_SCALE_PLANS):

@@ -12,10 +12,11 @@ from editscreen.operators.bloom import XXHASH64, BloomFilter, FilterShape, fitte
 from editscreen.operators.feedback import GrowingFilter, first_setters
 from editscreen.operators.hashing import with_murmur3
 from editscreen.plans import filters, screening
+from editscreen.session import BROADCAST_BYTES
 from editscreen.sources import filter_files
 from editscreen.sources.filter_files import UnsoundFilterError, load_filter, save_filter, stored_filter
 from editscreen.sources.tables import read_table
-from tests import by_hand, invented
+from tests import by_hand, invented, support
 from tests.by_hand import BitSet
 from tests.support import assert_same_rows, deployed_bits, set_bits, table_rows
 
@@ -103,21 +104,38 @@ def test_an_indented_filter_file_from_elsewhere_loads(spark, tmp_path):
     assert (bloom.shape, set_bits(bloom)) == (FilterShape(4793, 4, 0.1), BitSet.stored(document).bits)
 
 
-def test_a_large_filter_is_saved_in_segments_and_refused_if_one_is_wrong(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(filter_files, "SEGMENT_BITS", 128)
+def test_a_large_filter_is_the_same_one_document_joined_from_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(filter_files, "WORDS_PER_PIECE", 2000)
+    bloom, _ = fitted_filter(spark.range(300_000).selectExpr("string(id) AS name"), "name")
+    save_filter(bloom, str(tmp_path))
+    [document] = [json.loads(file.read_text()) for file in tmp_path.glob("v000001/*.json")]
+    assert list(document) == ["size", "hash_count", "fp_rate", "bit_array"]
+    assert len(document["bit_array"]) == document["size"] == bloom.shape.size > 2**20
+    stored = BitSet.stored(document)
+    assert all(str(name) in stored for name in range(0, 300_000, 100))
+    assert stored.bits == set(load_filter(spark, str(tmp_path)).set_positions().toArrow()[0].to_pylist())
+    health = filter_files.filter_health(filter_files.import_filter_table(spark, str(tmp_path)))
+    assert_same_rows(health.select("sound", "set_bits"), [(True, len(stored.bits))])
+
+
+def test_a_saved_filter_keeps_its_hash_family_and_is_refused_once_damaged(spark, tmp_path):
     bloom = BloomFilter.of(named(spark, "abc"), "name", FilterShape(1000, 2, 0.1, XXHASH64))
-    save_filter(bloom, str(tmp_path / "saved"))
-    loaded = load_filter(spark, str(tmp_path / "saved"))
-    assert (loaded.shape, set_bits(loaded)) == (bloom.shape, set_bits(bloom))
-
-    files = tmp_path.glob("saved/*/*.json")
-    segments = sorted((line for file in files for line in file.read_text().splitlines()), key=len)
-    assert len(segments) == 8
-    for name, damaged in {"lost": segments[:-1], "swapped": [*segments[:-1], segments[-2]]}.items():
-        (tmp_path / name).mkdir()
-        (tmp_path / name / "segments.json").write_text("\n".join(damaged))
-        with pytest.raises(UnsoundFilterError):
-            load_filter(spark, str(tmp_path / name))
+    save_filter(bloom, str(tmp_path))
+    document = tmp_path / "v000001/filter.json"
+    for loaded in (load_filter(spark, str(tmp_path)), load_filter(spark, str(document))):
+        assert (loaded.shape, set_bits(loaded)) == (bloom.shape, set_bits(bloom))
+    document.write_text(document.read_text()[:-100])
+    with pytest.raises(UnsoundFilterError):
+        load_filter(spark, str(tmp_path))
+
+
+def test_over_a_thousand_filters_are_probed_in_groups(spark, tmp_path):
+    stored = [invented.stored_filter(f"f{n}", 10 + n % 50, 1 + n % 2, ["foo"] * (n % 3)) for n in range(1100)]
+    invented.write_table(tmp_path / "stored_filters.parquet", "stored_filters", stored)
+    expected = [(name, row["filter_name"], name in BitSet.stored(row)) for row in stored for name in ("foo", "bar")]
+    with support.settings(spark, {BROADCAST_BYTES: "8000"}):
+        bank = filter_files.sound_filters(read_table(spark, str(tmp_path), "stored_filters"))
+        assert_same_rows(bank.probe(named(spark, ["foo", "bar"]), "name").drop("id"), expected)
 
 
 @pytest.mark.parametrize(

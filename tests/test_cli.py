@@ -34,13 +34,15 @@ def test_relay_capture_seed_and_screen_work_together(spark, command, small_table
     assert published.count() == run.total("flagged") + run.total("passed")
 
 
-def test_a_resumed_bootstrap_neither_retrains_nor_repeats_a_row(spark, command, small_tables, tmp_path):
+def test_a_resumed_bootstrap_repeats_nothing_and_its_capture_can_be_trained_on(spark, command, small_tables, tmp_path):
     sources = f"--feed {small_tables}/feed_lines.parquet --source {small_tables}/edit_lines.parquet"
     for _ in range(2):
         command(f"bootstrap {sources} --output {tmp_path} --once --trees 3")
     assert [version.name for version in tmp_path.glob("*/artifacts/model/*")] == ["v000001"]
     screened = Run(spark, str(tmp_path)).read("verdicts", "line_id BIGINT")
     assert_same_rows(screened, ingestion.decode_edit_lines(spark, small_tables).select("line_id").collect())
+    report = command(f"train --capture {tmp_path} --artifacts {tmp_path}/kit --trees 2").collect()
+    assert sum(row.edits for row in report) == ingestion.backfill_training_table(spark, small_tables).count()
 
 
 def test_a_backfill_can_be_trained_on(command, small_tables, tmp_path):

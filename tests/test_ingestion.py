@@ -3,23 +3,35 @@
 import csv
 import io
 import json
+import math
 import re
 from collections import Counter
+from datetime import UTC, datetime
 from itertools import product
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from editscreen import schemas
 from editscreen.jobs.backfill import salvage
 from editscreen.jobs.hourly import load_all_hours, load_hour
 from editscreen.operators.decoding import inspect_lines
 from editscreen.plans import ingestion, ingestion_sql
+from editscreen.session import REPEATED_JSON_KEYS
 from editscreen.sources.csv_files import publish_csv, read_csv, read_csv_capture, read_whole_files
 from editscreen.sources.tables import read_table
 from editscreen.streaming.runs import Run
 from tests import by_hand, invented
-from tests.support import Interrupted, assert_matches_sql, assert_same_rows, csv_records, interrupt, table_rows
+from tests.support import (
+    Interrupted,
+    assert_matches_sql,
+    assert_same_rows,
+    csv_records,
+    interrupt,
+    settings,
+    table_rows,
+)
 
 
 def reasons(spark, lines):
@@ -111,11 +123,43 @@ def test_a_rerun_replaces_the_export(spark, small_tables, odd_tables, tmp_path,
 
 def test_a_csv_capture_gets_row_ids_and_loses_only_unusable_records(spark, tmp_path):
     records = [["a", "u", 1, True, "n/a", "", "junk", ""], ["b", "u", 1, False, "NaN", "", 3, ""]]
-    unusable = [["c", "u", "NaN", True, "", "", "", ""], ["d", "u", 1, "maybe", "", "", "", ""]]
+    unusable = [["c", "u", "NaN", True, "", "", "", ""], ["d", "u", 1, "maybe", "", "", "", ""], ["e", "u", 1, True]]
     (tmp_path / "capture.csv").write_bytes(invented.csv_text(records + unusable).encode())
-    capture = read_csv_capture(spark, str(tmp_path / "capture.csv"))
+    capture = read_csv_capture(spark, str(tmp_path / "capture.csv"), str(tmp_path / "rejected"))
     expected = [(0, "a", None, "junk"), (1, "b", None, "3")]
     assert_same_rows(capture.select("row_id", "title", "time_interval", "edit_size"), expected)
+    counted = json.loads((tmp_path / "rejected/v000001/_reasons.json").read_text())
+    assert counted == {"bad_timestamp": 1, "bad_label": 1, "incomplete": 1}
+
+
+def test_a_capture_with_another_header_is_refused(spark, tmp_path):
+    (tmp_path / "b.csv").write_text(invented.CSV_HEADER.replace("title,username", "username,title") + "\n")
+    with pytest.raises(ValueError, match="no training CSV"):
+        read_csv_capture(spark, str(tmp_path))
+    (tmp_path / "a.csv").write_text(invented.csv_text([["a", "u", 1, True, "", "", "", ""]]))
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_csv_capture(spark, str(tmp_path))
+
+
+def test_decoding_leaves_the_session_alone(spark):
+    with settings(spark, {REPEATED_JSON_KEYS: "false"}), pytest.raises(RuntimeError, match="prepare_for_decoding"):
+        reasons(spark, ["{}"])
+
+
+def test_an_hour_is_loaded_only_once_it_is_over_and_may_not_change_afterwards(spark, tmp_path):
+    edits = [
+        {"edit_id": n, "received_at": datetime.fromtimestamp(second, UTC), "timestamp": n, "bot": True}
+        for n, second in enumerate([0, 3599, 3600, 5000, 7199, 7200])
+    ]
+    invented.write_table(tmp_path / "edit_events.parquet", "edit_events", edits)
+    events, run = read_table(spark, str(tmp_path), "edit_events"), Run(spark, str(tmp_path / "run"))
+    assert_same_rows(load_all_hours(events.where("edit_id < 4"), run).select("edit_id"), zip(range(2)))
+    for hour, complaint in {3600: "still be arriving", 1800: "not the start"}.items():
+        with pytest.raises(ValueError, match=complaint):
+            load_hour(events.where("edit_id < 4"), run, hour)
+    assert_same_rows(load_all_hours(events, run).select("edit_id"), zip(range(5)))
+    with pytest.raises(ValueError, match="loaded with 2 edits and now has 3"):
+        load_all_hours(events.union(events.where("edit_id = 0")), run)
 
 
 def test_hourly_runs_survive_an_interruption_and_never_rewrite_an_hour(spark, odd_tables, tmp_path):
@@ -127,7 +171,7 @@ def test_hourly_runs_survive_an_interruption_and_never_rewrite_an_hour(spark, od
     run = Run(spark, str(tmp_path))
     load_all_hours(events, run)
     load_hour(events, run, run.progress.step)
-    assert_matches_sql(load_all_hours(events, run), ingestion_sql.HOURLY_TRAINING_TABLE, odd_tables)
+    assert_matches_sql(load_all_hours(events, run, math.inf), ingestion_sql.HOURLY_TRAINING_TABLE, odd_tables)
     assert written and written == {file: file.stat().st_mtime_ns for file in written}
     with pytest.raises(ValueError, match="cannot run after"):
         load_hour(events, run, 3600)

@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter
 from functools import partial
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -21,18 +23,18 @@ from editscreen.model.trees import Tree, UnusableModelError, model_from_table
 from editscreen.operators.edits import with_keywords
 from editscreen.operators.features import with_capture_features, with_edit_features
 from editscreen.plans import features, filters, inputs, streams, training
-from editscreen.session import run_together
+from editscreen.session import BROADCAST_BYTES, run_together
 from tests import by_hand, invented
 from tests.by_hand import BitSet
-from tests.support import assert_same_rows, csv_records, deployed_bits, set_bits, table_rows
+from tests.support import assert_same_rows, csv_records, deployed_bits, set_bits, settings, table_rows
 
 # For tests of properties that hold for any number of trees.
 FEW_TREES = BoostingSettings(trees=4)
 
 
-def test_scores_equal_a_walk_through_each_tree(spark):
+def test_scores_equal_a_walk_through_each_tree(spark, either_scale):
     chance = random.Random(5)
-    trees = [invented.random_tree(chance, chance.choice([2, 3, 31, 32, 33, 64])) for _ in range(12)]
+    trees = [invented.random_tree(chance, leaves) for leaves in (2, 3, 31, 32, 33, 64, 65, 128, 200, 5)]
     values = [None, -(10**12), -30, -1, 0, 1, 5, 30, 31, 100, 10**12]
     rows = [(a if a is None else float(a), b, c) for a in values for b in values for c in invented.COMMENTS[:7]]
     edits = spark.createDataFrame(rows, "time_interval DOUBLE, edit_size BIGINT, comment STRING")
@@ -41,6 +43,30 @@ def test_scores_equal_a_walk_through_each_tree(spark):
     assert_same_rows(scored.drop("keyword_bits"), expected)
 
 
+@pytest.mark.parametrize(("count", "leaves"), [(140, 31), (1200, 2)])
+def test_a_model_may_have_any_number_of_trees_and_thresholds(spark, count, leaves):
+    chance = random.Random(6)
+    trees = [{"tree_id": n, **invented.random_tree(chance, leaves)} for n in range(count)]
+    for tree in trees:
+        tree["threshold"] = [threshold + chance.random() / 2 for threshold in tree["threshold"]]
+        tree["leaf_value"] = [value / count for value in tree["leaf_value"]]
+    model = model_from_table(spark.createDataFrame(trees, schemas.MODEL_TREES))
+    rows = [(chance.uniform(-2, 2), chance.randint(-40, 110), "fix", n % 5 == 0) for n in range(50)]
+    edits = spark.createDataFrame(rows, "time_interval DOUBLE, edit_size BIGINT, comment STRING, listed BOOLEAN")
+    expected = [(*row, None if row[-1] else by_hand.score(trees, dict(zip(edits.columns, row)))) for row in rows]
+    with settings(spark, {BROADCAST_BYTES: str(2**20)}):
+        assert_same_rows(with_score(with_keywords(edits), model, unless="listed").drop("keyword_bits"), expected)
+
+
+def test_a_tree_with_too_many_leaves_loses_its_weakest_last_split():
+    # A made-up description in the form that MLlib gives.
+    split, leaf = "If (feature {} <= 0.5) ".format, "Predict: {} ".format
+    text = split(0) + split(1) + leaf(1) + leaf(4) + split(2) + leaf(-1) + leaf(-2)
+    fitted = SimpleNamespace(trees=[SimpleNamespace(toDebugString=text)], treeWeights=[0.5])
+    [tree] = boosting.export_trees(fitted, BoostingSettings(max_leaves=3))
+    assert tree == Tree(["time_interval", "edit_size"], [0, 0], [False, False], [1, -2], [-1, -3], [-1.5, 1, 4])
+
+
 @pytest.mark.parametrize(
     "damage", [{"split_feature": ["username"]}, {"left_child": [0]}, {"threshold": []}, {"leaf_value": [1.0, None]}]
 )
@@ -52,11 +78,12 @@ def test_a_damaged_model_is_refused(spark, damage):
 
 def test_exported_trees_give_the_probabilities_of_mllib_on_raw_features(spark, medium_tables):
     featured = with_capture_features(inputs.capture(spark, medium_tables))
-    fitted = boosting.boost(boosting.weighted_examples(featured), BoostingSettings(trees=12))
+    unpruned = BoostingSettings(trees=12, max_leaves=32, bins_per_doubling=16)
+    fitted = boosting.boost(boosting.weighted_examples(featured, settings=unpruned), unpruned)
     shifted = {"edit_size": F.expr("edit_size * 1.03 + 0.4"), "time_interval": F.expr("time_interval * 1.07")}
     between_bins = featured.withColumns(shifted)
-    scored = featured.union(between_bins).withColumn("score", bot_probability(boosting.export_trees(fitted)))
-    both = fitted.transform(boosting.with_feature_vector(boosting.with_binned_features(scored)))
+    scored = featured.union(between_bins).withColumn("score", bot_probability(boosting.export_trees(fitted, unpruned)))
+    both = fitted.transform(boosting.with_feature_vector(boosting.with_binned_features(scored, unpruned)))
     assert both.select(F.max(F.abs(vector_to_array("probability")[1] - F.col("score")))).first()[0] < 1e-12
 
 
@@ -88,6 +115,16 @@ def test_a_tiny_capture_still_gives_a_usable_model(spark, tmp_path, rows):
     assert artifacts.load_model()
 
 
+def test_an_empty_capture_replaces_nothing_and_still_compares_three_detectors(spark, odd_tables, tmp_path):
+    artifacts, nothing = Artifacts(spark, str(tmp_path)), inputs.capture(spark, odd_tables).where("false")
+    release = artifacts.publish(inputs.deployed_model(spark, odd_tables), inputs.deployed_filter(spark, odd_tables))
+    offline.train_classifier(nothing, artifacts)
+    offline.train_and_seed(nothing, artifacts)
+    assert list(artifacts.releases()) == [release]
+    zeros = [(name, *[0] * 6, *[0.0] * 4) for name in ("model", "name_filter", "signature_filter")]
+    assert_same_rows(offline.compare_on_test_rows(nothing, artifacts), zeros)
+
+
 def test_labels_of_an_hour_affect_only_later_hours(spark, odd_tables):
     featured = with_edit_features(inputs.timed_edits(spark, odd_tables))
     scores = backtest_retraining(featured, FEW_TREES).drop("label")
@@ -158,7 +195,7 @@ def test_the_classifier_beats_guessing_on_held_out_rows_as_its_report_says(spark
 def test_published_trees_are_what_screening_loads_and_training_is_repeatable(spark, trained):
     rows, folder = trained[training.publish_model_trees]
     assert sorted(row.tree_id for row in rows) == list(range(100))
-    assert all(2 <= len(row.leaf_value) <= 32 and all(map(math.isfinite, row.threshold)) for row in rows)
+    assert all(2 <= len(row.leaf_value) <= 31 and all(map(math.isfinite, row.threshold)) for row in rows)
     assert [Tree(*row[1:])._asdict() for row in sorted(rows)] == saved_trees(spark, folder)
     assert saved_trees(spark, folder) == saved_trees(spark, trained[training.train_bot_classifier][1])
 
@@ -242,12 +279,16 @@ def test_the_system_starts_from_a_feed_and_screens_with_what_it_saved(spark, med
     assert len(published) == len(bots + humans) < len(verdicts)
 
 
-def test_a_running_screen_picks_up_a_new_release(spark, medium_tables, trained):
+def test_a_screen_runs_during_retraining_and_switches_at_the_stated_edit(spark, medium_tables, trained):
     verdicts, folder = trained[streams.screen_with_model_refresh]
     versions = [(row.model_version, row.filter_version) for row in sorted(verdicts)]
     assert versions == sorted(versions) and set(versions) == {(1, 1), (2, 2)}
 
     edits, switch = by_hand.timed_edits(table_rows(medium_tables, "edit_events")), versions.index((2, 2))
+    ids = [event["edit_id"] for event in table_rows(medium_tables, "edit_events")]
+    assert edits[switch - 1]["edit_id"] < ids[len(ids) * 3 // 4] <= edits[switch]["edit_id"]
+    first_step = Path(folder, "v000001/progress/step=000000000000.json")
+    assert first_step.stat().st_mtime < Path(folder, "artifacts/model/v000002").stat().st_mtime
     old = table_rows(medium_tables, "model_trees"), deployed_bits(medium_tables)
     new = saved_trees(spark, f"{folder}/artifacts"), saved_bits(spark, f"{folder}/artifacts")
     expected = by_hand.screened(edits[:switch], *old, feedback=False)

@@ -60,8 +60,9 @@ def test_a_split_is_a_filter_on_the_scan(spark, small_tables):
     assert re.search(r"PushedFilters: \[[^\]]*\(timestamp,", plan_of(filters.name_detector(spark, small_tables)))
 
 
-def test_the_model_is_evaluated_once_per_edit(spark, small_tables):
-    assert plan_of(screening.screen_edits(spark, small_tables)).count("leaf_sum(") == 1
+def test_the_model_is_evaluated_once_and_only_after_the_filter(spark, small_tables):
+    after_model, before_model = plan_of(screening.screen_edits(spark, small_tables)).split("leaf_sum(")
+    assert "Join" not in after_model and "Join" in before_model and before_model.count("Window ") == 1
 
 
 def test_a_huge_filter_is_not_shuffled_for_a_few_rows(spark):

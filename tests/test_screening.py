@@ -9,7 +9,7 @@ from editscreen.jobs.hourly import rebuild_blocklist_hourly
 from editscreen.model.scoring import with_score
 from editscreen.operators.bloom import BloomFilter, FilterShape
 from editscreen.operators.intervals import with_time_interval
-from editscreen.operators.screening import learn_from_flags, screen, screen_with_feedback
+from editscreen.operators.screening import learn_from_flags, screen_with_feedback, with_verdict
 from editscreen.plans import inputs, screening
 from editscreen.sources.filter_files import load_filter
 from editscreen.sources.scratch import materialize
@@ -29,7 +29,8 @@ def test_feedback_blocks_an_account_only_after_its_flag(spark):
     def verdicts(judged):
         return [row.verdict for row in sorted(judged.collect())]
 
-    assert verdicts(screen(scored, blocklist)) == ["blocked", "passed", "flagged", "passed", "passed"]
+    fixed = with_verdict(blocklist.probe(scored, "username", "edit_id"))
+    assert verdicts(fixed) == ["blocked", "passed", "flagged", "passed", "passed"]
     growing = learn_from_flags(scored, blocklist)
     assert verdicts(screen_with_feedback(scored, growing)) == ["blocked", "passed", "flagged", "blocked", "passed"]
 

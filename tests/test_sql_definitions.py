@@ -81,6 +81,7 @@ DEFINITIONS = {
     streams.stream_title_intervals: streams_sql.INTERVALS,
     streams.stream_expiring_intervals: streams_sql.RECENT_INTERVALS,
     streams.stream_adaptive_screen: screening_sql.ADAPTIVE_VERDICTS,
+    streams.stream_screen_health: streams_sql.SCREEN_HEALTH,
     streams.stream_blocklist_growth: streams_sql.BLOCKLIST_GROWTH,
 }
 

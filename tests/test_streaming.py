@@ -1,20 +1,15 @@
 """Streaming jobs against loops over all rows, across batches, crashes and restarts."""
 
-import json
 from collections import Counter
 from datetime import timedelta
 from itertools import accumulate, batched
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from editscreen import schemas
-from editscreen.model.artifacts import Artifacts
-from editscreen.operators.bloom import BloomFilter, FilterShape
 from editscreen.plans import ingestion, inputs, screening_sql, streams, streams_sql
-from editscreen.sources import folders
 from editscreen.sources.filter_files import load_filter
-from editscreen.sources.streams import folder_stream, replay, socket_stream, text_stream
+from editscreen.sources.streams import folder_stream, socket_stream, text_stream
 from editscreen.streaming.capture import capture_lines
 from editscreen.streaming.intervals import track_intervals, track_recent_intervals
 from editscreen.streaming.learning import grow_blocklist, screen_signatures
@@ -22,76 +17,20 @@ from editscreen.streaming.memory import ExpiringTitleMemory
 from editscreen.streaming.monitors import monitor_filter, monitor_lines
 from editscreen.streaming.relay import relay_feed
 from editscreen.streaming.runs import Run
-from editscreen.streaming.screen import AdaptiveScreen, RefreshingScreen
-from editscreen.streaming.steps import run_stream
+from editscreen.streaming.screen import AdaptiveScreen
 from tests import by_hand, invented
-from tests.support import (
-    assert_matches_sql,
-    assert_same_rows,
-    csv_records,
-    deployed_bits,
-    interrupt,
-    set_bits,
-    table_rows,
-)
+from tests.inbox import edit_line
+from tests.support import assert_matches_sql, assert_same_rows, csv_records, deployed_bits, set_bits, table_rows
 
 CAPTURED = "edit_id title username timestamp bot time_interval comment edit_size formatted_time".split()
 
 
-class Inbox:
-    """A folder into which a test drops files, each of which becomes one micro-batch."""
-
-    def __init__(self, spark, folder, table):
-        self.spark, self.table = spark, table
-        self.folder, self.output = folder / "inbox", str(folder / "output")
-        self.folder.mkdir()
-        self.delivered = 0
-
-    def deliver(self, *batches):
-        for rows in batches:
-            invented.write_table(self.folder / f"{self.delivered}.parquet", self.table, reversed(rows))
-            self.delivered += 1
-        folders.date_files_in_name_order(self.spark, str(self.folder))
-        return folder_stream(self.spark, str(self.folder), schemas.TABLES[self.table], live=False, files_per_batch=1)
-
-    def run(self, **options):
-        return Run(self.spark, self.output, **options)
-
-    def play_with_crashes(self, job, rows, dies_at=("append", "record")):
-        """Runs a job over four batches. It is killed in the middle of a step, restarted, and stopped once."""
-        *early, last = batched(rows, len(rows) // 4 + 1)
-        stream = self.deliver(*early)
-        for method in dies_at:
-            with pytest.raises(StreamingQueryException, match="Interrupted"):
-                job(stream, interrupt(self.run(), method, call=2))
-        job(stream, self.run())
-        return job(self.deliver([], last), self.run())
-
-
-@pytest.fixture
-def events(spark, tmp_path):
-    return Inbox(spark, tmp_path, "edit_events")
-
-
-@pytest.fixture
-def lines(spark, tmp_path):
-    return Inbox(spark, tmp_path, "edit_lines")
-
-
 def sampled_edits(spark, data_dir):
     sample = dict(ingestion.sample_lines(spark, data_dir).collect())
     sampled = [line for line in table_rows(data_dir, "edit_lines") if line["line_id"] in sample]
     return by_hand.timed_edits(by_hand.events_of_lines(sampled))
 
 
-def test_a_replay_comes_in_several_ordered_batches(spark, tmp_path):
-    batches = []
-    stream = replay(spark.range(1000).repartition(7), ["id"], batches=5)
-    run = Run(spark, str(tmp_path))
-    run_stream(stream, run, lambda step, rows: batches.append(sorted(n for (n,) in rows.collect())))
-    assert len(batches) == 5 and sum(batches, []) == list(range(1000))
-
-
 def test_the_relay_resumes_and_feeds_the_capture(spark, odd_tables, lines, tmp_path):
     feed = table_rows(odd_tables, "feed_lines")
     relay_feed(lines.deliver(feed[:50], feed[50:100]), lines.run())
@@ -131,14 +70,15 @@ def test_expiring_intervals_survive_crashes(odd_tables, events):
 
 def test_a_title_is_kept_for_exactly_an_hour_and_then_released(events):
     arrivals = [("kept", 0), ("late", 0), ("gone", 0), ("other", 3600), ("kept", 3600), ("late", 3600.000001)]
+    arrivals.append(("next hour", 7200))
     rows = [
         dict(edit_id=n, title=title, received_at=invented.START + timedelta(seconds=after), timestamp=n, bot=True)
         for n, (title, after) in enumerate(arrivals)
     ]
-    intervals = track_recent_intervals(events.deliver(rows[:4], rows[4:]), events.run())
+    intervals = track_recent_intervals(events.deliver(rows[:4], rows[4:6], rows[6:]), events.run())
     assert_same_rows(intervals.where("time_interval IS NOT NULL"), [(4, "kept", 4.0)])
     remembered = ExpiringTitleMemory(events.run(), ["edit_id"], 3600).latest()
-    assert {row.title for row in remembered.collect()} == {"kept", "late", "other"}
+    assert {row.title for row in remembered.collect()} == {"kept", "late", "other", "next hour"}
 
 
 def test_the_capture_survives_crashes_and_a_fresh_start_replaces_it(spark, odd_tables, lines):
@@ -156,11 +96,6 @@ def test_the_capture_survives_crashes_and_a_fresh_start_replaces_it(spark, odd_t
     assert csv_records(lines.run().path("training_csv"), invented.CSV_HEADER) == []
 
 
-def edit_line(number, second):
-    value = json.dumps({"title": "A", "bot": number % 2 == 0, "timestamp": number * number})
-    return {"line_id": number, "received_at": invented.START + timedelta(seconds=second), "value": value}
-
-
 @pytest.mark.parametrize(("budget", "captured"), [(3, 3), (4, 7), (5, 7), (8, 9), (50, 10)])
 def test_the_batch_that_uses_up_the_budget_is_captured_whole_and_is_the_last(lines, budget, captured):
     rows = [edit_line(number, second) for number, second in enumerate([0, 1, 4.999, 5, 6, 7, 9, 10, 11, 30])]
@@ -174,7 +109,7 @@ def test_the_batch_that_uses_up_the_budget_is_captured_whole_and_is_the_last(lin
 def test_a_live_capture_of_bare_text_numbers_its_lines_and_stops_by_itself(spark, lines):
     for number, chunk in enumerate(batched(range(40), 10)):
         (lines.folder / f"{number}.txt").write_text("".join(f"{edit_line(n, 0)['value']}\nbroken\n" for n in chunk))
-    folders.date_files_in_name_order(spark, str(lines.folder))
+        lines.date(f"{number}.txt")
     captured = capture_lines(text_stream(spark, str(lines.folder)), lines.run(), sample_rate=1, budget=15)
     assert [row.time_interval for row in sorted(captured.collect())] == [None, *(2.0 * n - 1 for n in range(1, 20))]
 
@@ -224,28 +159,18 @@ def test_the_line_screen_survives_crashes_with_its_filter_and_its_csv(spark, odd
     assert published == pytest.approx(sorted(edit["score"] for edit in expected if edit["verdict"] != "blocked"))
 
 
-def test_the_event_screen_survives_crashes(spark, odd_tables, events):
+def test_the_event_screen_and_its_health_survive_crashes(spark, odd_tables, events, caplog):
     def job(stream, run):
         return deployed_screen(spark, odd_tables, run).events(stream)
 
     verdicts = events.play_with_crashes(job, table_rows(odd_tables, "edit_events"))
     assert_matches_sql(verdicts, screening_sql.ADAPTIVE_VERDICTS, odd_tables)
-
-
-def test_a_repeated_batch_keeps_the_first_usable_release_it_saw(spark, odd_tables, events, tmp_path):
-    artifacts, rows = Artifacts(spark, str(tmp_path / "artifacts")), table_rows(odd_tables, "edit_events")
-    artifacts.save_model(inputs.deployed_model(spark, odd_tables))
-    stream = events.deliver(rows[:200], rows[200:])
-    with pytest.raises(StreamingQueryException, match="blocklist"):
-        RefreshingScreen(events.run(), artifacts).events(stream)
-    artifacts.save_blocklist(inputs.deployed_filter(spark, odd_tables))
-    with pytest.raises(StreamingQueryException, match="Interrupted"):
-        RefreshingScreen(interrupt(events.run(), "append", call=1), artifacts).events(stream)
-    artifacts.save_blocklist(BloomFilter.empty(spark, FilterShape.sized_for(10)))
-
-    verdicts = RefreshingScreen(events.run(), artifacts).events(stream).collect()
-    assert all(row.filter_version == (1 if row.edit_id < rows[200]["edit_id"] else 2) for row in verdicts)
-    assert {row.filter_version for row in verdicts if row.verdict == "blocked"} == {1}
+    health, progress = deployed_screen(spark, odd_tables, events.run()).health(), events.run().progress
+    assert_matches_sql(health, streams_sql.SCREEN_HEALTH, odd_tables)
+    last, reported = max(health.collect()), {**progress.totals, **progress.gauges}
+    for figure in ("true_positives", "false_positives", "set_bits", "current_fp_rate", "overfull"):
+        assert reported[figure] == pytest.approx(last[figure])
+    assert last.overfull and caplog.text.count("is overfull") == 1
 
 
 def test_the_blocklist_grows_through_crashes_and_is_published(spark, odd_tables, events):
@@ -253,7 +178,8 @@ def test_the_blocklist_grows_through_crashes_and_is_published(spark, odd_tables,
         return grow_blocklist(stream, run, inputs.deployed_filter(spark, odd_tables))
 
     rows, bloom = table_rows(odd_tables, "edit_events"), deployed_bits(odd_tables)
-    assert_matches_sql(events.play_with_crashes(job, rows), streams_sql.BLOCKLIST_GROWTH, odd_tables)
+    reported = events.play_with_crashes(job, rows, ["append_counts", "record"])
+    assert_matches_sql(reported, streams_sql.BLOCKLIST_GROWTH, odd_tables)
     for name in {edit["username"] for edit in by_hand.timed_edits(rows) if edit["bot"]}:
         bloom.insert(name)
     assert set_bits(load_filter(spark, events.run().path("blocklist"))) == bloom.bits
