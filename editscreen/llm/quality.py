@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +55,7 @@ class CoTrainingSettings:
         picks_per_round: The most documents that one view hands to the other in a round, shared between the classes
             as the labels are. It is never more than half the number of labels.
         min_confidence: The calibrated probability from which a view's verdict may become a pseudo-label.
+        pseudo_label_weight: How much a pseudo-label counts against a real one, as some of them are wrong.
     """
 
     fields: tuple[str, ...] = ("source", "lang", "n_chars")
@@ -61,6 +63,7 @@ class CoTrainingSettings:
     rounds: int = 3
     picks_per_round: int = 1000
     min_confidence: float = 0.95
+    pseudo_label_weight: float = 0.2
 
 
 @dataclass(frozen=True)
@@ -70,20 +73,22 @@ class Logistic:
     coefficients: np.ndarray
 
     @classmethod
-    def fit(cls, features: np.ndarray, good: np.ndarray, penalty: float, prior: np.ndarray | None = None) -> Logistic:
-        """Newton's method, with a ridge penalty that pulls the coefficients towards ``prior`` or else zero."""
+    def fit(
+        cls, features: np.ndarray, good: np.ndarray, penalty: float, prior: ArrayLike = 0.0, weights: ArrayLike = 1.0
+    ) -> Logistic:
+        """Newton's method on weighted rows, with a ridge penalty that pulls the coefficients towards ``prior``."""
         design = np.column_stack([features, np.ones(len(features))])
-        centre = np.zeros(design.shape[1]) if prior is None else prior
+        centre = np.zeros(design.shape[1]) + prior
 
         def cost(tried: np.ndarray) -> float:
-            losses = np.logaddexp(0, np.where(good, -1, 1) * (design @ tried))
+            losses = weights * np.logaddexp(0, np.where(good, -1, 1) * (design @ tried))
             return losses.sum() + penalty / 2 * ((tried - centre) ** 2).sum()
 
         coefficients, gain = centre, np.inf
         while gain > 1e-6:
             chances = _sigmoid(design @ coefficients)
-            slope = design.T @ (chances - good) + penalty * (coefficients - centre)
-            weighted = design * np.sqrt(chances * (1 - chances))[:, None]
+            slope = design.T @ (weights * (chances - good)) + penalty * (coefficients - centre)
+            weighted = design * np.sqrt(weights * chances * (1 - chances))[:, None]
             step = np.linalg.solve(weighted.T @ weighted + penalty * np.eye(len(centre)), slope)
             while (gain := cost(coefficients) - cost(coefficients - step)) < 0:
                 step = step / 2
@@ -142,7 +147,7 @@ def co_train(
     picks = min(settings.picks_per_round, len(examples) // 2)
     quotas = {True: max(1, round(picks * good_share)), False: max(1, round(picks * (1 - good_share)))}
     lessons = dict.fromkeys(VIEWS, fitting)
-    views = _fit_views(lessons, held_out)
+    views = _fit_views(lessons, len(fitting), held_out, settings)
     for _ in range(settings.rounds):
         taught = {view: table["text_hash"].to_numpy() for view, table in lessons.items()}
         picked = _surest(described.where("good IS NULL"), views, taught, quotas, settings.min_confidence)
@@ -151,12 +156,12 @@ def co_train(
         for view in VIEWS:
             received = picked.filter(pc.equal(picked["pupil"], view)).drop_columns("pupil")
             lessons[view] = pa.concat_tables([lessons[view], received], promote_options="default")
-        views = _fit_views(lessons, held_out)
+        views = _fit_views(lessons, len(fitting), held_out, settings)
 
-    # Independent views would add their log-odds and count the prior once. The held-out rows correct for overlap.
+    # Metadata is circumstantial, so its evidence counts half until the held-out rows show what it is worth.
     by_view = np.column_stack([views[view].log_odds(_matrix(held_out, view)) for view in VIEWS])
-    independent = np.array([1.0, 1.0, np.log((1 - good_share) / good_share)])
-    combination = Logistic.fit(by_view, _good(held_out), _CALIBRATION_PENALTY, independent)
+    presumed = np.array([1.0, 0.5, 0.5 * np.log((1 - good_share) / good_share)])
+    combination = Logistic.fit(by_view, _good(held_out), _CALIBRATION_PENALTY, presumed)
     return QualityModel(fields, views, combination, sum(len(table) - len(fitting) for table in lessons.values()))
 
 
@@ -201,9 +206,17 @@ def _described(documents: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     return materialize(map_batches(documents.select("doc_id", *inputs), describe_batches, schema))
 
 
-def _fit_views(lessons: Mapping[str, pa.Table], held_out: pa.Table) -> dict[str, Logistic]:
-    fitted = {view: Logistic.fit(_matrix(rows, view), _good(rows), _PENALTIES[view]) for view, rows in lessons.items()}
-    return {view: model.calibrated(_matrix(held_out, view), _good(held_out)) for view, model in fitted.items()}
+def _fit_views(
+    lessons: Mapping[str, pa.Table], labelled: int, held_out: pa.Table, settings: CoTrainingSettings
+) -> dict[str, Logistic]:
+    """Fit and calibrate each view. The first so many rows of its lessons have real labels."""
+
+    def fit(view: str, rows: pa.Table) -> Logistic:
+        weights = np.where(np.arange(len(rows)) < labelled, 1.0, settings.pseudo_label_weight)
+        fitted = Logistic.fit(_matrix(rows, view), _good(rows), _PENALTIES[view], weights=weights)
+        return fitted.calibrated(_matrix(held_out, view), _good(held_out))
+
+    return {view: fit(view, rows) for view, rows in lessons.items()}
 
 
 def _surest(

@@ -32,6 +32,9 @@ _PAIR_HASHES = np.random.RandomState(0).randint(2**32, size=2**16, dtype=np.uint
 
 _WORD_BUCKETS, _FIELD_BUCKETS, _LAYOUT_STEPS = 64, 128, 24
 
+# Hashed words are the noisiest features. At this scale they count only once many labels speak for them.
+_WORD_SCALE = 0.35
+
 WIDTHS = {"content": _KIND_COUNT**2 + _WORD_BUCKETS + 3, "metadata": _FIELD_BUCKETS + 3 * _LAYOUT_STEPS}
 
 
@@ -75,7 +78,7 @@ def _content(texts: pa.Array, words: pa.ListArray) -> np.ndarray:
     stutters = np.bincount(rows[1:][np.diff(keyed) == 0], minlength=count)
     word_counts = np.maximum(np.bincount(rows, minlength=count), 1)
     repetition = np.column_stack([repeats, most_repeats, stutters]) / word_counts[:, None]
-    return np.column_stack([np.sqrt(kind_shares), np.sqrt(word_shares), repetition])
+    return np.column_stack([np.sqrt(kind_shares), _WORD_SCALE * np.sqrt(word_shares), repetition])
 
 
 def _metadata(texts: pa.Array, words: pa.ListArray, fields: pa.Array) -> np.ndarray:

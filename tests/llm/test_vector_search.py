@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from editscreen.llm import exact_search, queries
 from editscreen.llm.exact_search import exact_top_k
