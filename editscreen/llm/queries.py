@@ -93,15 +93,15 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
-    pieces = packing.cut_into_pieces(documents, packing.DocumentTokenizer(_tokenizer_file("word_bpe_49k.json")))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+def checksummed_pieces(documents: DataFrame) -> DataFrame:
+    """Documents as pieces of at most 2,048 token ids, each with the checksum of its ids."""
+    tokenizer = packing.DocumentTokenizer(_tokenizer_file("word_bpe_49k.json"))
+    return packing.cut_into_pieces(documents, tokenizer).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packing layout of all documents."""
-    return packing_layout(read_corpus_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
+    return packing.pack(checksummed_pieces(read_corpus_table(spark, data_dir, "documents")).drop("token_ids"))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,3 +126,17 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         "original.page_id AS refers_to",
     )
+
+
+QUERIES = (
+    target_likeness,
+    approximate_neighbours,
+    quality_scores,
+    exact_neighbours,
+    url_verdicts,
+    language_predictions,
+    token_round_trip,
+    packed_pieces,
+    near_duplicate_components,
+    archive_round_trip,
+)

@@ -52,22 +52,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert_same_rows(last(spark, docs, data_dir).where("piece = 0").select("doc_id"), zip(survivors))
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.target_likeness,
-        queries.approximate_neighbours,
-        queries.quality_scores,
-        queries.token_round_trip,
-        queries.exact_neighbours,
-        queries.packed_pieces,
-        queries.url_verdicts,
-        queries.language_predictions,
-        queries.near_duplicate_components,
-        queries.archive_round_trip,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
