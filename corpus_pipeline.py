@@ -12,8 +12,8 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from editscreen.llm import language, quality, simhash
-from editscreen.llm.queries import packing_layout, read_corpus_table
+from editscreen.llm import language, packing, quality, simhash
+from editscreen.llm.queries import checksummed_pieces, read_corpus_table
 from editscreen.session import build_session
 from editscreen.sources.folders import publish_table
 from editscreen.sources.scratch import materialize
@@ -35,8 +35,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2,048 tokens."""
-    return packing_layout(docs)
+    """Tokenize every document, and give each of its pieces a place in a sequence of 2,048 tokens."""
+    return packing.pack(checksummed_pieces(docs))
 
 
 STAGES = [
@@ -56,12 +56,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    """Run the pipeline and publish the layout of the sequences."""
+    """Run the pipeline and publish one row of token ids per sequence."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--tables", required=True, help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("--output", required=True, help="where the result is published as a new version")
     options = parser.parse_args()
-    publish_table(run(build_session(), options.tables), options.output)
+    publish_table(packing.assemble_sequences(run(build_session(), options.tables)), options.output)
 
 
 if __name__ == "__main__":
