@@ -85,10 +85,13 @@ def _lines(spark: SparkSession, args: Namespace) -> Stream:
         return socket_stream(spark, address.hostname, address.port)
     if args.text:
         return text_stream(spark, args.source, live=not args.once)
-    source = _input_at(spark, args.source, RELAYED_LINES)
+    return _parquet_stream(spark, args, _input_at(spark, args.source, RELAYED_LINES), schemas.LINES, "line_id")
+
+
+def _parquet_stream(spark: SparkSession, args: Namespace, path: str, schema: str, row_id: str) -> Stream:
     if args.once and not args.files_per_batch:
-        return archive_stream(spark, source, schemas.LINES, ["line_id"])
-    return folder_stream(spark, source, schemas.LINES, not args.once, args.files_per_batch)
+        return archive_stream(spark, path, schema, [row_id])
+    return folder_stream(spark, path, schema, not args.once, args.files_per_batch)
 
 
 def _run(spark: SparkSession, args: Namespace) -> Run:
@@ -130,6 +133,14 @@ def _screen(spark: SparkSession, args: Namespace) -> None:
     screen.lines(_lines(spark, args), args.rate, args.seed, args.budget)
 
 
+def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Screen a stream of decoded events with feedback, and report whom the filter blocks and how full it is."""
+    artifacts = Artifacts(spark, args.artifacts)
+    screen = AdaptiveScreen(_run(spark, args), *artifacts.load_release(artifacts.current_release()), args.threshold)
+    screen.events(_parquet_stream(spark, args, args.events, schemas.EDIT_EVENTS, "edit_id"))
+    return screen.health().orderBy("batch_start", ascending=False)
+
+
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the bot share of a sample of stored lines, and how a filter of its bot names does."""
     lines = spark.read.schema(schemas.LINES).parquet(_input_at(spark, args.source, RELAYED_LINES))
@@ -194,6 +205,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     "relay": (_relay, _STREAM_OPTIONS),
     "capture": (_capture, _SAMPLED_STREAM_OPTIONS),
     "screen": (_screen, (*_SAMPLED_STREAM_OPTIONS, "artifacts", "blocklist", "threshold", "mode")),
+    "watch": (_watch, ("events", "once", "files-per-batch", "output", "fresh", "artifacts", "threshold")),
     "report": (_report, ("source", "rate", "seed", "fp-rate")),
     "train": (_train, (*_TRAINING_OPTIONS, "early-stopping")),
     "seed": (_seed, (*_TRAINING_OPTIONS, "fp-rate", "capacity", "first-id")),

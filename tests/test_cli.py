@@ -33,6 +33,10 @@ def test_relay_capture_seed_and_screen_work_together(spark, command, small_table
     published = read_csv(spark, run.path("scored_csv"), schemas.SCORED_CSV)
     assert published.count() == run.total("flagged") + run.total("passed")
 
+    events = f"--events {small_tables}/edit_events.parquet --once --files-per-batch 1"
+    newest = command(f"watch {events} --artifacts {tmp_path}/kit --output {tmp_path}/watch").first()
+    assert newest.set_bits == Run(spark, f"{tmp_path}/watch").progress.gauges["set_bits"] > 0
+
 
 def test_a_resumed_bootstrap_repeats_nothing_and_its_capture_can_be_trained_on(spark, command, small_tables, tmp_path):
     sources = f"--feed {small_tables}/feed_lines.parquet --source {small_tables}/edit_lines.parquet"
@@ -49,6 +53,8 @@ def test_a_backfill_can_be_trained_on(command, small_tables, tmp_path):
     command(f"backfill --feed {small_tables}/feed_lines.parquet --output {tmp_path}/capture")
     curves = command(f"train --capture {tmp_path}/capture --artifacts {tmp_path}/kit --trees 3 --early-stopping")
     assert curves.count() == 3
+    report = command(f"promote --files {tmp_path}/capture/v000001 --artifacts {tmp_path}/kit --trees 1").collect()
+    assert sorted((row.model, row.rejected_records) for row in report) == [("candidate", 0), ("deployed", 0)]
 
 
 def test_salvage_publishes_good_and_rejected_records(spark, command, tmp_path):
