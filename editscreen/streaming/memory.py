@@ -18,8 +18,8 @@ from editscreen.streaming.runs import Run
 from editscreen.streaming.state import StateTable
 from editscreen.streaming.steps import Step
 
-# The titles of up to so many edits are looked up by key. More would touch most pages of the state anyway.
-LOOKUP_EDITS = 5_000
+# The titles of up to so many edits are looked up by key. For more, the list of keys costs more than it saves.
+LOOKUP_EDITS = 1_000
 
 _HASH_TABLE_ROW_BYTES = 64
 _MICROS = 1_000_000

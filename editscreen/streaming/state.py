@@ -16,7 +16,7 @@ MERGE_AT = 8
 
 _ROWS_PER_SHARD = 2_000_000
 _ROWS_PER_PAGE = 256
-_KEYS_PER_LIST = 100
+_KEYS_PER_LIST = 10
 _PIECE_NAME = re.compile(r"steps_(-?\d+)_(-?\d+)_in_(\d+)")
 
 
@@ -53,7 +53,7 @@ class StateTable:
             return self._read(map(self._path, pieces)) if pieces else None
         shards = {f"{self._path(piece)}/shard={key // self._width(piece)}" for piece in pieces for key in keys}
         present = [path for path in sorted(shards) if folders.exists(self._spark, path)]
-        # Parquet turns a list into a chain of comparisons, which must not get too deep.
+        # Spark hands Parquet the single values of short lists only, and of longer ones just their range.
         lists = (", ".join(f"{key}L" for key in some) for some in batched(keys, _KEYS_PER_LIST))
         wanted = " OR ".join(f"{self._key} IN ({listed})" for listed in lists)
         return self._read(present).where(wanted) if present else None
