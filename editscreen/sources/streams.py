@@ -30,8 +30,8 @@ class Stream:
 
     A ``live`` stream is read in 5-second batches until its job stops; any other is read to its present end.
     ``per_batch`` holds the steps that cannot be part of the streaming plan, as they need the batch number.
-    A job that depends on order works through each micro-batch in at least ``min_steps`` ranges of ``order``,
-    which by default is the rows' id.
+    ``order`` is the order in which a stored table is meant to be read. A job that depends on order works through
+    each micro-batch in at least ``min_steps`` steps.
     """
 
     rows: DataFrame

@@ -39,8 +39,8 @@ def capture_lines(
     def to_edits(rows: DataFrame) -> DataFrame:
         return decode_lines(rows, **sample).select(*arrival, *CAPTURED_FIELDS)
 
-    edits = watching_arrivals(lines, budget).transform(to_edits)
-    run_in_order(edits, run, ["line_id"], TimedEditStep(run, TitleMemory(run, ["line_id"]), write, budget))
+    edits, order = watching_arrivals(lines, budget).transform(to_edits), lines.order or ["line_id"]
+    run_in_order(edits, run, order, TimedEditStep(run, TitleMemory(run, ["line_id"]), write, budget))
     if total := run.total("total_edits"):
         bots = 100 * run.total("bot_edits") / total
         log.info("captured %d edits: %.2f%% by bots and %.2f%% by humans", total, bots, 100 - bots)

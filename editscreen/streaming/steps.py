@@ -65,8 +65,11 @@ class Step:
     @classmethod
     def of(cls, number: int, edits: DataFrame, order: Sequence[str], keep: Keep) -> Step:
         """Measure some edits in one pass. The last column of ``order`` is their id."""
-        key = f"array({', '.join(numeric_order(edits, order))})"
-        ends = [F.expr(f"{end}({of})") for of in (key, order[-1]) for end in ("min", "max")]
+        key = ", ".join(numeric_order(edits, order))
+        # An aggregate over arrays leaves generated code, so a plain id is only wrapped afterwards.
+        of_key = "array({end}({key}))" if len(order) == 1 else "{end}(array({key}))"
+        ends = [F.expr(of_key.format(end=end, key=key)) for end in ("min", "max")]
+        ends += [F.min(order[-1]), F.max(order[-1])]
         first, last, lowest_id, highest_id, *counted = edits.agg(*ends, *counts(CLASS_CASES)).collect()[0]
         keys = (first and tuple(first), last and tuple(last))
         return cls(number, edits, keep, dict(zip(CLASS_CASES, counted)), *keys, lowest_id, highest_id)
@@ -105,7 +108,6 @@ def run_in_order(edits: Stream, run: Run, order: Sequence[str], process: Callabl
     A micro-batch is one step, unless it is a backlog; that is cut into ranges of the order, whatever files its
     rows came from. A micro-batch that reaches back before a finished step raises before anything is written.
     """
-    order = edits.order or order
 
     def on_batch(number: int, rows: DataFrame) -> None:
         with ExitStack() as held:
