@@ -5,8 +5,8 @@ they have one vocabulary, one order and one smoothing, and the background's coun
 A document is scored by how much more loss per token it has under the target model, so lower is more like the target.
 
 The counts grow with the corpus and never leave the cluster. Documents are grouped into blocks. Each block counts
-its distinct n-grams, a shuffle by n-gram adds up the totals, and a second one returns them to the blocks. However
-frequent an n-gram is, it has just one row per block.
+its distinct n-grams, a shuffle by n-gram adds up the totals, and a second one returns to each block those that
+exceed its own counts. However frequent an n-gram is, it has just one row per block.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ from editscreen.sources.scratch import materialize
 
 _START, _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
 _LONGEST_WORD_BYTES = 64
+_MODELS = ("target", "background")
 
 # The key under which the number of predicted tokens is totalled like any n-gram.
 _ALL_TOKENS = -1
@@ -91,14 +93,20 @@ def cross_entropy_difference(
 
     count_schema = "block BIGINT, ngram BIGINT, target BIGINT, background BIGINT"
     counts = map_batches(encoded.drop("doc_id"), partial(_count_blocks, settings), count_schema)
-    same_ngram = Window.partitionBy("ngram")
-    totals = counts.withColumns({model: F.sum(model).over(same_ngram) for model in ("target", "background")})
+    summed = (F.sum(model).over(Window.partitionBy("ngram")).alias(f"total_{model}") for model in _MODELS)
+    totals = (
+        counts.select("*", *summed)
+        .where("total_background > background")
+        .selectExpr("block", "ngram", *(f"total_{model} AS {model}" for model in _MODELS))
+        # In this order, neighbouring rows are alike and the shuffle compresses better.
+        .sortWithinPartitions("block", "ngram")
+    )
     score_schema = "in_target BOOLEAN, n_tokens BIGINT, target_entropy DOUBLE, background_entropy DOUBLE"
+    outcomes = len(vocabulary) + len((_END, _UNKNOWN))
 
     def score(block: pa.Table, its_totals: pa.Table) -> pa.Table:
         return _score_block(block, its_totals, outcomes, settings)
 
-    outcomes = len(vocabulary) + len((_END, _UNKNOWN))
     return (
         encoded.groupBy("block")
         .cogroup(totals.groupBy("block"))
@@ -156,6 +164,20 @@ def _encode(texts: DataFrame, vocabulary: pa.Array, settings: NgramSettings) ->
     return map_batches(texts, encode, f"{declared(texts, 'doc_id')}, in_target BOOLEAN, block BIGINT, tokens BINARY")
 
 
+class _Counts(NamedTuple):
+    """Some distinct n-grams, and how often each occurs in the target and in the background."""
+
+    ngram: np.ndarray
+    target: np.ndarray
+    background: np.ndarray
+
+    def updated(self, totals: pa.Table) -> _Counts:
+        """These counts, replaced by those of ``totals`` where it has the n-gram."""
+        row = pc.index_in(self.ngram, totals["ngram"].combine_chunks())
+        merged = (pc.coalesce(totals[model].take(row), getattr(self, model)).to_numpy() for model in _MODELS)
+        return _Counts(self.ngram, *merged)
+
+
 class _Block:
     """The tokens of some encoded documents, end to end."""
 
@@ -168,52 +190,53 @@ class _Block:
     def per_token(self, per_document: np.ndarray) -> np.ndarray:
         return np.repeat(per_document, self.lengths)
 
-    def ngrams(self) -> Iterator[np.ndarray]:
-        """For each order from 1 up, the key of the n-gram that ends at each token; 0 if it would start too early."""
-        keys = self._tokens.astype(np.int64)
-        yield keys
-        for context in range(1, self._settings.order):
+    def size(self) -> _Counts:
+        """The number of predicted tokens, which are all but the start marks."""
+        predicted = self.lengths - 1
+        return _Counts(np.array([_ALL_TOKENS]), predicted[self.in_target].sum()[None], predicted.sum()[None])
+
+    def orders(self) -> Iterator[tuple[_Counts, np.ndarray]]:
+        """For each order from 1 up, the counts of its n-grams, and which of them ends at each token.
+
+        An n-gram that would start before its document has the key 0.
+        """
+        keys = np.zeros(len(self._tokens), np.int64)
+        for context in range(self._settings.order):
             keys = np.roll(keys, 1) * self._settings.radix + self._tokens
             keys[ranges(self.starts, np.minimum(self.lengths, context))] = 0
-            yield keys
+            entry, distinct = pd.factorize(keys)
+            in_target = np.bincount(entry[self.per_token(self.in_target)], minlength=len(distinct))
+            yield _Counts(distinct, in_target, np.bincount(entry)), entry
 
 
 def _count_blocks(settings: NgramSettings, batches: Batches) -> Batches:
     for batch in batches:
         for number in pc.unique(batch["block"]):
             block = _Block(batch.filter(pc.equal(batch["block"], number)), settings)
-            predicted = block.lengths - 1
-            tallies = [([_ALL_TOKENS], [predicted[block.in_target].sum()], [predicted.sum()])]
-            for keys in block.ngrams():
-                ngram, distinct = pd.factorize(keys)
-                in_target = np.bincount(ngram[block.per_token(block.in_target)], minlength=len(distinct))
-                tallies.append((distinct, in_target, np.bincount(ngram)))
-            columns = [np.concatenate(parts) for parts in zip(*tallies)]
-            counts = pa.record_batch(columns, ["ngram", "target", "background"]).sort_by("ngram")
-            yield counts.add_column(0, "block", pa.repeat(number, len(counts)))
+            columns = map(np.concatenate, zip(block.size(), *(counts for counts, _ in block.orders())))
+            counted = pa.record_batch(list(columns), _Counts._fields).sort_by("ngram")
+            yield counted.add_column(0, "block", pa.repeat(number, len(counted)))
 
 
 def _score_block(documents: pa.Table, totals: pa.Table, outcomes: int, settings: NgramSettings) -> pa.Table:
-    """Each document's mean loss under both models, from the corpus-wide totals of the block's n-grams."""
+    """Each document's mean loss under both models. An n-gram without a row in ``totals`` occurs only here."""
     block = _Block(pa.concat_batches(documents.to_batches()), settings)
-    known, first = np.unique(totals["ngram"].to_numpy(), return_index=True)
-    directory, predicted = pd.Index(known), block.lengths - 1
-    orders = []
-    for keys in block.ngrams():
-        entry = directory.get_indexer(keys)
-        in_document = pd.factorize(block.per_token(np.arange(len(documents)) * len(known)) + entry)[0]
-        orders.append((keys != 0, entry.astype(np.int32), np.bincount(in_document).astype(np.int32)[in_document]))
-
-    counts = {model: totals[model].to_numpy()[first] for model in ("target", "background")}
-    sizes = {model: counts[model][directory.get_loc(_ALL_TOKENS)] for model in counts}
+    size, predicted, orders = block.size().updated(totals), block.lengths - 1, []
+    for counts, entry in block.orders():
+        in_document = pd.factorize(block.per_token(np.arange(len(documents)) * len(counts.ngram)) + entry)[0]
+        own = np.bincount(in_document).astype(np.int32)[in_document]
+        orders.append((counts.updated(totals), entry.astype(np.int32), own))
+
     result = documents.select(["doc_id", "in_target"]).append_column("n_tokens", [predicted])
-    for model, counted in (("target", block.in_target), ("background", np.ones(len(documents), bool))):
-        scale, is_counted = sizes["target"] / max(sizes[model], 1), block.per_token(counted)
-        context = block.per_token(scale * (sizes[model] - counted * predicted))
+    for model, counted in zip(_MODELS, (block.in_target, np.ones(len(documents), bool))):
+        tokens = getattr(size, model)[0]
+        scale, is_counted = size.target[0] / max(tokens, 1), block.per_token(counted)
+        context = block.per_token(scale * (tokens - counted * predicted))
         probability, strength = 1 / outcomes, outcomes
-        for exists, entry, own in orders:
-            seen = scale * (counts[model][entry] - own * is_counted)
-            probability = np.where(exists, (seen + strength * probability) / (context + strength), probability)
+        for counts, entry, own in orders:
+            seen = scale * (getattr(counts, model)[entry] - own * is_counted)
+            refined = (seen + strength * probability) / (context + strength)
+            probability = np.where(counts.ngram[entry] != 0, refined, probability)
             context, strength = np.roll(seen, 1), settings.prior_strength
         probability[block.starts] = 1
         entropy = -np.add.reduceat(np.log2(probability), block.starts) / predicted
