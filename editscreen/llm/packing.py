@@ -7,8 +7,9 @@ bounded by the capacity of a sequence.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Mapping
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import accumulate, batched
 from pathlib import Path
 
@@ -46,18 +47,16 @@ class DocumentTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        return self._memo.encode(texts) if self._by_words else self._encode_each(texts.to_pylist())
-
-    def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        encoded = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(texts, 1024))
-        return pa.array([encoding.ids for encodings in encoded for encoding in encodings], ID_LISTS)
+        return self._memo.encode(texts) if self._by_words else _encode_each(self._tokenizer, texts.to_pylist())
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_each)
+        return WordMemo(partial(_encode_each, self._tokenizer))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core. The library's own threads would each keep a cache and compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
@@ -65,6 +64,11 @@ class DocumentTokenizer:
         return tokenizer
 
 
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
+    encoded = (tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(texts, 1024))
+    return pa.array([encoding.ids for encodings in encoded for encoding in encodings], ID_LISTS)
+
+
 def cut_into_pieces(
     documents: DataFrame, tokenizer: DocumentTokenizer, capacity: int = CAPACITY, end_id: int = 0
 ) -> DataFrame:

@@ -22,6 +22,7 @@ from editscreen.llm import (
     url_filter,
     warc,
 )
+from editscreen.llm.tasks import limit_arrow_batches
 from editscreen.llm.url_filter import ALLOW, BLOCK, Rule
 from editscreen.sources.scratch import materialize, temporary_folder
 from editscreen.sources.tables import spread_over_cores, table_path
@@ -36,7 +37,8 @@ URL_RULES = (
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the corpus tables. Those that hold texts are spread so that all cores get some."""
+    """Read one of the corpus tables, and ready the session for it. Texts are spread so that all cores get some."""
+    limit_arrow_batches(spark)
     table = spark.read.parquet(table_path(data_dir, name))
     return spread_over_cores(table) if name in ("documents", "pages") else table
 

@@ -23,9 +23,16 @@ Batches = Iterable[pa.RecordBatch]
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SAMPLE_SEED = 104_729
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python 8 MiB at a time, unless the session says otherwise. For entry points to call."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, once per application.
 
@@ -46,7 +53,14 @@ def ship_library(spark: SparkSession) -> None:
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def releasing(batches: Batches) -> Batches:
+        # A worker serves many tasks, and Arrow would keep for good the most memory that any of them needed.
+        for batch in batches:
+            yield batch
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(lambda batches: function(releasing(batches)), schema)
 
 
 def column_function(spark: SparkSession, function: Callable[..., pa.Array], result: str) -> Callable[..., Column]:

@@ -16,6 +16,8 @@ from editscreen.llm.tasks import binary_column, raw_bytes
 TOKEN_ID = np.dtype("<u4")
 ID_LISTS = pa.list_(pa.int32())
 
+_NO_IDS = pa.array([], ID_LISTS)
+
 # The first bytes of all UTF-8 characters that are certainly not white space.
 _STARTS_VISIBLE = np.arange(256) > 0x20
 _STARTS_VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
@@ -47,29 +49,29 @@ def encode_parts(parts: pa.ListArray, encode_distinct: Callable[[pa.Array], pa.L
 
 
 class WordMemo:
-    """Tokenizes texts word by word and remembers the ids of the ``capacity`` most recently used words.
+    """Tokenizes texts word by word, and remembers the ids of the last ``capacity`` words that were new to it.
 
     This is exact for any tokenizer that starts a new token at the white space before a word.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], capacity: int = 750_000) -> None:
+    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], capacity: int = 1_000_000) -> None:
         self._encode_words, self._capacity = encode_words, capacity
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], ID_LISTS)
+        self._known = pa.table({"word": pa.array([], pa.large_binary()), "ids": _NO_IDS})
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         return encode_parts(split_words(texts), self._recall_or_encode)
 
-    def _recall_or_encode(self, words: pa.Array, at_once: int = 32_768) -> pa.ListArray:
-        asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+    def _recall_or_encode(self, words: pa.Array, at_once: int = 16_384) -> pa.ListArray:
+        asked_as = pc.index_in(self._known["word"], words)
+        recalled = asked_as.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), recalled)
+        new = words.take(missing)
         spelled = new.cast(pa.large_string())
         new_ids = [self._encode_words(spelled[at : at + at_once].to_pylist()) for at in range(0, len(new), at_once)]
+        ids = pa.concat_arrays([*self._known["ids"].filter(asked_as.is_valid()).chunks, *new_ids, _NO_IDS])
 
-        ids = pa.concat_arrays([self._ids, *new_ids])
-        kept = np.concatenate([places, np.flatnonzero(asked_as < 0)])[: self._capacity]
-        self._words, self._ids = pa.concat_arrays([self._words, new]).take(kept), ids.take(kept)
-        return ids.take(places)
+        # Appending and slicing a table copy nothing, so the memo is never in memory twice.
+        known = pa.concat_tables([self._known, pa.table({"word": new, "ids": pa.chunked_array(new_ids, ID_LISTS)})])
+        self._known = known.slice(max(0, len(known) - self._capacity))
+        return ids.take(np.argsort(np.concatenate([recalled, missing])))
