@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editscreen.llm.quality_views import FEATURE, VIEWS, WIDTHS, describe, field_buckets
@@ -38,6 +38,7 @@ from editscreen.sources.scratch import materialize
 _SLICE_BYTES = 2**20
 _HELD_OUT_EVERY = 4
 _SCORES = ["content_score", "metadata_score", "score"]
+_DESCRIPTION = "text_hash BIGINT, content BINARY, metadata BINARY"
 
 # The strength of the ridge penalty of each view's classifier, and of the fits on held-out documents.
 _PENALTIES = {"content": 0.02, "metadata": 1.0}
@@ -202,7 +203,7 @@ def _described(documents: DataFrame, fields: tuple[str, ...]) -> DataFrame:
             yield result
 
     inputs = [F.xxhash64("text").alias("text_hash"), text_or_empty(), field_buckets(documents, fields).alias("fields")]
-    schema = f"{declared(documents, 'doc_id')}, text_hash BIGINT, content BINARY, metadata BINARY"
+    schema = f"{declared(documents, 'doc_id')}, {_DESCRIPTION}"
     return materialize(map_batches(documents.select("doc_id", *inputs), describe_batches, schema))
 
 
@@ -226,7 +227,10 @@ def _surest(
     quotas: Mapping[bool, int],
     min_confidence: float,
 ) -> pa.Table:
-    """For each ``pupil`` view and class, the texts new to it that the other view is surest of, in the whole table."""
+    """For each ``pupil`` view and class, texts that are new to it and that the other view is surest of.
+
+    All texts are dealt by their hash into as many pools as the class has picks, and each pool yields its surest.
+    """
 
     def pick(batches: Batches) -> Batches:
         for batch in batches:
@@ -236,23 +240,18 @@ def _surest(
                 for good, quota in quotas.items():
                     sureness = log_odds if good else -log_odds
                     rows = np.flatnonzero(is_new & (_sigmoid(sureness) >= min_confidence))
-                    rows = rows[np.lexsort((hashes[rows], -sureness[rows]))]
-                    rows = rows[np.sort(np.unique(hashes[rows], return_index=True)[1])[:quota]]
-                    verdict = [pa.repeat(pupil, len(rows)), pa.repeat(good, len(rows)), sureness[rows]]
-                    names = ["pupil", "good", "sureness", *batch.column_names]
-                    yield pa.record_batch([*verdict, *batch.take(rows).columns], names)
-
-    schema = "pupil STRING, good BOOLEAN, sureness DOUBLE, text_hash BIGINT, content BINARY, metadata BINARY"
-    surest_first = Window.partitionBy("pupil", "good").orderBy(F.desc("sureness"), "text_hash")
-    same_text = Window.partitionBy("pupil", "text_hash").orderBy(F.desc("sureness"), "metadata")
+                    rows = rows[np.lexsort((hashes[rows], sureness[rows]))[::-1]]
+                    pools, firsts = np.unique(hashes[rows] % quota, return_index=True)
+                    place = [pa.repeat(pupil, len(pools)), pa.repeat(good, len(pools)), pools, sureness[rows[firsts]]]
+                    names = ["pupil", "good", "pool", "sureness", *batch.column_names]
+                    yield pa.record_batch([*place, *batch.take(rows[firsts]).columns], names)
+
+    schema = f"pupil STRING, good BOOLEAN, pool BIGINT, sureness DOUBLE, {_DESCRIPTION}"
     return (
         map_batches(unlabelled.select("text_hash", *VIEWS), pick, schema)
-        .withColumn("copy", F.row_number().over(same_text))
-        .where("copy = 1")
-        .withColumn("place", F.row_number().over(surest_first))
-        .where(F.col("place") <= max(quotas.values()))
-        .where(F.col("place") <= F.when(F.col("good"), quotas[True]).otherwise(quotas[False]))
-        .select("pupil", "text_hash", "good", *VIEWS)
+        .groupBy("pupil", "good", "pool")
+        .agg(F.max(F.struct("sureness", "text_hash", *VIEWS)).alias("surest"))
+        .select("pupil", "surest.text_hash", "good", *(f"surest.{view}" for view in VIEWS))
         .toArrow()
         .sort_by("text_hash")
     )
