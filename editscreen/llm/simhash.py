@@ -34,6 +34,7 @@ _HASH_SEED = 42
 _SLICE_BYTES = 4 * 2**20
 _PAIRS_AT_ONCE = 2**19
 _BROADCAST_ROW_BYTES = 64
+_FEWEST_PER_TASK, _MOST_PER_TASK = 5_000, 250_000
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> bytes:
@@ -117,7 +118,7 @@ def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
 
 def _with_family(prints: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
     """Add ``family``, the smallest fingerprint that links lead to, and store the result."""
-    roots = component_roots(verified_links(prints.select("fingerprint").distinct(), max_distance, tile_size))
+    roots = component_roots(verified_links(prints.select("fingerprint"), max_distance, tile_size))
     rooted = spread_join(prints, roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "serial")
     return materialize(rooted.withColumn("family", F.coalesce("root", "fingerprint")).drop("root"))
 
@@ -136,7 +137,11 @@ def verified_links(fingerprints: DataFrame, max_distance: int, tile_size: int =
             rows, keys = golay.fuzzy_keys(batch["fingerprint"].to_numpy(), max_distance)
             yield pa.record_batch({"key": keys, "fingerprint": batch["fingerprint"].take(rows)})
 
-    keyed = materialize(map_batches(fingerprints, add_keys, "key BIGINT, fingerprint BIGINT"))
+    # Each fingerprint becomes many rows, which Spark cannot foresee when it sizes the tasks.
+    count, cores = fingerprints.count(), fingerprints.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1 + count // _MOST_PER_TASK, min(cores, count // _FEWEST_PER_TASK))
+    spread = fingerprints.repartition(tasks, "fingerprint").distinct()
+    keyed = materialize(map_batches(spread, add_keys, "key BIGINT, fingerprint BIGINT"))
     shared = keyed.groupBy("key").count().where("count > 1").selectExpr("key", f"ceil(count / {tile_size}) AS tiles")
     cells = (
         spread_join(keyed, shared, "key", "fingerprint")
