@@ -44,11 +44,15 @@ def range_count(rows: DataFrame) -> int:
     return min(4 * shuffle_partitions(rows.sparkSession), MAX_RANGES)
 
 
+def drawn_keys(keys: DataFrame, rate: float) -> DataFrame:
+    """About that share of some unique keys. Whatever is drawn at one rate is also drawn at every higher one."""
+    return keys.where(in_sample(*keys.columns, rate=min(1.0, rate), seed=_SAMPLE_SEED))
+
+
 def sorted_sample(keys: DataFrame, row_count: int, ranges: int) -> list[Key]:
     """A sorted sample of unique numeric keys, large enough to cut them into ``ranges`` ranges."""
     size = SAMPLE_ROWS_PER_RANGE * min(ranges, MAX_RANGES)
-    drawn = in_sample(*keys.columns, rate=min(1.0, size / max(row_count, 1)), seed=_SAMPLE_SEED)
-    return sorted(map(tuple, keys.where(drawn).collect()))
+    return sorted(map(tuple, drawn_keys(keys, size / max(row_count, 1)).collect()))
 
 
 def _array_literal(values: Sequence[object], element_type: str) -> str:

@@ -15,7 +15,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from editscreen.operators.ordering import Cuts, range_count, sorted_sample
+from editscreen.operators.ordering import SAMPLE_ROWS_PER_RANGE, Cuts, drawn_keys, range_count, sorted_sample
 from editscreen.session import fits_broadcast, min_slice_rows
 
 LOWEST_ID = -(2**63)
@@ -36,13 +36,24 @@ class HotKeys:
     def find(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
     ) -> HotKeys | None:
-        """Look for hot keys; ``None`` if there are none. ``order`` is numeric and identifies a row."""
-        row_count = rows.count() if row_count is None else row_count
-        slices = min(range_count(rows), row_count // min_slice_rows(rows.sparkSession))
-        if slices < 2:
-            return None
+        """Look for hot keys in one pass; ``None`` if there are none. ``order`` is numeric and identifies a row."""
         key_hash = f"xxhash64({', '.join(keys)})"
         hashed = rows.selectExpr(f"{key_hash} AS _key_hash", *order)
+        if row_count is not None:
+            return cls._sampled(key_hash, hashed, row_count)
+        # No table needs a denser sample than this one, so it stands in for the rows in both the count and the draw.
+        rate = min(1.0, SAMPLE_ROWS_PER_RANGE / min_slice_rows(rows.sparkSession))
+        densest = drawn_keys(hashed, rate).persist()
+        try:
+            return cls._sampled(key_hash, densest, round(densest.count() / rate))
+        finally:
+            densest.unpersist()
+
+    @classmethod
+    def _sampled(cls, key_hash: str, hashed: DataFrame, row_count: int) -> HotKeys | None:
+        slices = min(range_count(hashed), row_count // min_slice_rows(hashed.sparkSession))
+        if slices < 2:
+            return None
         sample = sorted_sample(hashed, row_count, slices)
         stride = math.ceil(len(sample) / slices)
         cuts = [cut for _, of_key in groupby(sample, itemgetter(0)) for cut in list(of_key)[stride::stride]]

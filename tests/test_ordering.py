@@ -95,6 +95,18 @@ def test_only_hot_keys_are_sliced_and_no_slice_is_large(skewed_edits):
     assert max(row["count"] for row in sizes) < 60_000 / 16
 
 
+def test_finding_hot_keys_reads_every_row_once(spark, skewed_edits):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    assert HotKeys.find(skewed_edits.mapInArrow(counting, skewed_edits.schema), ["title"], ["edit_id"])
+    assert rows_read.value == 60_000
+
+
 def test_slicing_changes_no_interval(spark, skewed_edits):
     earlier = [("Hot", 7.0, 2), ("Hot", 9.0, 1), (None, 7.0, 0)]
     memory = spark.createDataFrame(earlier, f"{schemas.TITLE_STATE}, step BIGINT")
