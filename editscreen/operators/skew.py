@@ -7,7 +7,8 @@ the plain path, and the table is still shuffled just once.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editscreen.operators.ordering import SAMPLE_ROWS_PER_RANGE, Cuts, drawn_keys, range_count, sorted_sample
-from editscreen.session import fits_broadcast, min_slice_rows
+from editscreen.session import fits_broadcast, min_slice_rows, shuffle_partitions
 
 LOWEST_ID = -(2**63)
 HIGHEST_ID = 2**63 - 1
@@ -109,15 +110,56 @@ def last_row(order: Sequence[str], values: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(f'max_by({value}, {latest}) AS {value}' for value in values)})")
 
 
+@dataclass(frozen=True)
+class _JoinSide:
+    """The large side of a join, with the columns to join ``on``: its key and, if any key is hot, a slice."""
+
+    rows: DataFrame
+    on: list[str]
+    hot: HotKeys | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, row_id: str) -> _JoinSide:
+        # Rows are sampled by position, so that each copy of a row counts. They are dealt by id and partition,
+        # which unlike a position stay the same when a task runs again. Both draws are uniform, so the cuts carry over.
+        by_position = rows.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id()))
+        hot = HotKeys.find(by_position, [key], ["_draw"])
+        if hot is None:
+            return cls(rows, [key], hot)
+        dealt = rows.withColumn("_draw", F.xxhash64(row_id, F.spark_partition_id()))
+        return cls(hot.with_slice(dealt, ["_draw"]).drop("_draw"), [key, "_slice"], hot)
+
+    def join(self, table: DataFrame, how: str) -> DataFrame:
+        if self.hot:
+            ends = table.withColumns({"_lowest": F.lit(LOWEST_ID), "_highest": F.lit(HIGHEST_ID)})
+            ends = self.hot.with_slice(self.hot.with_slice(ends, ["_lowest"], "_first"), ["_highest"], "_last")
+            table = ends.select(*table.columns, F.explode(F.sequence("_first", "_last")).alias("_slice"))
+        return self.rows.join(table, self.on, how).drop("_slice")
+
+
 def spread_join(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
-    """Left-join a table of any size with one row per key, repeating its hot keys once per slice."""
-    hot = HotKeys.find(rows, [key], [row_id])
-    if hot is None:
-        return rows.join(table, key, "left")
-    ends = table.withColumns({"_lowest": F.lit(LOWEST_ID), "_highest": F.lit(HIGHEST_ID)})
-    ends = hot.with_slice(hot.with_slice(ends, ["_lowest"], "_first"), ["_highest"], "_last")
-    repeated = ends.select(*table.columns, F.explode(F.sequence("_first", "_last")).alias("_slice"))
-    return hot.with_slice(rows, [row_id]).join(repeated, [key, "_slice"], "left").drop("_slice")
+    """Left-join a table of any size with one row per key, repeating its hot keys once per slice.
+
+    ``row_id`` may repeat or be null: rows that share it stay together only if they share an input partition too.
+    """
+    return _JoinSide.of(rows, key, row_id).join(table, "left")
+
+
+@contextmanager
+def repeated_joins(rows: DataFrame, key: str, row_id: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For loops: a function that inner-joins the stored ``rows`` with any table that has one row per key.
+
+    The rows are sliced as in ``spread_join``, shuffled once and kept by the executors while the block lasts, so
+    each join moves only the other table. What a lost executor held is rebuilt from the stored rows.
+    """
+    side = _JoinSide.of(rows, key, row_id)
+    placed = side.rows.repartition(shuffle_partitions(rows.sparkSession), *side.on).sortWithinPartitions(*side.on)
+    try:
+        # Spark relies on the layout of a cached table only once that is filled.
+        placed.persist().count()
+        yield lambda table: _JoinSide(placed, side.on, side.hot).join(table, "inner")
+    finally:
+        placed.unpersist()
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from editscreen import schemas
 from editscreen.operators.intervals import with_time_interval
 from editscreen.operators.ordering import Cuts, Ranking, with_running_totals
-from editscreen.operators.skew import HotKeys, lookup
+from editscreen.operators.skew import HotKeys, lookup, repeated_joins, spread_join
 from editscreen.operators.splits import with_chronological_split, with_stratified_split
 from editscreen.plans import features
 from editscreen.session import MIN_SLICE_ROWS
 from tests import invented
-from tests.support import assert_same_rows, settings, table_rows
+from tests.support import assert_same_rows, plan_of, settings, table_rows
 
 
 @pytest.mark.parametrize("cut_count", [0, 1, 2, 3, 8, 5000])
@@ -123,6 +123,23 @@ def test_a_lookup_equals_a_left_join(spark, skewed_edits, either_scale):
     assert_same_rows(lookup(skewed_edits, table, "title", "edit_id"), expected)
 
 
+def test_copies_of_one_row_are_joined_in_several_tasks(spark, large_scale_plans):
+    rows = spark.range(0, 30_000, 1, 30).selectExpr("if(id % 3 = 0, 0, id) AS key", "if(id % 3 = 0, NULL, id) AS id")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = spread_join(rows, spark.range(2).selectExpr("id AS key", "true AS found"), "key", "id")
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found")).collect()
+    _, sizes, matches = zip(*tasks)
+    assert (sum(sizes), sum(matches)) == (30_000, 10_001) and max(sizes) < 30_000 / 4
+
+
+def test_repeated_joins_move_only_the_other_table(spark, skewed_edits, large_scale_plans):
+    table = spark.createDataFrame([("Hot", 1), ("17", 2), ("absent", 3)], "title STRING, value BIGINT")
+    with repeated_joins(skewed_edits, "title", "edit_id") as join:
+        above_the_rows = plan_of(join(table)).split("InMemoryTableScan")[0]
+        assert "Join" in above_the_rows and "Exchange" not in above_the_rows
+        assert_same_rows(join(table), skewed_edits.join(table, "title").collect())
+
+
 def test_merging_the_same_edits_again_changes_no_timestamp(spark, odd_tables, tmp_path):
     once, twice = (features.upsert_title_state(spark, odd_tables, str(tmp_path)) for _ in range(2))
     assert_same_rows(twice, once.replace("inserted", "updated", "action").collect())
