@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editscreen.operators.skew import lookup
+from editscreen.operators.skew import lookup, repeated_joins
 from editscreen.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -125,24 +125,24 @@ def propagate(links: DataFrame, seeds: DataFrame, settings: TrustSettings = Trus
     """Each reached host's share of all ``trust`` and of all ``distrust``, over a stored table of distinct links.
 
     Round n holds what arrives over paths of n links, and the PageRank is the sum of the rounds. Normalising that
-    sum is the same as sending what reaches a dead end back to the seeds. Each round is stored, joined by
-    broadcast if it is small enough, and otherwise by a shuffle that splits the links of hubs.
+    sum is the same as sending what reaches a dead end back to the seeds. The links are dealt to the executors
+    once, with those of hubs split. A round moves only scores, and is stored.
     """
-    channels = _channels(links, settings.damping)
     named = seeds.where("host != ''").groupBy(_ascii_lower(F.col("host")).alias("host"))
     starts = (F.max(F.col("verdict").eqNullSafe(verdict).cast("double")) for verdict in (ALLOW, BLOCK))
     arriving = named.agg(*(start.alias(score) for start, score in zip(starts, _SCORES)))
     rounds, totals = [], dict.fromkeys(_SCORES, 0.0)
-    while True:
-        rounds.append(materialize(arriving.where("trust > 0 OR distrust > 0")))
-        arrived = rounds[-1].agg(*_sums()).fillna(0.0).first()
-        totals = {score: totals[score] + arrived[score] for score in _SCORES}
-        still_to_come = settings.damping / (1 - settings.damping)
-        if all(arrived[score] * still_to_come <= settings.tolerance * totals[score] for score in _SCORES):
-            break
-        sent = lookup(channels, rounds[-1], "host", "draw").where("trust IS NOT NULL")
-        passed = sent.selectExpr("receiver AS host", *(f"{score} * {score}_passed AS {score}" for score in _SCORES))
-        arriving = passed.groupBy("host").agg(*_sums())
+    still_to_come = settings.damping / (1 - settings.damping)
+    passed = [f"{score} * {score}_passed AS {score}" for score in _SCORES]
+    with repeated_joins(_channels(links, settings.damping), "host", "draw") as with_channels:
+        while True:
+            rounds.append(materialize(arriving.where("trust > 0 OR distrust > 0")))
+            arrived = rounds[-1].agg(*_sums()).fillna(0.0).first()
+            totals = {score: totals[score] + arrived[score] for score in _SCORES}
+            if all(arrived[score] * still_to_come <= settings.tolerance * totals[score] for score in _SCORES):
+                break
+            sent = with_channels(rounds[-1]).selectExpr("receiver AS host", *passed)
+            arriving = sent.groupBy("host").agg(*_sums())
     summed = reduce(DataFrame.union, rounds).groupBy("host").agg(*_sums())
     return summed.withColumns({score: F.col(score) / (totals[score] or 1.0) for score in _SCORES})
 
