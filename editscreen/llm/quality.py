@@ -136,7 +136,7 @@ def co_train(
     """
     fields = tuple(name for name in settings.fields if name in documents.columns)
     verdicts = materialize(labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")))
-    described = lookup(_described(documents, fields), verdicts, "doc_id", "text_hash")
+    described = materialize(lookup(_described(documents, fields), verdicts, "doc_id", "text_hash"))
     labelled = described.where("good IS NOT NULL")
     examples = bounded_sample(labelled, ["doc_id"], settings.max_labelled).select("text_hash", "good", *VIEWS).toArrow()
     is_held_out = examples["text_hash"].to_numpy() % _HELD_OUT_EVERY == 0
