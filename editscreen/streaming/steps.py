@@ -71,7 +71,7 @@ class Step:
         ends = [F.expr(of_key.format(end=end, key=key)) for end in ("min", "max")]
         ends += [F.min(order[-1]), F.max(order[-1])]
         first, last, lowest_id, highest_id, *counted = edits.agg(*ends, *counts(CLASS_CASES)).collect()[0]
-        keys = (first and tuple(first), last and tuple(last))
+        keys = (None, None) if lowest_id is None else (tuple(first), tuple(last))
         return cls(number, edits, keep, dict(zip(CLASS_CASES, counted)), *keys, lowest_id, highest_id)
 
     @property
