@@ -4,9 +4,10 @@ Two word n-gram models are counted, one over the target documents and one over a
 they have one vocabulary, one order and one smoothing, and the background's counts are scaled to the target's size.
 A document is scored by how much more loss per token it has under the target model, so lower is more like the target.
 
-The counts grow with the corpus and never leave the cluster. Documents are grouped into blocks. Each block counts
-its distinct n-grams, a shuffle by n-gram adds up the totals, and a second one returns to each block those that
-exceed its own counts. However frequent an n-gram is, it has just one row per block.
+The vocabulary and the counts grow with the corpus and never leave the cluster. Documents are grouped into blocks,
+and a join gives each block the tokens of its distinct words. Each block then counts its distinct n-grams, a shuffle
+by bucket of n-grams adds up the totals, and a second one returns to each block those that exceed its own counts.
+However frequent a word or an n-gram is, it is sent just once per block.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -21,18 +23,26 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editscreen.llm.tasks import Batches, binary_column, declared, map_batches, ranges, raw_bytes, sliced
+from editscreen.llm.tasks import Batches, declared, local_table, map_batches, ranges, sliced
 from editscreen.llm.texts import text_or_empty
+from editscreen.llm.varints import pack, unpack
 from editscreen.operators.skew import lookup
-from editscreen.sources.scratch import materialize
+from editscreen.session import shuffle_partitions
+from editscreen.sources.scratch import borrowed_folder, materialize
 
 _START, _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
-_LONGEST_WORD_BYTES = 64
 _MODELS = ("target", "background")
 
+# A parcel holds the n-grams that one block has in one bucket, and their counts.
+_PARCELS = "block BIGINT, bucket BIGINT, ngram BINARY, target BINARY, background BINARY"
+_TOKEN_BYTES_PER_BUCKET = 2**20
+
+# Spark's monotonically increasing ids count the rows of a partition in so many low bits.
+_ROW_BITS = 33
+
 # The key under which the number of predicted tokens is totalled like any n-gram.
 _ALL_TOKENS = -1
 
@@ -43,33 +53,21 @@ class NgramSettings:
 
     Attributes:
         order: The n of the longest n-grams.
-        vocabulary_size: The vocabulary is the target's most frequent words. Every other word is the one token
-            "unknown", and is counted and scored as such.
-        min_count: How often the target must use a word for it to enter the vocabulary.
+        min_count: The vocabulary is all words that the target uses at least so often. Every other word is the one
+            token "unknown", and is counted and scored as such.
         prior_strength: An order's estimate is ``(count + strength * lower order) / (context count + strength)``.
             Single tokens have add-one estimates.
         block_bytes: How much text is counted together. It affects memory and shuffle size, but no score.
     """
 
     order: int = 2
-    vocabulary_size: int = 32_000
     min_count: int = 2
     prior_strength: float = 1000.0
     block_bytes: int = 8 * 2**20
 
     def __post_init__(self) -> None:
-        if self.order < 1 or self.radix**self.order >= 2**63:
-            raise ValueError("an n-gram must have at least one token and fit into 63 bits")
-
-    @property
-    def radix(self) -> int:
-        """The base in which an n-gram's tokens are the digits of its key."""
-        return _FIRST_WORD + self.vocabulary_size
-
-    @property
-    def token_type(self) -> np.dtype:
-        """The narrowest type that holds a token."""
-        return np.min_scalar_type(self.radix)
+        if self.order < 1:
+            raise ValueError("an n-gram must have at least one token")
 
 
 def cross_entropy_difference(
@@ -84,28 +82,28 @@ def cross_entropy_difference(
     A null or empty text is just the end mark. Texts count whole. Every row is counted and scored, also if it
     repeats; a null id is never in the target. With an empty target every score is 0. No documents give no rows.
     Other columns are ignored.
+
+    Raises:
+        ValueError: If an n-gram does not fit into 63 bits, which hold pairs of three billion distinct words or
+            triples of two million.
     """
     members = materialize(target_ids.select("doc_id", F.lit(True).alias("in_target")).distinct())
     texts = documents.select("doc_id", text_or_empty(), F.xxhash64("doc_id").alias("draw"))
     texts = lookup(texts, members, "doc_id", "draw").selectExpr("doc_id", "in_target IS NOT NULL AS in_target", "text")
-    vocabulary = shared_vocabulary(texts.where("in_target"), settings)
-    encoded = materialize(_encode(texts, vocabulary, settings))
-
-    count_schema = "block BIGINT, ngram BIGINT, target BIGINT, background BIGINT"
-    counts = map_batches(encoded.drop("doc_id"), partial(_count_blocks, settings), count_schema)
-    summed = (F.sum(model).over(Window.partitionBy("ngram")).alias(f"total_{model}") for model in _MODELS)
-    totals = (
-        counts.select("*", *summed)
-        .where("total_background > background")
-        .selectExpr("block", "ngram", *(f"total_{model} AS {model}" for model in _MODELS))
-        # In this order, neighbouring rows are alike and the shuffle compresses better.
-        .sortWithinPartitions("block", "ngram")
-    )
+    encoded, word_count = _encode(texts, settings)
+    radix = _FIRST_WORD + word_count
+    if radix**settings.order >= 2**63:
+        raise ValueError(f"{settings.order} tokens from a vocabulary of {word_count} words do not fit into 63 bits")
+
+    token_bytes = encoded.selectExpr("coalesce(sum(octet_length(tokens)), 0)").first()[0]
+    buckets = max(shuffle_partitions(documents.sparkSession), token_bytes // _TOKEN_BYTES_PER_BUCKET)
+    counts = map_batches(encoded.drop("doc_id"), partial(_count_blocks, radix, buckets, settings), _PARCELS)
+    totals = counts.groupBy("bucket").applyInArrow(_total_bucket, _PARCELS)
     score_schema = "in_target BOOLEAN, n_tokens BIGINT, target_entropy DOUBLE, background_entropy DOUBLE"
-    outcomes = len(vocabulary) + len((_END, _UNKNOWN))
+    outcomes = word_count + len((_END, _UNKNOWN))
 
     def score(block: pa.Table, its_totals: pa.Table) -> pa.Table:
-        return _score_block(block, its_totals, outcomes, settings)
+        return _score_block(block, _Counts.unpacked(its_totals)[0], radix, outcomes, settings)
 
     return (
         encoded.groupBy("block")
@@ -115,27 +113,19 @@ def cross_entropy_difference(
     )
 
 
-def shared_vocabulary(target: DataFrame, settings: NgramSettings) -> pa.Array:
-    """The most frequent words of all target texts, ties in alphabetical order. None is longer than 64 bytes."""
-
-    def count(batches: Batches) -> Batches:
-        for batch in sliced(batches, "text", settings.block_bytes):
-            yield pa.record_batch(pc.value_counts(_words(batch["text"])[0]).flatten(), ["word", "uses"])
+def shared_vocabulary(words: DataFrame, min_count: int) -> tuple[DataFrame, int]:
+    """Every ``word`` whose ``uses`` add up to ``min_count`` or more, with its ``token``, and how many there are.
 
-    frequent = materialize(
-        map_batches(target.select("text"), count, "word STRING, uses BIGINT")
-        .where(F.octet_length("word") <= _LONGEST_WORD_BYTES)
-        .groupBy("word")
-        .agg(F.sum("uses").alias("uses"))
-        .where(F.col("uses") >= settings.min_count)
-    )
-    # Finding the count of the last word first keeps the long tail out of the final sort.
-    fewest_uses, words = 0, 0
-    for uses, so_frequent in sorted(frequent.groupBy("uses").count().collect(), reverse=True):
-        if words < settings.vocabulary_size:
-            fewest_uses, words = uses, words + so_frequent
-    chosen = frequent.where(F.col("uses") >= fewest_uses).orderBy(F.desc("uses"), "word")
-    return chosen.limit(settings.vocabulary_size).toArrow()["word"].combine_chunks()
+    The tokens have no gaps, and frequent words get the small ones.
+    """
+    frequent = words.where("uses > 0").groupBy("word").agg(F.sum("uses").alias("uses"))
+    ordered = frequent.where(F.col("uses") >= min_count).orderBy(F.desc("uses"), "word")
+    numbered = materialize(ordered.select("word", F.monotonically_increasing_id().alias("id")))
+    numbered = numbered.selectExpr("word", f"id >> {_ROW_BITS} AS part", f"id % {2**_ROW_BITS}L AS place")
+    sizes = dict(sorted(numbered.groupBy("part").count().collect()))
+    firsts = zip(sizes, accumulate(sizes.values(), initial=_FIRST_WORD))
+    placed = numbered.join(F.broadcast(local_table(words.sparkSession, firsts, "part BIGINT, start BIGINT")), "part")
+    return placed.selectExpr("word", "start + place AS token"), sum(sizes.values())
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -145,23 +135,54 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts.values.filter(is_word), pc.list_parent_indices(parts).filter(is_word).to_numpy()
 
 
-def _encode(texts: DataFrame, vocabulary: pa.Array, settings: NgramSettings) -> DataFrame:
-    """Replace each text by its ``tokens`` between a start and an end mark, and number the blocks."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode(batches: Batches) -> Batches:
-        first_block = TaskContext.get().partitionId() << 32
-        for block, batch in enumerate(sliced(batches, "text", settings.block_bytes), first_block):
-            words, row = _words(batch["text"])
-            bounds = np.append(0, np.cumsum(np.bincount(row, minlength=len(batch)) + 2))
-            tokens = np.full(bounds[-1], _END, settings.token_type)
-            tokens[bounds[:-1]] = _START
-            known = pc.add(pc.index_in(words, shared.value), _FIRST_WORD)
-            tokens[np.arange(len(row)) + 2 * row + 1] = known.fill_null(_UNKNOWN).to_numpy()
-            added = {"block": np.full(len(batch), block), "tokens": binary_column(tokens, bounds)}
-            yield pa.record_batch({"doc_id": batch["doc_id"], "in_target": batch["in_target"], **added})
-
-    return map_batches(texts, encode, f"{declared(texts, 'doc_id')}, in_target BOOLEAN, block BIGINT, tokens BINARY")
+def _split_blocks(settings: NgramSettings, batches: Batches) -> Batches:
+    """For each block, rows of its documents in tokens that hold only there, and rows of the words these stand for."""
+    first_block = TaskContext.get().partitionId() << 32
+    for block, batch in enumerate(sliced(batches, "text", settings.block_bytes), first_block):
+        words, row = _words(batch["text"])
+        coded = words.dictionary_encode()
+        entry, distinct = coded.indices.to_numpy(), coded.dictionary
+        bounds = np.append(0, np.cumsum(np.bincount(row, minlength=len(batch)) + 2))
+        tokens = np.full(bounds[-1], _END, np.int32)
+        tokens[bounds[:-1]] = _START
+        tokens[np.arange(len(row)) + 2 * row + 1] = entry + _FIRST_WORD
+        uses = np.bincount(entry[batch["in_target"].to_numpy(zero_copy_only=False)[row]], minlength=len(distinct))
+        both = [
+            pa.table({"doc_id": batch["doc_id"], "in_target": batch["in_target"], "tokens": pack(tokens, bounds)}),
+            pa.table({"word": distinct, "own_token": np.arange(len(distinct)) + _FIRST_WORD, "uses": uses}),
+        ]
+        rows = pa.concat_tables(both, promote_options="default")
+        yield from rows.append_column("block", [np.full(len(rows), block)]).to_batches()
+
+
+def _translate_block(documents: pa.Table, known: pa.Table) -> pa.Table:
+    """A block's documents in the shared tokens. A word without a row in ``known`` is unknown."""
+    own, bounds = unpack(documents["tokens"])
+    shared = np.full(own.max() + 1, _UNKNOWN)
+    shared[[_START, _END]] = _START, _END
+    shared[known["own_token"].to_numpy()] = known["token"].to_numpy()
+    return documents.drop_columns("tokens").append_column("tokens", pack(shared[own], bounds))
+
+
+def _encode(texts: DataFrame, settings: NgramSettings) -> tuple[DataFrame, int]:
+    """The texts as stored ``tokens`` between a start and an end mark, in numbered blocks, and the vocabulary's size."""
+    spark, document = texts.sparkSession, f"{declared(texts, 'doc_id')}, in_target BOOLEAN"
+    schema = f"{document}, tokens BINARY, word STRING, own_token BIGINT, uses BIGINT, block BIGINT"
+    with borrowed_folder(spark) as folder:
+        # Documents and words are stored by one pass, since another might cut the blocks elsewhere.
+        map_batches(texts, partial(_split_blocks, settings), schema).write.parquet(folder, mode="append")
+        documents, words = (
+            spark.read.schema(schema).parquet(folder).where(f"{name} IS NOT NULL") for name in ("tokens", "word")
+        )
+        vocabulary, word_count = shared_vocabulary(words, settings.min_count)
+        known = words.join(vocabulary, "word").select("block", "own_token", "token")
+        encoded = (
+            documents.select("doc_id", "in_target", "block", "tokens")
+            .groupBy("block")
+            .cogroup(known.groupBy("block"))
+            .applyInArrow(_translate_block, f"{document}, block BIGINT, tokens BINARY")
+        )
+        return materialize(encoded), word_count
 
 
 class _Counts(NamedTuple):
@@ -171,20 +192,41 @@ class _Counts(NamedTuple):
     target: np.ndarray
     background: np.ndarray
 
-    def updated(self, totals: pa.Table) -> _Counts:
+    @classmethod
+    def unpacked(cls, parcels: pa.Table) -> tuple[_Counts, np.ndarray]:
+        """The counts in some parcels, end to end, and the block of each."""
+        gaps, bounds = unpack(parcels["ngram"])
+        # The running sum may wrap around, but its differences within a parcel are exact.
+        summed, lengths = np.append(0, np.cumsum(gaps)), np.diff(bounds)
+        ngram = summed[1:] - np.repeat(summed[bounds[:-1]], lengths) + _ALL_TOKENS
+        counts = cls(ngram, *(unpack(parcels[model])[0] for model in _MODELS))
+        return counts, np.repeat(parcels["block"].to_numpy(), lengths)
+
+    def packed(self, block: np.ndarray, bucket: np.ndarray) -> pa.Table:
+        """A parcel for each run of ascending n-grams of one block and bucket. The n-grams are stored as their gaps."""
+        gaps = np.diff(self.ngram, prepend=0)
+        starts = np.flatnonzero(np.diff(block, prepend=-1) | np.diff(bucket, prepend=-1) | (gaps < 0))
+        gaps[starts] = self.ngram[starts] - _ALL_TOKENS
+        columns = (pack(values, np.append(starts, len(gaps))) for values in self._replace(ngram=gaps))
+        return pa.table([block[starts], bucket[starts], *columns], ["block", "bucket", *self._fields])
+
+    def take(self, rows: np.ndarray) -> _Counts:
+        return _Counts(*(column[rows] for column in self))
+
+    def updated(self, totals: _Counts) -> _Counts:
         """These counts, replaced by those of ``totals`` where it has the n-gram."""
-        row = pc.index_in(self.ngram, totals["ngram"].combine_chunks())
-        merged = (pc.coalesce(totals[model].take(row), getattr(self, model)).to_numpy() for model in _MODELS)
-        return _Counts(self.ngram, *merged)
+        row = pc.index_in(self.ngram, pa.array(totals.ngram))
+        merged = (pc.coalesce(pc.take(getattr(totals, model), row), getattr(self, model)) for model in _MODELS)
+        return _Counts(self.ngram, *(column.to_numpy() for column in merged))
 
 
 class _Block:
-    """The tokens of some encoded documents, end to end."""
+    """The tokens of some encoded documents, end to end. They are the digits of an n-gram's key in base ``radix``."""
 
-    def __init__(self, documents: pa.RecordBatch, settings: NgramSettings) -> None:
-        data, bounds = raw_bytes(documents["tokens"])
-        self._settings, self._tokens = settings, data.view(settings.token_type)
-        self.starts, self.lengths = bounds[:-1] // self._tokens.itemsize, np.diff(bounds) // self._tokens.itemsize
+    def __init__(self, documents: pa.RecordBatch, radix: int, settings: NgramSettings) -> None:
+        self._tokens, bounds = unpack(documents["tokens"])
+        self._radix, self._settings = radix, settings
+        self.starts, self.lengths = bounds[:-1], np.diff(bounds)
         self.in_target = documents["in_target"].to_numpy(zero_copy_only=False)
 
     def per_token(self, per_document: np.ndarray) -> np.ndarray:
@@ -202,25 +244,40 @@ class _Block:
         """
         keys = np.zeros(len(self._tokens), np.int64)
         for context in range(self._settings.order):
-            keys = np.roll(keys, 1) * self._settings.radix + self._tokens
+            keys = np.roll(keys, 1) * self._radix + self._tokens
             keys[ranges(self.starts, np.minimum(self.lengths, context))] = 0
             entry, distinct = pd.factorize(keys)
             in_target = np.bincount(entry[self.per_token(self.in_target)], minlength=len(distinct))
             yield _Counts(distinct, in_target, np.bincount(entry)), entry
 
 
-def _count_blocks(settings: NgramSettings, batches: Batches) -> Batches:
+def _count_blocks(radix: int, buckets: int, settings: NgramSettings, batches: Batches) -> Batches:
     for batch in batches:
         for number in pc.unique(batch["block"]):
-            block = _Block(batch.filter(pc.equal(batch["block"], number)), settings)
-            columns = map(np.concatenate, zip(block.size(), *(counts for counts, _ in block.orders())))
-            counted = pa.record_batch(list(columns), _Counts._fields).sort_by("ngram")
-            yield counted.add_column(0, "block", pa.repeat(number, len(counted)))
-
-
-def _score_block(documents: pa.Table, totals: pa.Table, outcomes: int, settings: NgramSettings) -> pa.Table:
-    """Each document's mean loss under both models. An n-gram without a row in ``totals`` occurs only here."""
-    block = _Block(pa.concat_batches(documents.to_batches()), settings)
+            block = _Block(batch.filter(pc.equal(batch["block"], number)), radix, settings)
+            counted = _Counts(*map(np.concatenate, zip(block.size(), *(counts for counts, _ in block.orders()))))
+            bucket = (pd.util.hash_array(counted.ngram) % buckets).astype(np.min_scalar_type(buckets))
+            rows = np.argsort(counted.ngram)
+            rows = rows[np.argsort(bucket[rows], kind="stable")]
+            parcels = counted.take(rows).packed(np.full(len(rows), number.as_py()), bucket[rows].astype(np.int64))
+            yield from parcels.to_batches()
+
+
+def _total_bucket(parcels: pa.Table) -> pa.Table:
+    """For each block, the totals of those of its n-grams in one bucket that also occur elsewhere."""
+    counts, block = _Counts.unpacked(parcels)
+    entry, distinct = pd.factorize(counts.ngram)
+    sums = np.zeros((len(_MODELS), len(distinct)), np.int64)
+    for summed, model in zip(sums, _MODELS):
+        np.add.at(summed, entry, getattr(counts, model))
+    totals = _Counts(counts.ngram, *sums[:, entry])
+    rows = np.flatnonzero(totals.background > counts.background)
+    return totals.take(rows).packed(block[rows], np.full(len(rows), parcels["bucket"][0].as_py()))
+
+
+def _score_block(documents: pa.Table, totals: _Counts, radix: int, outcomes: int, settings: NgramSettings) -> pa.Table:
+    """Each document's mean loss under both models. An n-gram that is not in ``totals`` occurs only here."""
+    block = _Block(pa.concat_batches(documents.to_batches()), radix, settings)
     size, predicted, orders = block.size().updated(totals), block.lengths - 1, []
     for counts, entry in block.orders():
         in_document = pd.factorize(block.per_token(np.arange(len(documents)) * len(counts.ngram)) + entry)[0]
