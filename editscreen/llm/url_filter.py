@@ -49,7 +49,8 @@ class TrustSettings:
 
     Attributes:
         damping: The share of its score that a host passes on.
-        tolerance: Spreading ends when what is still under way could add less than this share to either total.
+        tolerance: Spreading ends when all that is still under way, even if it reached a single host, could change
+            no score by more than this share of ``min_distrust``, or of the mean if that is lower or the former is 0.
         min_distrust: The distrust from which a host can be blocked, where 1 is the mean of all hosts.
         max_distrust_share: Such a host is blocked if its distrust is above this share of its trust plus distrust.
     """
@@ -63,6 +64,11 @@ class TrustSettings:
         if not (0 <= self.damping < 1 and self.tolerance > 0):
             raise ValueError("spreading only ends with a damping below 1 and a positive tolerance")
 
+    @property
+    def max_error(self) -> float:
+        """How far any host's trust or distrust may be from its limit, where 1 is the mean of all hosts."""
+        return self.tolerance * (self.min_distrust if 0 < self.min_distrust < 1 else 1)
+
 
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule], seeds: DataFrame | None = None, settings: TrustSettings = TrustSettings()
@@ -87,7 +93,7 @@ def judge_urls(
         seeds = hosts.select("host", F.when(hosts[ALLOW], ALLOW).when(hosts[BLOCK], BLOCK).alias("verdict"))
     links = materialize(host_links(pages))
     host_count = hosts.select("host").union(links.select("target")).union(seeds.select("host")).distinct().count()
-    shares = propagate(links, seeds, settings)
+    shares = propagate(links, seeds, settings, host_count)
     scores = materialize(shares.withColumns({score: F.col(score) * host_count for score in _SCORES}))
 
     drawn = ruled.withColumn("draw", F.xxhash64("page_id", "path"))
@@ -121,13 +127,20 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.withColumn("target", _ascii_lower(F.col("target"))).where("source NOT IN ('', target)").distinct()
 
 
-def propagate(links: DataFrame, seeds: DataFrame, settings: TrustSettings = TrustSettings()) -> DataFrame:
+def propagate(
+    links: DataFrame, seeds: DataFrame, settings: TrustSettings = TrustSettings(), host_count: int | None = None
+) -> DataFrame:
     """Each reached host's share of all ``trust`` and of all ``distrust``, over a stored table of distinct links.
 
     Round n holds what arrives over paths of n links, and the PageRank is the sum of the rounds. Normalising that
     sum is the same as sending what reaches a dead end back to the seeds. The links are dealt to the executors
     once, with those of hubs split. A round moves only scores, and is stored.
+
+    No share is off by more than ``settings.max_error / host_count``. By default, the hosts are those that occur
+    in the links or the seeds.
     """
+    if host_count is None:
+        host_count = links.select("source").union(links.select("target")).union(seeds.select("host")).distinct().count()
     named = seeds.where("host != ''").groupBy(_ascii_lower(F.col("host")).alias("host"))
     starts = (F.max(F.col("verdict").eqNullSafe(verdict).cast("double")) for verdict in (ALLOW, BLOCK))
     arriving = named.agg(*(start.alias(score) for start, score in zip(starts, _SCORES)))
@@ -139,7 +152,8 @@ def propagate(links: DataFrame, seeds: DataFrame, settings: TrustSettings = Trus
             rounds.append(materialize(arriving.where("trust > 0 OR distrust > 0")))
             arrived = rounds[-1].agg(*_sums()).fillna(0.0).first()
             totals = {score: totals[score] + arrived[score] for score in _SCORES}
-            if all(arrived[score] * still_to_come <= settings.tolerance * totals[score] for score in _SCORES):
+            remaining_share = max(arrived[score] * still_to_come / (totals[score] or 1.0) for score in _SCORES)
+            if remaining_share * host_count <= settings.max_error:
                 break
             sent = with_channels(rounds[-1]).selectExpr("receiver AS host", *passed)
             arriving = sent.groupBy("host").agg(*_sums())

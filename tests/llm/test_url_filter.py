@@ -56,6 +56,14 @@ def test_hosts_that_link_to_blocked_ones_are_blocked_unless_they_are_trusted(spa
     assert {row.host for row in judged if row.verdict == BLOCK} == {"spam", "farm", "feeder"}
 
 
+def test_distrust_follows_a_chain_beside_many_unlinked_seeds(spark):
+    pages = local_table(spark, [(1, "http://a/", linking("b")), (2, "http://b/", linking("s0"))], corpus.PAGES)
+    seeds = local_table(spark, [(f"s{n}", BLOCK) for n in range(1000)], "host STRING, verdict STRING")
+    mean = (1000 + 0.85 + 0.85**2) / 1002
+    judged = judge_urls(pages, [], seeds).select("host", "verdict", "distrust")
+    assert_same_rows(judged, [("a", BLOCK, 0.85**2 / mean), ("b", BLOCK, 0.85 / mean)])
+
+
 def test_propagation_converges_to_both_personalised_pageranks(spark, large_scale_plans):
     chance, count, damping = random.Random(4), 30, 0.3
     pairs = {(chance.randrange(25), chance.choice([0, chance.randrange(count)])) for _ in range(120)}
