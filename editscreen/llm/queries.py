@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editscreen.llm import (
+    alignment,
     byte_bpe,
+    conversations,
     cross_entropy,
     exact_search,
     language,
@@ -19,10 +21,12 @@ from editscreen.llm import (
     packing,
     quality,
     simhash,
+    substrings,
     url_filter,
     warc,
 )
 from editscreen.llm.tasks import limit_arrow_batches
+from editscreen.llm.token_spans import ByteLevelTokenizer, PieceTokenizer
 from editscreen.llm.url_filter import ALLOW, BLOCK, Rule
 from editscreen.sources.scratch import materialize, temporary_folder
 from editscreen.sources.tables import spread_over_cores, table_path
@@ -130,6 +134,30 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults in each conversation's structure, and the cheapest edits that repair it."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return conversations.repair_report(conversations.repair_conversations(turns))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level BPE and a SentencePiece model line up on each document, and how usual its links are."""
+    pair = alignment.TokenizerPair(
+        ByteLevelTokenizer(_tokenizer_file("byte_bpe_50k.json")), PieceTokenizer(_tokenizer_file("piece_bpe_32k.model"))
+    )
+    aligned = alignment.align_documents(read_corpus_table(spark, data_dir, "documents"), pair, with_spans=False)
+    digested = aligned.selectExpr("* EXCEPT (groups)", "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256")
+    return alignment.with_link_statistics(digested, pair).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of 35 words that occur twice, and a digest of what it keeps."""
+    cleaned = substrings.remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), window=35)
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256")
+
+
 QUERIES = (
     target_likeness,
     approximate_neighbours,
@@ -141,4 +169,7 @@ QUERIES = (
     packed_pieces,
     near_duplicate_components,
     archive_round_trip,
+    conversation_repairs,
+    token_alignment,
+    repeated_passage_removal,
 )

@@ -5,7 +5,9 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from editscreen.sources import folders
 from editscreen.sources.scratch import temporary_folder
 
 Batches = Iterable[pa.RecordBatch]
+Record = dict[str, Any]
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
@@ -63,6 +66,20 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(lambda batches: function(releasing(batches)), schema)
 
 
+def map_records(
+    rows: DataFrame, function: Callable[[Iterable[Record]], Iterable[Record]], schema: str, at_once: int = 1024
+) -> DataFrame:
+    """``map_batches`` for logic that walks along a partition's rows. Results go back ``at_once`` rows at a time."""
+    fields = StructType.fromDDL(schema)
+    arrow_fields = to_arrow_schema(fields)
+
+    def walk(batches: Batches) -> Batches:
+        for records in batched(function(record for batch in batches for record in batch.to_pylist()), at_once):
+            yield pa.RecordBatch.from_pylist(records, arrow_fields)
+
+    return map_batches(rows, walk, fields)
+
+
 def column_function(spark: SparkSession, function: Callable[..., pa.Array], result: str) -> Callable[..., Column]:
     """``arrow_udf`` for a function of this library."""
     ship_library(spark)

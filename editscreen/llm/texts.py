@@ -19,8 +19,8 @@ ID_LISTS = pa.list_(pa.int32())
 _NO_IDS = pa.array([], ID_LISTS)
 
 # The first bytes of all UTF-8 characters that are certainly not white space.
-_STARTS_VISIBLE = np.arange(256) > 0x20
-_STARTS_VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+STARTS_VISIBLE = np.arange(256) > 0x20
+STARTS_VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -33,7 +33,7 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     data, bounds = raw_bytes(texts)
     blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     is_start = np.zeros(len(data) + 1, bool)
-    is_start[blanks] = _STARTS_VISIBLE[data[blanks + 1]]
+    is_start[blanks] = STARTS_VISIBLE[data[blanks + 1]]
     # What follows the last byte of a text belongs to another text.
     is_start[bounds - 1] = False
     is_start[bounds] = True
