@@ -19,7 +19,7 @@ from editscreen.operators.features import with_edit_features
 from editscreen.session import broadcast_bytes
 
 
-def _indexes(model: Model) -> list[LeafIndex]:
+def leaf_indexes(model: Model) -> list[LeafIndex]:
     """The model's lookup tables, in as many groups of trees as it takes for each to fit a broadcast."""
     return list(indexes_within(model, broadcast_bytes(SparkSession.active())))
 
@@ -40,7 +40,7 @@ def bot_probability(model: Model, unless: str | None = None) -> Column:
 
         return leaf_sum(wanted, *index.features)
 
-    return 1 / (1 + F.exp(-reduce(add, map(margin, _indexes(model)))))
+    return 1 / (1 + F.exp(-reduce(add, map(margin, leaf_indexes(model)))))
 
 
 def with_score(edits: DataFrame, model: Model, unless: str | None = None) -> DataFrame:
@@ -55,7 +55,7 @@ def loss_by_tree_count(featured: DataFrame, model: Model) -> DataFrame:
 
     All tree counts are evaluated in one pass, and a task hands on just one sum per split and tree count.
     """
-    indexes = _indexes(model)
+    indexes = leaf_indexes(model)
     features = sorted({feature for index in indexes for feature in index.features})
     greatest_loss = -np.log(MIN_PROBABILITY)
 

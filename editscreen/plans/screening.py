@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from editscreen import schemas
 from editscreen.jobs.hourly import rebuild_blocklist_hourly
+from editscreen.model.explanation import BLANK_INPUTS, with_effects
 from editscreen.model.scoring import with_score
 from editscreen.operators import screening
 from editscreen.operators.bloom import CLEAR_POSITIONS
@@ -32,6 +33,12 @@ def score_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.scored_edits(spark, data_dir).select("edit_id", "score")
 
 
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much its interval, its size and its keywords each add to every edit's log-odds, against a blank edit."""
+    explained = with_effects(inputs.timed_edits(spark, data_dir), inputs.deployed_model(spark, data_dir))
+    return explained.select("edit_id", "score", *BLANK_INPUTS)
+
+
 def screen_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edit's verdict from the deployed filter and then the deployed model, without feedback."""
     model, blocklist = inputs.deployed_model(spark, data_dir), inputs.deployed_filter(spark, data_dir)

@@ -1,5 +1,7 @@
 """The results of ``editscreen.plans.screening`` in DuckDB SQL."""
 
+from itertools import permutations
+
 from editscreen.plans.inputs_sql import (
     DEPLOYED_HITS,
     EDITS,
@@ -9,6 +11,7 @@ from editscreen.plans.inputs_sql import (
     PREDICTIONS,
     SCORED,
     growth,
+    leaves,
     percentage,
 )
 
@@ -21,6 +24,27 @@ adaptive AS (SELECT *, {_VERDICT} FROM scored JOIN growing_hits USING (edit_id))
 
 SCORES = f"WITH RECURSIVE {EDITS}, {SCORED} SELECT edit_id, score FROM scored"
 
+# The bits 1, 2 and 4 of a mix say whether it has the edit's own interval, size and comment, or the blank edit's.
+_MIXES = """
+    SELECT {edit_id: edit_id, mix: mix} AS id, if(mix & 1 > 0, time_interval, NULL) AS time_interval,
+           if(mix & 2 > 0, coalesce(edit_size, 0), 0) AS edit_size, if(mix & 4 > 0, comment, '') AS comment
+    FROM edits, range(8) AS mixes(mix)"""
+
+
+def _effect(own: int) -> str:
+    earlier = [sum(order[: order.index(own)]) for order in permutations((1, 2, 4))]
+    return f"({' + '.join(f'(odds[{1 + mix + own}] - odds[{1 + mix}])' for mix in earlier)}) / {len(earlier)}"
+
+
+SHAPLEY_EFFECTS = f"""
+WITH RECURSIVE {EDITS}, {leaves(_MIXES)},
+mixed AS (
+    SELECT id.edit_id, list(total ORDER BY id.mix) AS odds
+    FROM (SELECT id, sum(leaf) AS total FROM leaves GROUP BY id) GROUP BY ALL)
+SELECT edit_id, 1 / (1 + exp(-odds[8])) AS score,
+       {_effect(1)} AS interval_effect, {_effect(2)} AS size_effect, {_effect(4)} AS keyword_effect
+FROM mixed"""
+
 STATIC_VERDICTS = f"WITH {SCREENS} SELECT edit_id, username, if(hit, NULL, score) AS score, verdict FROM fixed"
 
 ADAPTIVE_VERDICTS = f"WITH {SCREENS} SELECT edit_id, username, if(hit, NULL, score) AS score, verdict FROM adaptive"
