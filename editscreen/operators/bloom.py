@@ -7,7 +7,9 @@ place and can be as large as the cluster allows.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +56,10 @@ class FilterShape:
         """The most rows that a word table of this shape can have."""
         return -(-self.size // WORD_BITS)
 
+    def expected_fp_rate(self, insertions: int) -> float:
+        """The chance that a stranger hits a filter of this shape after a number of insertions."""
+        return (1 - (1 - 1 / self.size) ** (self.hash_count * insertions)) ** self.hash_count
+
     def places_keys_like(self, other: FilterShape) -> bool:
         """Whether a key has the same positions in both shapes."""
         return replace(other, fp_rate=self.fp_rate) == self
@@ -111,21 +117,36 @@ class BloomFilter:
     """An immutable Bloom filter. Null keys are never inserted and never hit.
 
     ``most_words`` bounds the rows of the word table, where more is known than the shape tells.
+
+    ``count_insertions`` tells how many keys were ever inserted, repeats included. The count is carried through
+    inserting, merging and saving, and is taken only when it is asked for. It is ``None`` for a filter that came as bare
+    bits, and for whatever is made from one.
     """
 
     shape: FilterShape
     words: DataFrame
     most_words: int | None = None
+    count_insertions: Callable[[], int | None] = lambda: None
 
     @classmethod
     def empty(cls, spark: SparkSession, shape: FilterShape) -> BloomFilter:
         """A filter that nobody hits."""
-        return cls(shape, spark.range(0).selectExpr("id AS word_index", "id AS bits"))
+        return cls(shape, spark.range(0).selectExpr("id AS word_index", "id AS bits")).with_insertions(0)
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, shape: FilterShape) -> BloomFilter:
         """A filter of the given shape that holds the values of the column ``key``."""
-        return cls(shape, pack_words(shape.explode_positions(rows.select(key), key)))
+        keys = rows.select(key).where(f"`{key}` IS NOT NULL")
+        return cls(shape, pack_words(shape.explode_positions(keys, key)), count_insertions=cache(keys.count))
+
+    def with_insertions(self, insertions: int | None) -> BloomFilter:
+        """This filter with a count of insertions that is known already."""
+        return replace(self, count_insertions=lambda: insertions)
+
+    def expected_fp_rate(self) -> float | None:
+        """The chance that a stranger hits if every insertion was a new key, or ``None`` without a count of them."""
+        insertions = self.count_insertions()
+        return None if insertions is None else self.shape.expected_fp_rate(insertions)
 
     @property
     def is_small(self) -> bool:
@@ -152,10 +173,16 @@ class BloomFilter:
         return self.merge(BloomFilter.of(rows, key, self.shape))
 
     def merge(self, other: BloomFilter) -> BloomFilter:
-        """The filter that holds the keys of both."""
+        """The filter that holds the keys, and counts the insertions, of both."""
         if not self.shape.places_keys_like(other.shape):
             raise ValueError(f"cannot merge filters of the shapes {self.shape} and {other.shape}")
-        return BloomFilter(self.shape, merge_words(self.words.unionByName(other.words)))
+
+        def count_both() -> int | None:
+            own = self.count_insertions()
+            others = None if own is None else other.count_insertions()
+            return None if others is None else own + others
+
+        return BloomFilter(self.shape, merge_words(self.words.unionByName(other.words)), count_insertions=count_both)
 
     def with_clear_positions(self, rows: DataFrame, key: str, row_id: str | None) -> DataFrame:
         """Add ``clear_positions``: those positions of a row's key that are not set here, perhaps among nulls.
@@ -209,4 +236,4 @@ def fitted_filter(
     """A filter sized for exactly the distinct non-null values of a column, and their number."""
     keys = materialize(rows.select(key).where(f"`{key}` IS NOT NULL").distinct())
     count = keys.count()
-    return BloomFilter.of(keys, key, FilterShape.sized_for(count, fp_rate, hash_family)), count
+    return BloomFilter.of(keys, key, FilterShape.sized_for(count, fp_rate, hash_family)).with_insertions(count), count

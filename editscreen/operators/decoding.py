@@ -93,6 +93,7 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
         *lines.columns,
         "reason",
         "try_cast(event.title AS STRING) AS title",
+        "try_cast(event.user AS STRING) AS `user`",
         "coalesce(try_cast(event.user AS STRING), '') AS username",
         "seconds AS timestamp",
         "try_cast(event.bot AS BOOLEAN) AS bot",

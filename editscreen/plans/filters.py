@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from editscreen.defaults import DEPLOYED_FILTER, FP_RATE
 from editscreen.functions.signatures import signature_text
 from editscreen.operators import capacity
-from editscreen.operators.bloom import fitted_filter
+from editscreen.operators.bloom import BloomFilter, fitted_filter
+from editscreen.operators.decoding import decode_lines
 from editscreen.operators.detectors import detect_by_name, detect_by_signature
 from editscreen.operators.edits import flatten_events
 from editscreen.operators.evaluation import confirmed_known_bots
@@ -19,7 +21,7 @@ from editscreen.operators.splits import TEST, TRAIN, only
 from editscreen.operators.tallies import errors_by_filter
 from editscreen.plans import inputs
 from editscreen.sources import filter_files
-from editscreen.sources.scratch import output_folder
+from editscreen.sources.scratch import materialize, output_folder
 from editscreen.sources.tables import read_table
 
 
@@ -120,6 +122,32 @@ def bloom_merge(spark: SparkSession, data_dir: str, output: str | None = None) -
     return replicas.probe(blocked, "username").groupBy("username", "edits").agg(F.expr("count_if(hit) AS single_hits"))
 
 
+def bloom_insertion_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """What a saved filter says of its insertions and its expected error rate, at three stages of its life.
+
+    It is ``built`` from the capture's bots, ``extended`` by those of the live events, and ``merged`` with the filter
+    that another run made of the bots in the raw lines. Each stage starts from the files of the one before.
+    """
+    output = output or output_folder(spark, "filter-stages")
+
+    def bots_of(rows: DataFrame) -> DataFrame:
+        return materialize(rows.where("bot").select("user").distinct())
+
+    def reloaded(stage: str, bloom: BloomFilter) -> BloomFilter:
+        filter_files.save_filter(bloom, f"{output}/{stage}")
+        return filter_files.load_filter(spark, f"{output}/{stage}")
+
+    built = reloaded("built", fitted_filter(inputs.bot_names(spark, data_dir), "username")[0])
+    extended = reloaded("extended", built.insert(bots_of(read_table(spark, data_dir, "edit_events")), "user"))
+    of_lines = BloomFilter.of(bots_of(decode_lines(inputs.lines(spark, data_dir))), "user", built.shape)
+    filter_files.save_filter(extended.merge(reloaded("other_run", of_lines)), f"{output}/merged")
+    reports = (
+        filter_files.describe_saved_filter(spark, f"{output}/{stage}").select(F.lit(stage).alias("stage"), "*")
+        for stage in ("built", "extended", "merged")
+    )
+    return reduce(DataFrame.union, reports)
+
+
 def name_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out rows, tested against a filter of the bot names seen in training."""
     capture = inputs.split_capture(spark, data_dir)

@@ -8,6 +8,7 @@ from editscreen.plans.inputs_sql import (
     KNOWN_BOTS,
     PREDICTIONS,
     SPLIT_CAPTURE,
+    inspected,
     percentage,
     positions,
     sized_for,
@@ -89,6 +90,21 @@ SELECT username, edits, count(*) FILTER (hit) AS single_hits
 FROM blocked JOIN probes USING (username) SEMI JOIN replicas USING (filter_name)
 GROUP BY ALL"""
 
+INSERTIONS_BY_STAGE = f"""
+WITH {KNOWN_BOTS}, {inspected("FROM edit_lines")},
+inserted AS (
+    SELECT 1 AS since, username FROM known_bots
+    UNION SELECT 2, "user" FROM edit_events WHERE bot AND "user" IS NOT NULL
+    UNION SELECT 3, raw_user ->> '$' FROM inspected
+          WHERE reason IS NULL AND raw_bot::VARCHAR = 'true' AND json_type(raw_user) = 'VARCHAR'),
+shape AS (SELECT {sized_for("count(*)")} FROM known_bots),
+{positions("inserted_positions", "FROM inserted, shape")},
+stages AS (
+    SELECT stage, size, hash_count, (SELECT count(*) FROM inserted WHERE since <= number) AS insertions,
+           (SELECT count(DISTINCT bit_position) FROM inserted_positions WHERE since <= number) AS set_bits
+    FROM (VALUES (1, 'built'), (2, 'extended'), (3, 'merged')) AS named(number, stage), shape)
+SELECT *, (1 - (1 - 1 / size) ** (hash_count * insertions)) ** hash_count AS expected_fp_rate FROM stages"""
+
 NAME_DETECTIONS = f"""
 WITH {SPLIT_CAPTURE},
 members AS (

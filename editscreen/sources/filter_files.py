@@ -2,7 +2,8 @@
 
 A saved filter of any size is one such document, ``filter.json``, with ``hash_family`` as a fifth field only if it is
 not MurmurHash3. Executors render it in ordered pieces, which are joined as a stream of bytes. Beside it lies the
-word table as Parquet, from which the library reloads the filter in parallel. So no task holds a whole filter.
+word table as Parquet, from which the library reloads the filter in parallel, and a summary with its count of
+insertions. So no task holds a whole filter.
 
 A filter is *sound* if its size and hash count are positive and it has exactly one entry, 0 or 1, per bit.
 """
@@ -32,8 +33,9 @@ from editscreen.sources import folders
 from editscreen.sources.scratch import borrowed_folder
 
 WORDS_PER_PIECE = 2**18
+WORD_TABLE = "_table/words"
 
-_DOCUMENT_FILE, _WORD_TABLE, _SUMMARY_FILE = "filter.json", "_table/words", "_table/summary.json"
+_DOCUMENT_FILE, _SUMMARY_FILE = "filter.json", "_table/summary.json"
 _DOCUMENT = f"{schemas.FILTER_FILE}, hash_family STRING"
 _SHAPE_COLUMNS = ("size", "hash_count", "fp_rate", "hash_family")
 
@@ -47,27 +49,28 @@ def filter_writer(bloom: BloomFilter) -> folders.Writer:
     spark, shape = bloom.words.sparkSession, bloom.shape
 
     def write(folder: str) -> None:
-        bloom.words.write.parquet(f"{folder}/{_WORD_TABLE}")
+        bloom.words.write.parquet(f"{folder}/{WORD_TABLE}")
         rendered, document = Observation(), f"{folder}/{_DOCUMENT_FILE}"
         words = _every_word(reread_filter(spark, folder, shape)).observe(rendered, F.expr("sum(bit_count(bits)) AS n"))
         with borrowed_folder(spark) as pieces:
             _as_text(words, shape).write.mode("append").option("maxRecordsPerFile", 0).text(pieces, "none", " ")
             folders.join_files(spark, pieces, document)
         summary = {"shape": asdict(shape), "set_bits": rendered.get["n"], "bytes": folders.size(spark, document)}
-        folders.write_record(spark, f"{folder}/{_SUMMARY_FILE}", summary)
+        folders.write_record(spark, f"{folder}/{_SUMMARY_FILE}", {**summary, "insertions": bloom.count_insertions()})
 
     return write
 
 
 def reread_filter(spark: SparkSession, folder: str, shape: FilterShape) -> BloomFilter:
     """Read back a filter that ``filter_writer`` wrote, which needs no check and whose shape is known."""
-    return BloomFilter(shape, spark.read.schema(WORDS).parquet(f"{folder}/{_WORD_TABLE}"))
+    return BloomFilter(shape, spark.read.schema(WORDS).parquet(f"{folder}/{WORD_TABLE}"))
 
 
 def save_filter(bloom: BloomFilter, root: str) -> BloomFilter:
     """Publish a filter in place of the one at ``root``, and return it as read back from the files."""
     spark = bloom.words.sparkSession
-    return reread_filter(spark, folders.publish(spark, root, filter_writer(bloom)), bloom.shape)
+    saved = reread_filter(spark, folders.publish(spark, root, filter_writer(bloom)), bloom.shape)
+    return saved.with_insertions(bloom.count_insertions())
 
 
 def load_filter(spark: SparkSession, path: str) -> BloomFilter:
@@ -77,11 +80,28 @@ def load_filter(spark: SparkSession, path: str) -> BloomFilter:
         documents = spark.read.schema(_DOCUMENT).json(folder, multiLine=True)
         return _sound_filter(documents.fillna({"hash_family": MURMUR3}), path)
     summary = folders.read_record(spark, f"{folder}/{_SUMMARY_FILE}")
+    if not folders.exists(spark, f"{folder}/{WORD_TABLE}"):
+        raise UnsoundFilterError(f"the filter {path!r} has lost its words")
     bloom = reread_filter(spark, folder, FilterShape(**summary["shape"]))
     found = folders.size(spark, f"{folder}/{_DOCUMENT_FILE}"), bloom.count_set_bits()
     if found != (summary["bytes"], summary["set_bits"]) or min(bloom.shape.size, bloom.shape.hash_count) < 1:
         raise UnsoundFilterError(f"the filter {path!r} is damaged")
-    return bloom
+    return bloom.with_insertions(summary.get("insertions"))
+
+
+def describe_saved_filter(spark: SparkSession, path: str) -> DataFrame:
+    """One row on a saved filter, from its files alone: its shape, insertions, set bits and expected error rate.
+
+    A bare filter file does not tell its insertions, so these and the rate are null for it.
+    """
+    bloom = load_filter(spark, path)
+    return bloom.words.select(
+        F.lit(bloom.shape.size).cast("bigint").alias("size"),
+        F.lit(bloom.shape.hash_count).alias("hash_count"),
+        F.lit(bloom.count_insertions()).cast("bigint").alias("insertions"),
+        F.expr("coalesce(sum(bit_count(bits)), 0) AS set_bits"),
+        F.lit(bloom.expected_fp_rate()).cast("double").alias("expected_fp_rate"),
+    )
 
 
 def stored_filter(filters: DataFrame, name: str = DEPLOYED_FILTER) -> BloomFilter:

@@ -179,3 +179,21 @@ def test_extending_and_merging_save_the_old_bits_too(spark, odd_tables, tmp_path
     for job, expected in ((filters.bloom_extend, extended), (filters.bloom_merge, merged)):
         job(spark, odd_tables, str(tmp_path))
         assert set_bits(load_filter(spark, str(tmp_path))) == expected.bits
+
+
+def test_insertions_are_counted_with_repeats_through_extending_merging_and_saving(spark, tmp_path):
+    shape = FilterShape.sized_for(100)
+    built = BloomFilter.of(named(spark, ["a", "a", "", None]), "name", shape)
+    save_filter(built.insert(named(spark, ["a", "b"]), "name"), f"{tmp_path}/one")
+    extended = load_filter(spark, f"{tmp_path}/one")
+    save_filter(extended.merge(built).merge(BloomFilter.empty(spark, shape)), f"{tmp_path}/two")
+    merged = load_filter(spark, f"{tmp_path}/two")
+    assert (built.count_insertions(), extended.count_insertions(), merged.count_insertions()) == (3, 5, 8)
+    assert merged.expected_fp_rate() == pytest.approx((1 - (1 - 1 / 480) ** (4 * 8)) ** 4)
+    assert BloomFilter.empty(spark, shape).expected_fp_rate() == 0
+
+    document = tmp_path / "two/v000001/filter.json"
+    assert list(json.loads(document.read_text())) == ["size", "hash_count", "fp_rate", "bit_array"]
+    assert load_filter(spark, str(document)).merge(built).count_insertions() is None
+    described = filter_files.describe_saved_filter(spark, str(document))
+    assert_same_rows(described, [(480, 4, None, len(set_bits(merged)), None)])

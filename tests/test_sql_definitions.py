@@ -57,6 +57,7 @@ DEFINITIONS = {
     filters.bloom_error_report: filters_sql.ERRORS_BY_FILTER,
     filters.bloom_extend: filters_sql.BITS_ADDED_BY_KNOWN_BOTS,
     filters.bloom_merge: filters_sql.BLOCKED_BY_MERGED_FILTER,
+    filters.bloom_insertion_report: filters_sql.INSERTIONS_BY_STAGE,
     filters.name_detector: filters_sql.NAME_DETECTIONS,
     evaluation.threshold_decisions: evaluation_sql.DECISIONS,
     evaluation.align_predictions: evaluation_sql.ALIGNED_PREDICTIONS,
@@ -69,6 +70,7 @@ DEFINITIONS = {
     evaluation.hourly_model_quality: evaluation_sql.QUALITY_BY_WIKI_AND_HOUR,
     evaluation.suspected_unflagged_bots: evaluation_sql.UNFLAGGED_SUSPECTS,
     screening.score_edits: screening_sql.SCORES,
+    screening.explain_scores: screening_sql.SHAPLEY_EFFECTS,
     screening.screen_edits: screening_sql.STATIC_VERDICTS,
     screening.adaptive_screen: screening_sql.ADAPTIVE_VERDICTS,
     screening.screen_outcome_report: screening_sql.OUTCOMES_BY_SCREEN,
