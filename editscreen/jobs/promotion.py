@@ -11,7 +11,7 @@ from editscreen.functions.decisions import is_predicted_bot, log_loss
 from editscreen.model.artifacts import Artifacts
 from editscreen.model.scoring import bot_probability
 from editscreen.model.training import DEFAULT_BOOSTING, BoostingSettings, fit_model
-from editscreen.model.trees import Model
+from editscreen.model.trees import Model, is_releasable
 from editscreen.operators.capture_files import inspect_records, rejected_records
 from editscreen.operators.edits import with_keywords
 from editscreen.operators.evaluation import OUTCOMES
@@ -30,7 +30,7 @@ _FIGURES = {"validation_loss": "double", "test_loss": "double", **dict.fromkeys(
 def promote_if_better(
     files: DataFrame, artifacts: Artifacts, settings: BoostingSettings = DEFAULT_BOOSTING
 ) -> DataFrame:
-    """Fit a candidate to whole CSV files, and release it if its validation loss is below the deployed model's.
+    """Fit a candidate to CSV files, and release it if its validation loss is below the deployed model's.
 
     The records are split 80/10/10 by time, and both models are judged on the same held-out ones. Unless the train
     rows hold bots and humans, there is no candidate and its figures are null. Damaged records are set aside in the
@@ -43,8 +43,7 @@ def promote_if_better(
     train, held_out = only(capture, TRAIN), capture.where(f"NOT in_{TRAIN}")
 
     figures, live = {"deployed": _judge(deployed, held_out), "candidate": {}}, "deployed"
-    if train.select("bot").distinct().count() == 2:
-        candidate = fit_model(train, settings)
+    if is_releasable(candidate := fit_model(train, settings)):
         figures["candidate"] = _judge(candidate, held_out)
         old_loss, new_loss = (each["validation_loss"] for each in figures.values())
         if new_loss is not None and new_loss < old_loss:

@@ -4,25 +4,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from editscreen.model.trees import UNFITTED_MODEL, Model, load_model, read_model_table, save_model
+from editscreen.model.trees import Model, is_releasable, load_model, read_model_table, save_model
 from editscreen.operators.bloom import BloomFilter
 from editscreen.operators.skew import LOWEST_ID
 from editscreen.sources import folders
-from editscreen.sources.filter_files import load_filter, save_filter
+from editscreen.sources.filter_files import WORD_TABLE, load_filter, save_filter
 
 log = logging.getLogger(__name__)
 
-_RELEASE_FILE = "release.json"
+_RELEASE_FILE, _CHECKSUM_FILE = "release.json", "_checksum.json"
 
 
 class DamagedReleaseError(ValueError):
-    """The model or the blocklist of a release is missing or cannot be used."""
+    """The model or the blocklist of a release is missing or fails validation. Trying again would not help."""
 
 
 @dataclass(frozen=True)
@@ -46,20 +44,22 @@ class Artifacts:
     ) -> Release:
         """Store a model, a blocklist or both, and then commit the one record that puts them in force.
 
-        What is not given stays as in the current release. A model that was fitted to no rows would flag every
-        edit, so it never replaces another; then nothing changes.
+        What is not given stays as in the current release. This is the gate that every training job goes through: a
+        model that was not fitted to both bots and humans never replaces another, and then nothing changes.
         """
         current = self.current_release()
-        if model == UNFITTED_MODEL and current.model_version:
-            log.warning("the new model was fitted to no rows; %s stays in force", current)
+        if model is not None and current.model_version and not is_releasable(model):
+            log.warning("the new model was not fitted to both bots and humans; %s stays in force", current)
             return current
         model_version, filter_version = current.model_version, current.filter_version
         if blocklist is not None:
             save_filter(blocklist, self._blocklists)
             filter_version = folders.latest_version_number(self.spark, self._blocklists)
+            self._seal(self._word_table(filter_version))
         if model is not None:
             save_model(self.spark, model, self._models)
             model_version = folders.latest_version_number(self.spark, self._models)
+            self._seal(self._model_table(model_version))
         release = Release(model_version, filter_version, first_id)
 
         def write(draft: str) -> None:
@@ -69,35 +69,51 @@ class Artifacts:
         return release
 
     def releases(self) -> Iterator[Release]:
-        """All releases, newest first. In a folder that has none, the newest model and blocklist count as one."""
+        """All releases, newest first. One whose record is damaged is logged and left out.
+
+        In a folder that has none, the newest model and blocklist count as one.
+        """
         newest = folders.latest_version_number(self.spark, self._releases)
         for number in range(newest, 0, -1):
             record = f"{folders.resolve_version(self.spark, self._releases, number)}/{_RELEASE_FILE}"
-            if folders.exists(self.spark, record):
-                yield Release(**folders.read_record(self.spark, record))
+            try:
+                if folders.exists(self.spark, record):
+                    yield self._read_release(record)
+            except ValueError as error:
+                log.error("passing over the damaged record %s: %s", record, error)
         if not newest:
-            yield Release(*(folders.latest_version_number(self.spark, at) for at in (self._models, self._blocklists)))
+            yield self._newest_parts()
 
     def current_release(self) -> Release:
         """The newest release. A version of 0 means that there is no such part yet."""
-        return next(self.releases())
+        return next(self.releases(), None) or self._newest_parts()
 
     def load_release(self, release: Release) -> tuple[Model, BloomFilter]:
-        """The model and the blocklist of a release."""
+        """The model and the blocklist of a release.
+
+        Raises ``DamagedReleaseError`` only if what is stored fails validation. Any other error, such as an outage of
+        the file system, is passed on as it is, and says nothing about the release.
+        """
+        model, blocklist = release.model_version, release.filter_version
         try:
-            return self.load_model(release.model_version), self.load_blocklist(release.filter_version)
-        except (ValueError, AnalysisException, Py4JJavaError) as error:
-            raise DamagedReleaseError(f"{release} cannot be used: {str(error).splitlines()[0]}") from error
+            for folder in self._model_table(model), folders.resolve_version(self.spark, self._blocklists, blocklist):
+                if not folders.exists(self.spark, folder):
+                    raise folders.DamagedFileError(f"{folder} is missing")
+            self._check_seal(self._model_table(model))
+            self._check_seal(self._word_table(blocklist))
+            return self.load_model(model), self.load_blocklist(blocklist)
+        except ValueError as error:
+            raise DamagedReleaseError(f"{release} cannot be used: {error}") from error
 
     def save_model(self, model: Model) -> DataFrame:
         """Release a model, and return the table of trees that is then in force."""
         version = self.publish(model=model).model_version
-        return read_model_table(self.spark, folders.resolve_version(self.spark, self._models, version))
+        return read_model_table(self.spark, self._model_table(version))
 
     def load_model(self, version: int | None = None) -> Model:
         """Load a model, by default the released one."""
         version = self.current_release().model_version if version is None else version
-        return load_model(self.spark, folders.resolve_version(self.spark, self._models, version))
+        return load_model(self.spark, self._model_table(version))
 
     def load_blocklist(self, version: int | None = None) -> BloomFilter:
         """Load a blocklist, by default the released one. Refuses an unsound filter."""
@@ -110,6 +126,32 @@ class Artifacts:
         log.info("wrote the report %s", folder)
         return self.spark.read.schema(report.schema).json(folder)
 
+    def _newest_parts(self) -> Release:
+        return Release(*(folders.latest_version_number(self.spark, at) for at in (self._models, self._blocklists)))
+
+    def _model_table(self, version: int) -> str:
+        return folders.resolve_version(self.spark, self._models, version)
+
+    def _word_table(self, version: int) -> str:
+        return f"{folders.resolve_version(self.spark, self._blocklists, version)}/{WORD_TABLE}"
+
+    def _seal(self, table: str) -> None:
+        folders.write_record(self.spark, f"{table}/{_CHECKSUM_FILE}", folders.table_checksum(self.spark, table))
+
+    def _check_seal(self, table: str) -> None:
+        """To a reader of Parquet, damage and an outage look alike. The checksum of the bytes tells them apart."""
+        seal = f"{table}/{_CHECKSUM_FILE}"
+        if folders.exists(self.spark, seal):
+            if folders.read_record(self.spark, seal) != folders.table_checksum(self.spark, table):
+                raise folders.DamagedFileError(f"{table} has changed since it was released")
+
+    def _read_release(self, path: str) -> Release:
+        record = folders.read_record(self.spark, path)
+        kinds = {name: type(value) for name, value in record.items()} if isinstance(record, dict) else {}
+        if kinds != {field.name: int for field in fields(Release)}:
+            raise folders.DamagedFileError("its fields are not those of a release")
+        return Release(**record)
+
     @property
     def rejects(self) -> str:
         """Where the capture records that training could not use are set aside."""

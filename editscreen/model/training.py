@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editscreen.defaults import SEED
-from editscreen.model.trees import UNFITTED_MODEL, Model, Tree, constant_tree
+from editscreen.model.trees import FittedModel, Model, Tree, constant_tree
 from editscreen.operators.features import FEATURES, NUMERIC_FEATURES
 from editscreen.sources.scratch import materialize
 
@@ -76,15 +77,19 @@ def weighted_examples(featured: DataFrame, *by: str, settings: BoostingSettings
     return with_binned_features(featured, settings).groupBy(*by, "bot", *FEATURES).agg(F.expr("count(*) AS weight"))
 
 
-def fit_model(featured: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING) -> Model:
+def fit_model(featured: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING) -> FittedModel:
     """Fit boosted trees to the column ``bot``, using the ten features and nothing else."""
     return fit_examples(weighted_examples(featured, settings=settings), settings)
 
 
-def fit_examples(examples: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING) -> Model:
+def fit_examples(examples: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING) -> FittedModel:
     """Fit boosted trees to weighted examples. Without any, the model scores every edit 0.5."""
+    examples = materialize(examples)
+    rows = examples.selectExpr(*(f"coalesce(sum(if({case}, weight, 0)), 0)" for case in ("bot", "NOT bot"))).first()
+    if not any(rows):
+        return FittedModel([constant_tree(0.0)], *rows)
     fitted = boost(examples, settings)
-    return export_trees(fitted, settings) if fitted else UNFITTED_MODEL
+    return FittedModel(export_trees(fitted, rows_per_leaf(fitted, examples), settings), *rows)
 
 
 def with_feature_vector(binned: DataFrame) -> DataFrame:
@@ -92,12 +97,9 @@ def with_feature_vector(binned: DataFrame) -> DataFrame:
     return binned.withColumn("features", array_to_vector(F.array(*FEATURES)))
 
 
-def boost(examples: DataFrame, settings: BoostingSettings) -> GBTClassificationModel | None:
-    """Run MLlib on weighted examples, if there are any."""
-    examples = materialize(examples)
+def boost(examples: DataFrame, settings: BoostingSettings) -> GBTClassificationModel:
+    """Run MLlib on one or more weighted examples, which should be stored."""
     example_count, row_count = examples.selectExpr("count(*)", "sum(weight)").first()
-    if not example_count:
-        return None
     classifier = GBTClassifier(
         weightCol="weight",
         maxIter=settings.trees,
@@ -114,14 +116,22 @@ def boost(examples: DataFrame, settings: BoostingSettings) -> GBTClassificationM
     return classifier.fit(with_feature_vector(laid_out).selectExpr("double(bot) AS label", "features", "weight"))
 
 
+def rows_per_leaf(fitted: GBTClassificationModel, examples: DataFrame) -> dict[tuple[int, int], int]:
+    """How many training rows reach each leaf, by the numbers of the tree and of the leaf, which count depth first."""
+    placed = fitted.transform(with_feature_vector(examples), {fitted.leafCol: "leaves"})
+    reached = placed.select("weight", F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
+    return {(tree, int(leaf)): rows for tree, leaf, rows in reached.groupBy("tree", "leaf").sum("weight").collect()}
+
+
 _NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<prediction>\S+)")
 
 
 @dataclass
 class _Node:
-    """A leaf with a ``value``, or a split with a feature, a threshold and two ``children``."""
+    """A leaf with a ``value`` and its training ``rows``, or a split with a feature, a threshold and two ``children``."""
 
     value: float = 0.0
+    rows: int = 0
     feature: str = ""
     threshold: float = 0.0
     children: tuple[_Node, ...] = ()
@@ -131,30 +141,46 @@ class _Node:
         return [self, *(split for child in self.children for split in child.splits())] if self.children else []
 
 
-def export_trees(fitted: GBTClassificationModel, settings: BoostingSettings = DEFAULT_BOOSTING) -> Model:
+def export_trees(
+    fitted: GBTClassificationModel,
+    leaf_rows: Mapping[tuple[int, int], int],
+    settings: BoostingSettings = DEFAULT_BOOSTING,
+) -> Model:
     """MLlib's trees in portable form, for features that are not binned, and pruned to ``max_leaves``.
 
     PySpark shows a tree's nodes only in its description, which lists them depth first at full precision.
     """
 
-    def read(nodes: Iterator[re.Match[str]], scale: float) -> _Node:
+    def read(nodes: Iterator[re.Match[str]], rows: Iterator[int], scale: float) -> _Node:
         node = next(nodes)
         if node["prediction"]:
-            return _Node(scale * float(node["prediction"]))
+            return _Node(scale * float(node["prediction"]), next(rows))
         threshold = _edge_at_or_below(float(node["threshold"]), settings.bins_per_doubling)
-        return _Node(0.0, FEATURES[int(node["feature"])], threshold, (read(nodes, scale), read(nodes, scale)))
+        children = read(nodes, rows, scale), read(nodes, rows, scale)
+        return _Node(feature=FEATURES[int(node["feature"])], threshold=threshold, children=children)
+
+    def export(number: int, description: str, weight: float) -> Tree:
+        # MLlib's probability is the logistic function of twice the weighted sum of its trees.
+        root = read(_NODE.finditer(description), (leaf_rows[number, leaf] for leaf in count()), 2 * weight)
+        return _as_tree(_pruned(root, settings.max_leaves))
 
-    # MLlib's probability is the logistic function of twice the weighted sum of its trees.
-    described = zip((_NODE.finditer(tree.toDebugString) for tree in fitted.trees), fitted.treeWeights)
-    return [_as_tree(_pruned(read(nodes, 2 * weight), settings.max_leaves)) for nodes, weight in described]
+    return list(map(export, count(), (tree.toDebugString for tree in fitted.trees), fitted.treeWeights))
 
 
 def _pruned(root: _Node, max_leaves: int) -> _Node:
-    """Undo the weakest last split, the one whose two leaves differ least, until few enough leaves are left."""
+    """Undo the last split that saves the least squared error, until few enough leaves are left.
+
+    A merged leaf gets the mean over the rows of both, which is the value that the fit would have given it.
+    """
+
+    def gain(split: _Node) -> float:
+        left, right = split.children
+        return left.rows * right.rows / (left.rows + right.rows) * (left.value - right.value) ** 2
+
     while len(splits := root.splits()) >= max_leaves:
-        last = (split for split in splits if not any(child.children for child in split.children))
-        weakest = min(last, key=lambda split: abs(split.children[0].value - split.children[1].value))
-        weakest.value, weakest.children = sum(leaf.value for leaf in weakest.children) / 2, ()
+        weakest = min((split for split in splits if not any(child.children for child in split.children)), key=gain)
+        weakest.rows = sum(leaf.rows for leaf in weakest.children)
+        weakest.value, weakest.children = sum(leaf.rows * leaf.value for leaf in weakest.children) / weakest.rows, ()
     return root
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -41,8 +42,24 @@ def constant_tree(value: float) -> Tree:
     return Tree(["edit_size"], [0.0], [False], [-1], [-2], [value, value])
 
 
-# What fitting to no rows gives. It scores every edit 0.5.
-UNFITTED_MODEL = [constant_tree(0.0)]
+@dataclass(frozen=True)
+class FittedModel(Sequence[Tree]):
+    """A model fresh from training, with the rows of each class that it was fitted to. A slice keeps those."""
+
+    trees: Sequence[Tree]
+    bot_rows: int
+    human_rows: int
+
+    def __len__(self) -> int:
+        return len(self.trees)
+
+    def __getitem__(self, index: int | slice) -> Tree | FittedModel:
+        return replace(self, trees=self.trees[index]) if isinstance(index, slice) else self.trees[index]
+
+
+def is_releasable(model: Model) -> bool:
+    """Whether a model may replace another. A fit that did not see both classes gives every edit the same verdict."""
+    return not isinstance(model, FittedModel) or min(model.bot_rows, model.human_rows) > 0
 
 
 class UnusableModelError(ValueError):

@@ -14,7 +14,9 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from typing import Any
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 Writer = Callable[[str], object]
@@ -22,12 +24,27 @@ Writer = Callable[[str], object]
 _VERSION_PREFIX = "v"
 
 
+class DamagedFileError(ValueError):
+    """A file can be reached, but its bytes are not those that were written."""
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path for a location, with the session's credentials."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal_path(address: str) -> str:
+    """A file's address as Spark reports it, turned into a path by which Spark's readers find just that file."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(address))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and those above it, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = _locate(spark, path)
@@ -102,8 +119,7 @@ def open_version(spark: SparkSession, root: str, fresh: bool) -> str:
     """The folder for output that grows over time: the current version, or a new and empty one."""
     latest = latest_version_number(spark, root)
     folder = _version_path(root, latest + 1 if fresh or not latest else latest)
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
+    make_folder(spark, folder)
     return folder
 
 
@@ -134,12 +150,30 @@ def write_record(spark: SparkSession, path: str, record: Any) -> None:
 
 
 def read_record(spark: SparkSession, path: str) -> Any:
-    """Read what ``write_record`` stored."""
+    """Read what ``write_record`` stored. A damaged record raises a ``ValueError``; an outage does not."""
     file_system, location = _locate(spark, path)
-    with closing(file_system.open(location)) as stream:
+    with _telling_damage(path), closing(file_system.open(location)) as stream:
         return json.loads(stream.readAllBytes())
 
 
+def table_checksum(spark: SparkSession, folder: str) -> int:
+    """A checksum of the bytes of a folder's Parquet files, which executors take without parsing them."""
+    with _telling_damage(folder):
+        files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.parquet")
+        return files.selectExpr("coalesce(sum(crc32(content) + length), 0)").first()[0]
+
+
+@contextmanager
+def _telling_damage(path: str) -> Iterator[None]:
+    """File systems that keep checksums of their own report damage as a kind of I/O error."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        if "org.apache.hadoop.fs.ChecksumException" in str(error):
+            raise DamagedFileError(f"{path} fails its checksum") from error
+        raise
+
+
 def change_suffixes(spark: SparkSession, draft: str, old: str, new: str) -> None:
     """Give the files that one of Spark's writers just put into a draft folder the suffix of their real format."""
     file_system, _ = _locate(spark, draft)
@@ -168,10 +202,11 @@ class OwnFolders:
         self._spark = spark
         self._written: set[str] = set()
 
-    def write_once(self, target: str, write: Writer) -> None:
+    def write_once(self, target: str, write: Writer) -> bool:
         """Write like ``write_once``, and remember the folder if this call made it."""
-        if write_once(self._spark, target, write):
+        if made := write_once(self._spark, target, write):
             self._written.add(target)
+        return made
 
     def keep_only(self, needed: set[str]) -> None:
         """Remove the folders written through this object that are no longer needed."""

@@ -3,7 +3,9 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from functools import partial
+from itertools import permutations, product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,6 +19,7 @@ from editscreen.jobs import offline
 from editscreen.jobs.hourly import backtest_retraining
 from editscreen.model import training as boosting
 from editscreen.model.artifacts import Artifacts
+from editscreen.model.explanation import with_effects
 from editscreen.model.scoring import bot_probability, with_score
 from editscreen.model.training import BoostingSettings
 from editscreen.model.trees import Tree, UnusableModelError, model_from_table
@@ -58,13 +61,40 @@ def test_a_model_may_have_any_number_of_trees_and_thresholds(spark, count, leave
         assert_same_rows(with_score(with_keywords(edits), model, unless="listed").drop("keyword_bits"), expected)
 
 
+def test_effects_are_the_mean_change_over_all_orders_of_the_inputs(spark, either_scale):
+    trees = [invented.random_tree(random.Random(leaves), leaves) for leaves in (2, 3, 31, 70)]
+    blank = {"time_interval": None, "edit_size": 0, "comment": ""}
+    rows = list(product([None, -1.0, 30.0], [None, 0, 100], ["", "plain", "fix by a bot", "undo"]))
+
+    def log_odds(row, inputs):
+        score = by_hand.score(trees, {**blank, **{name: row[name] for name in inputs}})
+        return math.log(score / (1 - score))
+
+    edits = spark.createDataFrame(rows, "time_interval DOUBLE, edit_size BIGINT, comment STRING")
+    explained = with_effects(with_keywords(edits), [Tree(**tree) for tree in trees]).collect()
+    assert Counter(row[:3] for row in explained) == Counter(rows)
+    for row in explained:
+        assert row.score == pytest.approx(by_hand.score(trees, row))
+        for name, effect in zip(blank, row[-3:]):
+            earlier = [order[: order.index(name)] for order in permutations(blank)]
+            changes = [log_odds(row, (*others, name)) - log_odds(row, others) for others in earlier]
+            assert effect == (pytest.approx(sum(changes) / 6, abs=1e-9) if row[name] else 0)
+
+
 def test_a_tree_with_too_many_leaves_loses_its_weakest_last_split():
     # A made-up description in the form that MLlib gives.
     split, leaf = "If (feature {} <= 0.5) ".format, "Predict: {} ".format
     text = split(0) + split(1) + leaf(1) + leaf(4) + split(2) + leaf(-1) + leaf(-2)
     fitted = SimpleNamespace(trees=[SimpleNamespace(toDebugString=text)], treeWeights=[0.5])
-    [tree] = boosting.export_trees(fitted, BoostingSettings(max_leaves=3))
-    assert tree == Tree(["time_interval", "edit_size"], [0, 0], [False, False], [1, -2], [-1, -3], [-1.5, 1, 4])
+
+    def pruned(*rows):
+        leaf_rows = {(0, leaf): count for leaf, count in enumerate(rows)}
+        return boosting.export_trees(fitted, leaf_rows, BoostingSettings(max_leaves=3))[0]
+
+    evenly = Tree(["time_interval", "edit_size"], [0, 0], [False, False], [1, -2], [-1, -3], [-1.5, 1, 4])
+    assert pruned(5, 5, 5, 5) == evenly
+    assert pruned(5, 5, 30, 10).leaf_value == [-1.25, 1, 4]
+    assert pruned(2, 1, 500, 500).leaf_value == [2, -1, -2]
 
 
 @pytest.mark.parametrize(
@@ -79,13 +109,23 @@ def test_a_damaged_model_is_refused(spark, damage):
 def test_exported_trees_give_the_probabilities_of_mllib_on_raw_features(spark, medium_tables):
     featured = with_capture_features(inputs.capture(spark, medium_tables))
     unpruned = BoostingSettings(trees=12, max_leaves=32, bins_per_doubling=16)
-    fitted = boosting.boost(boosting.weighted_examples(featured, settings=unpruned), unpruned)
+    examples = boosting.weighted_examples(featured, settings=unpruned).cache()
+    fitted = boosting.boost(examples, unpruned)
+    leaf_rows = boosting.rows_per_leaf(fitted, examples)
+    exported = boosting.export_trees(fitted, leaf_rows, unpruned)
     shifted = {"edit_size": F.expr("edit_size * 1.03 + 0.4"), "time_interval": F.expr("time_interval * 1.07")}
     between_bins = featured.withColumns(shifted)
-    scored = featured.union(between_bins).withColumn("score", bot_probability(boosting.export_trees(fitted, unpruned)))
+    scored = featured.union(between_bins).withColumn("score", bot_probability(exported))
     both = fitted.transform(boosting.with_feature_vector(boosting.with_binned_features(scored, unpruned)))
     assert both.select(F.max(F.abs(vector_to_array("probability")[1] - F.col("score")))).first()[0] < 1e-12
 
+    def mean_log_odds(model):
+        scores = featured.select(bot_probability(model).alias("score"))
+        return scores.selectExpr("avg(ln(score / (1 - score)))").first()[0]
+
+    pruned = boosting.export_trees(fitted, leaf_rows, replace(unpruned, max_leaves=5))
+    assert mean_log_odds(pruned) == pytest.approx(mean_log_odds(exported), abs=1e-9)
+
 
 def test_weighted_examples_stop_growing_with_the_data(spark):
     def examples(rows):
