@@ -21,10 +21,10 @@ from editscreen.session import run_together
 from editscreen.sources import folders
 from editscreen.sources.filter_files import filter_writer, reread_filter
 from editscreen.sources.scratch import materialize, temporary_folder
-from editscreen.streaming.memory import TitleMemory
 from editscreen.streaming.runs import Run, step_cache
 from editscreen.streaming.steps import Step
 from editscreen.streaming.timed_steps import TimedEditStep
+from editscreen.streaming.titles import TitleTable
 
 
 def _with_hour(rows: DataFrame) -> DataFrame:
@@ -53,14 +53,17 @@ def load_hour(events: DataFrame, run: Run, hour: int, complete_through: float |
         raise ValueError(f"{hour} is not the start of an hour")
     if hour + HOUR_SECONDS > _known_complete(events, complete_through):
         raise ValueError(f"the hour from {hour} may still be arriving; say until when the events are complete")
+    _load_finished_hour(events, run, hour, TitleTable(run, ["edit_id"]))
 
+
+def _load_finished_hour(events: DataFrame, run: Run, hour: int, titles: TitleTable) -> None:
     def write(step: Step, timed: DataFrame) -> None:
         run.append("training", hour, training_layout(_with_hour(timed), "edit_id", "hour_start"))
 
     with step_cache() as keep:
         is_due, step = run.is_due(hour), Step.of(hour, usable_edits(events.where(within_hour(hour))), ["edit_id"], keep)
         if is_due:
-            TimedEditStep(run, TitleMemory(run, ["edit_id"]), write)(step)
+            TimedEditStep(run, titles, write)(step)
         else:
             _check_unchanged(run, hour, step.size)
 
@@ -77,12 +80,12 @@ def load_all_hours(events: DataFrame, run: Run, complete_through: float | None =
     The hour of the newest event is left for a later run unless ``complete_through`` covers it; pass infinity for
     a table that will not grow.
     """
-    complete_through = _known_complete(events, complete_through)
+    complete_through, titles = _known_complete(events, complete_through), TitleTable(run, ["edit_id"])
     for hour, edits in sorted(_with_hour(usable_edits(events)).groupBy("hour_start").count().collect()):
         if not run.is_due(hour):
             _check_unchanged(run, hour, edits)
         elif hour + HOUR_SECONDS <= complete_through:
-            load_hour(events, run, hour, complete_through)
+            _load_finished_hour(events, run, hour, titles)
     return run.read("training", f"edit_id BIGINT, hour_start BIGINT, {TRAINING_LAYOUT}")
 
 

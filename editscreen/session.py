@@ -42,6 +42,14 @@ def prepare_for_decoding(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session like this one but for some settings, which the caller's own queries should not get."""
+    second = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - second.conf.getAll.items():
+        second.conf.set(name, value)
+    return second
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

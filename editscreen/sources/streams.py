@@ -2,50 +2,83 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from editscreen.operators.ordering import numeric_order
 from editscreen.session import batch_bytes
 from editscreen.sources import folders
+from editscreen.sources.tables import spread_over_cores
 
 # However small a stored table is, it is read in so many parts, each of which reports and saves its progress.
 ARCHIVE_PARTS = 3
 
-# Within one partition, monotonically_increasing_id numbers up to this many rows in order.
-_IDS_PER_TEXT_BATCH = 2**33
+# Some lines are not valid and a sample may fall short, so a budget is expected to take this many times its share.
+_BUDGET_MARGIN = 1.25
 
 # Where Spark's file sink lists the batches that it has written in full.
 _SINK_LOG = "_spark_metadata"
 
+# The share of a text file that one task reads. Sorting by these columns puts the splits in the order of their lines.
+_SPLIT = pa.schema({"written": pa.int64(), "file": pa.string(), "split_start": pa.int64()})
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+@dataclass(frozen=True)
+class Backlog:
+    """Files that have no order among themselves, so that a job which needs one has to read them by ranges.
+
+    A micro-batch of ``deliveries`` is all the files that are new. Each is read in at least ``min_ranges`` ranges.
+    """
+
+    deliveries: DataFrame
+    folder: str | None
+    min_ranges: int = 1
+
 
 @dataclass(frozen=True)
 class Stream:
-    """A streaming DataFrame and how to run it.
+    """A streaming DataFrame of raw ``rows`` in bounded micro-batches, and how to run it.
 
-    A ``live`` stream is read in 5-second batches until its job stops; any other is read to its present end.
-    ``per_batch`` holds the steps that cannot be part of the streaming plan, as they need the batch number.
-    ``order`` is the order in which a stored table is meant to be read. A job that depends on order works through
-    each micro-batch in at least ``min_steps`` steps.
+    A ``live`` stream is read in 5-second batches until its job stops; any other is read to its present end. ``order``
+    is the order in which a stored table is meant to be read. ``prepare`` holds the stateless steps that a job wants
+    applied, and ``rows_needed`` is after about how many raw rows it expects to stop.
     """
 
     rows: DataFrame
     live: bool = True
-    per_batch: Callable[[DataFrame, int], DataFrame] | None = None
     order: Sequence[str] = ()
-    min_steps: int = 1
+    backlog: Backlog | None = None
+    prepare: Callable[[DataFrame], DataFrame] = _unchanged
+    rows_needed: float | None = None
+
+    @property
+    def is_bare_text(self) -> bool:
+        """Whether the lines still need ``number_lines``."""
+        return set(_SPLIT.names) <= set(self.rows.columns)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Stream:
         """This stream after one more stateless step."""
-        earlier = self.per_batch
-        if earlier is None:
-            return replace(self, rows=step(self.rows))
-        return replace(self, per_batch=lambda batch, number: step(earlier(batch, number)))
+        return replace(self, prepare=lambda rows: step(self.prepare(rows)))
+
+    def prepared(self) -> Stream:
+        """This stream with its stateless steps in the streaming plan, from where they prune the scan."""
+        return replace(self, rows=self.prepare(self.rows), prepare=_unchanged)
+
+    def for_budget(self, edits: int | None, sample_rate: float = 1.0) -> Stream:
+        """This stream for a job that stops after so many sampled edits, or never if that is ``None``."""
+        if edits is None:
+            return self
+        return replace(self, rows_needed=_BUDGET_MARGIN * max(edits, 1) / sample_rate if sample_rate else math.inf)
 
 
 def folder_stream(
@@ -53,26 +86,27 @@ def folder_stream(
 ) -> Stream:
     """The Parquet files of a folder, in the order in which they appear there, or a single such file.
 
-    A micro-batch takes ``files_per_batch`` files, or else a bounded number of bytes. The files that a relay wrote
-    in one batch have no order among themselves, so its output is only ever cut between whole batches.
+    A micro-batch takes ``files_per_batch`` files, or else a bounded number of bytes. The files that a relay wrote in
+    one batch have no order among themselves, so a job that depends on order reads a relay's output by ranges of ids.
     """
+    rows = _read_files(spark, path, schema, **_batch_limit(spark, files_per_batch))
     if folders.exists(spark, f"{path}/{_SINK_LOG}"):
-        return Stream(_read_files(spark, path, schema), live)
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes(spark)}
-    return Stream(_read_files(spark, path, schema, **limit), live)
+        return Stream(rows, live, backlog=Backlog(_read_files(spark, path, schema), path))
+    return Stream(rows, live)
 
 
 def archive_stream(spark: SparkSession, path: str, schema: str | StructType, order: Sequence[str] = ()) -> Stream:
     """A stored table, read where it lies and to its end. ``order`` names unique numeric or timestamp columns.
 
-    If no order is asked for, or the files were written in it, they come in several micro-batches of bounded size.
-    Otherwise they come as one backlog, which the job cuts along the order once it has dropped what it does not need.
+    A job that depends on order reads it range by range, whatever its files are; any other takes some files at a time.
     """
-    table = spark.read.schema(schema).parquet(path)
-    if order and not _written_in_order(table, order):
-        return Stream(_read_files(spark, path, schema), live=False, order=order, min_steps=ARCHIVE_PARTS)
     limit = min(batch_bytes(spark), 1 + folders.size(spark, path) // ARCHIVE_PARTS)
-    return Stream(_read_files(spark, path, schema, maxBytesPerTrigger=limit), live=False, order=order)
+    backlog = Backlog(_read_files(spark, path, schema), None if folders.is_file(spark, path) else path, ARCHIVE_PARTS)
+    return Stream(_read_files(spark, path, schema, maxBytesPerTrigger=limit), False, order, backlog)
+
+
+def _batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes(spark)}
 
 
 def _read_files(spark: SparkSession, path: str, schema: str | StructType, **options: int) -> DataFrame:
@@ -83,38 +117,35 @@ def _read_files(spark: SparkSession, path: str, schema: str | StructType, **opti
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
-def _written_in_order(table: DataFrame, order: Sequence[str]) -> bool:
-    """Whether a table has several files, each newer than the one before and beginning after that one's end."""
-    if len(table.inputFiles()) < ARCHIVE_PARTS:
-        return False
-    key = f"struct({', '.join(numeric_order(table, order))})"
-    files = table.groupBy(F.unix_micros("_metadata.file_modification_time").alias("written"), "_metadata.file_path")
-    spans = sorted(files.agg(F.expr(f"min({key}) AS first"), F.expr(f"max({key}) AS last")).collect())
-    return all(older.written < newer.written and older.last < newer.first for older, newer in pairwise(spans))
+def socket_stream(spark: SparkSession, host: str, port: int) -> Stream:
+    """Newline-delimited text from a TCP server. A socket cannot be rewound, so a stop loses what it misses."""
+    # With several partitions, Spark deals the lines out in turn and their order is lost.
+    lines = spark.readStream.format("socket").options(host=host, port=port, numPartitions=1).load()
+    return _bare_text(lines, ("0L", "''", "0L"), live=True)
 
 
-def _numbered_text(text: DataFrame, live: bool) -> Stream:
-    """Bare ``value`` lines from one sequential source, which get ``line_id`` and ``received_at`` on arrival.
+def text_stream(spark: SparkSession, folder: str, live: bool = True, files_per_batch: int | None = None) -> Stream:
+    """The text files that a recorder drops into a folder, oldest first and then by name. Large ones are split."""
+    lines = spark.readStream.options(**_batch_limit(spark, files_per_batch)).text(folder)
+    split = ("unix_micros(_metadata.file_modification_time)", "_metadata.file_path", "_metadata.file_block_start")
+    return _bare_text(lines, split, live)
 
-    Numbering follows the source, and all further work is spread over the cluster. A feed that outgrows one
-    reader has to bring its own ids; see ``folder_stream``.
-    """
-    cores = text.sparkSession.sparkContext.defaultParallelism
 
-    def with_line_id(batch: DataFrame, number: int) -> DataFrame:
-        line_id = F.monotonically_increasing_id() + number * _IDS_PER_TEXT_BATCH
-        return batch.coalesce(1).withColumn("line_id", line_id).repartition(cores, "line_id")
+def _bare_text(lines: DataFrame, split: Sequence[str], live: bool) -> Stream:
+    placed = (f"{value} AS {name}" for value, name in zip(split, _SPLIT.names))
+    return Stream(lines.selectExpr("current_timestamp() AS received_at", "value", *placed), live)
 
-    return Stream(text.select(F.current_timestamp().alias("received_at"), "value"), live, with_line_id)
 
+def number_lines(batch: DataFrame, first_id: int) -> tuple[DataFrame, int]:
+    """Give a micro-batch of bare text consecutive values of ``line_id``. Also returns the id after the last.
 
-def socket_stream(spark: SparkSession, host: str, port: int) -> Stream:
-    """Newline-delimited text from a TCP server. A socket cannot be rewound, so a stop loses what it misses."""
-    # With several partitions, Spark deals the lines out in turn and their order is lost.
-    lines = spark.readStream.format("socket").options(host=host, port=port, numPartitions=1).load()
-    return _numbered_text(lines, live=True)
-
-
-def text_stream(spark: SparkSession, folder: str, live: bool = True) -> Stream:
-    """The text files that a recorder drops into a folder, one per micro-batch, oldest first."""
-    return _numbered_text(spark.readStream.option("maxFilesPerTrigger", 1).text(folder), live)
+    A line's id is the number of lines in the splits before its own, plus its position there. So the lines are numbered
+    by the tasks that read them, and get the same ids however the files are split or grouped into micro-batches.
+    """
+    placed = batch.select(F.monotonically_increasing_id().alias("position"), "*")
+    splits = sorted(placed.groupBy(*_SPLIT.names).agg(F.min("position"), F.count("*")).collect())
+    *starts, next_id = accumulate((lines for *_, lines in splits), initial=first_id)
+    shifts = [{**split.asDict(), "shift": start - split[-2]} for split, start in zip(splits, starts)]
+    by_split = pa.Table.from_pylist(shifts, _SPLIT.append(pa.field("shift", pa.int64())))
+    numbered = spread_over_cores(placed).join(batch.sparkSession.createDataFrame(by_split), _SPLIT.names)
+    return numbered.selectExpr("position + shift AS line_id", "received_at", "value"), next_id

@@ -1,5 +1,5 @@
 """Jobs on Structured Streaming. All of them resume after a stop without losing or repeating a row.
 
-They apply the batch operators step by step and keep their state in tables. Spark's keyed state would
-send all edits of a hot title through one task, and cannot express a Bloom filter that all keys share.
+They apply the batch operators to one bounded micro-batch at a time. Titles are remembered in Spark's keyed state
+store; a Bloom filter, which all keys share, is saved as a plain table.
 """

@@ -10,10 +10,10 @@ from editscreen.defaults import SAMPLE_RATE, SEED
 from editscreen.operators.decoding import decode_lines
 from editscreen.operators.edits import CAPTURED_FIELDS, TRAINING_LAYOUT, training_layout
 from editscreen.sources.streams import Stream
-from editscreen.streaming.memory import TitleMemory
 from editscreen.streaming.runs import Run
-from editscreen.streaming.steps import Step, run_in_order, watching_arrivals
+from editscreen.streaming.steps import Step, run_in_order
 from editscreen.streaming.timed_steps import TimedEditStep
+from editscreen.streaming.titles import TitleState
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +39,9 @@ def capture_lines(
     def to_edits(rows: DataFrame) -> DataFrame:
         return decode_lines(rows, **sample).select(*arrival, *CAPTURED_FIELDS)
 
-    edits, order = watching_arrivals(lines, budget).transform(to_edits), lines.order or ["line_id"]
-    run_in_order(edits, run, order, TimedEditStep(run, TitleMemory(run, ["line_id"]), write, budget))
+    edits = lines.for_budget(budget, sample["sample_rate"]).transform(to_edits)
+    with TitleState(run, ["line_id"]) as titles:
+        run_in_order(edits, run, lines.order or ["line_id"], TimedEditStep(run, titles, write, budget))
     if total := run.total("total_edits"):
         bots = 100 * run.total("bot_edits") / total
         log.info("captured %d edits: %.2f%% by bots and %.2f%% by humans", total, bots, 100 - bots)

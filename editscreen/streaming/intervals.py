@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame
 from editscreen.functions.times import HOUR_SECONDS
 from editscreen.operators.edits import usable_edits
 from editscreen.sources.streams import Stream
-from editscreen.streaming.memory import ExpiringTitleMemory, TitleMemory
 from editscreen.streaming.runs import Run
 from editscreen.streaming.steps import Step, run_in_order
 from editscreen.streaming.timed_steps import TimedEditStep
+from editscreen.streaming.titles import TitleState
 
 
 def track_intervals(events: Stream, run: Run) -> DataFrame:
     """Give each edit the seconds since its title's previous one, however long ago that arrived."""
     edits = events.transform(lambda rows: usable_edits(rows).select("edit_id", "title", "timestamp", "bot"))
-    return _append_intervals(edits, run, ["edit_id"], TitleMemory(run, ["edit_id"]))
+    return _append_intervals(edits, run, ["edit_id"], TitleState(run, ["edit_id"]))
 
 
 def track_recent_intervals(events: Stream, run: Run, forget_after: int = HOUR_SECONDS) -> DataFrame:
@@ -26,13 +26,14 @@ def track_recent_intervals(events: Stream, run: Run, forget_after: int = HOUR_SE
     """
     columns = ("edit_id", "title", "timestamp", "bot", "received_at", "unix_micros(received_at) AS received_micros")
     edits = events.transform(lambda rows: usable_edits(rows).selectExpr(*columns))
-    titles = ExpiringTitleMemory(run, ["received_micros", "edit_id"], forget_after)
+    titles = TitleState(run, ["received_micros", "edit_id"], forget_after)
     return _append_intervals(edits, run, ["received_at", "edit_id"], titles)
 
 
-def _append_intervals(edits: Stream, run: Run, order: list[str], titles: TitleMemory) -> DataFrame:
+def _append_intervals(edits: Stream, run: Run, order: list[str], titles: TitleState) -> DataFrame:
     def write(step: Step, timed: DataFrame) -> None:
         run.append("intervals", step.number, timed.select("edit_id", "title", "time_interval"))
 
-    run_in_order(edits, run, order, TimedEditStep(run, titles, write))
+    with titles:
+        run_in_order(edits, run, order, TimedEditStep(run, titles, write))
     return run.read("intervals", "edit_id BIGINT, title STRING, time_interval DOUBLE")

@@ -13,11 +13,12 @@ from editscreen.operators.edits import usable_edits
 from editscreen.operators.tallies import counts, sums
 from editscreen.sources.filter_files import save_filter
 from editscreen.sources.streams import Stream
-from editscreen.streaming.memory import FilterMemory, TitleMemory
+from editscreen.streaming.memory import FilterMemory
 from editscreen.streaming.monitors import read_batch_counts
 from editscreen.streaming.runs import Run
 from editscreen.streaming.steps import Step, run_in_order
 from editscreen.streaming.timed_steps import TimedEditStep
+from editscreen.streaming.titles import TitleState
 
 GROWTH_CASES = {
     "edits": "true",
@@ -49,7 +50,7 @@ def grow_blocklist(events: Stream, run: Run, blocklist: BloomFilter) -> DataFram
 
     columns = ("edit_id", "username", "bot", batch_start().alias("batch_start"))
     run_in_order(events.transform(lambda rows: usable_edits(rows).select(*columns)), run, ["edit_id"], learn)
-    save_filter(memory.latest(), run.path("blocklist"))
+    save_filter(memory.latest(run.total("true_positives") + run.total("missed_bots")), run.path("blocklist"))
     return read_batch_counts(run, reported)
 
 
@@ -69,5 +70,6 @@ def screen_signatures(events: Stream, run: Run, capacity: int, fp_rate: float =
 
     columns = ("edit_id", "title", "timestamp", "bot", "keyword_bits", "edit_size")
     edits = events.transform(lambda rows: usable_edits(rows).select(*columns))
-    run_in_order(edits, run, ["edit_id"], TimedEditStep(run, TitleMemory(run, ["edit_id"]), mark))
+    with TitleState(run, ["edit_id"]) as titles:
+        run_in_order(edits, run, ["edit_id"], TimedEditStep(run, titles, mark))
     return run.read("marks", "edit_id BIGINT, signature STRING, bot BOOLEAN, hit BOOLEAN")

@@ -1,127 +1,46 @@
-"""What a job remembers from step to step: the last edit of each title, and a growing Bloom filter."""
+"""The Bloom filter that a job carries from step to step."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from editscreen import schemas
-from editscreen.operators.bloom import WORDS, BloomFilter, FilterShape, merge_words, word_of_position
+from editscreen.operators.bloom import WORDS, BloomFilter, FilterShape
 from editscreen.operators.feedback import GrowingFilter, first_setters
-from editscreen.operators.intervals import last_seen, with_time_interval
-from editscreen.operators.skew import HIGHEST_ID, last_row
-from editscreen.session import fits_broadcast
 from editscreen.streaming.runs import Run
-from editscreen.streaming.state import StateTable
+from editscreen.streaming.snapshots import Snapshots
 from editscreen.streaming.steps import Step
 
-# The titles of up to so many edits are looked up by key. For more, the list of keys costs more than it saves.
-LOOKUP_EDITS = 1_000
-
-_HASH_TABLE_ROW_BYTES = 64
-_MICROS = 1_000_000
-_TITLE_HASH, _TITLE_HASHES = "xxhash64(title) >>> 2 AS title_hash", 2**62
-
-
-def _latest_per_title(memory: DataFrame) -> DataFrame:
-    title = ("title", "title_hash")
-    values = [name for name in memory.columns if name not in (*title, "step")]
-    return memory.groupBy(*title).agg(last_row(["step"], values).alias("latest")).select(*title, "latest.*")
-
-
-def _with_hash(titles: DataFrame) -> DataFrame:
-    return titles.selectExpr("*", _TITLE_HASH)
-
-
-class TitleMemory:
-    """The time of each title's last edit, which lets intervals reach across steps. It never expires."""
-
-    forget_after: int | None = None
-    _columns = schemas.TITLE_STATE
-
-    def __init__(self, run: Run, order: Sequence[str]) -> None:
-        self._run, self._order, schema = run, order, f"{self._columns}, title_hash BIGINT"
-        self._table = StateTable(run.spark, run.path("titles"), schema, "title_hash", _TITLE_HASHES)
-
-    def with_intervals(self, step: Step) -> DataFrame:
-        """A step's edits with their ``time_interval``, continuing from the steps before it."""
-        timed = with_time_interval(
-            step.edits, self._order, memory=self._recall(step), forget_after=self.forget_after, row_count=step.size
-        )
-        return timed.drop("from_state")
-
-    def remember(self, step: Step) -> None:
-        """Store what a step's edits change."""
-        self._table.advance(step.number, _with_hash(last_seen(step.edits, self._order)), step.size, _latest_per_title)
-
-    def latest(self) -> DataFrame | None:
-        """One row per remembered title, or ``None`` before the first edit."""
-        memory = self._table.before(HIGHEST_ID)
-        return memory and _latest_per_title(memory).drop("title_hash")
-
-    def _recall(self, step: Step) -> DataFrame | None:
-        """What is remembered of a step's titles: by lookup if they are few, else by a scan that a broadcast thins."""
-        hashes = step.edits.selectExpr(_TITLE_HASH)
-        if step.size <= LOOKUP_EDITS:
-            memory = self._table.before(step.number, {key for (key,) in hashes.collect()})
-        else:
-            memory = self._table.before(step.number)
-            if memory and fits_broadcast(self._run.spark, _HASH_TABLE_ROW_BYTES * step.size):
-                memory = memory.join(F.broadcast(hashes), "title_hash", "left_semi")
-        return memory and memory.drop("title_hash")
-
-
-class ExpiringTitleMemory(TitleMemory):
-    """A title memory of bounded size, for edits that come in order of ``received_micros``.
-
-    Once per ``forget_after`` seconds of arrival time, the titles that were idle for longer than that are dropped.
-    """
-
-    _columns = f"{schemas.TITLE_STATE}, last_received_micros BIGINT"
-
-    def __init__(self, run: Run, order: Sequence[str], forget_after: int) -> None:
-        super().__init__(run, order)
-        self.forget_after = forget_after
-
-    def remember(self, step: Step) -> None:
-        """Store what a step's edits change, and release the idle titles if a new period has begun."""
-        period, newest = self.forget_after * _MICROS, step.last[0]
-        active = f"last_received_micros >= {newest - period}L"
-        changes = _with_hash(last_seen(step.edits, self._order, ["timestamp", "received_micros"])).where(active)
-        new_period = newest // max(period, 1) > (self._run.progress.last_key or step.last)[0] // max(period, 1)
-        self._table.advance(
-            step.number, changes, step.size, lambda memory: _latest_per_title(memory.where(active)), whole=new_period
-        )
-
 
 class FilterMemory:
-    """A Bloom filter that grows from step to step.
+    """A Bloom filter that grows from step to step. Each step that sets a new bit saves a snapshot of its words.
 
     A run copies its starting filter once. When it resumes, that copy counts and ``start`` is ignored.
     """
 
     def __init__(self, run: Run, start: BloomFilter) -> None:
         self.shape = FilterShape(**run.settle("filter_shape", asdict(start.shape)))
-        self._table = StateTable(run.spark, run.path("filter"), WORDS, "word_index", self.shape.word_count)
-        if self._table.before(HIGHEST_ID) is None:
+        self._insertions_at_start = run.pin("settings/filter_insertions", None, start.count_insertions)
+        self._snapshots = Snapshots(run, "filter", WORDS)
+        if self._snapshots.before() is None:
             if start.shape != self.shape:
                 raise ValueError(f"this run began with a filter of the shape {self.shape}; start a fresh one")
-            self._table.advance(-1, start.words, self.shape.word_count, merge_words)
+            self._snapshots.save(-1, start.words)
 
     def before(self, step: int) -> BloomFilter:
         """The filter as the steps before this one left it."""
-        return BloomFilter(self.shape, merge_words(self._table.before(step)))
+        return BloomFilter(self.shape, self._snapshots.before(step))
 
     def learn(self, step: Step, start: BloomFilter, inserted: DataFrame, key: str, order: str) -> GrowingFilter:
-        """Store the bits that a step's inserted rows add to ``start``, and return the filter as it grows."""
-        new_bits = first_setters(start, inserted, key, order).withColumns(word_of_position())
-        most_bits = min(self.shape.size, step.size * self.shape.hash_count)
-        stored = self._table.advance(step.number, new_bits, most_bits, merge_words)
-        return GrowingFilter(start, stored.select("position", "set_by"))
-
-    def latest(self) -> BloomFilter:
-        """The filter after the last stored step."""
-        return self.before(HIGHEST_ID)
+        """Save what a step's inserted rows make of ``start``, and return the filter as it grows."""
+        growing = GrowingFilter(start, step.keep(first_setters(start, inserted, key, order)))
+        if growing.new_bits.count():
+            self._snapshots.save(step.number, growing.grown().words)
+            self._snapshots.release_superseded()
+        return growing
+
+    def latest(self, insertions: int = 0) -> BloomFilter:
+        """The filter after the last saved step, given how many ``insertions`` the run has made."""
+        total = None if self._insertions_at_start is None else self._insertions_at_start + insertions
+        return BloomFilter(self.shape, self._snapshots.before()).with_insertions(total)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from editscreen import schemas
 from editscreen.operators.decoding import feed_payloads
 from editscreen.sources.streams import Stream
+from editscreen.streaming.intake import trigger_for
 from editscreen.streaming.runs import Run
-from editscreen.streaming.steps import trigger_for
 
 RELAYED_LINES = "lines"
 
@@ -19,7 +19,7 @@ def relay_feed(feed: Stream, run: Run) -> DataFrame:
     The job has no state, so Spark's own file sink makes it exactly-once. A stream that reads the folder
     sees only whole batches.
     """
-    if feed.per_batch:
+    if feed.is_bare_text:
         raise ValueError("the relay needs feed lines that already carry their line_id")
     writer = feed_payloads(feed.rows).writeStream.format("parquet").trigger(**trigger_for(feed))
     query = writer.start(run.path(RELAYED_LINES), checkpointLocation=run.path("checkpoint"))

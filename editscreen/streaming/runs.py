@@ -78,6 +78,10 @@ class Run:
         """The folder of a named output, or of one step's share of it."""
         return f"{self.folder}/{name}" if step is None else f"{self.folder}/{name}/{_STEP_PREFIX}{step:012d}"
 
+    def steps_of(self, name: str) -> list[int]:
+        """The steps that have a folder in a named output, in order."""
+        return folders.entry_numbers(self.spark, self.path(name), _STEP_PREFIX)
+
     def total(self, count: str) -> int:
         """The sum of a count over all recorded steps."""
         return self.progress.totals.get(count, 0)

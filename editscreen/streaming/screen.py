@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from functools import lru_cache, reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ from editscreen.operators.edits import scored_layout, usable_edits
 from editscreen.operators.ordering import with_running_totals
 from editscreen.operators.screening import (
     BLOCKED,
+    FLAGGED,
     VERDICTS,
     not_blocked,
     score_unless_listed,
@@ -32,17 +36,23 @@ from editscreen.operators.screening import (
 from editscreen.operators.tallies import counts, sums
 from editscreen.sources.filter_files import save_filter
 from editscreen.sources.streams import Stream
-from editscreen.streaming.memory import FilterMemory, TitleMemory
+from editscreen.streaming.memory import FilterMemory
 from editscreen.streaming.monitors import read_batch_counts
 from editscreen.streaming.runs import Run
-from editscreen.streaming.steps import Step, run_in_order, watching_arrivals
+from editscreen.streaming.steps import Step, run_in_order
 from editscreen.streaming.timed_steps import Findings, TimedEditStep
+from editscreen.streaming.titles import TitleState
 
 log = logging.getLogger(__name__)
 
 SCORED_FILES = "scored_csv"
 GROWN_BLOCKLIST = "blocklist"
 
+# The pauses, in seconds, after which a refreshing screen tries again to reach its releases.
+RETRY_PAUSES = (1, 4, 15)
+# A damaged release is examined again after so many seconds, in case it has been restored.
+RECHECK_SECONDS = 60
+
 _JUDGED_FIELDS = ("received_at", "title", "username", "timestamp", "bot", "keyword_bits", "edit_size")
 _CASES = {
     "bot_edits": "bot",
@@ -98,7 +108,7 @@ class Screen(ABC):
         def to_edits(rows: DataFrame) -> DataFrame:
             return decode_lines(rows, **sample).select("line_id", "comment", *_JUDGED_FIELDS)
 
-        return self._screen(lines, to_edits, _OF_LINE, budget, write_csv=True)
+        return self._screen(lines.transform(to_edits), _OF_LINE, budget, sample["sample_rate"], write_csv=True)
 
     def events(self, events: Stream, budget: int | None = None) -> DataFrame:
         """Screen every usable event of a stream."""
@@ -106,15 +116,10 @@ class Screen(ABC):
         def to_edits(rows: DataFrame) -> DataFrame:
             return usable_edits(rows).select("edit_id", *_JUDGED_FIELDS)
 
-        return self._screen(events, to_edits, _OF_EVENT, budget, write_csv=False)
+        return self._screen(events.transform(to_edits), _OF_EVENT, budget, sample_rate=1.0, write_csv=False)
 
     def _screen(
-        self,
-        source: Stream,
-        to_edits: Callable[[DataFrame], DataFrame],
-        of_edit: Mapping[str, str],
-        budget: int | None,
-        write_csv: bool,
+        self, edits: Stream, of_edit: Mapping[str, str], budget: int | None, sample_rate: float, write_csv: bool
     ) -> DataFrame:
         run, columns, order = self._run, {**of_edit, **self.findings}, next(iter(of_edit))
         budget = run.settle("budget", budget)
@@ -129,8 +134,8 @@ class Screen(ABC):
             counted = run.append_counts("batches", step.number, tallies, [*_CASES, "new_bits"])
             return Findings(counted, self._gauges(judged.shape, judged.set_bits + counted["new_bits"]))
 
-        edits = watching_arrivals(source, budget).transform(to_edits)
-        run_in_order(edits, run, [order], TimedEditStep(run, TitleMemory(run, [order]), write, budget))
+        with TitleState(run, [order]) as titles:
+            run_in_order(edits.for_budget(budget, sample_rate), run, [order], TimedEditStep(run, titles, write, budget))
         log.info("screened in all: %s; the blocklist: %s", run.progress.totals, run.progress.gauges)
         self._finish()
         return run.read("verdicts", ", ".join(f"{name} {kind}" for name, kind in columns.items()))
@@ -165,7 +170,7 @@ class StaticScreen(Screen):
 
     def __init__(self, run: Run, model: Model, blocklist: BloomFilter, threshold: float = ONLINE_THRESHOLD) -> None:
         super().__init__(run, threshold)
-        self._model = [Tree(*tree) for tree in run.settle("model", model)]
+        self._model = [Tree(*tree) for tree in run.settle("model", list(model))]
         self._blocklist = FilterMemory(run, blocklist)
 
     def _judge(self, step: Step, timed: DataFrame, order: str) -> _Judgement:
@@ -176,7 +181,7 @@ class StaticScreen(Screen):
     def _set_bits(self, recorded: BloomFilter) -> int:
         """The set bits of the filter as of the last progress record. Only a run's first step has to count them."""
         gauges = self._run.progress.gauges
-        return gauges["set_bits"] if gauges else recorded.count_set_bits()
+        return gauges["set_bits"] if "set_bits" in gauges else recorded.count_set_bits()
 
 
 class AdaptiveScreen(StaticScreen):
@@ -212,15 +217,18 @@ class AdaptiveScreen(StaticScreen):
         return _Judgement(verdicts, start.shape, self._set_bits(start), growing.new_bits)
 
     def _finish(self) -> None:
-        save_filter(self._blocklist.latest(), self._run.path(GROWN_BLOCKLIST))
+        save_filter(self._blocklist.latest(self._run.total(FLAGGED)), self._run.path(GROWN_BLOCKLIST))
 
 
 class RefreshingScreen(Screen):
     """Judges each edit by the newest release that covers its id, so a release needs no restart.
 
-    A damaged release is logged and passed over. Every verdict names the versions behind it, and a repeated step
-    uses the releases of its first attempt. ``await_releases`` is told the highest id of each step beforehand, and
-    may hold the step back until a release that was announced for one of its ids is there.
+    A release that fails validation is logged and passed over until it is restored. One that cannot be reached is not:
+    the step tries again a few times and then fails, so that an outage never lets an old model judge. Every verdict
+    names the versions behind it, and a repeated step uses the releases of its first attempt.
+
+    ``await_releases`` is told the highest id of each step beforehand, and may hold the step back until a release that
+    was announced for one of its ids is there.
     """
 
     findings = {**Screen.findings, "model_version": "INT", "filter_version": "INT"}
@@ -234,7 +242,7 @@ class RefreshingScreen(Screen):
     ) -> None:
         super().__init__(run, threshold)
         self._artifacts, self._await_releases = artifacts, await_releases
-        self._damaged: set[Release] = set()
+        self._damaged_until: dict[Release, float] = {}
         self._loaded = lru_cache(2)(self._load)
 
     def _load(self, release: Release) -> tuple[Model, BloomFilter, int]:
@@ -245,6 +253,15 @@ class RefreshingScreen(Screen):
         """The releases that cover a step, newest first. Each is loaded, so that no step is tied to a damaged one."""
         if self._await_releases:
             self._await_releases(step.highest_id)
+        for pause in RETRY_PAUSES:
+            try:
+                return self._covering_releases(step)
+            except (Py4JJavaError, PySparkException, OSError) as error:
+                log.warning("cannot reach the releases; trying again in %s s: %.200s", pause, error)
+                time.sleep(pause)
+        return self._covering_releases(step)
+
+    def _covering_releases(self, step: Step) -> list[dict[str, int]]:
         chosen, uncovered = [], step.highest_id
         for release in self._artifacts.releases():
             if release.first_id <= uncovered and self._is_usable(release):
@@ -255,13 +272,15 @@ class RefreshingScreen(Screen):
         raise DamagedReleaseError(f"no usable release of a model and a blocklist covers the id {step.lowest_id}")
 
     def _is_usable(self, release: Release) -> bool:
-        if release not in self._damaged:
-            try:
-                self._loaded(release)
-            except DamagedReleaseError as error:
-                log.error("staying on the last good release: %s", error)
-                self._damaged.add(release)
-        return release not in self._damaged
+        if time.monotonic() < self._damaged_until.get(release, 0):
+            return False
+        try:
+            self._loaded(release)
+        except DamagedReleaseError as error:
+            log.error("staying on the last good release: %s", error)
+            self._damaged_until[release] = time.monotonic() + RECHECK_SECONDS
+            return False
+        return True
 
     def _judge(self, step: Step, timed: DataFrame, order: str) -> _Judgement:
         pinned = self._run.pin("releases", step.number, lambda: self._releases_for(step))

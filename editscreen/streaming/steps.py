@@ -2,34 +2,27 @@
 
 from __future__ import annotations
 
-import math
 import threading
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from editscreen.defaults import BATCH_SECONDS
-from editscreen.functions.times import batch_start
-from editscreen.operators.ordering import Cuts, Key, numeric_order
+from editscreen.operators.ordering import Key, numeric_order
 from editscreen.operators.tallies import CLASS_CASES, counts
-from editscreen.session import min_slice_rows, step_rows
-from editscreen.sources.scratch import borrowed_folder
+from editscreen.session import min_slice_rows
 from editscreen.sources.streams import Stream
+from editscreen.streaming.intake import Intake, intake_for
 from editscreen.streaming.runs import Keep, Run, step_cache
 
 # A live run that has used up its budget waits this long for more lines of its last 5-second batch.
 GRACE_SECONDS = 2 * BATCH_SECONDS
 
 _POLL_SECONDS = 0.25
-_ARRIVALS = "arrivals"
-
-# Up to so many steps each filter a cached backlog. More would scan it too often, so it is laid out by step first.
-_MOST_STEPS_FROM_CACHE = 4
 
 # A step's caches live for seconds: compressing them does not pay, and small ones need few partitions.
 # These go into the stream's own copy of the session, not into the caller's.
@@ -80,51 +73,28 @@ class Step:
         return self.counts["total_edits"]
 
 
-def trigger_for(stream: Stream) -> dict[str, object]:
-    """The trigger that runs a stream live or to its present end."""
-    return {"processingTime": f"{BATCH_SECONDS} seconds"} if stream.live else {"availableNow": True}
-
-
-def watching_arrivals(stream: Stream, budget: int | None) -> Stream:
-    """Under a budget, let any raw row tell that a 5-second batch is over, even one that the job will drop."""
-    if budget is None:
-        return stream
-    return replace(stream, rows=stream.rows.observe(_ARRIVALS, F.max(batch_start()).alias("newest")))
-
-
 def run_stream(stream: Stream, run: Run, process: Callable[[int, DataFrame], None]) -> None:
     """Hand each micro-batch to ``process`` as one step, for a job to which the order of rows does not matter."""
-
-    def on_batch(number: int, rows: DataFrame) -> None:
-        if run.is_due(number):
-            process(number, rows)
-
-    _Follower(stream, run, on_batch).follow()
+    _Follower(intake_for(stream, run), run, process).follow()
 
 
 def run_in_order(edits: Stream, run: Run, order: Sequence[str], process: Callable[[Step], None]) -> None:
-    """Hand edits to ``process`` in steps of rising ``order``, until the stream ends or the run is finished.
+    """Hand micro-batches of edits to ``process`` in rising ``order``, until the stream ends or the run is finished.
 
-    A micro-batch is one step, unless it is a backlog; that is cut into ranges of the order, whatever files its
-    rows came from. A micro-batch that reaches back before a finished step raises before anything is written.
+    Within a micro-batch the rows may come in any order. One that reaches back before a finished step raises before
+    anything is written.
     """
 
     def on_batch(number: int, rows: DataFrame) -> None:
-        with ExitStack() as held:
-            keep, session = held.enter_context(step_cache()), rows.sparkSession
-            _fit_session(session, run.spark, small=True)
-            whole = Step.of(run.progress.step + 1, keep(rows), order, keep)
-            plan = run.pin("cuts", number, lambda: _plan_steps(whole, run, order, edits.min_steps))
-            _fit_session(session, run.spark, small=False)
-            parts = _cut(whole.edits, order, plan["cuts"], held) if plan["cuts"] else [whole.edits]
-            for step_number, part in enumerate(parts, plan["first_step"]):
-                if not run.progress.finished and run.is_due(step_number):
-                    with step_cache() as keep_for_step:
-                        step = Step.of(step_number, part, order, keep_for_step) if plan["cuts"] else whole
-                        _fit_session(session, run.spark, small=step.size < min_slice_rows(session))
-                        process(step)
-
-    _Follower(edits, run, on_batch).follow()
+        with step_cache() as keep:
+            _fit_session(rows.sparkSession, run.spark, small=True)
+            step, reached = Step.of(number, keep(rows), order, keep), run.progress.last_key
+            if reached and step.first and step.first <= tuple(reached):
+                raise OutOfOrderError(f"a batch starts at {list(step.first)} of {list(order)}, but {reached} is done")
+            _fit_session(rows.sparkSession, run.spark, small=step.size < min_slice_rows(run.spark))
+            process(step)
+
+    _Follower(intake_for(edits, run, order), run, on_batch).follow()
 
 
 def _fit_session(session: SparkSession, caller: SparkSession, small: bool) -> None:
@@ -132,43 +102,25 @@ def _fit_session(session: SparkSession, caller: SparkSession, small: bool) -> No
         session.conf.set(name, value if small else caller.conf.get(name))
 
 
-def _plan_steps(batch: Step, run: Run, order: Sequence[str], min_steps: int) -> dict[str, object]:
-    reached = run.progress.last_key
-    if reached and batch.first and batch.first <= tuple(reached):
-        raise OutOfOrderError(f"a batch starts at {list(batch.first)} of {list(order)}, but {reached} is done already")
-    steps = max(min_steps, math.ceil(batch.size / step_rows(run.spark)))
-    keys = batch.edits.selectExpr(*numeric_order(batch.edits, order))
-    return {"first_step": batch.number, "cuts": Cuts.even(keys, batch.size, steps).keys if steps > 1 else []}
-
-
-def _cut(backlog: DataFrame, order: Sequence[str], keys: Sequence[Key], held: ExitStack) -> Iterator[DataFrame]:
-    cuts = Cuts(keys, ["BIGINT"] * len(order))
-    numbered = cuts.with_range_number(backlog, "part", numeric_order(backlog, order))
-    if len(keys) >= _MOST_STEPS_FROM_CACHE:
-        folder = held.enter_context(borrowed_folder(backlog.sparkSession))
-        numbered.hint("rebalance", "part").write.parquet(folder, mode="append", partitionBy="part")
-        numbered = backlog.unpersist().sparkSession.read.schema(numbered.schema).parquet(folder)
-    return (numbered.where(f"part = {part}").drop("part") for part in range(len(keys) + 1))
-
-
 class _Follower:
-    """Runs a streaming query, and ends it once a run's budget is used up and its last batch is committed."""
+    """Runs a job's queries, and ends them once its budget is used up and its last micro-batch is committed."""
 
-    def __init__(self, stream: Stream, run: Run, on_batch: Callable[[int, DataFrame], None]) -> None:
-        self._stream, self._run, self._on_batch = stream, run, on_batch
+    def __init__(self, intake: Intake, run: Run, process: Callable[[int, DataFrame], None]) -> None:
+        self._intake, self._run, self._process = intake, run, process
         self._turn = threading.Lock()
         self._last_batch, self._idle_since = -1, time.monotonic()
 
     def follow(self) -> None:
         if self._run.progress.finished:
             return
-        writer = self._stream.rows.writeStream.foreachBatch(self._handle).trigger(**trigger_for(self._stream))
-        query = writer.start(checkpointLocation=self._run.path("checkpoint"))
+        queries = self._intake.start(self._handle)
         try:
-            while not query.awaitTermination(_POLL_SECONDS) and not self._is_over(query):
+            while not any(query.awaitTermination(_POLL_SECONDS) for query in queries) and not self._is_over(queries):
                 continue
         finally:
-            query.stop()
+            for query in queries:
+                query.stop()
+            self._intake.close()
 
     def _handle(self, batch: DataFrame, number: int) -> None:
         with self._turn:
@@ -177,19 +129,33 @@ class _Follower:
             self._last_batch, self._idle_since = number, None
             for name, value in _STEP_SETTINGS.items():
                 batch.sparkSession.conf.set(name, value)
-            self._on_batch(number, self._stream.per_batch(batch, number) if self._stream.per_batch else batch)
+            raw = self._intake.read(batch, number)
+            if self._run.is_due(number):
+                wanted = raw.where(self._within_budget()) if self._is_closing() else raw
+                self._process(number, self._intake.prepare(wanted, number))
+            # Any later row tells that the last 5-second batch is over, even one that the job drops.
+            if self._is_closing() and not raw.where(~self._within_budget()).isEmpty():
+                self._finish()
             self._idle_since = time.monotonic()
 
-    def _is_over(self, query: StreamingQuery) -> bool:
+    def _is_closing(self) -> bool:
+        return self._run.progress.closing_batch is not None and not self._run.progress.finished
+
+    def _within_budget(self) -> Column:
+        return F.expr(f"received_at < timestamp_seconds({self._run.progress.closing_batch + BATCH_SECONDS})")
+
+    def _finish(self) -> None:
+        self._run.record(self._run.progress.step + 1, {}, finished=True)
+
+    def _is_over(self, queries: Sequence[StreamingQuery]) -> bool:
         if self._run.progress.closing_batch is None:
             return False
         with self._turn:
-            report = query.lastProgress
+            report = queries[0].lastProgress
             if self._idle_since is None or (report.batchId if report else -1) < self._last_batch:
                 return False
-            seen = report and report.observedMetrics.get(_ARRIVALS)
-            overtaken = seen and seen.newest is not None and seen.newest > self._run.progress.closing_batch
-            quiet = time.monotonic() - self._idle_since > GRACE_SECONDS and not query.status["isTriggerActive"]
-            if not self._run.progress.finished and (overtaken or self._stream.live and quiet):
-                self._run.record(self._run.progress.step + 1, {}, finished=True)
+            busy = any(query.status["isTriggerActive"] for query in queries)
+            quiet = time.monotonic() - self._idle_since > GRACE_SECONDS and not busy
+            if self._is_closing() and self._intake.stream.live and quiet:
+                self._finish()
             return self._run.progress.finished

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from editscreen.functions.times import batch_start
 from editscreen.operators.tallies import CLASS_CASES, count_cases, progress_by_batch
 from editscreen.session import run_together
-from editscreen.streaming.memory import TitleMemory
 from editscreen.streaming.runs import Run
 from editscreen.streaming.steps import Step
+from editscreen.streaming.titles import TitleMemory
 
 
 @dataclass(frozen=True)
@@ -42,11 +42,11 @@ class TimedEditStep:
         if closing_batch is not None:
             edits = offered.edits.where(batch_start() <= closing_batch)
             step = replace(offered, edits=edits, counts=count_cases(edits, CLASS_CASES))
-        found = (self._write(step) if step.size else None) or Findings(gauges=self.run.progress.gauges)
+        found = (self._write(step) if step.size else None) or Findings()
         self.run.record(
             step.number,
             {**step.counts, **found.counts},
-            gauges=found.gauges,
+            gauges={**self.run.progress.gauges, **self.titles.gauges, **found.gauges},
             last_key=step.last,
             closing_batch=closing_batch,
             finished=step.size < offered.size,

@@ -49,6 +49,11 @@ class Inbox:
         return job(self.deliver([], last), self.run())
 
 
+def micro_batches(run):
+    """How many micro-batches Spark has committed for a run."""
+    return len([name for name in os.listdir(f"{run.path('checkpoint')}/commits") if name.isdigit()])
+
+
 def edit_line(number, second):
     value = json.dumps({"title": "A", "bot": number % 2 == 0, "timestamp": number * number})
     return {"line_id": number, "received_at": invented.START + timedelta(seconds=second), "value": value}

@@ -1,16 +1,13 @@
-"""Atomic writes, versions, working space and the state that jobs keep between steps."""
+"""Atomic writes, versions, working space and the folder of a run."""
 
 from types import SimpleNamespace
 
 import pytest
 
-from editscreen.operators.bloom import WORDS, merge_words
 from editscreen.sources import folders
 from editscreen.sources.scratch import materialize, shared_folder
-from editscreen.streaming import state
 from editscreen.streaming.runs import Run
-from editscreen.streaming.state import StateTable
-from tests.support import Interrupted, assert_same_rows
+from tests.support import Interrupted
 
 
 def test_an_interrupted_publication_leaves_the_previous_version_current(spark, tmp_path):
@@ -65,31 +62,3 @@ def test_a_run_resumes_with_its_totals_and_a_fresh_one_starts_from_nothing(spark
     Run(spark, str(tmp_path), fresh=True)
     current = Run(spark, str(tmp_path))
     assert (current.total("rows"), current.read("rows", "id BIGINT").count()) == (0, 0)
-
-
-def test_state_is_merged_yet_the_last_step_can_be_repeated(spark, tmp_path):
-    def advance(table, step):
-        table.advance(step, spark.sql(f"SELECT 0L AS word_index, {1 << step}L AS bits"), 1, merge_words)
-
-    advance(StateTable(spark, str(tmp_path), WORDS, "word_index", 1, merge_at=3), 0)
-    table = StateTable(spark, str(tmp_path), WORDS, "word_index", 1, merge_at=3)
-    for step in (1, 2, 2, 3, 4, 4, 5):
-        advance(table, step)
-        assert_same_rows(merge_words(table.before(step)), [(0, 2**step - 1)])
-        assert_same_rows(merge_words(table.before(step + 1)), [(0, 2 ** (step + 1) - 1)])
-    # The first piece was written before a restart, so it is not this table's to remove.
-    assert sorted(piece.name for piece in tmp_path.iterdir()) == ["steps_0_0_in_1", "steps_0_4_in_1", "steps_5_5_in_1"]
-
-
-def test_a_small_step_neither_reads_nor_rewrites_a_large_state(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(state, "_ROWS_PER_SHARD", 50_000)
-    table = StateTable(spark, str(tmp_path), WORDS, "word_index", 400_000, merge_at=3)
-    table.advance(0, spark.range(400_000).selectExpr("id AS word_index", "1L AS bits"), 400_000, merge_words)
-    for step in (1, 2, 3):
-        table.advance(step, spark.sql(f"SELECT 7L AS word_index, {1 << step}L AS bits"), 1, merge_words)
-    assert {"steps_0_0_in_9", "steps_1_3_in_1"} <= {piece.name for piece in tmp_path.iterdir()}
-
-    found = table.before(4, keys=[7, 123_456, 399_999])
-    assert_same_rows(found, [(7, 1, 0), (7, 14, 3), (123_456, 1, 0), (399_999, 1, 0)])
-    scanned = found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
-    assert scanned.apply("numFiles").value() == 4 and scanned.apply("numOutputRows").value() < 1000

@@ -21,14 +21,10 @@ from editscreen.streaming.relay import relay_feed
 from editscreen.streaming.runs import Run
 from editscreen.streaming.screen import AdaptiveScreen, RefreshingScreen
 from tests import by_hand
-from tests.inbox import edit_line
+from tests.inbox import edit_line, micro_batches
 from tests.support import assert_matches_sql, assert_same_rows, deployed_bits, interrupt, settings, table_rows
 
 
-def micro_batches(run):
-    return len([name for name in os.listdir(f"{run.path('checkpoint')}/commits") if name.isdigit()])
-
-
 def test_relayed_files_in_any_order_give_the_rows_of_the_backfill(spark, odd_tables, lines, tmp_path):
     lines.deliver(*batched(table_rows(odd_tables, "feed_lines"), 75))
     relayed = relay_feed(folder_stream(spark, str(lines.folder), schemas.LINES, live=False), lines.run())
@@ -63,7 +59,7 @@ def test_an_unordered_archive_is_cut_into_twenty_steps_that_survive_restarts(spa
         with settings(spark, {STEP_ROWS: "17"}), pytest.raises(StreamingQueryException, match="Interrupted"):
             track_intervals(stream, interrupt(events.run(), method, call))
     assert_matches_sql(track_intervals(stream, events.run()), streams_sql.INTERVALS, odd_tables)
-    assert events.run().progress.step >= 19
+    assert micro_batches(events.run()) == events.run().progress.step + 1 >= 20
 
 
 def test_an_ordered_archive_is_streamed_in_place_in_several_micro_batches(spark, odd_tables, events):

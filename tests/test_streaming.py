@@ -1,7 +1,6 @@
 """Streaming jobs against loops over all rows, across batches, crashes and restarts."""
 
 from collections import Counter
-from datetime import timedelta
 from itertools import accumulate, batched
 
 import pytest
@@ -13,7 +12,6 @@ from editscreen.sources.streams import folder_stream, socket_stream, text_stream
 from editscreen.streaming.capture import capture_lines
 from editscreen.streaming.intervals import track_intervals, track_recent_intervals
 from editscreen.streaming.learning import grow_blocklist, screen_signatures
-from editscreen.streaming.memory import ExpiringTitleMemory
 from editscreen.streaming.monitors import monitor_filter, monitor_lines
 from editscreen.streaming.relay import relay_feed
 from editscreen.streaming.runs import Run
@@ -68,19 +66,6 @@ def test_expiring_intervals_survive_crashes(odd_tables, events):
     assert_matches_sql(events.play_with_crashes(track_recent_intervals, rows), streams_sql.RECENT_INTERVALS, odd_tables)
 
 
-def test_a_title_is_kept_for_exactly_an_hour_and_then_released(events):
-    arrivals = [("kept", 0), ("late", 0), ("gone", 0), ("other", 3600), ("kept", 3600), ("late", 3600.000001)]
-    arrivals.append(("next hour", 7200))
-    rows = [
-        dict(edit_id=n, title=title, received_at=invented.START + timedelta(seconds=after), timestamp=n, bot=True)
-        for n, (title, after) in enumerate(arrivals)
-    ]
-    intervals = track_recent_intervals(events.deliver(rows[:4], rows[4:6], rows[6:]), events.run())
-    assert_same_rows(intervals.where("time_interval IS NOT NULL"), [(4, "kept", 4.0)])
-    remembered = ExpiringTitleMemory(events.run(), ["edit_id"], 3600).latest()
-    assert {row.title for row in remembered.collect()} == {"kept", "late", "other", "next hour"}
-
-
 def test_the_capture_survives_crashes_and_a_fresh_start_replaces_it(spark, odd_tables, lines):
     expected = sampled_edits(spark, odd_tables)
     captured = lines.play_with_crashes(capture_lines, table_rows(odd_tables, "edit_lines"), ["append_csv", "record"])
@@ -110,14 +95,15 @@ def test_a_live_capture_of_bare_text_numbers_its_lines_and_stops_by_itself(spark
     for number, chunk in enumerate(batched(range(40), 10)):
         (lines.folder / f"{number}.txt").write_text("".join(f"{edit_line(n, 0)['value']}\nbroken\n" for n in chunk))
         lines.date(f"{number}.txt")
-    captured = capture_lines(text_stream(spark, str(lines.folder)), lines.run(), sample_rate=1, budget=15)
+    stream = text_stream(spark, str(lines.folder), files_per_batch=1)
+    captured = capture_lines(stream, lines.run(), sample_rate=1, budget=15)
     assert [row.time_interval for row in sorted(captured.collect())] == [None, *(2.0 * n - 1 for n in range(1, 20))]
 
 
 def test_a_socket_source_offers_the_same_lines_as_a_text_folder(spark, lines):
     # The stream is only declared and never started, so nothing connects to this made-up address.
     from_socket, from_files = socket_stream(spark, "feed.invalid", 9001), text_stream(spark, str(lines.folder))
-    assert from_socket.live and from_socket.per_batch and from_socket.rows.dtypes == from_files.rows.dtypes
+    assert from_socket.live and from_socket.is_bare_text and from_socket.rows.dtypes == from_files.rows.dtypes
 
 
 @pytest.mark.parametrize("tables", ["medium_tables", "empty_tables"])
