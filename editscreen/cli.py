@@ -19,8 +19,9 @@ from editscreen.operators.skew import LOWEST_ID
 from editscreen.operators.tallies import final_report
 from editscreen.plans import evaluation, features, filters, ingestion, reports, screening, streams, training
 from editscreen.session import build_session
-from editscreen.sources.csv_files import read_csv_capture, read_whole_files
-from editscreen.sources.filter_files import load_filter
+from editscreen.sources.csv_files import read_csv_capture
+from editscreen.sources.csv_pieces import read_csv_pieces
+from editscreen.sources.filter_files import describe_saved_filter, load_filter
 from editscreen.sources.folders import exists, publish_table, resolve_version
 from editscreen.sources.streams import Stream, archive_stream, folder_stream, socket_stream, text_stream
 from editscreen.streaming.capture import TRAINING_FILES, capture_lines
@@ -39,7 +40,7 @@ _OPTIONS = {
     "source": {"required": True, "help": "Parquet lines, a relay's output or, for a stream, socket://HOST:PORT"},
     "text": {"action": "store_true", "help": "the source folder holds plain text files"},
     "once": {"action": "store_true", "help": "stop at the present end of the source instead of following it"},
-    "files-per-batch": {"type": int, "help": "the most files in a micro-batch; a relay's batches stay whole"},
+    "files-per-batch": {"type": int, "help": "the most files in a micro-batch; a relay's output is cut by id"},
     "output": {"required": True, "help": "where the job keeps its output"},
     "fresh": {"action": "store_true", "help": "replace the earlier run instead of resuming it"},
     "rate": {"type": float, "default": defaults.SAMPLE_RATE, "help": "the share of lines to sample"},
@@ -47,6 +48,7 @@ _OPTIONS = {
     "budget": {"type": int, "nargs": "?", "const": defaults.EDIT_BUDGET, "help": "stop after so many edits"},
     "artifacts": {"required": True, "help": "the folder of the model, the blocklist and their reports"},
     "blocklist": {"help": "a filter file to use in place of the published blocklist, unless refreshing"},
+    "filter": {"required": True, "help": "a published filter or a filter file"},
     "threshold": {"type": float, "default": defaults.ONLINE_THRESHOLD, "help": "flag scores above this"},
     "mode": {
         "choices": ["adaptive", "static", "refreshing"],
@@ -84,7 +86,7 @@ def _lines(spark: SparkSession, args: Namespace) -> Stream:
     if address.scheme == "socket":
         return socket_stream(spark, address.hostname, address.port)
     if args.text:
-        return text_stream(spark, args.source, live=not args.once)
+        return text_stream(spark, args.source, not args.once, args.files_per_batch)
     return _parquet_stream(spark, args, _input_at(spark, args.source, RELAYED_LINES), schemas.LINES, "line_id")
 
 
@@ -161,7 +163,7 @@ def _seed(spark: SparkSession, args: Namespace) -> None:
 def _promote(spark: SparkSession, args: Namespace) -> DataFrame:
     """Retrain on a folder of CSV captures, and release the new model only if it beats the current one."""
     artifacts, settings = Artifacts(spark, args.artifacts), BoostingSettings(args.trees)
-    return promotion.promote_if_better(read_whole_files(spark, args.files), artifacts, settings)
+    return promotion.promote_if_better(read_csv_pieces(spark, args.files), artifacts, settings)
 
 
 def _compare(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -169,6 +171,11 @@ def _compare(spark: SparkSession, args: Namespace) -> DataFrame:
     return offline.compare_on_test_rows(*_training_inputs(spark, args))
 
 
+def _describe_filter(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Tell a saved filter's size, insertions, set bits and expected false-positive rate."""
+    return describe_saved_filter(spark, args.filter)
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the training CSV from an archived feed."""
     backfill.backfill(spark.read.schema(schemas.LINES).parquet(args.feed), args.output)
@@ -176,7 +183,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _salvage(spark: SparkSession, args: Namespace) -> None:
     """Split old CSV captures into a table of good records and one of rejected records."""
-    good = backfill.salvage(read_whole_files(spark, args.files), f"{args.output}/rejected")
+    good = backfill.salvage(read_csv_pieces(spark, args.files), f"{args.output}/rejected")
     publish_table(good, f"{args.output}/records")
 
 
@@ -211,6 +218,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     "seed": (_seed, (*_TRAINING_OPTIONS, "fp-rate", "capacity", "first-id")),
     "promote": (_promote, ("files", "artifacts", "trees")),
     "compare": (_compare, _TRAINING_OPTIONS),
+    "describe-filter": (_describe_filter, ("filter",)),
     "backfill": (_backfill, ("feed", "output")),
     "salvage": (_salvage, ("files", "output")),
     "load-hours": (_load_hours, ("events", "output", "fresh", "hour", "complete-through")),

@@ -36,7 +36,7 @@ def backfill(feed: DataFrame, output: str) -> DataFrame:
 
 
 def salvage(files: DataFrame, rejects: str) -> DataFrame:
-    """The good records of whole CSV files. The damaged ones are published at ``rejects``, with their file."""
+    """The good records of CSV files or their pieces. The damaged ones are published at ``rejects``, with their file."""
     records = materialize(inspect_records(files))
     quarantine(rejected_records(records), rejects)
     return good_records(records)

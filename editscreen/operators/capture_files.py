@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from editscreen.functions.numbers import finite_number, number_or_zero
 from editscreen.sources.csv_files import DIALECT, LABEL_OF_TEXT
+from editscreen.sources.csv_pieces import ENDS_INSIDE_QUOTES, FIELD
 
 # Fields are parsed as text, so that only a wrong number of them marks a record as malformed.
 _RECORD_SCHEMA = (
@@ -14,21 +15,23 @@ _RECORD_SCHEMA = (
     "comment STRING, edit_size STRING, formatted_time STRING, malformed STRING"
 )
 
-# A record runs up to a line break that is not inside a quoted field. Only a quote that begins a field opens
-# one, so a stray quote cannot swallow the records after it.
-_FIELD = r'(?:"[^"]*+"?)*+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+(?:"[^"]*+")*+"[^"]*+\z'
+# A record runs up to a line break that is not inside a quoted field.
+_RECORD = rf"(?=[^\r\n]){FIELD}(?:,{FIELD})*+"
 
 
 def inspect_records(files: DataFrame) -> DataFrame:
     """One row per record after a file's header: its ``file_id``, ``place`` there, typed fields and ``reason``.
 
-    The reason is null for a good record, and otherwise the first of incomplete, bad_timestamp and bad_label.
-    ``record`` keeps the text of the rejected ones.
+    A row of ``files`` is a whole file's ``content``, or one of the pieces that ``read_csv_pieces`` gives. Places rise
+    along a file. The reason is null for a good record, and otherwise the first of incomplete, bad_timestamp and
+    bad_label. ``record`` keeps the text of the rejected ones.
     """
     texts = F.regexp_extract_all("content", F.lit(_RECORD), 0)
-    records = files.select("file_id", F.posexplode(texts).alias("place", "record")).where("place > 0")
+    offset = F.col("offset") if "offset" in files.columns else F.lit(0)
+    records = files.select("file_id", offset.alias("offset"), F.posexplode(texts).alias("number", "record"))
+    # A quote that is left open takes in the file's last line break, which is no part of the record.
+    placed = {"place": F.expr("offset + number"), "record": F.btrim("record", F.lit("\r\n"))}
+    records = records.withColumns(placed).where("place > 0")
     fields = F.from_csv("record", _RECORD_SCHEMA, {**DIALECT, "columnNameOfCorruptRecord": "malformed"})
     typed = records.select("file_id", "place", "record", F.inline(F.array(fields))).withColumns(
         {
@@ -40,7 +43,7 @@ def inspect_records(files: DataFrame) -> DataFrame:
     )
     reason = f"""
         CASE WHEN malformed IS NOT NULL THEN 'incomplete'
-             WHEN contains(record, '"') AND record RLIKE r'{_ENDS_INSIDE_QUOTES}' THEN 'incomplete'
+             WHEN contains(record, '"') AND record RLIKE r'{ENDS_INSIDE_QUOTES}' THEN 'incomplete'
              WHEN timestamp IS NULL THEN 'bad_timestamp'
              WHEN bot_ground_truth IS NULL THEN 'bad_label'
         END"""

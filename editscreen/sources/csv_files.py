@@ -75,8 +75,3 @@ def _capture_columns(spark: SparkSession, path: str) -> list[str]:
     if header not in (plain, numbered):
         raise ValueError(f"{path} is no training CSV: its header is {header}, not {plain}")
     return header
-
-
-def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's files as rows of ``content``, with their path as ``file_id``."""
-    return spark.read.text(folder, wholetext=True).selectExpr("_metadata.file_path AS file_id", "value AS content")

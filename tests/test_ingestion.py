@@ -19,7 +19,8 @@ from editscreen.jobs.hourly import load_all_hours, load_hour
 from editscreen.operators.decoding import inspect_lines
 from editscreen.plans import ingestion, ingestion_sql
 from editscreen.session import REPEATED_JSON_KEYS
-from editscreen.sources.csv_files import publish_csv, read_csv, read_csv_capture, read_whole_files
+from editscreen.sources.csv_files import publish_csv, read_csv, read_csv_capture
+from editscreen.sources.csv_pieces import read_csv_pieces
 from editscreen.sources.tables import read_table
 from editscreen.streaming.runs import Run
 from tests import by_hand, invented
@@ -99,7 +100,7 @@ def test_a_stray_quote_costs_no_other_record_and_an_open_quote_rejects_its_own(s
     # Made up and damaged for the test.
     records = ['5" disk,a,1,True,,,,', "next,b,2,False,,,,", 'cut,c,3,True,,,,"2024-01']
     (tmp_path / "files/old.csv").write_bytes("\r\n".join([invented.CSV_HEADER, *records]).encode())
-    good = salvage(read_whole_files(spark, str(tmp_path / "files")), str(tmp_path / "rejected"))
+    good = salvage(read_csv_pieces(spark, str(tmp_path / "files")), str(tmp_path / "rejected"))
     assert_same_rows(good.select("title"), [('5" disk',), ("next",)])
     [rejected] = spark.read.parquet(str(tmp_path / "rejected/v000001")).collect()
     assert (Path(rejected.file_id).name, rejected.reason, rejected.record) == ("old.csv", "incomplete", records[2])
