@@ -128,7 +128,7 @@ _NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)|Predi
 
 @dataclass
 class _Node:
-    """A leaf with a ``value`` and its training ``rows``, or a split with a feature, a threshold and two ``children``."""
+    """A leaf with a ``value`` and its ``rows``, or a split with a feature, a threshold and two ``children``."""
 
     value: float = 0.0
     rows: int = 0

@@ -51,3 +51,17 @@ def materialize(table: DataFrame, partition_by: str | None = None) -> DataFrame:
     folder = temporary_folder(spark)
     table.write.parquet(folder, mode="append", partitionBy=partition_by)
     return spark.read.schema(table.schema).parquet(folder)
+
+
+class LoopTable:
+    """``materialize`` for a table that a loop computes from its last version, which is removed once it has served."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._folder, self._own = spark, temporary_folder(spark), folders.OwnFolders(spark)
+
+    def replace(self, table: DataFrame) -> DataFrame:
+        """Store the next version and return it. Earlier versions can no longer be read."""
+        version = f"{self._folder}/{uuid.uuid4().hex}"
+        self._own.write_once(version, table.write.parquet)
+        self._own.keep_only({version})
+        return self._spark.read.schema(table.schema).parquet(version)

@@ -1,11 +1,12 @@
 """Atomic writes, versions, working space and the folder of a run."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from editscreen.sources import folders
-from editscreen.sources.scratch import materialize, shared_folder
+from editscreen.sources.scratch import LoopTable, materialize, shared_folder
 from editscreen.streaming.runs import Run
 from tests.support import Interrupted
 
@@ -42,6 +43,14 @@ def test_intermediate_tables_live_in_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_loop_keeps_only_the_last_version_of_its_table(spark):
+    stored, table = LoopTable(spark), spark.range(1)
+    for _ in range(3):
+        table = stored.replace(table.selectExpr("id + 1 AS id"))
+    version = Path(table.inputFiles()[0].removeprefix("file://")).parent
+    assert table.first().id == 3 and list(version.parent.iterdir()) == [version]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

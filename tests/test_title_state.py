@@ -1,7 +1,6 @@
 """The memories that jobs keep between steps: titles in Spark's state store or in a table, and filter snapshots."""
 
 import math
-import os
 from datetime import timedelta
 
 import pytest
