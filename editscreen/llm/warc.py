@@ -9,7 +9,7 @@ import hashlib
 import io
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
@@ -59,70 +59,88 @@ class ArchiveSettings:
         level: The Zstandard compression level.
         dictionary_bytes: The size of the dictionary. It is trained on the first 8,192 characters of 500 pages,
             which affects the size of the archives and nothing in them.
+        archive_bytes: An archive is closed after the record that brings it to this size.
     """
 
     min_revisit_bytes: int = 0
     captured_at: datetime = field(default_factory=partial(datetime.now, UTC))
     level: int = 3
     dictionary_bytes: int = 2**16
+    archive_bytes: int = 32 * 2**20
 
 
 def write_archives(pages: DataFrame, location: str, settings: ArchiveSettings | None = None) -> str:
-    """Publish one record per row of ``page_id``, ``url`` and ``html``, one archive per task. Returns their folder.
+    """Publish one record per row of ``page_id``, ``url`` and ``html``. Returns the folder of the archives.
 
     Of pages with equal payloads, the one with the smallest id is a ``response`` and the others ``revisit`` it.
     The extension header ``WARC-Page-ID`` holds the id.
 
     Null html is an empty payload, and a long one is stored whole. A null or empty url is ``about:blank``; spaces
-    and control characters in a url are percent-encoded. A null id comes after all others. Repeated rows give
-    repeated records. No rows give an archive without records. Other columns are ignored.
+    and control characters in a url are percent-encoded. A null id comes after all others. Every row gets a record id
+    of its own, and a repeated row revisits its first. No rows give an archive without records. Other columns are
+    ignored.
     """
     spark, settings = pages.sparkSession, settings or ArchiveSettings()
     pages = pages.select("page_id", text_or_empty("url"), text_or_empty("html"))
     dictionary = _train_dictionary(pages, settings)
-    keyed = pages.withColumn("payload_key", F.sha2("html", 256))
+    keyed = _with_row_key(pages).withColumn("payload_key", F.sha2("html", 256))
     originals = materialize(
         keyed.where(F.octet_length("html") >= settings.min_revisit_bytes)
         .groupBy("payload_key")
-        .agg(F.min("page_id").alias("original_id"), F.count("*").alias("copies"))
+        .agg(F.min("row_key").alias("original_key"), F.count("*").alias("copies"))
         .where("copies > 1")
         .drop("copies")
     )
-    referring = lookup(keyed.withColumn("draw", F.xxhash64("page_id", "url")), originals, "payload_key", "draw")
+    referring = lookup(keyed, originals, "payload_key", "row_key")
 
     def compress(batches: Batches) -> Batches:
         shared = zstandard.ZstdCompressionDict(dictionary)
         encoder = zstandard.ZstdCompressor(settings.level, shared, write_checksum=True)
-        opening = warc_format.dictionary_frame(dictionary)
-        for batch in sliced(batches, "html", _SLICE_BYTES):
-            frames = [encoder.compress(_page_record(settings, **page)) for page in batch.to_pylist()]
-            yield pa.record_batch({"frames": [b"".join([opening, *frames, warc_format.LINE_FEED_FRAME])]})
-            opening = b""
+        rows = (page for batch in sliced(batches, "html", _SLICE_BYTES) for page in batch.to_pylist())
+        compressed = (encoder.compress(_page_record(settings, **page)) for page in rows)
+        for frames in _bounded_lists(compressed, len, settings.archive_bytes):
+            archive = b"".join([warc_format.dictionary_frame(dictionary), *frames, warc_format.LINE_FEED_FRAME])
+            yield pa.record_batch({"archive": [archive]})
 
     def write(draft: str) -> None:
-        chunks = map_batches(referring.drop("draw"), compress, "frames BINARY")
-        chunks.select(F.col("frames").cast("string")).write.option("maxRecordsPerFile", 0).text(draft, "none", "\n")
+        archives = map_batches(referring, compress, "archive BINARY")
+        archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1).text(draft, "none", "\n")
         folders.change_suffixes(spark, draft, ".txt", SUFFIX)
 
     return folders.publish(spark, location, write)
 
 
+def _with_row_key(pages: DataFrame) -> DataFrame:
+    """Add a unique ``row_key`` that sorts like the ids. If these repeat, the pages are stored with a number each."""
+    if pages.groupBy("page_id").count().where("count > 1").isEmpty():
+        numbered = pages.withColumn("number", F.lit(0))
+    else:
+        numbered = materialize(pages.withColumn("number", F.monotonically_increasing_id()))
+    return numbered.selectExpr("* EXCEPT (number)", "struct(page_id IS NULL AS no_id, page_id, number) AS row_key")
+
+
 def _page_record(
-    settings: ArchiveSettings, page_id: Any, url: str, html: str, payload_key: str = "", original_id: Any = None
+    settings: ArchiveSettings,
+    page_id: Any,
+    url: str,
+    html: str,
+    payload_key: str = "",
+    row_key: Any = None,
+    original_key: Any = None,
 ) -> bytes:
-    def record_id(page: Any) -> str:
-        name = hashlib.sha256(f"{settings.captured_at} {page} {payload_key}".encode()).digest()
+    def record_id(key: Any) -> str:
+        name = hashlib.sha256(f"{settings.captured_at} {key} {payload_key}".encode()).digest()
         return f"<{uuid.UUID(bytes=name[:16], version=4).urn}>"
 
-    payload, revisits = html.encode(), original_id not in (None, page_id)
+    payload, revisits = html.encode(), original_key not in (None, row_key)
     headers = {
         "WARC-Type": "revisit" if revisits else "response",
-        "WARC-Record-ID": record_id(page_id),
+        "WARC-Record-ID": record_id(row_key or page_id),
         "WARC-Date": f"{settings.captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}",
         "WARC-Target-URI": _NOT_IN_URI.sub(lambda match: quote(match[0]), url) or "about:blank",
         "WARC-Page-ID": page_id,
         "WARC-Profile": _REVISIT_PROFILE if revisits else None,
-        "WARC-Refers-To": record_id(original_id) if revisits else None,
+        "WARC-Refers-To": record_id(original_key) if revisits else None,
         "WARC-Payload-Digest": warc_format.labelled_digest(payload),
         "Content-Type": "application/http; msgtype=response",
     }
@@ -139,24 +157,26 @@ def _train_dictionary(pages: DataFrame, settings: ArchiveSettings) -> bytes:
     return zstandard.train_dictionary(settings.dictionary_bytes, records, k=256, d=8).as_bytes()
 
 
-def read_archives(spark: SparkSession, location: str, max_row_bytes: int = 64 * 2**20) -> DataFrame:
+def read_archives(spark: SparkSession, location: str, stream_above: int | None = None) -> DataFrame:
     """Every record of the ``.warc.zst`` files at a location, which may be a file, a folder or a versioned output.
 
     Returns ``archive``, ``offset``, ``record_type``, ``record_id``, ``refers_to``, ``page_id``, ``url``,
     ``payload_digest``, ``headers`` (all, by lower-case name), ``http_headers``, ``payload`` and ``problem``.
     Absent headers are null. An empty archive gives no rows.
 
-    Damage never fails the job. It gives a row whose ``problem`` is ``corrupt_frame``, ``bad_version``,
-    ``bad_header``, ``bad_length`` or ``bad_digest``, or, if the rest of the archive is lost with it,
-    ``not_a_frame``, ``truncated`` or ``bad_dictionary``.
+    Damage never fails the job. It gives a row whose ``problem`` is ``corrupt_frame``, ``too_large`` (a record of over
+    1 GiB), ``bad_version``, ``bad_header``, ``bad_length`` or ``bad_digest``, or, if the rest of the archive is lost
+    with it, ``not_a_frame``, ``truncated`` or ``bad_dictionary``.
 
     Args:
-        max_row_bytes: Spark hands an archive of up to this size to its task in one piece. A larger one is
-            streamed through Arrow's file systems, which use the executors' own credentials. The rows are the same.
+        stream_above: Spark's own reader hands each archive to its task in one piece, on any file system and up to its
+            limit of 2 GB. For other writers' archives that are too large for a task, name a size above which Arrow's
+            file systems stream them instead, with the executors' own credentials. The rows are the same.
     """
     files = spark.read.load(folders.resolve_version(spark, location), "binaryFile", pathGlobFilter=f"*{SUFFIX}")
-    whole = files.where(F.col("length") <= max_row_bytes).select("path", "content")
-    streamed = files.where(F.col("length") > max_row_bytes).select("path", F.lit(None).cast("binary"))
+    is_streamed = F.lit(False) if stream_above is None else F.col("length") > stream_above
+    whole = files.where(~is_streamed).select("path", "content")
+    streamed = files.where(is_streamed).select("path", F.lit(None).cast("binary"))
     return map_batches(whole.union(streamed), _read_files, from_arrow_schema(_RECORDS)).selectExpr(
         "archive",
         "offset",
@@ -177,7 +197,7 @@ def _read_files(batches: Batches) -> Batches:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             with _open(path, content) as stream:
-                for records in _bounded_lists(warc_format.read_records(stream)):
+                for records in _bounded_lists(warc_format.read_records(stream), _row_bytes, _SLICE_BYTES):
                     yield pa.RecordBatch.from_pylist([{"archive": path, **vars(each)} for each in records], _RECORDS)
 
 
@@ -188,12 +208,16 @@ def _open(path: str, content: pa.BinaryScalar) -> BinaryIO:
     return io.BufferedReader(file_system.open_input_file(name), _SLICE_BYTES)
 
 
-def _bounded_lists(records: Iterable[warc_format.Record]) -> Iterator[list[warc_format.Record]]:
+def _row_bytes(record: warc_format.Record) -> int:
+    return len(record.payload or b"") + 1024
+
+
+def _bounded_lists(items: Iterable[Any], size_of: Callable[[Any], int], full: int) -> Iterator[list[Any]]:
     gathered, size = [], 0
-    for record in records:
-        gathered.append(record)
-        size += len(record.payload or b"") + 1024
-        if size >= _SLICE_BYTES:
+    for item in items:
+        gathered.append(item)
+        size += size_of(item)
+        if size >= full:
             yield gathered
             gathered, size = [], 0
     if gathered:
@@ -204,11 +228,13 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     """Add ``original``: a struct of some ``columns`` of the response that a revisit refers to, else null.
 
     Ask for ``payload`` to restore deduplicated pages. The records are read more than once, so store them first.
+    Every row gives one row with all its columns, of which an earlier ``original`` is replaced. A revisit whose response
+    is missing or damaged gets null, and of repeated responses any one counts. No rows give no rows.
     """
     revisits = F.col("record_type").eqNullSafe("revisit") & F.col("refers_to").isNotNull()
     responses = records.where("record_type = 'response' AND problem IS NULL").select(
         F.col("record_id").alias("refers_to"), F.struct(*columns).alias("original")
     )
-    referring = records.where(revisits).withColumn("draw", F.xxhash64("record_id"))
-    resolved = spread_join(referring, responses.dropDuplicates(["refers_to"]), "refers_to", "draw").drop("draw")
+    records = records.drop("original")
+    resolved = spread_join(records.where(revisits), responses.dropDuplicates(["refers_to"]), "refers_to", "record_id")
     return records.where(~revisits).unionByName(resolved, allowMissingColumns=True)

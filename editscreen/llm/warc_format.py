@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import re
 import struct
 from collections.abc import Iterator, Mapping
@@ -19,6 +20,9 @@ _DICTIONARY_MAGIC = 0x184D2A5D
 # Opens a skippable frame of one byte. Spark's text writer supplies that byte, by ending each row with a line feed.
 LINE_FEED_FRAME = struct.pack("<II", _SKIPPABLE_MAGICS.start, 1)
 
+# A few bytes of a hostile frame can stand for any amount of content, and a row of Spark has to stay below 2 GB.
+MAX_FRAME_CONTENT = 2**30
+
 _BLANK_LINE = b"\r\n\r\n"
 _VERSIONS = ("WARC/1.0", "WARC/1.1")
 _MANDATORY = {
@@ -81,7 +85,7 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
             offset = stream.tell()
     except EOFError:
         yield Record(offset, problem="truncated")
-    except zstandard.ZstdError:
+    except (zstandard.ZstdError, OverflowError):
         yield Record(offset, problem="bad_dictionary")
 
 
@@ -92,9 +96,18 @@ def _exactly(stream: BinaryIO, size: int) -> bytes:
     return content
 
 
+def _decompress(decoder: zstandard.ZstdDecompressor, frame: bytes) -> bytes:
+    content = io.BytesIO()
+    for chunk in decoder.read_to_iter(frame):
+        content.write(chunk)
+        if content.tell() > MAX_FRAME_CONTENT:
+            raise OverflowError
+    return content.getvalue()
+
+
 def _decoder_for(dictionary: bytes) -> zstandard.ZstdDecompressor:
     if int.from_bytes(dictionary[:4], "little") == _ZSTD_MAGIC:
-        dictionary = zstandard.ZstdDecompressor().decompressobj().decompress(dictionary)
+        dictionary = _decompress(zstandard.ZstdDecompressor(), dictionary)
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
 
 
@@ -115,7 +128,9 @@ def _rest_of_frame(stream: BinaryIO) -> bytes:
 
 def _decode(decoder: zstandard.ZstdDecompressor, frame: bytes, offset: int) -> Record:
     try:
-        head, _, rest = decoder.decompressobj().decompress(frame).partition(_BLANK_LINE)
+        head, _, rest = _decompress(decoder, frame).partition(_BLANK_LINE)
+    except OverflowError:
+        return Record(offset, problem="too_large")
     except zstandard.ZstdError:
         return Record(offset, problem="corrupt_frame")
     version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
