@@ -70,10 +70,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 10 highest integer inner products among embeddings in steps of 1/1024, for every hundredth as the query."""
-    # A component that is not finite, or too large for an integer, becomes null, which leaves its vector out.
-    steps = "transform(embedding, x -> if(abs(double(x)) < pow(2, 53), floor(1024 * double(x)), NULL)) AS embedding"
-    vectors = read_corpus_table(spark, data_dir, "embeddings").selectExpr("vec_id", steps)
+    """The 10 highest integer inner products among embeddings in steps of 1/1024, for every hundredth as the query.
+
+    A finite vector whose steps or scores do not fit into 64 bits fails the query, rather than being left out.
+    """
+    too_large = "raise_error(concat('a component of the vector ', vec_id, ' does not fit into 64 bits'))"
+    steps = f"transform(embedding, x -> if(abs(double(x)) < pow(2, 53), floor(1024 * double(x)), {too_large}))"
+    finite = "forall(embedding, x -> abs(double(x)) < double('inf'))"
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.selectExpr("vec_id", f"if({finite}, {steps}, NULL) AS embedding")
     return exact_search.exact_top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
