@@ -5,6 +5,9 @@ hash table cuts a few Gaussian projections into slots of one width. A query visi
 by stepping over the slot borders that it is closest to, most promising first. The rows found in any table are
 merged and ranked by their exact inner product.
 
+Each row lies in one shard, beside rows that point the same way. Probes are joined to a directory of the shards that
+hold each bucket, so a query goes only where it has candidates, and a large bucket is searched by many tasks.
+
 Every row is indexed. Only the slot width is fitted, to the true neighbours of a bounded sample of the queries.
 """
 
@@ -24,13 +27,17 @@ from pyspark.sql import functions as F
 
 from editscreen.defaults import SEED
 from editscreen.llm.tasks import Batches, as_matrix, bounded_sample, list_column, map_batches, ranges
-from editscreen.llm.vectors import CELL_BYTES, Matches, VectorTable, query_block_count, ranked_matches, search_cells
+from editscreen.llm.vectors import CELL_BYTES, Matches, VectorTable, ranked_matches, search_routed
+from editscreen.operators.ordering import MAX_RANGES, Cuts
+from editscreen.operators.skew import spread_join
 from editscreen.sources.scratch import materialize
+from editscreen.sources.tables import spread_over_cores
 
 _log = logging.getLogger(__name__)
 
 _NARROWEST, _WIDEST = 2.0**-8, 2.0**8
 _VECTORS_AT_ONCE = 256
+_ORIENTATION_BITS = 62
 
 
 @dataclass(frozen=True)
@@ -78,6 +85,11 @@ class HashTables:
         height = np.sqrt(np.maximum(0, 1 - (lengths / self.radius) ** 2))
         return self._keys(self._positions(vectors / self.radius, height))
 
+    def orientations(self, vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The signs of each vector's first projections as one number. Similar vectors share its leading bits."""
+        planes = self.directions[:-1].reshape(vectors.shape[1], -1)[:, :_ORIENTATION_BITS]
+        return (vectors / lengths[:, None] @ planes > 0) @ (1 << np.arange(planes.shape[1]))
+
     def probe_sequences(self, queries: np.ndarray, lengths: np.ndarray, probes: int) -> np.ndarray:
         """For each query and table, the ``probes`` buckets most likely to hold a neighbour, in that order.
 
@@ -127,9 +139,9 @@ def approximate_top_k(
     own_row = table.rows.select("vec_id", F.lit(int(skip_own_id)).alias("skipped"))
     due = F.least(F.lit(k), table.count - F.coalesce("skipped", F.lit(0)))
     waiting = materialize(waiting.join(own_row, "vec_id", "left").select(*waiting.columns, due.alias("due")))
-    asked, finished = replace(asked, rows=waiting), None
+    asked, finished, sharded = replace(asked, rows=waiting), None, _in_shards(table, hashing, settings)
     while True:
-        found = materialize(ranked_matches(_search(table, asked, hashing, k, skip_own_id, settings), k))
+        found = materialize(ranked_matches(_search(sharded, asked.rows, hashing, k, skip_own_id, settings), k))
         counts = found.groupBy(F.col("query_id").alias("vec_id")).count()
         short = materialize(asked.rows.join(counts, "vec_id", "left").where("coalesce(count, 0) < due").drop("count"))
         asked = replace(asked, rows=short, count=short.count())
@@ -181,20 +193,37 @@ def fit_width(hashing: HashTables, sample: pa.Table, neighbours: pa.Table, setti
     return fitted
 
 
+def _in_shards(table: VectorTable, hashing: HashTables, settings: ProbeSettings) -> DataFrame:
+    """The rows with their ``shard``: ranges of equal size along their orientation, and then their id."""
+    shards = max(1, math.ceil(table.count * 8 * (table.dimension + settings.tables) / settings.cell_bytes))
+    rows, spread = table.padded(table.dimension), math.ceil(shards / MAX_RANGES)
+    if shards == 1:
+        return rows.withColumn("shard", F.lit(0))
+    oriented = _with_keys(rows, hashing.orientations).selectExpr(*rows.columns, "keys[0] AS orientation")
+    cuts = Cuts.even(oriented.select("orientation", "vec_id"), table.count, min(shards, MAX_RANGES))
+    ranged = cuts.with_range_number(oriented, "shard", ["orientation", "vec_id"]).drop("orientation")
+    return ranged.withColumn("shard", F.col("shard") * spread + F.pmod(F.hash("vec_id"), spread))
+
+
+def route_probes(index: DataFrame, probing: DataFrame) -> DataFrame:
+    """For each query, by ``vec_id``, every ``shard`` that holds one of the buckets it probes, and those ``keys``."""
+    held = index.select("shard", F.explode("keys").alias("bucket")).distinct()
+    directory = held.groupBy("bucket").agg(F.collect_list("shard").alias("shards"))
+    probes = materialize(probing.select("vec_id", F.explode("keys").alias("bucket")))
+    hits = spread_join(probes, directory, "bucket", "vec_id").withColumn("shard", F.explode("shards"))
+    return hits.groupBy("vec_id", "shard").agg(F.collect_list("bucket").alias("keys"))
+
+
 def _search(
-    table: VectorTable, asked: VectorTable, hashing: HashTables, k: int, skip_own_id: bool, settings: ProbeSettings
+    sharded: DataFrame, queries: DataFrame, hashing: HashTables, k: int, skip_own_id: bool, settings: ProbeSettings
 ) -> DataFrame:
-    shards = max(1, math.ceil(table.count * 8 * (table.dimension + settings.tables) / settings.cell_bytes))
-    query_bytes = 8 * (table.dimension + settings.tables * settings.probes)
-    index = _with_keys(table.padded(table.dimension), hashing.buckets)
-    probing = _with_keys(asked.rows, partial(hashing.probe_sequences, probes=settings.probes))
-    return search_cells(
-        probing.withColumn("shards", F.sequence(F.lit(0), F.lit(shards - 1))),
-        index.withColumn("shard", F.pmod(F.hash("vec_id"), shards)),
-        query_block_count(asked, query_bytes, shards, settings.cell_bytes),
-        partial(_search_cell, k, skip_own_id),
-        "DOUBLE",
-    )
+    index = _with_keys(sharded, hashing.buckets)
+    probing = _with_keys(spread_over_cores(queries), partial(hashing.probe_sequences, probes=settings.probes))
+    routes = materialize(route_probes(index, probing))
+    visit_bytes = f"8 * ({len(hashing.directions)} + size(keys))"
+    blocks = routes.groupBy("shard").agg(F.expr(f"ceil(sum({visit_bytes}) / {settings.cell_bytes}) AS blocks"))
+    visits = routes.join(queries.select("vec_id", "embedding"), "vec_id")
+    return search_routed(visits, index.drop("length"), materialize(blocks), partial(_search_cell, k, skip_own_id))
 
 
 def _with_keys(vectors: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
@@ -203,10 +232,10 @@ def _with_keys(vectors: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], n
             for start in range(0, len(batch), _VECTORS_AT_ONCE):
                 some = batch.slice(start, _VECTORS_AT_ONCE)
                 keys = keys_of(as_matrix(some["embedding"]), some["length"].to_numpy())
-                yield some.drop_columns("length").append_column("keys", list_column(keys.reshape(len(some), -1)))
+                yield some.append_column("keys", list_column(keys.reshape(len(some), -1)))
 
-    schema = "vec_id BIGINT, embedding ARRAY<DOUBLE>, keys ARRAY<BIGINT>"
-    return map_batches(vectors.select("vec_id", "embedding", "length"), add_keys, schema)
+    columns = ", ".join(f"{name} {kind}" for name, kind in vectors.dtypes)
+    return map_batches(vectors, add_keys, f"{columns}, keys ARRAY<BIGINT>")
 
 
 def _search_cell(k: int, skip_own_id: bool, queries: pa.Table, rows: pa.Table) -> Matches:
@@ -217,7 +246,7 @@ def _search_cell(k: int, skip_own_id: bool, queries: pa.Table, rows: pa.Table) -
     directory, members = pd.Index(keys), by_bucket // buckets.shape[1]
 
     matches = []
-    asking = queries["vec_id"].to_numpy(), as_matrix(queries["embedding"]), as_matrix(queries["keys"])
+    asking = queries["vec_id"].to_numpy(), as_matrix(queries["embedding"]), queries["keys"].to_numpy()
     for query_id, query, probes in zip(*asking):
         visited = directory.get_indexer(probes)
         visited = visited[visited >= 0]

@@ -67,9 +67,27 @@ def search_cells(
     queries: DataFrame, rows: DataFrame, blocks: int, search: Callable[[pa.Table, pa.Table], Matches], score_type: str
 ) -> DataFrame:
     """Run ``search`` in every cell. Each row has a ``shard``, and each query lists the ``shards`` that it needs."""
-    ship_library(rows.sparkSession)
     asking = queries.withColumn("shard", F.explode("shards")).withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
     offered = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return _meet_in_cells(asking.drop("shards"), offered, search, score_type)
+
+
+def search_routed(
+    visits: DataFrame, rows: DataFrame, blocks: DataFrame, search: Callable[[pa.Table, pa.Table], Matches]
+) -> DataFrame:
+    """The same where shards differ in demand: ``visits`` has a row per query and ``shard`` that it needs.
+
+    ``blocks`` says into how many ``blocks`` each shard's visitors are dealt. A shard that it omits is not searched.
+    """
+    asking = visits.join(blocks, "shard").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+    offered = rows.join(blocks, "shard").withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+    return _meet_in_cells(asking.drop("blocks"), offered.drop("blocks"), search, "DOUBLE")
+
+
+def _meet_in_cells(
+    asking: DataFrame, offered: DataFrame, search: Callable[[pa.Table, pa.Table], Matches], score_type: str
+) -> DataFrame:
+    ship_library(offered.sparkSession)
     cell = {name: F.col(name).cast("bigint") for name in ("shard", "block")}
     schema = pa.schema({"query_id": "int64", "vec_id": "int64", "score": "int64" if score_type == "BIGINT" else "f8"})
 
@@ -79,8 +97,7 @@ def search_cells(
         return pa.table(list(search(cell_queries, cell_rows)), schema=schema)
 
     return (
-        asking.drop("shards")
-        .withColumns(cell)
+        asking.withColumns(cell)
         .groupBy(*cell)
         .cogroup(offered.withColumns(cell).groupBy(*cell))
         .applyInArrow(search_cell, f"query_id BIGINT, vec_id BIGINT, score {score_type}")

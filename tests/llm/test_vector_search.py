@@ -4,8 +4,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.errors import SparkRuntimeException
 
-from editscreen.llm import exact_search, queries
+from editscreen.llm import exact_search, multiprobe, queries
 from editscreen.llm.exact_search import exact_top_k
 from editscreen.llm.multiprobe import HashTables, ProbeSettings, approximate_top_k
 from editscreen.llm.tasks import list_column
@@ -53,6 +55,15 @@ def test_integer_scores_stay_exact_beyond_the_precision_of_doubles(spark):
     assert_same_rows(exact_top_k(table, table, k=2), corpus.top_k_by_hand(rows, rows, 2))
 
 
+def test_a_finite_vector_that_is_too_long_fails_the_query_instead_of_vanishing(spark, tmp_path):
+    rows = [(0, [0.0, 1.0]), (1, [1e16, math.nan]), (2, [1.0, 1.0]), (3, [1e16, 5.0])]
+    for name, some in {"sound": rows[:3], "too_long": rows}.items():
+        corpus.vectors(spark, some).write.parquet(f"{tmp_path}/{name}/embeddings.parquet")
+    assert_same_rows(queries.exact_neighbours(spark, f"{tmp_path}/sound"), [(0, 1, 2, 2**20)])
+    with pytest.raises(SparkRuntimeException, match="vector 3 does not fit"):
+        queries.exact_neighbours(spark, f"{tmp_path}/too_long")
+
+
 def test_the_bounds_spare_most_products(monkeypatch):
     matrix, multiplied, products = uneven_vectors(20_000, 32, seed=2), [], exact_search._products
     lengths = np.linalg.norm(matrix, axis=1)
@@ -87,6 +98,36 @@ def test_approximate_search_finds_neighbours_among_vectors_of_all_lengths(spark)
     assert len(found) == 1500 and recall(found, corpus.top_k_by_hand(rows, range(0, 3000, 20), 10)) >= 0.9
 
 
+def test_queries_visit_only_the_shards_of_their_cluster_and_equal_vectors_are_split(spark, monkeypatch):
+    route_probes, routes = multiprobe.route_probes, []
+
+    def watched(index, probing):
+        routes.append((index.select("vec_id", "shard").toPandas(), route_probes(index, probing)))
+        return routes[-1][1]
+
+    def visits(matrix):
+        table, asked = corpus.vectors(spark, enumerate(matrix)), np.arange(0, len(matrix), 40)
+        settings = ProbeSettings(tables=8, probes=8, sample_queries=50, cell_bytes=50_000)
+        routes.clear()
+        found = approximate_top_k(table, table.where("vec_id % 40 = 0"), 10, settings, skip_own_id=False).collect()
+        best = np.argsort(-np.einsum("qd,nd->qn", matrix[asked], matrix), kind="stable")[:, :10]
+        assert recall(found, [(query, None, row) for query, rows in zip(asked, best) for row in rows]) >= 0.9
+        return routes[0][1].count()
+
+    def clustered(count):
+        chance = np.random.default_rng(count)
+        matrix = np.repeat(chance.standard_normal((count // 50, 24)), 50, axis=0) + chance.normal(0, 0.1, (count, 24))
+        return chance.permutation(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
+
+    monkeypatch.setattr(multiprobe, "route_probes", watched)
+    few, many = visits(clustered(3000)), visits(clustered(12_000))
+    assert many < 7 * few and many < 3 * 12_000 // 40
+    with_copies = clustered(3000)
+    with_copies[1::3] = with_copies[0]
+    visits(with_copies)
+    assert routes[0][0].groupby("shard").size().max() < 500
+
+
 def test_queries_that_find_too_few_rows_widen_their_search(spark):
     table = odd_table(spark)
     found = approximate_top_k(table, table, 10, ProbeSettings(target_recall=0.5))
