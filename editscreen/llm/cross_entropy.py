@@ -7,7 +7,7 @@ A document is scored by how much more loss per token it has under the target mod
 The vocabulary and the counts grow with the corpus and never leave the cluster. Documents are grouped into blocks,
 and a join gives each block the tokens of its distinct words. Each block then counts its distinct n-grams, a shuffle
 by bucket of n-grams adds up the totals, and a second one returns to each block those that exceed its own counts.
-However frequent a word or an n-gram is, it is sent just once per block.
+However frequent a word or an n-gram is, it is sent just once per block, and many blocks are added up in stages.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from editscreen.llm.tasks import Batches, declared, local_table, map_batches, ranges, sliced
 from editscreen.llm.texts import text_or_empty
 from editscreen.llm.varints import pack, unpack
-from editscreen.operators.skew import lookup
+from editscreen.operators.skew import lookup, spread_join
 from editscreen.session import shuffle_partitions
 from editscreen.sources.scratch import borrowed_folder, materialize
 
@@ -37,7 +37,7 @@ _START, _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
 _MODELS = ("target", "background")
 
 # A parcel holds the n-grams that one block has in one bucket, and their counts.
-_PARCELS = "block BIGINT, bucket BIGINT, ngram BINARY, target BINARY, background BINARY"
+_PARCELS = "block BIGINT, bucket BIGINT, ngram BINARY, earlier BINARY, target BINARY, background BINARY"
 _TOKEN_BYTES_PER_BUCKET = 2**20
 
 # Spark's monotonically increasing ids count the rows of a partition in so many low bits.
@@ -58,16 +58,18 @@ class NgramSettings:
         prior_strength: An order's estimate is ``(count + strength * lower order) / (context count + strength)``.
             Single tokens have add-one estimates.
         block_bytes: How much text is counted together. It affects memory and shuffle size, but no score.
+        blocks_per_sum: About the most blocks whose counts meet in one task. It affects no score either.
     """
 
     order: int = 2
     min_count: int = 2
     prior_strength: float = 1000.0
     block_bytes: int = 8 * 2**20
+    blocks_per_sum: int = 16_384
 
     def __post_init__(self) -> None:
-        if self.order < 1:
-            raise ValueError("an n-gram must have at least one token")
+        if self.order < 1 or self.blocks_per_sum < 2:
+            raise ValueError("an n-gram must have at least one token, and a sum at least two blocks")
 
 
 def cross_entropy_difference(
@@ -82,23 +84,16 @@ def cross_entropy_difference(
     A null or empty text is just the end mark. Texts count whole. Every row is counted and scored, also if it
     repeats; a null id is never in the target. With an empty target every score is 0. No documents give no rows.
     Other columns are ignored.
-
-    Raises:
-        ValueError: If an n-gram does not fit into 63 bits, which hold pairs of three billion distinct words or
-            triples of two million.
     """
     members = materialize(target_ids.select("doc_id", F.lit(True).alias("in_target")).distinct())
     texts = documents.select("doc_id", text_or_empty(), F.xxhash64("doc_id").alias("draw"))
     texts = lookup(texts, members, "doc_id", "draw").selectExpr("doc_id", "in_target IS NOT NULL AS in_target", "text")
     encoded, word_count = _encode(texts, settings)
     radix = _FIRST_WORD + word_count
-    if radix**settings.order >= 2**63:
-        raise ValueError(f"{settings.order} tokens from a vocabulary of {word_count} words do not fit into 63 bits")
-
-    token_bytes = encoded.selectExpr("coalesce(sum(octet_length(tokens)), 0)").first()[0]
+    token_bytes, blocks = encoded.selectExpr("coalesce(sum(octet_length(tokens)), 0)", "count(DISTINCT block)").first()
     buckets = max(shuffle_partitions(documents.sparkSession), token_bytes // _TOKEN_BYTES_PER_BUCKET)
     counts = map_batches(encoded.drop("doc_id"), partial(_count_blocks, radix, buckets, settings), _PARCELS)
-    totals = counts.groupBy("bucket").applyInArrow(_total_bucket, _PARCELS)
+    totals = _totals(counts, blocks, settings.blocks_per_sum)
     score_schema = "in_target BOOLEAN, n_tokens BIGINT, target_entropy DOUBLE, background_entropy DOUBLE"
     outcomes = word_count + len((_END, _UNKNOWN))
 
@@ -113,6 +108,19 @@ def cross_entropy_difference(
     )
 
 
+def _totals(parcels: DataFrame, blocks: int, blocks_per_sum: int) -> DataFrame:
+    """For each block, parcels with the totals of those of its n-grams that also occur elsewhere.
+
+    Too many blocks for one sum are dealt into groups, and the groups' own sums are totalled as if they were blocks.
+    """
+    if blocks <= blocks_per_sum:
+        return parcels.groupBy("bucket").applyInArrow(lambda own: _total_bucket(own, own[:0]), _PARCELS)
+    groups = -(-blocks // blocks_per_sum)
+    grouped = parcels.withColumn("group", F.pmod(F.xxhash64("block"), groups)).groupBy("bucket", "group")
+    of_groups = _totals(grouped.applyInArrow(_sum_group, _PARCELS), groups, blocks_per_sum)
+    return grouped.cogroup(of_groups.groupBy("bucket", "block")).applyInArrow(_total_bucket, _PARCELS)
+
+
 def shared_vocabulary(words: DataFrame, min_count: int) -> tuple[DataFrame, int]:
     """Every ``word`` whose ``uses`` add up to ``min_count`` or more, with its ``token``, and how many there are.
 
@@ -175,7 +183,8 @@ def _encode(texts: DataFrame, settings: NgramSettings) -> tuple[DataFrame, int]:
             spark.read.schema(schema).parquet(folder).where(f"{name} IS NOT NULL") for name in ("tokens", "word")
         )
         vocabulary, word_count = shared_vocabulary(words, settings.min_count)
-        known = words.join(vocabulary, "word").select("block", "own_token", "token")
+        known = spread_join(words.select("word", "block", "own_token"), vocabulary, "word", "block")
+        known = known.where("token IS NOT NULL").drop("word")
         encoded = (
             documents.select("doc_id", "in_target", "block", "tokens")
             .groupBy("block")
@@ -185,8 +194,22 @@ def _encode(texts: DataFrame, settings: NgramSettings) -> tuple[DataFrame, int]:
         return materialize(encoded), word_count
 
 
+def _factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct rows of a matrix in the order of their first occurrence. Returns the numbers and the rows."""
+    entry, values = pd.factorize(keys[:, 0])
+    distinct = values[:, None]
+    for column in keys.T[1:]:
+        codes, values = pd.factorize(column)
+        entry, pairs = pd.factorize(entry * len(values) + codes)
+        distinct = np.column_stack([distinct[pairs // len(values)], values[pairs % len(values)]])
+    return entry, distinct
+
+
 class _Counts(NamedTuple):
-    """Some distinct n-grams, and how often each occurs in the target and in the background."""
+    """Some distinct n-grams, and how often each occurs in the target and in the background.
+
+    An n-gram is a row of as many 63-bit words as the longest n-grams need. Its last tokens are in the first word.
+    """
 
     ngram: np.ndarray
     target: np.ndarray
@@ -198,24 +221,41 @@ class _Counts(NamedTuple):
         gaps, bounds = unpack(parcels["ngram"])
         # The running sum may wrap around, but its differences within a parcel are exact.
         summed, lengths = np.append(0, np.cumsum(gaps)), np.diff(bounds)
-        ngram = summed[1:] - np.repeat(summed[bounds[:-1]], lengths) + _ALL_TOKENS
+        last = summed[1:] - np.repeat(summed[bounds[:-1]], lengths) + _ALL_TOKENS
+        earlier = unpack(parcels["earlier"])[0]
+        ngram = np.column_stack([last, earlier.reshape(len(last), len(earlier) // max(len(last), 1))])
         counts = cls(ngram, *(unpack(parcels[model])[0] for model in _MODELS))
         return counts, np.repeat(parcels["block"].to_numpy(), lengths)
 
     def packed(self, block: np.ndarray, bucket: np.ndarray) -> pa.Table:
         """A parcel for each run of ascending n-grams of one block and bucket. The n-grams are stored as their gaps."""
-        gaps = np.diff(self.ngram, prepend=0)
+        gaps, earlier = np.diff(self.ngram[:, 0], prepend=0), self.ngram[:, 1:]
         starts = np.flatnonzero(np.diff(block, prepend=-1) | np.diff(bucket, prepend=-1) | (gaps < 0))
-        gaps[starts] = self.ngram[starts] - _ALL_TOKENS
-        columns = (pack(values, np.append(starts, len(gaps))) for values in self._replace(ngram=gaps))
-        return pa.table([block[starts], bucket[starts], *columns], ["block", "bucket", *self._fields])
+        gaps[starts], bounds = self.ngram[starts, 0] - _ALL_TOKENS, np.append(starts, len(gaps))
+        keys = {"ngram": pack(gaps, bounds), "earlier": pack(earlier.ravel(), bounds * earlier.shape[1])}
+        counts = {model: pack(getattr(self, model), bounds) for model in _MODELS}
+        return pa.table({"block": block[starts], "bucket": bucket[starts], **keys, **counts})
 
     def take(self, rows: np.ndarray) -> _Counts:
         return _Counts(*(column[rows] for column in self))
 
+    def summed(self) -> tuple[_Counts, np.ndarray]:
+        """The sums for each distinct one of n-grams that may repeat, and which sum each belongs to."""
+        entry, distinct = _factorize(self.ngram)
+        sums = np.zeros((len(_MODELS), len(distinct)), np.int64)
+        for summed, model in zip(sums, _MODELS):
+            np.add.at(summed, entry, getattr(self, model))
+        return _Counts(distinct, *sums), entry
+
     def updated(self, totals: _Counts) -> _Counts:
         """These counts, replaced by those of ``totals`` where it has the n-gram."""
-        row = pc.index_in(self.ngram, pa.array(totals.ngram))
+        if not len(totals.ngram):
+            return self
+        entry, distinct = _factorize(np.concatenate([totals.ngram, self.ngram]))
+        theirs, own = np.split(entry, [len(totals.ngram)])
+        row_of = np.full(len(distinct), -1)
+        row_of[theirs] = np.arange(len(theirs))
+        row = pa.array(row_of[own], mask=row_of[own] < 0)
         merged = (pc.coalesce(pc.take(getattr(totals, model), row), getattr(self, model)) for model in _MODELS)
         return _Counts(self.ngram, *(column.to_numpy() for column in merged))
 
@@ -226,6 +266,8 @@ class _Block:
     def __init__(self, documents: pa.RecordBatch, radix: int, settings: NgramSettings) -> None:
         self._tokens, bounds = unpack(documents["tokens"])
         self._radix, self._settings = radix, settings
+        self._per_word = max(n for n in range(1, settings.order + 1) if radix**n < 2**63)
+        self._key_words = -(-settings.order // self._per_word)
         self.starts, self.lengths = bounds[:-1], np.diff(bounds)
         self.in_target = documents["in_target"].to_numpy(zero_copy_only=False)
 
@@ -234,19 +276,20 @@ class _Block:
 
     def size(self) -> _Counts:
         """The number of predicted tokens, which are all but the start marks."""
-        predicted = self.lengths - 1
-        return _Counts(np.array([_ALL_TOKENS]), predicted[self.in_target].sum()[None], predicted.sum()[None])
+        predicted, key = self.lengths - 1, [_ALL_TOKENS] + [0] * (self._key_words - 1)
+        return _Counts(np.array([key]), predicted[self.in_target].sum()[None], predicted.sum()[None])
 
     def orders(self) -> Iterator[tuple[_Counts, np.ndarray]]:
         """For each order from 1 up, the counts of its n-grams, and which of them ends at each token.
 
         An n-gram that would start before its document has the key 0.
         """
-        keys = np.zeros(len(self._tokens), np.int64)
+        keys = np.zeros((len(self._tokens), self._key_words), np.int64)
         for context in range(self._settings.order):
-            keys = np.roll(keys, 1) * self._radix + self._tokens
+            word, digit = divmod(context, self._per_word)
+            keys[:, word] += np.roll(self._tokens, context) * self._radix**digit
             keys[ranges(self.starts, np.minimum(self.lengths, context))] = 0
-            entry, distinct = pd.factorize(keys)
+            entry, distinct = _factorize(keys)
             in_target = np.bincount(entry[self.per_token(self.in_target)], minlength=len(distinct))
             yield _Counts(distinct, in_target, np.bincount(entry)), entry
 
@@ -256,21 +299,25 @@ def _count_blocks(radix: int, buckets: int, settings: NgramSettings, batches: Ba
         for number in pc.unique(batch["block"]):
             block = _Block(batch.filter(pc.equal(batch["block"], number)), radix, settings)
             counted = _Counts(*map(np.concatenate, zip(block.size(), *(counts for counts, _ in block.orders()))))
-            bucket = (pd.util.hash_array(counted.ngram) % buckets).astype(np.min_scalar_type(buckets))
-            rows = np.argsort(counted.ngram)
+            bucket = (pd.util.hash_array(counted.ngram.sum(axis=1)) % buckets).astype(np.min_scalar_type(buckets))
+            rows = np.argsort(counted.ngram[:, 0])
             rows = rows[np.argsort(bucket[rows], kind="stable")]
             parcels = counted.take(rows).packed(np.full(len(rows), number.as_py()), bucket[rows].astype(np.int64))
             yield from parcels.to_batches()
 
 
-def _total_bucket(parcels: pa.Table) -> pa.Table:
-    """For each block, the totals of those of its n-grams in one bucket that also occur elsewhere."""
+def _sum_group(parcels: pa.Table) -> pa.Table:
+    """What a group of blocks has in one bucket, as the parcel of a block with the group's number."""
+    sums, _ = _Counts.unpacked(parcels)[0].summed()
+    place = (np.full(len(sums.ngram), parcels[name][0].as_py()) for name in ("group", "bucket"))
+    return sums.take(np.argsort(sums.ngram[:, 0])).packed(*place)
+
+
+def _total_bucket(parcels: pa.Table, wider_totals: pa.Table) -> pa.Table:
+    """The totals for some blocks in one bucket. ``wider_totals`` has those that further blocks contribute to."""
     counts, block = _Counts.unpacked(parcels)
-    entry, distinct = pd.factorize(counts.ngram)
-    sums = np.zeros((len(_MODELS), len(distinct)), np.int64)
-    for summed, model in zip(sums, _MODELS):
-        np.add.at(summed, entry, getattr(counts, model))
-    totals = _Counts(counts.ngram, *sums[:, entry])
+    sums, entry = counts.summed()
+    totals = sums.updated(_Counts.unpacked(wider_totals)[0]).take(entry)
     rows = np.flatnonzero(totals.background > counts.background)
     return totals.take(rows).packed(block[rows], np.full(len(rows), parcels["bucket"][0].as_py()))
 
@@ -293,7 +340,7 @@ def _score_block(documents: pa.Table, totals: _Counts, radix: int, outcomes: int
         for counts, entry, own in orders:
             seen = scale * (getattr(counts, model)[entry] - own * is_counted)
             refined = (seen + strength * probability) / (context + strength)
-            probability = np.where(counts.ngram[entry] != 0, refined, probability)
+            probability = np.where(counts.ngram[entry, 0] != 0, refined, probability)
             context, strength = np.roll(seen, 1), settings.prior_strength
         probability[block.starts] = 1
         entropy = -np.add.reduceat(np.log2(probability), block.starts) / predicted
