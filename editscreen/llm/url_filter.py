@@ -10,19 +10,20 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editscreen.operators.skew import lookup, repeated_joins
-from editscreen.sources.scratch import materialize
+from editscreen.operators.tallies import counts, sums
+from editscreen.sources.scratch import LoopTable, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_LINKED_HOST = r"""(?i)<a(?:\s[^<>]*?)?\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'<>\s]+)"""
+_LINKED_ADDRESS = r"""(?i)<a(?:\s[^<>]*?)?\shref\s*+=\s*+["']?\s*+(?:https?:)?//(?!/)([^?#"'<>\s]+)"""
 _SCORES = ("trust", "distrust")
+_URL_CASES = {"urls": "true", **{verdict: f"verdict = '{verdict}'" for verdict in (ALLOW, BLOCK)}}
 
 
 @dataclass(frozen=True)
@@ -85,13 +86,18 @@ def judge_urls(
 
     Args:
         seeds: Any number of rows of ``host`` and ``verdict`` from which trust (allow) and distrust (block) start.
-            By default these are the hosts for most of whose pages the rules give that verdict.
+            By default these are the hosts for most of whose pages the rules give that verdict. Blocked hosts are
+            seldom crawled, so for a host without pages the addresses that link to it count instead.
     """
     ruled = apply_rules(pages, rules)
-    hosts = materialize(ruled.where("host != ''").groupBy("host").agg(_majority(ALLOW), _majority(BLOCK)))
+    hosts = materialize(ruled.where("host != ''").groupBy("host").agg(*counts(_URL_CASES)))
+    ruled_links = materialize(host_links(pages, rules))
+    links = ruled_links.select("source", "target")
     if seeds is None:
-        seeds = hosts.select("host", F.when(hosts[ALLOW], ALLOW).when(hosts[BLOCK], BLOCK).alias("verdict"))
-    links = materialize(host_links(pages))
+        linked = ruled_links.groupBy(F.col("target").alias("host")).agg(*sums(_URL_CASES))
+        majority = " ".join(f"WHEN 2 * {verdict} > urls THEN '{verdict}'" for verdict in (ALLOW, BLOCK))
+        known = hosts.union(linked.join(hosts, "host", "left_anti"))
+        seeds = materialize(known.selectExpr("host", f"CASE {majority} END AS verdict").dropna())
     host_count = hosts.select("host").union(links.select("target")).union(seeds.select("host")).distinct().count()
     shares = propagate(links, seeds, settings, host_count)
     scores = materialize(shares.withColumns({score: F.col(score) * host_count for score in _SCORES}))
@@ -104,8 +110,8 @@ def judge_urls(
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), *_SCORES)
 
 
-def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each page's ``host`` and ``path``, with the ``rule`` that decides it and its ``verdict``, or nulls."""
+def apply_rules(pages: DataFrame, rules: Sequence[Rule], key: str = "page_id") -> DataFrame:
+    """Each url's ``key``, ``host`` and ``path``, with the ``rule`` that decides it and its ``verdict``, or nulls."""
     host, path = (F.coalesce(F.regexp_extract("url", _HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
     fitting = [
         F.when(
@@ -115,16 +121,21 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         for rule in sorted(rules, key=lambda rule: -len(rule.name))
     ]
     deciding = F.coalesce(*fitting, F.lit(None).cast("STRUCT<rule: STRING, verdict: STRING>"))
-    located = pages.select("page_id", _ascii_lower(host).alias("host"), path.alias("path"))
+    located = pages.select(key, _ascii_lower(host).alias("host"), path.alias("path"))
     return located.withColumn("deciding", deciding).select(*located.columns, "deciding.*")
 
 
-def host_links(pages: DataFrame) -> DataFrame:
-    """The distinct pairs of a ``source`` host and another host, ``target``, that one of its pages links to."""
+def host_links(pages: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
+    """The distinct pairs of a ``source`` host and another host, ``target``, that one of its pages links to.
+
+    ``urls`` counts the links behind a pair, and ``allow`` and ``block`` those to which the rules give that verdict.
+    """
     source = _ascii_lower(F.regexp_extract("url", _HOST_AND_PATH, 1))
-    targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST)))
-    links = pages.select(source.alias("source"), F.explode_outer(targets).alias("target"))
-    return links.withColumn("target", _ascii_lower(F.col("target"))).where("source NOT IN ('', target)").distinct()
+    addresses = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_ADDRESS)))
+    links = pages.select(source.alias("source"), F.explode_outer(addresses).alias("address"))
+    urls = links.selectExpr("source", "concat('://', address, if(contains(address, '/'), '', '/')) AS url")
+    ruled = apply_rules(urls, rules, "source").where("source NOT IN ('', host) AND host != ''")
+    return ruled.groupBy("source", F.col("host").alias("target")).agg(*counts(_URL_CASES))
 
 
 def propagate(
@@ -134,7 +145,7 @@ def propagate(
 
     Round n holds what arrives over paths of n links, and the PageRank is the sum of the rounds. Normalising that
     sum is the same as sending what reaches a dead end back to the seeds. The links are dealt to the executors
-    once, with those of hubs split. A round moves only scores, and is stored.
+    once, with those of hubs split. A round moves only scores, and is stored with the sums so far in place of the last.
 
     No share is off by more than ``settings.max_error / host_count``. By default, the hosts are those that occur
     in the links or the seeds.
@@ -144,21 +155,22 @@ def propagate(
     named = seeds.where("host != ''").groupBy(_ascii_lower(F.col("host")).alias("host"))
     starts = (F.max(F.col("verdict").eqNullSafe(verdict).cast("double")) for verdict in (ALLOW, BLOCK))
     arriving = named.agg(*(start.alias(score) for start, score in zip(starts, _SCORES)))
-    rounds, totals = [], dict.fromkeys(_SCORES, 0.0)
+    stored, totals = LoopTable(links.sparkSession), dict.fromkeys(_SCORES, 0.0)
     still_to_come = settings.damping / (1 - settings.damping)
     passed = [f"{score} * {score}_passed AS {score}" for score in _SCORES]
+    so_far, moving = {f"{score}_so_far": F.col(score) for score in _SCORES}, "trust > 0 OR distrust > 0"
+    reached = stored.replace(arriving.where(moving).withColumns(so_far))
     with repeated_joins(_channels(links, settings.damping), "host", "draw") as with_channels:
         while True:
-            rounds.append(materialize(arriving.where("trust > 0 OR distrust > 0")))
-            arrived = rounds[-1].agg(*_sums()).fillna(0.0).first()
+            arrived = reached.agg(*sums(_SCORES)).first()
             totals = {score: totals[score] + arrived[score] for score in _SCORES}
             remaining_share = max(arrived[score] * still_to_come / (totals[score] or 1.0) for score in _SCORES)
             if remaining_share * host_count <= settings.max_error:
                 break
-            sent = with_channels(rounds[-1]).selectExpr("receiver AS host", *passed)
-            arriving = sent.groupBy("host").agg(*_sums())
-    summed = reduce(DataFrame.union, rounds).groupBy("host").agg(*_sums())
-    return summed.withColumns({score: F.col(score) / (totals[score] or 1.0) for score in _SCORES})
+            sent = with_channels(reached.where(moving)).selectExpr("receiver AS host", *passed).withColumns(so_far)
+            together = sent.unionByName(reached.drop(*_SCORES), allowMissingColumns=True)
+            reached = stored.replace(together.groupBy("host").agg(*sums([*_SCORES, *so_far])))
+    return reached.select("host", *((F.col(f"{each}_so_far") / (totals[each] or 1.0)).alias(each) for each in _SCORES))
 
 
 def _channels(links: DataFrame, damping: float) -> DataFrame:
@@ -178,13 +190,5 @@ def _channels(links: DataFrame, damping: float) -> DataFrame:
     )
 
 
-def _sums() -> list[Column]:
-    return [F.sum(score).alias(score) for score in _SCORES]
-
-
-def _majority(verdict: str) -> Column:
-    return (2 * F.count_if(F.col("verdict") == verdict) > F.count("*")).alias(verdict)
-
-
 def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

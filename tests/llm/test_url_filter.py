@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from editscreen.llm.queries import URL_RULES
+from editscreen.llm.queries import URL_RULES, url_verdicts
 from editscreen.llm.tasks import local_table
 from editscreen.llm.url_filter import ALLOW, BLOCK, Rule, TrustSettings, host_links, judge_urls, propagate
 from tests.llm import corpus
@@ -33,6 +33,12 @@ def linking(*hosts):
     return "".join(f'<a href="https://{host}/">link</a>' for host in hosts)
 
 
+def pagerank(adjacent, starts, damping=0.85):
+    restart = np.bincount(starts, minlength=len(adjacent)) / len(starts)
+    moves = np.array([row / row.sum() if row.any() else restart for row in adjacent])
+    return np.linalg.solve(np.eye(len(adjacent)) - damping * moves.T, (1 - damping) * restart)
+
+
 def test_the_longest_fitting_rule_decides(spark):
     cases = [*enumerate(JUDGED), (0, JUDGED[0]), (None, JUDGED[1])]
     pages = local_table(spark, [(page_id, case[0], None) for page_id, case in cases], corpus.PAGES)
@@ -45,7 +51,8 @@ def test_only_anchors_to_other_hosts_are_links(spark):
               <img src="http://e.test/"> <a data-href="http://f.test/"> <a href="mailto:me@g.test">"""
     rows = [(1, "http://a.test/", html + "<a " * 50_000 + linking("z.test", "b.test")), (2, None, linking("y.test"))]
     expected = [("a.test", f"{name}.test") for name in "bcz"]
-    assert_same_rows(host_links(local_table(spark, [*rows, (3, "none", linking("x.test"))], corpus.PAGES)), expected)
+    links = host_links(local_table(spark, [*rows, (3, "none", linking("x.test"))], corpus.PAGES))
+    assert_same_rows(links.select("source", "target"), expected)
 
 
 def test_hosts_that_link_to_blocked_ones_are_blocked_unless_they_are_trusted(spark):
@@ -71,13 +78,23 @@ def test_propagation_converges_to_both_personalised_pageranks(spark, large_scale
     seeds = [("h1", ALLOW), ("H2", ALLOW), ("h1", ALLOW), ("h0", BLOCK), ("h5", None), (None, BLOCK)]
     found = propagate(links, local_table(spark, seeds, "host STRING, verdict STRING"), TrustSettings(damping, 1e-3))
 
-    def pagerank(adjacent, starts):
-        restart = np.bincount(starts, minlength=count) / len(starts)
-        moves = np.array([row / row.sum() if row.any() else restart for row in adjacent])
-        return np.linalg.solve(np.eye(count) - damping * moves.T, (1 - damping) * restart)
-
     adjacent, scores = np.zeros((count, count)), np.zeros((count, 2))
     adjacent[*zip(*pairs)] = 1
     for host, *both in found.collect():
         scores[int(host[1:])] = both
-    assert scores.T == pytest.approx(np.array([pagerank(adjacent, [1, 2]), pagerank(adjacent.T, [0])]), abs=1e-3)
+    expected = [pagerank(adjacent, [1, 2], damping), pagerank(adjacent.T, [0], damping)]
+    assert scores.T == pytest.approx(np.array(expected), abs=1e-3)
+
+
+def test_the_query_spreads_distrust_from_a_blocked_host_that_was_never_crawled(spark, tmp_path):
+    addresses = ["shop.com", "news.test", "farm.test", "feeder.test", "quiet.test", "spam.net/es"]
+    pairs = [(0, 1), (1, 4), (2, 5), (3, 2), (3, 1)]
+    rows = [(n, f"http://{addresses[n]}/", linking(*(addresses[b] for a, b in pairs if a == n))) for n in range(5)]
+    local_table(spark, rows, corpus.PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    judged = sorted(url_verdicts(spark, str(tmp_path)).collect())
+
+    adjacent = np.zeros((6, 6))
+    adjacent[*zip(*pairs)] = 1
+    expected = 6 * np.array([pagerank(adjacent, [0]), pagerank(adjacent.T, [5])]).T[:5]
+    assert np.array([row[-2:] for row in judged]) == pytest.approx(expected, abs=TrustSettings().max_error)
+    assert [row.host for row in judged if row.verdict == BLOCK] == ["farm.test", "feeder.test"]
