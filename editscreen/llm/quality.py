@@ -9,6 +9,7 @@ Texts are read once for training and once for scoring, and are never shuffled.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -35,6 +36,8 @@ from editscreen.llm.texts import text_or_empty
 from editscreen.operators.skew import lookup
 from editscreen.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _SLICE_BYTES = 2**20
 _HELD_OUT_EVERY = 4
 _SCORES = ["content_score", "metadata_score", "score"]
@@ -142,6 +145,7 @@ def co_train(
     is_held_out = examples["text_hash"].to_numpy() % _HELD_OUT_EVERY == 0
     fitting, held_out = examples.filter(~is_held_out), examples.filter(is_held_out)
     if len(pc.unique(fitting["good"])) < 2:
+        log.warning("the labels lack good or bad documents, so the classifier will reject only blank ones")
         return QualityModel(fields, {})
 
     good_share = _good(fitting).mean()

@@ -1,6 +1,6 @@
-"""Two separate descriptions of a document for co-training: what its text says, and what kind of page it is.
+"""Two separate descriptions of a document for co-training: its whole text, and its metadata columns.
 
-Both are short vectors of numbers from 0 to 1, taken over the whole text.
+Both are short vectors of numbers from 0 to 1, and neither sees anything of what the other is made from.
 """
 
 from __future__ import annotations
@@ -34,8 +34,10 @@ _WORD_BUCKETS, _FIELD_BUCKETS, _LAYOUT_STEPS = 64, 128, 24
 
 # Hashed words are the noisiest features. At this scale they count only once many labels speak for them.
 _WORD_SCALE = 0.35
+# The steps of the layout are all 0 or 1, so they would outweigh the small shares beside them.
+_LAYOUT_SCALE = 0.14
 
-WIDTHS = {"content": _KIND_COUNT**2 + _WORD_BUCKETS + 3, "metadata": _FIELD_BUCKETS + 3 * _LAYOUT_STEPS}
+WIDTHS = {"content": _KIND_COUNT**2 + _WORD_BUCKETS + 3 + 3 * _LAYOUT_STEPS, "metadata": _FIELD_BUCKETS}
 
 
 def field_buckets(documents: DataFrame, fields: Sequence[str]) -> Column:
@@ -53,7 +55,8 @@ def field_buckets(documents: DataFrame, fields: Sequence[str]) -> Column:
 def describe(texts: pa.Array, fields: pa.Array) -> dict[str, np.ndarray]:
     """The matrix of each view, with a row per document."""
     words = split_words(texts)
-    views = {"content": _content(texts, words), "metadata": _metadata(texts, words, fields)}
+    content = np.column_stack([_content(texts, words), _LAYOUT_SCALE * _layout(texts, words)])
+    views = {"content": content, "metadata": _metadata(fields)}
     return {view: matrix.astype(FEATURE) for view, matrix in views.items()}
 
 
@@ -81,14 +84,19 @@ def _content(texts: pa.Array, words: pa.ListArray) -> np.ndarray:
     return np.column_stack([np.sqrt(kind_shares), _WORD_SCALE * np.sqrt(word_shares), repetition])
 
 
-def _metadata(texts: pa.Array, words: pa.ListArray, fields: pa.Array) -> np.ndarray:
-    """Indicators of the metadata values and of the page's layout: its lines, words per line and bytes per word."""
-    indicators = np.zeros((len(texts), _FIELD_BUCKETS))
+def _metadata(fields: pa.Array) -> np.ndarray:
+    """Indicators of the metadata values."""
+    indicators = np.zeros((len(fields), _FIELD_BUCKETS))
     indicators[pc.list_parent_indices(fields).to_numpy(), pc.list_flatten(fields).to_numpy()] = 1
+    return indicators
+
+
+def _layout(texts: pa.Array, words: pa.ListArray) -> np.ndarray:
+    """The number of lines, the words per line and the bytes per word, each as the steps that it exceeds."""
     size, word_count = pc.binary_length(texts).to_numpy() + 1, np.maximum(pc.list_value_length(words).to_numpy(), 1)
     lines = pc.count_substring(texts, "\n").to_numpy() + 1
     levels = (2 * np.log2(lines), 2 * np.log2(word_count / lines), 8 * np.log2(size / word_count / 2))
-    return np.column_stack([indicators, *(level[:, None] > np.arange(_LAYOUT_STEPS) for level in levels)])
+    return np.column_stack([level[:, None] > np.arange(_LAYOUT_STEPS) for level in levels])
 
 
 def _shares(rows: np.ndarray, values: np.ndarray, count: int, width: int) -> np.ndarray:
