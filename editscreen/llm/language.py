@@ -4,6 +4,9 @@ Each language has a codeword. For each of its bits, a naive Bayes classifier ove
 languages with a 1 from those with a 0. A text gets the language whose codeword causes the least loss, where each
 bit counts by how reliable it proved for that language (loss-weighted decoding: Escalera et al., 2008).
 
+The bits only tell known languages apart, so a text is also held against the language that wins: if it has far fewer of
+that language's usual n-grams than the training texts have, it is in none of them and is flagged.
+
 Training is one aggregation over all labelled texts. The model has a fixed number of buckets per bit, whatever the
 size of the corpus, and prediction is a map without a shuffle.
 """
@@ -13,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +36,8 @@ _BUCKETS = 2**_BUCKET_BITS
 _TEXT_COUNT_BUCKET = _BUCKETS
 _SLICE_BYTES = 2**18
 _MOST_FOR_EXHAUSTIVE_CODE = 6
+# A text is foreign to a language below this part of the share of usual n-grams that its training texts have.
+_LEAST_FIT = 0.5
 
 # One odd multiplier for hashing the n-grams of each length: 2, 3 and 4 bytes.
 _MIXERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
@@ -66,12 +72,18 @@ def _ngram_buckets(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, their codewords, each bucket's evidence for each bit, and each bit's weight per language."""
+    """The languages, their codewords, each bucket's evidence for each bit, and each bit's weight per language.
+
+    ``usual`` marks the buckets that each language uses more than evenly, and ``usual_share`` is how many of the n-grams
+    of its training texts fall into those. Without them, no text counts as foreign.
+    """
 
     languages: list[str]
     code: np.ndarray
     evidence: np.ndarray
     reliability: np.ndarray
+    usual: np.ndarray | None = None
+    usual_share: np.ndarray | None = None
 
     def margins(self, texts: pa.Array) -> np.ndarray:
         """Each bit's log-likelihood ratio over the root of the number of n-grams, which evens out its noise."""
@@ -93,6 +105,16 @@ class LanguageModel:
         likelihoods = np.exp(losses.min(axis=1, keepdims=True, initial=np.inf) - losses)
         return likelihoods / likelihoods.sum(axis=1, keepdims=True)
 
+    def is_foreign(self, texts: pa.Array, languages: np.ndarray) -> np.ndarray:
+        """Whether too few of each text's longest n-grams are usual in its language, beyond what chance explains."""
+        foreign = np.zeros(len(texts), bool)
+        for rows in slices(texts, _SLICE_BYTES) if self.usual is not None else ():
+            buckets, bounds = _ngram_buckets(texts[rows])
+            sizes, own = np.diff(bounds), languages[rows]
+            found = np.diff(np.append(0, np.cumsum(self.usual[np.repeat(own, sizes), buckets[-1]]))[bounds])
+            foreign[rows] = found + np.sqrt(sizes) < _LEAST_FIT * self.usual_share[own] * sizes
+        return foreign
+
     def predict(self, texts: pa.Array, min_lead: float) -> pa.StructArray:
         """``lang_pred``, ``score`` and ``ambiguous`` for each text."""
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
@@ -101,6 +123,7 @@ class LanguageModel:
         second, best = np.sort(chances, axis=1)[:, -2:].T
         predicted = pa.array([UNDETERMINED, UNDETERMINED, *self.languages]).take(chances.argmax(axis=1))
         ambiguous = (best - second < min_lead) | (best == 0)
+        ambiguous |= self.is_foreign(texts, np.maximum(chances.argmax(axis=1) - 2, 0))
         return pa.StructArray.from_arrays([predicted, best, ambiguous], ["lang_pred", "score", "ambiguous"])
 
 
@@ -122,6 +145,8 @@ def train_language_model(labelled: DataFrame, checked_per_language: int = 5000)
     bits = range(code.shape[1])
     evidence = np.zeros((_BUCKETS, len(bits)), np.float32)
     model = LanguageModel([size.lang for size in sizes], code, evidence, np.ones(code.shape))
+    if sizes:
+        model = _with_usual_buckets(model, counts.where(is_ngram), [ngrams for _, ngrams, _ in sizes])
     if not bits:
         return model
 
@@ -141,6 +166,17 @@ def train_language_model(labelled: DataFrame, checked_per_language: int = 5000)
     return replace(model, reliability=_reliability(model, checked))
 
 
+def _with_usual_buckets(model: LanguageModel, counts: DataFrame, ngrams: list[int]) -> LanguageModel:
+    """A bucket that was used only once says nothing about new texts, so it is never usual."""
+    sizes = zip(model.languages, count(), ngrams)
+    sized = counts.join(local_table(counts.sparkSession, sizes, "lang STRING, row INT, ngrams BIGINT"), "lang")
+    frequent = sized.where(f"uses > 1 AND uses / ngrams >= 1 / {_BUCKETS}").selectExpr("row", "bucket", "uses / ngrams")
+    rows, buckets, shares = (column.to_numpy() for column in frequent.toArrow().columns)
+    usual = np.zeros((len(ngrams), _BUCKETS), bool)
+    usual[rows, buckets] = True
+    return replace(model, usual=usual, usual_share=np.bincount(rows, shares, len(ngrams)))
+
+
 def _count_ngrams(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in pc.unique(batch["lang"]):
@@ -181,11 +217,13 @@ def _prediction(spark: SparkSession, model: LanguageModel, min_lead: float) -> C
 def identify_languages(documents: DataFrame, model: LanguageModel, min_lead: float = 0.2) -> DataFrame:
     """Each row's ``doc_id``, ``lang_pred``, its probability ``score``, and whether it is ``ambiguous``.
 
-    Only the text is looked at, and all of it. It is ambiguous if the runner-up is less than ``min_lead`` behind.
-    A tie goes to the language that sorts first.
+    Only the text is looked at, and all of it. It is ambiguous if the runner-up is less than ``min_lead`` behind,
+    or if it fits even the winner poorly, as one in an unknown language does. A tie goes to the language that sorts
+    first.
 
     A text that is null or has no letter is ``und``, with the score 0, and ambiguous; so is every text if the model
-    has no language. Every row gives one row, also if it repeats or its id is null. Other columns are ignored.
+    has no language. Every row gives one row, also if it repeats or its id is null, and no rows give no rows. Other
+    columns are ignored.
     """
     predicted = documents.select("doc_id", _prediction(documents.sparkSession, model, min_lead).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
@@ -194,7 +232,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_lead: flo
 def keep_identified(documents: DataFrame, model: LanguageModel, min_lead: float = 0.2) -> DataFrame:
     """The rows, with all their columns, whose language is neither undetermined nor ambiguous.
 
-    A model without languages has nothing to judge by, and rejects only the texts without a letter.
+    A model without languages has nothing to judge by, and rejects only the texts without a letter. Repeated
+    rows are judged alike, and no rows give no rows.
     """
     if not model.languages:
         return documents.where(text_or_empty().rlike(r"\p{L}"))

@@ -9,6 +9,7 @@ from statistics import mean
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from editscreen.llm import queries
 from editscreen.llm.language import LanguageModel, codewords, identify_languages, keep_identified, train_language_model
@@ -78,6 +79,21 @@ def test_a_dozen_languages_with_shared_syllables_are_told_apart(spark):
         assert model.predict(unseen, 0.2).field("lang_pred").to_pylist() == [lang] * 10
 
 
+def test_texts_of_a_language_that_was_never_learnt_are_flagged(spark, medium_tables):
+    documents = queries.read_corpus_table(spark, medium_tables, "documents")
+    predicted = identify_languages(documents, train_language_model(documents.where("lang != 'fr'")))
+    flagged = dict(predicted.join(documents, "doc_id").groupBy("lang").agg(F.expr("avg(int(ambiguous))")).collect())
+    assert flagged.pop("fr") > 0.9 and max(flagged.values()) < 0.01
+
+
+def test_the_labels_of_held_out_documents_change_no_prediction(spark, small_tables, tmp_path):
+    relabelled = F.expr("if(crc32(binary(string(doc_id))) % 3 = 1, 'xx', lang)")
+    documents = queries.read_corpus_table(spark, small_tables, "documents")
+    documents.withColumn("lang", relabelled).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = queries.language_predictions(spark, small_tables).collect()
+    assert_same_rows(queries.language_predictions(spark, str(tmp_path)), expected)
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark, medium_tables):
     truth = {row["doc_id"]: row["lang"] for row in table_rows(medium_tables, "documents")}
     rows = queries.language_predictions(spark, medium_tables).collect()
