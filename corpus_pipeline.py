@@ -20,22 +20,35 @@ from editscreen.sources.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop blank documents, and those that a classifier co-trained on the folder's ``labels`` rejects."""
+    """Drop blank documents, and those that a classifier co-trained on the folder's ``labels`` rejects.
+
+    A null text is blank, null metadata is a value like any other, long texts count whole, and repeated rows fare alike.
+    """
     return quality.keep_good(docs, quality.co_train(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letter, or whose text is not clearly in one of the corpus's languages."""
+    """Drop documents that have no letter, or whose text is not clearly in one of the corpus's languages.
+
+    A null text goes, a row without a ``lang`` is judged but not learnt from, long texts count whole, and repeated rows
+    fare alike.
+    """
     return language.keep_identified(docs, language.train_language_model(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the smallest id."""
+    """Of each group of copies and near copies, keep the document with the smallest id.
+
+    Null and blank texts are copies of each other, long texts count whole, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every document, and give each of its pieces a place in a sequence of 2,048 tokens."""
+    """Tokenize every document, and give each of its pieces a place in a sequence of 2,048 tokens.
+
+    A null text is just the end token, a long one is cut into several pieces, and a repeated row is packed each time.
+    """
     return packing.pack(checksummed_pieces(docs))
 
 

@@ -27,7 +27,8 @@ from editscreen.sources.scratch import materialize
 _SLICE_BYTES = 2 * 2**20
 _NEW_WORDS_AT_ONCE = 32_768
 _NUMBER = np.dtype("<i4")
-_SEPARATORS = _WITHIN_SIDE, _AFTER_A, _AFTER_B = ",|;"
+_AFTER_A, _AFTER_B = "|", ";"
+_SEPARATORS = (",", _AFTER_A, _AFTER_B)
 _SPAN_COLUMNS = ("a_ids", "a_ends", "b_ids", "b_ends")
 
 

@@ -92,7 +92,7 @@ def encode_documents(documents: DataFrame, vocabulary: ByteVocabulary, *, decode
     With ``decode_back`` the ids are also decoded into ``decoded``, in the same task, to audit the round trip.
 
     Every row gives one row, also if it repeats or its id is null. A null text is the empty text and has no
-    tokens. A text of any length is encoded whole. Other columns are ignored.
+    tokens. A text of any length is encoded whole. Other columns are ignored, and no rows give no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -112,7 +112,8 @@ def decode_documents(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFram
     """Turn ``token_ids`` back into bytes: ``doc_id`` and ``decoded``, one row for each row.
 
     The result is binary, as a run of ids may end inside a character. Null ids decode to no bytes. An id outside
-    the vocabulary fails the job, since it means that the wrong vocabulary was given. Other columns are ignored.
+    the vocabulary fails the job, since it means that the wrong vocabulary was given. Other columns are ignored, and no
+    rows give no rows.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 

@@ -155,7 +155,11 @@ def _slots(runs: list[Run], histogram: Mapping[int, int]) -> Iterator[tuple[int,
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and for attention masks its pieces' ``doc_ids`` and ``offsets``."""
+    """One row per sequence: its ``token_ids``, and for attention masks its pieces' ``doc_ids`` and ``offsets``.
+
+    Null and repeated ids are listed like any other, and a long document appears in several sequences. Other columns are
+    ignored, and no pieces give no rows.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     return (
         packed.groupBy("sequence_id")

@@ -92,6 +92,10 @@ def test_odd_documents_encode_like_tiktoken_and_decode_to_themselves(spark, voca
     assert "Exchange" not in plan_of(encoded)
 
 
+def test_no_documents_encode_and_decode_to_no_rows(spark, vocabulary):
+    assert decode_documents(encode_documents(corpus.documents(spark, []), vocabulary), vocabulary).collect() == []
+
+
 def test_null_ids_decode_to_nothing_and_foreign_ids_are_refused(vocabulary):
     assert vocabulary.decode(pa.array([None], pa.binary())).to_pylist() == [b""]
     for damaged in (np.array([2**31], "<u4").tobytes(), b"\x01\x00"):

@@ -104,6 +104,11 @@ def test_odd_documents_are_cut_packed_and_assembled_without_loss(spark, tokenize
     assert_same_rows(assemble_sequences(packed), expected)
 
 
+def test_no_documents_give_no_sequences(spark, tokenizer_file):
+    pieces = cut_into_pieces(corpus.documents(spark, []), DocumentTokenizer(tokenizer_file))
+    assert assemble_sequences(pack(pieces)).collect() == []
+
+
 def test_many_identical_pieces_get_places_of_their_own(spark):
     pieces = spark.range(20_000).selectExpr("7L AS doc_id", "0 AS piece", "if(id % 2 = 0, 3L, 7L) AS length")
     assert sorted(checked_sequences(pack(pieces, capacity=10).collect(), 10)) == list(range(10_000))

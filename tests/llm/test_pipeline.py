@@ -15,6 +15,7 @@ SCHEMAS = {
     "pages": corpus.PAGES,
     "labels": "doc_id BIGINT, quality INT, toxic INT",
     "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
+    "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
 
 
@@ -39,9 +40,10 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     labels = [(n, int(not 100 <= n < 130), 0) for n in [*range(60), *range(100, 120), *range(200, 208)]]
     data_dir = write_tables(spark, tmp_path, labels=labels)
     rows = [*clean, *junk, *symbols, *copies, (400, None, "aa"), (401, "", None), (None, corpus.prose(402, 90), None)]
+    rows.append((500, corpus.prose(500, 60_000, "bb"), "bb"))
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows), "score", "lang_pred", "fingerprint", "offset")
 
-    survivors = [*range(80), None]
+    survivors = [*range(80), 500, None]
     expected = [[*survivors, 300, 301, 5, *range(200, 208)], [*survivors, 300, 301, 5], survivors]
     *filters, (_, last) = corpus_pipeline.STAGES
     for (_, stage), ids in zip(filters, expected, strict=True):
@@ -52,6 +54,14 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert_same_rows(last(spark, docs, data_dir).where("piece = 0").select("doc_id"), zip(survivors))
 
 
+def test_the_command_goes_from_stored_documents_to_nearly_full_sequences(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", "--tables", small_tables, "--output", str(tmp_path)])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main()
+    lengths = [len(row.token_ids) // 4 for row in spark.read.parquet(f"{tmp_path}/v000001").collect()]
+    assert len(lengths) > 20 and max(lengths) <= 2048 and sum(lengths) > 0.9 * 2048 * len(lengths)
+
+
 @pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []

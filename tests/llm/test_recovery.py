@@ -4,9 +4,11 @@ import pytest
 from pyspark import TaskContext
 
 from editscreen.llm import warc
+from editscreen.llm.conversations import repair_conversations, repair_report
 from editscreen.llm.cross_entropy import NgramSettings, cross_entropy_difference
 from editscreen.llm.packing import pack
 from editscreen.llm.simhash import near_duplicate_groups
+from editscreen.llm.substrings import remove_repeated_passages
 from editscreen.sources.scratch import temporary_folder
 from tests.llm import corpus
 from tests.support import assert_same_rows
@@ -26,7 +28,14 @@ def records(documents):
     return warc.read_archives(spark, folder).select("page_id", "record_type", "payload", "problem")
 
 
-@pytest.mark.parametrize("operator", [scores, places, records, near_duplicate_groups])
+def repairs(documents):
+    turns = documents.selectExpr("doc_id % 3 AS conv_id", "doc_id AS turn", "'user' AS role", "text")
+    return repair_report(repair_conversations(turns, segment_turns=4))
+
+
+@pytest.mark.parametrize(
+    "operator", [scores, places, records, repairs, near_duplicate_groups, remove_repeated_passages]
+)
 def test_a_result_is_the_same_if_every_scan_dies_halfway_once(spark, operator):
     def fail_on_first_attempt(batches):
         for batch in batches:
