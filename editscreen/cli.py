@@ -59,6 +59,7 @@ _OPTIONS = {
     "format": {"choices": ["csv", "parquet"], "default": "csv", "help": "how the capture is stored"},
     "trees": {"type": int, "default": DEFAULT_BOOSTING.trees, "help": "the number of trees to fit"},
     "early-stopping": {"action": "store_true", "help": "keep only the trees up to the best validation loss"},
+    "min-improvement": {"type": float, "help": "stop at the first tree that gains less of the validation loss"},
     "fp-rate": {"type": float, "default": defaults.FP_RATE, "help": "the filter's target false-positive rate"},
     "capacity": {"type": int, "default": 0, "help": "size the filter for at least so many names"},
     "feed": {"required": True, "help": "an archived raw feed, as Parquet lines"},
@@ -72,7 +73,7 @@ _OPTIONS = {
 }
 _STREAM_OPTIONS = ("source", "text", "once", "files-per-batch", "output", "fresh")
 _SAMPLED_STREAM_OPTIONS = (*_STREAM_OPTIONS, "rate", "seed", "budget")
-_TRAINING_OPTIONS = ("capture", "format", "artifacts", "trees")
+_TRAINING_OPTIONS = ("capture", "format", "artifacts", "trees", "min-improvement")
 
 
 def _input_at(spark: SparkSession, path: str, name: str) -> str:
@@ -108,7 +109,7 @@ def _training_inputs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, A
         capture = spark.read.schema(schemas.CAPTURED_EDITS).parquet(args.capture)
     if capture.limit(2).count() < 2:
         raise ValueError(f"{args.capture} holds too few usable records to train on")
-    return capture, artifacts, BoostingSettings(args.trees)
+    return capture, artifacts, BoostingSettings(args.trees, min_improvement=args.min_improvement)
 
 
 def _relay(spark: SparkSession, args: Namespace) -> None:

@@ -38,7 +38,8 @@ class Training:
     @classmethod
     def on_split(cls, split_capture: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING) -> Training:
         """Fit a model to the train rows of a capture that is split already."""
-        return cls(fit_model(with_capture_features(only(split_capture, TRAIN)), settings), split_capture)
+        train, validation = only(split_capture, TRAIN), split_capture.where(F.col("split") == VALIDATION)
+        return cls(fit_model(with_capture_features(train), settings, with_capture_features(validation)), split_capture)
 
     @classmethod
     def on_earliest(cls, capture: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING) -> Training:

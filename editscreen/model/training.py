@@ -36,6 +36,9 @@ class BoostingSettings:
 
     MLlib grows them level by level, so a tree can fill its ``depth`` and is then pruned back to ``max_leaves``.
     With eight ``bins_per_doubling``, whole numbers up to 16 are bins of their own and larger ones share them.
+
+    With ``min_improvement``, a fit that is given validation rows stops at the first tree that lowers their loss by less
+    than this share, so the later trees are never grown.
     """
 
     trees: int = 100
@@ -47,6 +50,7 @@ class BoostingSettings:
     max_thresholds: int = 255
     bins_per_doubling: int = 8
     seed: int = SEED
+    min_improvement: float | None = None
 
     def __post_init__(self) -> None:
         if self.max_leaves < 2 or self.bins_per_doubling.bit_count() != 1:
@@ -77,18 +81,26 @@ def weighted_examples(featured: DataFrame, *by: str, settings: BoostingSettings
     return with_binned_features(featured, settings).groupBy(*by, "bot", *FEATURES).agg(F.expr("count(*) AS weight"))
 
 
-def fit_model(featured: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING) -> FittedModel:
-    """Fit boosted trees to the column ``bot``, using the ten features and nothing else."""
-    return fit_examples(weighted_examples(featured, settings=settings), settings)
+def fit_model(
+    featured: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING, validation: DataFrame | None = None
+) -> FittedModel:
+    """Fit boosted trees to the column ``bot``, using the ten features and nothing else.
+
+    Rows for ``validation`` shape no tree, and can only end the fit early.
+    """
+    watched = validation and weighted_examples(validation, settings=settings)
+    return fit_examples(weighted_examples(featured, settings=settings), settings, watched)
 
 
-def fit_examples(examples: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING) -> FittedModel:
+def fit_examples(
+    examples: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING, validation: DataFrame | None = None
+) -> FittedModel:
     """Fit boosted trees to weighted examples. Without any, the model scores every edit 0.5."""
     examples = materialize(examples)
     rows = examples.selectExpr(*(f"coalesce(sum(if({case}, weight, 0)), 0)" for case in ("bot", "NOT bot"))).first()
     if not any(rows):
         return FittedModel([constant_tree(0.0)], *rows)
-    fitted = boost(examples, settings)
+    fitted = boost(examples, settings, validation)
     return FittedModel(export_trees(fitted, rows_per_leaf(fitted, examples), settings), *rows)
 
 
@@ -97,7 +109,9 @@ def with_feature_vector(binned: DataFrame) -> DataFrame:
     return binned.withColumn("features", array_to_vector(F.array(*FEATURES)))
 
 
-def boost(examples: DataFrame, settings: BoostingSettings) -> GBTClassificationModel:
+def boost(
+    examples: DataFrame, settings: BoostingSettings, validation: DataFrame | None = None
+) -> GBTClassificationModel:
     """Run MLlib on one or more weighted examples, which should be stored."""
     example_count, row_count = examples.selectExpr("count(*)", "sum(weight)").first()
     classifier = GBTClassifier(
@@ -110,10 +124,15 @@ def boost(examples: DataFrame, settings: BoostingSettings) -> GBTClassificationM
         maxBins=settings.max_thresholds,
         seed=settings.seed,
     )
+    examples = examples.withColumn("watched", F.lit(False))
+    if validation and settings.min_improvement is not None and not validation.isEmpty():
+        examples = examples.unionByName(materialize(validation).withColumn("watched", F.lit(True)))
+        classifier.setParams(validationIndicatorCol="watched", validationTol=settings.min_improvement)
     # A fixed layout of the examples gives the same trees however the edits were laid out.
     tasks = 1 + math.ceil(example_count / EXAMPLES_PER_TASK)
     laid_out = examples.repartition(tasks, *FEATURES).sortWithinPartitions("bot", *FEATURES)
-    return classifier.fit(with_feature_vector(laid_out).selectExpr("double(bot) AS label", "features", "weight"))
+    labelled = with_feature_vector(laid_out).selectExpr("double(bot) AS label", "features", "weight", "watched")
+    return classifier.fit(labelled)
 
 
 def rows_per_leaf(fitted: GBTClassificationModel, examples: DataFrame) -> dict[tuple[int, int], int]:

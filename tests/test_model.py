@@ -147,6 +147,13 @@ def test_the_model_depends_on_neither_later_rows_nor_names_nor_layout(spark, sma
     assert models[0] == models[1]
 
 
+def test_a_fit_stops_once_validation_gains_too_little_and_its_trees_are_unchanged(spark, small_tables):
+    capture = inputs.capture(spark, small_tables)
+    stopped = offline.Training.on_earliest(capture, BoostingSettings(min_improvement=0.004)).model
+    assert len(stopped) < 20
+    assert stopped == offline.Training.on_earliest(capture, BoostingSettings(trees=len(stopped))).model
+
+
 @pytest.mark.parametrize("rows", [0, 1, 2, 9])
 def test_a_tiny_capture_still_gives_a_usable_model(spark, tmp_path, rows):
     capture = spark.createDataFrame(invented.capture(random.Random(1), rows), schemas.CAPTURED_EDITS)
