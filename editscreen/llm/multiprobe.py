@@ -206,12 +206,15 @@ def _in_shards(table: VectorTable, hashing: HashTables, settings: ProbeSettings)
 
 
 def route_probes(index: DataFrame, probing: DataFrame) -> DataFrame:
-    """For each query, by ``vec_id``, every ``shard`` that holds one of the buckets it probes, and those ``keys``."""
+    """A row per query, by ``vec_id``, and ``shard`` in which it has candidates, with the ``keys`` that found any."""
     held = index.select("shard", F.explode("keys").alias("bucket")).distinct()
     directory = held.groupBy("bucket").agg(F.collect_list("shard").alias("shards"))
     probes = materialize(probing.select("vec_id", F.explode("keys").alias("bucket")))
-    hits = spread_join(probes, directory, "bucket", "vec_id").withColumn("shard", F.explode("shards"))
-    return hits.groupBy("vec_id", "shard").agg(F.collect_list("bucket").alias("keys"))
+    hits = spread_join(probes, directory, "bucket", "vec_id").where("shards IS NOT NULL")
+    per_query = hits.groupBy("vec_id").agg(
+        F.collect_list("bucket").alias("keys"), F.array_distinct(F.flatten(F.collect_set("shards"))).alias("shards")
+    )
+    return per_query.select("vec_id", "keys", F.explode("shards").alias("shard"))
 
 
 def _search(
@@ -220,10 +223,10 @@ def _search(
     index = _with_keys(sharded, hashing.buckets)
     probing = _with_keys(spread_over_cores(queries), partial(hashing.probe_sequences, probes=settings.probes))
     routes = materialize(route_probes(index, probing))
-    visit_bytes = f"8 * ({len(hashing.directions)} + size(keys))"
-    blocks = routes.groupBy("shard").agg(F.expr(f"ceil(sum({visit_bytes}) / {settings.cell_bytes}) AS blocks"))
+    per_block = max(1, settings.cell_bytes // (8 * (len(hashing.directions) + settings.tables * settings.probes)))
+    blocks = routes.groupBy("shard").agg(F.expr(f"ceil(count(*) / {per_block}) AS blocks"))
     visits = routes.join(queries.select("vec_id", "embedding"), "vec_id")
-    return search_routed(visits, index.drop("length"), materialize(blocks), partial(_search_cell, k, skip_own_id))
+    return search_routed(visits, index.drop("length"), blocks, partial(_search_cell, k, skip_own_id))
 
 
 def _with_keys(vectors: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
