@@ -1,5 +1,5 @@
 """Preparing a text corpus for language-model training: filters, deduplication, search, tokens and archives.
 
-The operators read ``documents`` (doc_id, text, ...), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id,
-url, html). Nothing else in the library depends on this package.
+The operators read ``documents`` (doc_id, text, ...), ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url,
+html) and ``conversations`` (conv_id, turn, role, text). Nothing else in the library depends on this package.
 """
