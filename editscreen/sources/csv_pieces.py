@@ -1,8 +1,8 @@
 """Cutting CSV files of any size into pieces of whole records, with each file read by many tasks.
 
 A line break ends a record unless it lies inside quotes, and whether it does depends on all that came before. But a line
-can only leave that state as it is, turn it over or fix it, and the same goes for a run of lines. So each split of a
-file sums up what it does, a window over the splits tells each in which state it begins, and no task sees a whole file.
+can only leave that state as it is, turn it over or fix it, and the same goes for a block of lines. So each block of a
+file sums up what it does, a window over the blocks tells each in which state it begins, and no task sees a whole file.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 FIELD = r'(?:"[^"]*+"?)*+[^,\r\n]*+'
 ENDS_INSIDE_QUOTES = rf'\A(?:{FIELD}[,\r])*+(?:"[^"]*+")*+"[^"]*+\z'
 
+# Every window holds a block in memory, so a block is far smaller than the split of a file that a task reads.
+_LINES_PER_BLOCK = 1024
+
 
 def read_csv_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's files as rows of ``file_id`` (the path), ``offset`` and ``content``, which is usually one record.
@@ -21,18 +24,18 @@ def read_csv_pieces(spark: SparkSession, folder: str) -> DataFrame:
     The offset is 0 for the piece with a file's header, and from piece to piece rises by more than its records.
     """
     lines = _lines(spark, folder)
-    in_split = Window.partitionBy("file_id", "split").orderBy("position")
-    earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    lines = _with_states_so_far(lines, in_split)
-    placed = lines.join(_split_starts(lines), ["file_id", "split"])
+    in_block = Window.partitionBy("file_id", "block").orderBy("position")
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    lines = _with_states_so_far(lines, in_block)
+    placed = lines.join(_block_starts(lines), ["file_id", "block"])
     placed = placed.withColumn("ends_inside", F.expr("if(starts_inside, from_inside, from_outside)")).withColumns(
         {
             "offset": F.col("offset") + F.coalesce(F.sum("size").over(earlier), F.lit(0)),
             "piece": F.col("piece") + F.count_if(~F.col("ends_inside")).over(earlier),
-            "is_part": F.col("ends_inside") | F.coalesce(F.lag("ends_inside").over(in_split), "starts_inside"),
+            "is_part": F.col("ends_inside") | F.coalesce(F.lag("ends_inside").over(in_block), "starts_inside"),
         }
     )
-    joined = F.expr("array_join(sort_array(collect_list(struct(split, position, value))).value, '\\n') AS content")
+    joined = F.expr("array_join(sort_array(collect_list(struct(block, position, value))).value, '\\n') AS content")
     of_several_lines = placed.where("is_part").groupBy("file_id", "piece").agg(F.min("offset").alias("offset"), joined)
     of_one_line = placed.where("NOT is_part").selectExpr("file_id", "offset", "value AS content")
     return of_one_line.unionByName(of_several_lines.drop("piece"))
@@ -41,10 +44,11 @@ def read_csv_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each line with its place and ``size``, and whether it ends inside quotes when it starts outside or inside."""
     has_quote, ends_inside = """contains(value, '"')""", f"RLIKE r'{ENDS_INSIDE_QUOTES}'"
-    return spark.read.text(folder, lineSep="\n").selectExpr(
+    lines = spark.read.text(folder, lineSep="\n").select("value", "_metadata")
+    return lines.withColumn("position", F.monotonically_increasing_id()).selectExpr(
         "_metadata.file_path AS file_id",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS position",
+        f"struct(_metadata.file_block_start, position DIV {_LINES_PER_BLOCK}) AS block",
+        "position",
         "value",
         "if(btrim(value, '\\r') = '', 0, octet_length(value) + 1) AS size",
         f"{has_quote} AND value {ends_inside} AS from_outside",
@@ -64,19 +68,19 @@ def _with_states_so_far(rows: DataFrame, order: WindowSpec) -> DataFrame:
     return turned.withColumn("fixed", fixed).withColumns(states).drop("turns", "fixed")
 
 
-def _split_starts(lines: DataFrame) -> DataFrame:
-    """For each split, whether it ``starts_inside`` quotes, and the ``offset`` and the ``piece`` of its first line."""
-    splits = lines.groupBy("file_id", "split").agg(
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """For each block, whether it ``starts_inside`` quotes, and the ``offset`` and the ``piece`` of its first line."""
+    blocks = lines.groupBy("file_id", "block").agg(
         F.sum("size").alias("size"),
         F.expr("count_if(NOT from_outside) AS ended_from_outside"),
         F.expr("count_if(NOT from_inside) AS ended_from_inside"),
         *(F.max_by(name, "position").alias(name) for name in ("from_outside", "from_inside")),
     )
-    in_file = Window.partitionBy("file_id").orderBy("split")
-    entered = _with_states_so_far(splits, in_file).withColumn(
+    in_file = Window.partitionBy("file_id").orderBy("block")
+    entered = _with_states_so_far(blocks, in_file).withColumn(
         "starts_inside", F.lag("from_outside", 1, False).over(in_file)
     )
     sums = {"offset": "sum(size)", "piece": "sum(if(starts_inside, ended_from_inside, ended_from_outside))"}
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     before = (F.coalesce(F.expr(total).over(earlier), F.lit(0)).alias(name) for name, total in sums.items())
-    return entered.select("file_id", "split", "starts_inside", *before)
+    return entered.select("file_id", "block", "starts_inside", *before)
