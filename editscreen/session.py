@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.editscreen.broadcastBytes"
 MIN_SLICE_ROWS = "spark.editscreen.minSliceRows"
 BATCH_BYTES = "spark.editscreen.batchBytes"
 STEP_ROWS = "spark.editscreen.stepRows"
+STATE_PARTITIONS = "spark.editscreen.statePartitions"
 
 # A JSON object may repeat a key. Spark's parser has no option for that, only this setting of the session.
 REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
@@ -45,7 +48,11 @@ def prepare_for_decoding(spark: SparkSession) -> SparkSession:
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A second session like this one but for some settings, which the caller's own queries should not get."""
     second = spark.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items() - second.conf.getAll.items():
+    for name, value in spark.conf.getAll.items() - second.conf.getAll.items():
+        # A builder can leave settings of the context on a session, where they have no effect and cannot be set.
+        with suppress(AnalysisException):
+            second.conf.set(name, value)
+    for name, value in settings.items():
         second.conf.set(name, value)
     return second
 
@@ -76,10 +83,15 @@ def batch_bytes(spark: SparkSession) -> int:
 
 
 def step_rows(spark: SparkSession) -> int:
-    """About the most edits in one step of a stream job (two million per shuffle partition by default)."""
+    """About the most rows in one range of a backlog (two million per shuffle partition by default)."""
     return int(spark.conf.get(STEP_ROWS, str(2_000_000 * shuffle_partitions(spark))))
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Into how many stores a new run's keyed state is dealt, for good (one per core by default)."""
+    return int(spark.conf.get(STATE_PARTITIONS, str(spark.sparkContext.defaultParallelism)))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8) -> list[Result]:
     """Submit independent Spark actions side by side and return their results in order.
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from editscreen import schemas
 from editscreen.operators.intervals import last_seen, with_time_interval
 from editscreen.operators.skew import last_row
-from editscreen.session import session_with
+from editscreen.session import session_with, state_partitions
 from editscreen.streaming.intake import PATIENT_POLLING
 from editscreen.streaming.runs import Run
 from editscreen.streaming.snapshots import Snapshots
@@ -133,7 +133,8 @@ class TitleState(TitleMemory, AbstractContextManager):
         return self._answers.before()
 
     def _start(self) -> StreamingQuery:
-        spark = session_with(self._run.spark, _STATE_SETTINGS)
+        partitions = {"spark.sql.shuffle.partitions": str(state_partitions(self._run.spark))}
+        spark = session_with(self._run.spark, _STATE_SETTINGS | partitions)
         reader = spark.readStream.schema(self._request_schema)
         requests, keys = reader.parquet(self._run.path(_REQUESTS), recursiveFileLookup=True), [F.col("title")]
         if self._forget_after is not None:

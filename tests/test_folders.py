@@ -5,10 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from editscreen.session import STEP_ROWS, session_with, step_rows
 from editscreen.sources import folders
 from editscreen.sources.scratch import LoopTable, materialize, shared_folder
 from editscreen.streaming.runs import Run
-from tests.support import Interrupted
+from tests.support import Interrupted, settings
 
 
 def test_an_interrupted_publication_leaves_the_previous_version_current(spark, tmp_path):
@@ -58,6 +59,14 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_second_session_inherits_settings_and_keeps_its_own_to_itself(spark):
+    spark.builder.config("spark.executor.memory", "1234m").getOrCreate()
+    with settings(spark, {STEP_ROWS: "5"}):
+        second = session_with(spark, {"spark.sql.shuffle.partitions": "3"})
+    assert step_rows(second) == 5
+    assert [each.conf.get("spark.sql.shuffle.partitions") for each in (spark, second)] == ["8", "3"]
+
+
 def test_a_run_resumes_with_its_totals_and_a_fresh_one_starts_from_nothing(spark, tmp_path):
     first = Run(spark, str(tmp_path))
     for step in (9, 10):
