@@ -24,6 +24,8 @@ _BUDGET_MARGIN = 1.25
 
 # Where Spark's file sink lists the batches that it has written in full.
 _SINK_LOG = "_spark_metadata"
+# Marks a folder that grows by one whole subfolder per step. Those are no partitions of the table.
+_STEPS_MARK = "_steps"
 
 # The share of a text file that one task reads. Sorting by these columns puts the splits in the order of their lines.
 _SPLIT = pa.schema({"written": pa.int64(), "file": pa.string(), "split_start": pa.int64()})
@@ -86,13 +88,14 @@ def folder_stream(
 ) -> Stream:
     """The Parquet files of a folder, in the order in which they appear there, or a single such file.
 
-    A micro-batch takes ``files_per_batch`` files, or else a bounded number of bytes. The files that a relay wrote in
-    one batch have no order among themselves, so a job that depends on order reads a relay's output by ranges of ids.
+    A job that depends on order reads the new files by bounded ranges of ids, however large or mixed up they are. Any
+    other takes whole files up to a number of bytes. With ``files_per_batch``, a micro-batch is so many files instead,
+    unless order matters and they come from a relay, whose files of one batch have no order among themselves.
     """
     rows = _read_files(spark, path, schema, **_batch_limit(spark, files_per_batch))
-    if folders.exists(spark, f"{path}/{_SINK_LOG}"):
-        return Stream(rows, live, backlog=Backlog(_read_files(spark, path, schema), path))
-    return Stream(rows, live)
+    if files_per_batch and not (folders.exists(spark, f"{path}/{_SINK_LOG}") or _grows_in_steps(spark, path)):
+        return Stream(rows, live)
+    return Stream(rows, live, backlog=_backlog(spark, path, schema))
 
 
 def archive_stream(spark: SparkSession, path: str, schema: str | StructType, order: Sequence[str] = ()) -> Stream:
@@ -101,20 +104,35 @@ def archive_stream(spark: SparkSession, path: str, schema: str | StructType, ord
     A job that depends on order reads it range by range, whatever its files are; any other takes some files at a time.
     """
     limit = min(batch_bytes(spark), 1 + folders.size(spark, path) // ARCHIVE_PARTS)
-    backlog = Backlog(_read_files(spark, path, schema), None if folders.is_file(spark, path) else path, ARCHIVE_PARTS)
+    backlog = _backlog(spark, path, schema, ARCHIVE_PARTS)
     return Stream(_read_files(spark, path, schema, maxBytesPerTrigger=limit), False, order, backlog)
 
 
+def mark_as_growing_in_steps(spark: SparkSession, folder: str) -> None:
+    """Tell the streams which will read a folder that its subfolders are batches, and appear whole."""
+    folders.make_folder(spark, f"{folder}/{_STEPS_MARK}")
+
+
+def _grows_in_steps(spark: SparkSession, path: str) -> bool:
+    return not folders.is_file(spark, path) and folders.exists(spark, f"{path}/{_STEPS_MARK}")
+
+
+def _backlog(spark: SparkSession, path: str, schema: str | StructType, min_ranges: int = 1) -> Backlog:
+    unpartitioned = folders.is_file(spark, path) or _grows_in_steps(spark, path)
+    return Backlog(_read_files(spark, path, schema), None if unpartitioned else path, min_ranges)
+
+
 def _batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes(spark)}
 
 
 def _read_files(spark: SparkSession, path: str, schema: str | StructType, **options: int) -> DataFrame:
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=_grows_in_steps(spark, path), **options)
     if folders.is_file(spark, path):
         # A file source refuses the path of a file, but takes a pattern that matches just that file.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return reader.parquet(path)
 
 
 def socket_stream(spark: SparkSession, host: str, port: int) -> Stream:

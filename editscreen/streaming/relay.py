@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from editscreen import schemas
 from editscreen.operators.decoding import feed_payloads
-from editscreen.sources.streams import Stream
+from editscreen.sources.streams import Stream, mark_as_growing_in_steps
 from editscreen.streaming.intake import trigger_for
 from editscreen.streaming.runs import Run
+from editscreen.streaming.steps import run_stream
 
 RELAYED_LINES = "lines"
 
@@ -16,11 +17,25 @@ RELAYED_LINES = "lines"
 def relay_feed(feed: Stream, run: Run) -> DataFrame:
     """Append each payload, with its arrival order and time, to the run's folder ``lines``, and return them.
 
-    The job has no state, so Spark's own file sink makes it exactly-once. A stream that reads the folder
-    sees only whole batches.
+    Every payload is written exactly once, and a stream that reads the folder sees only whole batches. Bare text gets
+    its ids here: a payload's is the number of feed lines before it, so all jobs behind the relay agree on them.
     """
-    if feed.is_bare_text:
-        raise ValueError("the relay needs feed lines that already carry their line_id")
+    return _relay_text(feed, run) if feed.is_bare_text else _relay_numbered(feed, run)
+
+
+def _relay_text(feed: Stream, run: Run) -> DataFrame:
+    """Numbering carries a count from batch to batch, so this relay advances in recorded steps."""
+
+    def write(step: int, payloads: DataFrame) -> None:
+        run.record(step, {"payloads": run.append(RELAYED_LINES, step, payloads).count()})
+
+    mark_as_growing_in_steps(run.spark, run.path(RELAYED_LINES))
+    run_stream(feed.transform(feed_payloads), run, write)
+    return run.read(RELAYED_LINES, schemas.LINES)
+
+
+def _relay_numbered(feed: Stream, run: Run) -> DataFrame:
+    """This relay has no state, so Spark's own file sink does."""
     writer = feed_payloads(feed.rows).writeStream.format("parquet").trigger(**trigger_for(feed))
     query = writer.start(run.path(RELAYED_LINES), checkpointLocation=run.path("checkpoint"))
     try:

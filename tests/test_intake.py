@@ -37,6 +37,42 @@ def test_a_relay_backlog_is_committed_in_several_bounded_micro_batches(spark, li
     assert micro_batches(run) == len(sizes) == 3 and max(sizes) < 200
 
 
+def test_a_followed_folder_of_large_and_mixed_up_files_is_read_in_bounded_ranges(spark, lines):
+    rows = [edit_line(n, n // 10) for n in range(400)]
+    lines.deliver(rows[20:], rows[:20])
+    with settings(spark, {STEP_ROWS: "150"}):
+        stream = folder_stream(spark, str(lines.folder), schemas.LINES, live=False)
+        captured = capture_lines(stream, lines.run(), sample_rate=1)
+    assert_same_rows(captured.select("line_id", "time_interval"), intervals_of_edit_lines(400))
+    sizes = [step.counts["total_edits"] for step in lines.run().history().collect()]
+    assert len(sizes) == 3 and max(sizes) < 200
+
+
+def test_a_raw_text_feed_is_relayed_once_across_a_crash_and_feeds_a_capture(spark, lines, tmp_path):
+    def record(name, numbers):
+        events = (f"event: message\r\ndata: {edit_line(n, 0)['value']}\r\n\r\n" for n in numbers)
+        (lines.folder / name).write_text("".join(events), newline="")
+        lines.date(name)
+
+    def capture():
+        relayed = folder_stream(spark, lines.run().path("lines"), schemas.LINES, live=False, files_per_batch=1)
+        return capture_lines(relayed, Run(spark, f"{tmp_path}/capture"), sample_rate=1)
+
+    feed = text_stream(spark, str(lines.folder), live=False, files_per_batch=1)
+    assert relay_feed(feed, lines.run()).isEmpty() and capture().isEmpty()
+    for name, numbers in {"c": range(30), "b": (), "a": range(30, 40)}.items():
+        record(name, numbers)
+    with pytest.raises(StreamingQueryException, match="Interrupted"):
+        relay_feed(feed, interrupt(lines.run(), "record", call=1))
+    assert capture().count() == 30
+
+    relayed = relay_feed(feed, lines.run())
+    assert_same_rows(relayed.select("line_id", "value"), [(3 * n + 1, edit_line(n, 0)["value"]) for n in range(40)])
+    assert lines.run().total("payloads") == 40
+    expected = [(3 * n + 1, interval) for n, interval in intervals_of_edit_lines(40)]
+    assert_same_rows(capture().select("line_id", "time_interval"), expected)
+
+
 def test_an_archive_that_grows_is_resumed_with_its_new_files_only(spark, tmp_path):
     (folder := tmp_path / "odd name 100%").mkdir()
     for name, numbers in {"b": range(5), "none": (), "a": range(5, 6)}.items():
