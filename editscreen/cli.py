@@ -22,12 +22,13 @@ from editscreen.session import build_session
 from editscreen.sources.csv_files import read_csv_capture
 from editscreen.sources.csv_pieces import read_csv_pieces
 from editscreen.sources.filter_files import describe_saved_filter, load_filter
-from editscreen.sources.folders import exists, publish_table, resolve_version
+from editscreen.sources.folders import exists, latest_version_number, publish_table, resolve_version
 from editscreen.sources.streams import Stream, archive_stream, folder_stream, socket_stream, text_stream
 from editscreen.streaming.capture import TRAINING_FILES, capture_lines
 from editscreen.streaming.relay import RELAYED_LINES, relay_feed
 from editscreen.streaming.runs import Run
 from editscreen.streaming.screen import AdaptiveScreen, RefreshingScreen, StaticScreen
+from editscreen.streaming.titles import export_titles, import_titles
 
 QUERIES = {
     name: query
@@ -43,6 +44,8 @@ _OPTIONS = {
     "files-per-batch": {"type": int, "help": "the most files in a micro-batch; a relay's output is cut by id"},
     "output": {"required": True, "help": "where the job keeps its output"},
     "fresh": {"action": "store_true", "help": "replace the earlier run instead of resuming it"},
+    "titles": {"help": "a table of each title's last timestamp, with which a new run begins"},
+    "run": {"required": True, "help": "the output of a stopped stream job or of an hourly job"},
     "rate": {"type": float, "default": defaults.SAMPLE_RATE, "help": "the share of lines to sample"},
     "seed": {"type": int, "default": defaults.SEED, "help": "the seed of the sample"},
     "budget": {"type": int, "nargs": "?", "const": defaults.EDIT_BUDGET, "help": "stop after so many edits"},
@@ -72,7 +75,7 @@ _OPTIONS = {
     "save": {"help": "publish the result here as Parquet"},
 }
 _STREAM_OPTIONS = ("source", "text", "once", "files-per-batch", "output", "fresh")
-_SAMPLED_STREAM_OPTIONS = (*_STREAM_OPTIONS, "rate", "seed", "budget")
+_SAMPLED_STREAM_OPTIONS = (*_STREAM_OPTIONS, "titles", "rate", "seed", "budget")
 _TRAINING_OPTIONS = ("capture", "format", "artifacts", "trees", "min-improvement")
 
 
@@ -101,6 +104,13 @@ def _run(spark: SparkSession, args: Namespace) -> Run:
     return Run(spark, args.output, args.fresh)
 
 
+def _timed_run(spark: SparkSession, args: Namespace) -> Run:
+    run = _run(spark, args)
+    if args.titles:
+        import_titles(run, spark.read.parquet(resolve_version(spark, args.titles)))
+    return run
+
+
 def _training_inputs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Artifacts, BoostingSettings]:
     artifacts = Artifacts(spark, args.artifacts)
     if args.format == "csv":
@@ -119,31 +129,38 @@ def _relay(spark: SparkSession, args: Namespace) -> None:
 
 def _capture(spark: SparkSession, args: Namespace) -> None:
     """Collect a sample of a line stream as labelled training CSV."""
-    capture_lines(_lines(spark, args), _run(spark, args), args.rate, args.seed, args.budget)
+    capture_lines(_lines(spark, args), _timed_run(spark, args), args.rate, args.seed, args.budget)
 
 
 def _screen(spark: SparkSession, args: Namespace) -> None:
     """Screen a sample of a line stream with the published blocklist and model."""
     artifacts = Artifacts(spark, args.artifacts)
     if args.mode == "refreshing":
-        screen = RefreshingScreen(_run(spark, args), artifacts, args.threshold)
+        screen = RefreshingScreen(_timed_run(spark, args), artifacts, args.threshold)
     else:
         release = artifacts.current_release()
         model, file = artifacts.load_model(release.model_version), args.blocklist
         blocklist = load_filter(spark, file) if file else artifacts.load_blocklist(release.filter_version)
         kind = AdaptiveScreen if args.mode == "adaptive" else StaticScreen
-        screen = kind(_run(spark, args), model, blocklist, args.threshold)
+        screen = kind(_timed_run(spark, args), model, blocklist, args.threshold)
     screen.lines(_lines(spark, args), args.rate, args.seed, args.budget)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Screen a stream of decoded events with feedback, and report whom the filter blocks and how full it is."""
-    artifacts = Artifacts(spark, args.artifacts)
-    screen = AdaptiveScreen(_run(spark, args), *artifacts.load_release(artifacts.current_release()), args.threshold)
+    artifacts, run = Artifacts(spark, args.artifacts), _timed_run(spark, args)
+    screen = AdaptiveScreen(run, *artifacts.load_release(artifacts.current_release()), args.threshold)
     screen.events(_parquet_stream(spark, args, args.events, schemas.EDIT_EVENTS, "edit_id"))
     return screen.health().orderBy("batch_start", ascending=False)
 
 
+def _export_titles(spark: SparkSession, args: Namespace) -> None:
+    """Publish the titles that a run remembers, for a new run to begin with."""
+    if not latest_version_number(spark, args.run):
+        raise ValueError(f"{args.run} holds no run")
+    publish_table(export_titles(Run(spark, args.run)), args.output)
+
+
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the bot share of a sample of stored lines, and how a filter of its bot names does."""
     lines = spark.read.schema(schemas.LINES).parquet(_input_at(spark, args.source, RELAYED_LINES))
@@ -213,7 +230,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     "relay": (_relay, _STREAM_OPTIONS),
     "capture": (_capture, _SAMPLED_STREAM_OPTIONS),
     "screen": (_screen, (*_SAMPLED_STREAM_OPTIONS, "artifacts", "blocklist", "threshold", "mode")),
-    "watch": (_watch, ("events", "once", "files-per-batch", "output", "fresh", "artifacts", "threshold")),
+    "watch": (_watch, ("events", "once", "files-per-batch", "output", "fresh", "titles", "artifacts", "threshold")),
+    "export-titles": (_export_titles, ("run", "output")),
     "report": (_report, ("source", "rate", "seed", "fp-rate")),
     "train": (_train, (*_TRAINING_OPTIONS, "early-stopping")),
     "seed": (_seed, (*_TRAINING_OPTIONS, "fp-rate", "capacity", "first-id")),

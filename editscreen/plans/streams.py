@@ -29,6 +29,7 @@ from editscreen.streaming.monitors import monitor_filter, monitor_lines
 from editscreen.streaming.relay import relay_feed
 from editscreen.streaming.runs import Run
 from editscreen.streaming.screen import AdaptiveScreen, RefreshingScreen
+from editscreen.streaming.titles import export_titles, import_titles
 
 # The share of the stored events that has passed when the retrained model and filter are to take over.
 _HANDOVER_SHARE = 0.75
@@ -83,6 +84,24 @@ def stream_expiring_intervals(spark: SparkSession, data_dir: str, output: str |
     return track_recent_intervals(events, _fresh_run(spark, output, "intervals"))
 
 
+def stream_resumed_intervals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each streamed edit's interval in a new run that begins with the titles which a stopped run saved."""
+    return track_intervals(inputs.event_stream(spark, data_dir), _run_with_saved_titles(spark, data_dir, output))
+
+
+def stream_title_handover(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """What that run hands on to the next: each title's last timestamp, read back out of the state store."""
+    run = _run_with_saved_titles(spark, data_dir, output)
+    track_intervals(inputs.event_stream(spark, data_dir), run)
+    return export_titles(run)
+
+
+def _run_with_saved_titles(spark: SparkSession, data_dir: str, output: str | None) -> Run:
+    run = _fresh_run(spark, output, "intervals")
+    import_titles(run, read_table(spark, data_dir, "title_state"))
+    return run
+
+
 def screen_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Screen a 20% sample of the line stream with the deployed model and a filter that learns from flags."""
     verdicts = _deployed_screen(spark, data_dir, output).lines(inputs.line_stream(spark, data_dir))

@@ -1,5 +1,6 @@
 """The results of ``editscreen.plans.streams`` in DuckDB SQL, which knows nothing of batches."""
 
+from editscreen.plans.features_sql import RESUMED_INTERVALS
 from editscreen.plans.inputs_sql import (
     BATCH_START,
     CLASS_COUNTS,
@@ -35,6 +36,14 @@ SELECT edit_id, title,
             THEN timestamp - lag(timestamp) OVER arrival END AS time_interval
 FROM edits WINDOW arrival AS (PARTITION BY title ORDER BY received_at, edit_id)"""
 
+INTERVALS_AFTER_SAVED_TITLES = f"SELECT edit_id, title, time_interval FROM ({RESUMED_INTERVALS})"
+
+LAST_TIMESTAMPS = f"""
+WITH {EDITS}, latest AS (SELECT title, arg_max(timestamp, edit_id) AS last_timestamp FROM edits GROUP BY title)
+FROM latest
+UNION ALL
+SELECT title, last_timestamp FROM title_state ANTI JOIN latest USING (title)"""
+
 BLOCKLIST_GROWTH = f"""
 WITH {EDITS}, {FILTERS}, {DEPLOYED_HITS}, {growth("FROM edits WHERE bot")},
 gains AS (SELECT edit_id, count(*) AS gained FROM new_bits GROUP BY edit_id)

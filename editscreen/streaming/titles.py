@@ -2,30 +2,41 @@
 
 Within a step, intervals come from the batch operator, which slices a hot title over many tasks. Only one row per title
 and step ever meets the memory, so no title is hot there.
+
+A run's memory can be taken out as a plain table and given to a new run. That is how a job changes its model, its
+settings or its number of state stores without known pages looking new.
 """
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from editscreen import schemas
 from editscreen.operators.intervals import last_seen, with_time_interval
 from editscreen.operators.skew import last_row
 from editscreen.session import session_with, state_partitions
+from editscreen.sources import folders
 from editscreen.streaming.intake import PATIENT_POLLING
 from editscreen.streaming.runs import Run
 from editscreen.streaming.snapshots import Snapshots
 from editscreen.streaming.steps import Step
 
+log = logging.getLogger(__name__)
+
 STATE_CHECKPOINT = "titles/checkpoint"
 
-_REQUESTS, _ANSWERS = "titles/requests", "titles/answers"
+_TABLES, _REQUESTS, _ANSWERS = "titles", "titles/requests", "titles/answers"
+# Imported titles count as the edits of a step before the first.
+_IMPORT_STEP = -1
 _MICROS = 1_000_000
 
 # RocksDB keeps the state off the heap, and with a changelog a commit uploads only the keys that it touched.
@@ -67,7 +78,7 @@ class TitleTable(TitleMemory):
 
     def __init__(self, run: Run, order: Sequence[str]) -> None:
         super().__init__(order)
-        self._snapshots = Snapshots(run, "titles", schemas.TITLE_STATE)
+        self._snapshots = Snapshots(run, _TABLES, schemas.TITLE_STATE)
 
     def remember(self, step: Step) -> None:
         """Save the table as the step leaves it."""
@@ -128,6 +139,8 @@ class TitleState(TitleMemory, AbstractContextManager):
         self.remember(step)
         self._query = self._query or self._start()
         self._query.processAllAvailable()
+        if not self._query.isActive:
+            raise RuntimeError(f"the title state was stopped before it answered step {step.number}")
         for state in self._query.lastProgress.stateOperators if self._query.lastProgress else ():
             self.gauges = {"titles_in_state": state.numRowsTotal, "titles_touched": state.numRowsUpdated}
         return self._answers.before()
@@ -147,6 +160,7 @@ class TitleState(TitleMemory, AbstractContextManager):
             requests = moments.withColumn("moment", F.timestamp_micros("moment")).withWatermark("moment", period)
             keys.append(F.window("moment", period))
 
+        # The store knows these aggregates only by position, which is how ``_stored_facts`` reads them.
         fact_step = "if(is_question, NULL, step)"
         state = requests.groupBy(*keys).agg(
             F.expr("max(step) AS asked"),
@@ -154,7 +168,7 @@ class TitleState(TitleMemory, AbstractContextManager):
             *(F.expr(f"max_by(last_{name}, {fact_step}) AS last_{name}") for name in self._values),
         )
         values = (f"last_{name}" for name in self._values)
-        answers = state.where("asked > told").selectExpr("title", "told AS step", *values)
+        answers = state.where("asked > told").selectExpr("title", f"told - ({_IMPORT_STEP}) AS step", *values)
         writer = answers.writeStream.outputMode("update").foreachBatch(self._store_answers)
         return writer.start(checkpointLocation=self._run.path(STATE_CHECKPOINT))
 
@@ -165,3 +179,45 @@ class TitleState(TitleMemory, AbstractContextManager):
         # The query lists the requests between its micro-batches, so this is the time to remove some.
         self._requests.release_superseded()
         self._answers.release_superseded()
+
+
+def import_titles(run: Run, titles: DataFrame) -> None:
+    """Have a stream's new run begin with each ``title``'s ``last_timestamp``, so that known pages do not look new.
+
+    The titles enter the state store with the first step. Of a title's several timestamps the highest counts, and a null
+    title is a title like any other. A run that has titles already keeps those, so a restart may call this again. A job
+    that forgets idle titles ignores imported ones, whose arrival it does not know.
+    """
+    if run.steps_of(_REQUESTS):
+        log.info("this run keeps the titles that it has; start a fresh run to import others")
+        return
+    latest = titles.groupBy("title").agg(F.expr("double(max(last_timestamp)) AS last_timestamp"))
+    run.append(_REQUESTS, _IMPORT_STEP, latest.selectExpr("*", f"{_IMPORT_STEP}L AS step", "false AS is_question"))
+
+
+def export_titles(run: Run) -> DataFrame:
+    """Each ``title`` that a stopped stream or an hourly run remembers, with its ``last_timestamp``.
+
+    Only recorded steps count, so the table fits the run's progress even if the job died in the middle of a step. The
+    state stores are read in parallel. Store the result before the run goes on, since that replaces the files behind it.
+    """
+    if table := Snapshots(run, _TABLES, schemas.TITLE_STATE).before(run.progress.step + 1):
+        return table
+    # The state trails the run, by at most what the last two requests hold.
+    recent = [run.path(_REQUESTS, step) for step in run.steps_of(_REQUESTS)[-2:]]
+    if not recent:
+        return run.spark.createDataFrame([], schemas.TITLE_STATE)
+    facts = run.spark.read.schema(f"{schemas.TITLE_STATE}, step BIGINT").parquet(*recent)
+    if folders.entry_numbers(run.spark, f"{run.path(STATE_CHECKPOINT)}/commits", ""):
+        facts = facts.unionByName(_stored_facts(run))
+    recorded = facts.where(F.col("step") <= run.progress.step).where("last_timestamp IS NOT NULL")
+    return recorded.groupBy("title").agg(F.max_by("last_timestamp", "step").alias("last_timestamp"))
+
+
+def _stored_facts(run: Run) -> DataFrame:
+    """A store's value is the buffers of the aggregates. Their names repeat, so a cast has to give them others."""
+    stored = run.spark.read.load(run.path(STATE_CHECKPOINT), "statestore")
+    names = chain(["asked", "step", "last_timestamp"], map("other{}".format, count()))
+    buffers = StructType([StructField(name, old.dataType) for name, old in zip(names, stored.schema["value"].dataType)])
+    named = stored.withColumn("value", F.col("value").cast(buffers))
+    return named.select("key.title", "value.last_timestamp", "value.step")

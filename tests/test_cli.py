@@ -8,6 +8,7 @@ from editscreen.plans import ingestion, reports
 from editscreen.sources.csv_files import read_csv
 from editscreen.streaming.runs import Run
 from tests import invented
+from tests.inbox import edit_line
 from tests.support import assert_same_rows
 
 
@@ -38,6 +39,20 @@ def test_relay_capture_seed_and_screen_work_together(spark, command, small_table
     assert newest.set_bits == Run(spark, f"{tmp_path}/watch").progress.gauges["set_bits"] > 0
 
 
+def test_a_capture_of_a_text_feed_hands_its_titles_to_the_next(spark, command, tmp_path):
+    for number, titles in [(2, ""), (3, f"--titles {tmp_path}/titles")]:
+        (feed := tmp_path / f"feed{number}").mkdir()
+        (feed / "recorded.txt").write_text(f": keep-alive\ndata: {edit_line(number, 0)['value']}\n")
+        command(f"relay --source {feed} --text --once --fresh --output {tmp_path}/relay")
+        command(f"capture --source {tmp_path}/relay --once --fresh --output {tmp_path}/capture --rate 1 {titles}")
+        command(f"export-titles --run {tmp_path}/capture --output {tmp_path}/titles")
+    assert_same_rows(Run(spark, f"{tmp_path}/capture").read("edits", "time_interval DOUBLE"), [(5.0,)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/titles/v000002"), [("A", 9.0)])
+    assert command(f"report --source {tmp_path}/relay --rate 1").first().total_edits == 1
+    with pytest.raises(ValueError, match="holds no run"):
+        command(f"export-titles --run {tmp_path}/mistyped --output {tmp_path}/titles")
+
+
 def test_a_resumed_bootstrap_repeats_nothing_and_its_capture_can_be_trained_on(spark, command, small_tables, tmp_path):
     sources = f"--feed {small_tables}/feed_lines.parquet --source {small_tables}/edit_lines.parquet"
     for _ in range(2):

@@ -82,6 +82,8 @@ DEFINITIONS = {
     streams.stream_running_counts: streams_sql.FILTER_TOTALS,
     streams.stream_title_intervals: streams_sql.INTERVALS,
     streams.stream_expiring_intervals: streams_sql.RECENT_INTERVALS,
+    streams.stream_resumed_intervals: streams_sql.INTERVALS_AFTER_SAVED_TITLES,
+    streams.stream_title_handover: streams_sql.LAST_TIMESTAMPS,
     streams.stream_adaptive_screen: screening_sql.ADAPTIVE_VERDICTS,
     streams.stream_screen_health: streams_sql.SCREEN_HEALTH,
     streams.stream_blocklist_growth: streams_sql.BLOCKLIST_GROWTH,

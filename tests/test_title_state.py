@@ -9,15 +9,17 @@ from pyspark.errors import StreamingQueryException
 from editscreen.jobs.hourly import load_all_hours
 from editscreen.operators.bloom import BloomFilter, FilterShape
 from editscreen.plans import streams_sql
+from editscreen.session import STATE_PARTITIONS
 from editscreen.sources.filter_files import load_filter
 from editscreen.sources.tables import read_table
 from editscreen.streaming.intervals import track_intervals, track_recent_intervals
 from editscreen.streaming.learning import grow_blocklist
 from editscreen.streaming.runs import Run
 from editscreen.streaming.snapshots import Snapshots
-from editscreen.streaming.titles import STATE_CHECKPOINT, TitleState
+from editscreen.streaming.titles import STATE_CHECKPOINT, TitleState, export_titles, import_titles
 from tests import by_hand, invented
-from tests.support import Interrupted, assert_matches_sql, assert_same_rows, table_rows
+from tests.inbox import Inbox
+from tests.support import Interrupted, assert_matches_sql, assert_same_rows, interrupt, settings, table_rows
 
 
 def edits(arrivals):
@@ -66,6 +68,54 @@ def test_a_title_counts_for_exactly_an_hour_and_is_then_released(events):
     intervals = track_recent_intervals(events.deliver(rows[:4], rows[4:6], rows[6:7], rows[7:]), events.run())
     assert_same_rows(intervals.where("time_interval IS NOT NULL"), [(4, "kept", 4.0), (7, "other", 4.0)])
     assert stored_titles(events.run()) == {"kept", "late", "other", "next hour"}
+    assert_same_rows(export_titles(events.run()), [("kept", 4.0), ("late", 5.0), ("next hour", 6.0), ("other", 7.0)])
+
+
+def test_imported_titles_count_once_and_an_export_holds_only_recorded_steps(spark, events):
+    def saved(rows):
+        return spark.createDataFrame(rows, "title STRING, last_timestamp BIGINT")
+
+    assert export_titles(events.run()).isEmpty()
+    import_titles(events.run(), saved([("A", -10), ("A", -20), ("ahead", 50), (None, -1), ("idle", -5), ("B", None)]))
+    expected = {"A": -10.0, "ahead": 50.0, None: -1.0, "idle": -5.0}
+    rows = edits((title, 0) for title in ["A", "ahead", "B", "A", None, "ahead"])
+    stream = events.deliver(rows[:2], rows[2:4], rows[4:])
+    for dies_at, recorded in [(1, {}), (2, {"A": 0.0, "ahead": 1.0})]:
+        with pytest.raises(StreamingQueryException, match="Interrupted"):
+            track_intervals(stream, interrupt(events.run(), "record", call=dies_at))
+        assert_same_rows(export_titles(events.run()), (expected | recorded).items())
+
+    import_titles(events.run(), saved([(None, 99)]))
+    intervals = track_intervals(stream, events.run())
+    assert [row.time_interval for row in sorted(intervals.collect())] == [10, -49, None, 3, 5, 4]
+    assert_same_rows(export_titles(events.run()), (expected | {"B": 2.0, "A": 3.0, None: 4.0, "ahead": 5.0}).items())
+
+
+def test_a_run_with_more_stores_takes_over_as_if_there_had_been_no_break(spark, odd_tables, tmp_path_factory):
+    rows = table_rows(odd_tables, "edit_events")
+    first, second = (Inbox(spark, tmp_path_factory.mktemp("job"), "edit_events") for _ in range(2))
+    with settings(spark, {STATE_PARTITIONS: "2"}):
+        early = track_intervals(first.deliver(rows[:40], rows[40:80], rows[80:120], rows[120:160]), first.run())
+    import_titles(second.run(), export_titles(first.run()))
+    with settings(spark, {STATE_PARTITIONS: "3"}):
+        late = track_intervals(second.deliver(rows[160:]), second.run())
+    assert_matches_sql(early.union(late), streams_sql.INTERVALS, odd_tables)
+    assert spark.read.load(second.run().path(STATE_CHECKPOINT), "state-metadata").first().numPartitions == 3
+
+
+def test_a_step_fails_rather_than_use_the_old_answers_of_a_stopped_state(events, monkeypatch):
+    start = TitleState._start
+
+    def stopped(self):
+        query = start(self)
+        query.stop()
+        return query
+
+    monkeypatch.setattr(TitleState, "_start", stopped)
+    rows = edits([("A", 0)] * 2)
+    with pytest.raises(StreamingQueryException, match="stopped before it answered step 1"):
+        track_intervals(events.deliver(rows[:1], rows[1:]), events.run())
+    assert events.run().steps_of("intervals") == [0]
 
 
 def test_hourly_runs_leave_a_plain_table_of_last_timestamps(spark, odd_tables, tmp_path):
@@ -75,6 +125,7 @@ def test_hourly_runs_leave_a_plain_table_of_last_timestamps(spark, odd_tables, t
     last = {edit["title"]: edit["timestamp"] for edit in sorted(used, key=lambda e: by_hand.window_start(e, 3600))}
     _, newest = run.steps_of("titles")
     assert_same_rows(spark.read.parquet(run.path("titles", newest)), last.items())
+    assert_same_rows(export_titles(run), last.items())
 
 
 def test_the_newest_step_can_be_repeated_and_only_own_snapshots_are_removed(spark, tmp_path):
