@@ -6,22 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editscreen.operators.skew import spread_join
-from editscreen.sources.scratch import materialize
+from editscreen.sources.scratch import LoopTable
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """For links between the numbers ``a`` and ``b``: each ``node`` with the smallest of its component, ``root``.
 
     Roots themselves have no row. The number of links never grows, no neighbourhood is gathered in one place,
-    and hubs are split over several tasks. Each step is stored, so a lost executor costs at most that step.
+    and hubs are split over several tasks. Each step is stored, so a lost executor costs at most that step, and
+    is removed once the next of its kind is there.
     """
-    edges = materialize(links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct())
+    after_large, after_small = LoopTable(links.sparkSession), LoopTable(links.sparkSession)
+    downward = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
+    edges = after_small.replace(downward.distinct())
     while True:
         both_ways = edges.union(edges.select("other", "node"))
         nearest = both_ways.groupBy("node").agg(F.min("other").alias("smallest"), F.count("*").alias("degree"))
         if nearest.where("smallest < node AND degree > 1").isEmpty():
             return edges.withColumnRenamed("other", "root")
-        edges = materialize(_small_star(materialize(_large_star(both_ways, nearest.drop("degree")))))
+        edges = after_small.replace(_small_star(after_large.replace(_large_star(both_ways, nearest.drop("degree")))))
 
 
 def _large_star(both_ways: DataFrame, nearest: DataFrame) -> DataFrame:

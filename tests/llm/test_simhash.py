@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ import xxhash
 from editscreen.llm import golay, queries, simhash
 from editscreen.llm.components import component_roots
 from editscreen.llm.tasks import local_table
+from editscreen.sources.scratch import shared_folder
 from tests.llm import corpus
 from tests.support import assert_same_rows, table_rows
 
@@ -74,6 +76,16 @@ def test_components_of_a_chain_a_hub_and_a_cycle(spark, large_scale_plans):
     assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
+def test_a_long_chain_leaves_only_its_last_two_steps_on_disk(spark):
+    def stored_tables():
+        return set(Path(shared_folder(spark)).rglob("_SUCCESS"))
+
+    earlier = stored_tables()
+    found = component_roots(local_table(spark, pairwise(range(9)), "a BIGINT, b BIGINT"))
+    assert len(stored_tables() - earlier) == 2
+    assert_same_rows(found, [(node, 0) for node in range(1, 9)])
+
+
 def test_crowded_buckets_are_tiled_and_lose_no_link(spark, large_scale_plans):
     chance = random.Random(3)
     prints = {-(2**62) ^ sum(1 << bit for bit in chance.sample(range(43, 62), 6)) for _ in range(400)}
