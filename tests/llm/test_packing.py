@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import accumulate, batched
 
 import numpy as np
@@ -70,6 +71,28 @@ def test_a_plan_places_every_piece_once_and_overfills_nothing(histogram, groups)
     assert placed == histogram
 
 
+def fewest_sequences(lengths, capacity):
+    """The optimum, from trying every order of filling one sequence after the other."""
+
+    @cache
+    def still_needed(left, free):
+        options = (
+            (length > free) + still_needed(left[:at] + left[at + 1 :], (capacity if length > free else free) - length)
+            for at, length in enumerate(left)
+        )
+        return min(options, default=0)
+
+    return still_needed(tuple(sorted(lengths)), 0)
+
+
+def test_small_plans_are_nearly_always_optimal_and_never_two_sequences_off():
+    chance, surplus = random.Random(4), Counter()
+    for _ in range(200):
+        lengths = [chance.randint(4, 40) for _ in range(9)]
+        surplus[sequence_count(plan_sequences(Counter(lengths), 60, 128, 0.25)) - fewest_sequences(lengths, 60)] += 1
+    assert surplus.keys() <= {0, 1} and surplus[0] >= 180
+
+
 def test_the_plan_is_optimal_where_best_fit_decreasing_wastes_most():
     histogram = {510: 600, 270: 600, 260: 600, 230: 1200}
     assert sequence_count(best_fit([], histogram, 1000)) == 1100
