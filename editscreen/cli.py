@@ -11,10 +11,11 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from editscreen import defaults, schemas
-from editscreen.jobs import backfill, hourly, offline, promotion
+from editscreen.jobs import backfill, hourly, offline, promotion, rebuild
 from editscreen.model.artifacts import Artifacts
 from editscreen.model.training import DEFAULT_BOOSTING, BoostingSettings
 from editscreen.operators.decoding import decode_lines
+from editscreen.operators.profiles import known_bots
 from editscreen.operators.skew import LOWEST_ID
 from editscreen.operators.tallies import final_report
 from editscreen.plans import evaluation, features, filters, ingestion, reports, screening, streams, training
@@ -45,6 +46,7 @@ _OPTIONS = {
     "output": {"required": True, "help": "where the job keeps its output"},
     "fresh": {"action": "store_true", "help": "replace the earlier run instead of resuming it"},
     "titles": {"help": "a table of each title's last timestamp, with which a new run begins"},
+    "forget-after": {"type": int, "help": "forget a title that was idle for more seconds, to bound the job's memory"},
     "run": {"required": True, "help": "the output of a stopped stream job or of an hourly job"},
     "rate": {"type": float, "default": defaults.SAMPLE_RATE, "help": "the share of lines to sample"},
     "seed": {"type": int, "default": defaults.SEED, "help": "the seed of the sample"},
@@ -65,6 +67,7 @@ _OPTIONS = {
     "min-improvement": {"type": float, "help": "stop at the first tree that gains less of the validation loss"},
     "fp-rate": {"type": float, "default": defaults.FP_RATE, "help": "the filter's target false-positive rate"},
     "capacity": {"type": int, "default": 0, "help": "size the filter for at least so many names"},
+    "headroom": {"type": float, "default": rebuild.HEADROOM, "help": "size the filter for so many times its names"},
     "feed": {"required": True, "help": "an archived raw feed, as Parquet lines"},
     "events": {"required": True, "help": "decoded edit events, as Parquet"},
     "hour": {"type": int, "help": "load only the hour that starts at this epoch second"},
@@ -74,8 +77,10 @@ _OPTIONS = {
     "tables": {"required": True, "help": "the data folder"},
     "save": {"help": "publish the result here as Parquet"},
 }
-_STREAM_OPTIONS = ("source", "text", "once", "files-per-batch", "output", "fresh")
-_SAMPLED_STREAM_OPTIONS = (*_STREAM_OPTIONS, "titles", "rate", "seed", "budget")
+_RUN_OPTIONS = ("once", "files-per-batch", "output", "fresh")
+_STREAM_OPTIONS = ("source", "text", *_RUN_OPTIONS)
+_TITLE_OPTIONS = ("titles", "forget-after")
+_SAMPLED_STREAM_OPTIONS = (*_STREAM_OPTIONS, *_TITLE_OPTIONS, "rate", "seed", "budget")
 _TRAINING_OPTIONS = ("capture", "format", "artifacts", "trees", "min-improvement")
 
 
@@ -111,12 +116,21 @@ def _timed_run(spark: SparkSession, args: Namespace) -> Run:
     return run
 
 
+def _stopped_run(spark: SparkSession, args: Namespace) -> Run:
+    if not latest_version_number(spark, args.run):
+        raise ValueError(f"{args.run} holds no run")
+    return Run(spark, args.run)
+
+
+def _labelled_capture(spark: SparkSession, args: Namespace, artifacts: Artifacts) -> DataFrame:
+    if args.format == "csv":
+        return read_csv_capture(spark, _input_at(spark, args.capture, TRAINING_FILES), artifacts.rejects)
+    return spark.read.schema(schemas.CAPTURED_EDITS).parquet(args.capture)
+
+
 def _training_inputs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Artifacts, BoostingSettings]:
     artifacts = Artifacts(spark, args.artifacts)
-    if args.format == "csv":
-        capture = read_csv_capture(spark, _input_at(spark, args.capture, TRAINING_FILES), artifacts.rejects)
-    else:
-        capture = spark.read.schema(schemas.CAPTURED_EDITS).parquet(args.capture)
+    capture = _labelled_capture(spark, args, artifacts)
     if capture.limit(2).count() < 2:
         raise ValueError(f"{args.capture} holds too few usable records to train on")
     return capture, artifacts, BoostingSettings(args.trees, min_improvement=args.min_improvement)
@@ -129,36 +143,43 @@ def _relay(spark: SparkSession, args: Namespace) -> None:
 
 def _capture(spark: SparkSession, args: Namespace) -> None:
     """Collect a sample of a line stream as labelled training CSV."""
-    capture_lines(_lines(spark, args), _timed_run(spark, args), args.rate, args.seed, args.budget)
+    capture_lines(_lines(spark, args), _timed_run(spark, args), args.rate, args.seed, args.budget, args.forget_after)
 
 
 def _screen(spark: SparkSession, args: Namespace) -> None:
     """Screen a sample of a line stream with the published blocklist and model."""
     artifacts = Artifacts(spark, args.artifacts)
     if args.mode == "refreshing":
-        screen = RefreshingScreen(_timed_run(spark, args), artifacts, args.threshold)
+        screen = RefreshingScreen(_timed_run(spark, args), artifacts, args.threshold, forget_after=args.forget_after)
     else:
         release = artifacts.current_release()
         model, file = artifacts.load_model(release.model_version), args.blocklist
         blocklist = load_filter(spark, file) if file else artifacts.load_blocklist(release.filter_version)
         kind = AdaptiveScreen if args.mode == "adaptive" else StaticScreen
-        screen = kind(_timed_run(spark, args), model, blocklist, args.threshold)
+        screen = kind(_timed_run(spark, args), model, blocklist, args.threshold, args.forget_after)
     screen.lines(_lines(spark, args), args.rate, args.seed, args.budget)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Screen a stream of decoded events with feedback, and report whom the filter blocks and how full it is."""
     artifacts, run = Artifacts(spark, args.artifacts), _timed_run(spark, args)
-    screen = AdaptiveScreen(run, *artifacts.load_release(artifacts.current_release()), args.threshold)
+    model, blocklist = artifacts.load_release(artifacts.current_release())
+    screen = AdaptiveScreen(run, model, blocklist, args.threshold, args.forget_after)
     screen.events(_parquet_stream(spark, args, args.events, schemas.EDIT_EVENTS, "edit_id"))
     return screen.health().orderBy("batch_start", ascending=False)
 
 
 def _export_titles(spark: SparkSession, args: Namespace) -> None:
     """Publish the titles that a run remembers, for a new run to begin with."""
-    if not latest_version_number(spark, args.run):
-        raise ValueError(f"{args.run} holds no run")
-    publish_table(export_titles(Run(spark, args.run)), args.output)
+    publish_table(export_titles(_stopped_run(spark, args), with_arrival=True), args.output)
+
+
+def _rebuild_blocklist(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Release a roomier blocklist of only the accounts that a stopped screen had a reason to list."""
+    run, artifacts = _stopped_run(spark, args), Artifacts(spark, args.artifacts)
+    bots = known_bots(_labelled_capture(spark, args, artifacts))
+    accounts = rebuild.rebuild_blocklist(run, bots, artifacts, args.fp_rate, args.headroom)
+    return accounts.groupBy("listed_as", "hit_before", "hit_after").count()
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -230,8 +251,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     "relay": (_relay, _STREAM_OPTIONS),
     "capture": (_capture, _SAMPLED_STREAM_OPTIONS),
     "screen": (_screen, (*_SAMPLED_STREAM_OPTIONS, "artifacts", "blocklist", "threshold", "mode")),
-    "watch": (_watch, ("events", "once", "files-per-batch", "output", "fresh", "titles", "artifacts", "threshold")),
+    "watch": (_watch, ("events", *_RUN_OPTIONS, *_TITLE_OPTIONS, "artifacts", "threshold")),
     "export-titles": (_export_titles, ("run", "output")),
+    "rebuild-blocklist": (_rebuild_blocklist, ("run", "capture", "format", "artifacts", "fp-rate", "headroom")),
     "report": (_report, ("source", "rate", "seed", "fp-rate")),
     "train": (_train, (*_TRAINING_OPTIONS, "early-stopping")),
     "seed": (_seed, (*_TRAINING_OPTIONS, "fp-rate", "capacity", "first-id")),

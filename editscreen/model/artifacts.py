@@ -120,6 +120,17 @@ class Artifacts:
         version = self.current_release().filter_version if version is None else version
         return load_filter(self.spark, folders.resolve_version(self.spark, self._blocklists, version))
 
+    def save_listed_names(self, names: DataFrame) -> None:
+        """Keep each ``username`` of a rebuilt blocklist, which its bits cannot give back, for the next rebuild."""
+        folders.publish_table(names.select("username"), f"{self.folder}/listed_names")
+
+    def load_listed_names(self) -> DataFrame:
+        """The names that were kept last, or none."""
+        location = f"{self.folder}/listed_names"
+        if not folders.latest_version_number(self.spark, location):
+            return self.spark.range(0).selectExpr("string(id) AS username")
+        return self.spark.read.parquet(folders.resolve_version(self.spark, location))
+
     def save_report(self, name: str, report: DataFrame) -> DataFrame:
         """Publish an aggregated table as JSON lines, and return it as stored."""
         folder = folders.publish(self.spark, f"{self.folder}/reports/{name}", report.write.json)

@@ -1,4 +1,4 @@
-"""Exact ranks and running totals that never sort a table in one task.
+"""Exact ranks, running maxima and running totals that never sort a table in one task.
 
 The order is cut into ranges at keys taken from a small sample. The sample only decides how evenly the work
 is shared; results are exact for any cuts.
@@ -143,6 +143,27 @@ class Ranking:
         return rows.withColumn(name, before + within).drop("_range")
 
 
+def with_running_max(
+    rows: DataFrame, order: Sequence[str], value: str, start: int | None = None, row_count: int | None = None
+) -> tuple[DataFrame, int | None]:
+    """Raise each integer ``value`` to the highest so far, beginning with ``start``. Also returns the highest of all.
+
+    ``order`` is as for ``Ranking``, and null values are passed over. The rows are scanned more than once.
+    """
+    row_count = rows.count() if row_count is None else row_count
+    cuts = Cuts.even(rows.select(*order), row_count, min(range_count(rows), 2 + row_count // _MIN_RANGE_ROWS))
+    ranged = cuts.with_range_number(rows, "_range", order)
+    peaks = dict(ranged.groupBy("_range").max(value).collect())
+    *before, highest = accumulate([start, *map(peaks.get, range(len(cuts.keys) + 1))], _higher)
+    carried = F.expr(f"{_array_literal(before, 'BIGINT')}[_range]")
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranged.withColumn(value, F.greatest(carried, F.max(value).over(so_far))).drop("_range"), highest
+
+
+def _higher(*values: int | None) -> int | None:
+    return max((value for value in values if value is not None), default=None)
+
+
 def with_running_totals(periods: DataFrame, start: str, totals: Mapping[str, str]) -> DataFrame:
     """Add running sums to a table with one row per period, which begins at the epoch second ``start``.
 

@@ -17,11 +17,17 @@ from editscreen.plans.inputs_sql import (
 
 _VERDICT = "CASE WHEN hit THEN 'blocked' WHEN score > 0.2::DOUBLE THEN 'flagged' ELSE 'passed' END AS verdict"
 
-SCREENS = f"""RECURSIVE {EDITS}, {SCORED}, {FILTERS}, {DEPLOYED_HITS},
+
+def screens(edits: str) -> str:
+    """The verdicts without feedback (``fixed``) and with it (``adaptive``), given the definition of ``edits``."""
+    return f"""RECURSIVE {edits}, {SCORED}, {FILTERS}, {DEPLOYED_HITS},
 {growth("FROM scored WHERE score > 0.2::DOUBLE")},
 fixed AS (SELECT *, {_VERDICT} FROM scored JOIN deployed_hits USING (username)),
 adaptive AS (SELECT *, {_VERDICT} FROM scored JOIN growing_hits USING (edit_id))"""
 
+
+SCREENS = screens(EDITS)
+
 SCORES = f"WITH RECURSIVE {EDITS}, {SCORED} SELECT edit_id, score FROM scored"
 
 # The bits 1, 2 and 4 of a mix say whether it has the edit's own interval, size and comment, or the blank edit's.

@@ -12,9 +12,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from editscreen.defaults import EDIT_BUDGET
-from editscreen.functions.times import formatted_time
+from editscreen.functions.times import HOUR_SECONDS, formatted_time
 from editscreen.jobs.backfill import bootstrap
 from editscreen.jobs.offline import train_and_seed
+from editscreen.jobs.rebuild import rebuild_blocklist
 from editscreen.model.artifacts import Artifacts
 from editscreen.model.training import DEFAULT_BOOSTING, BoostingSettings
 from editscreen.operators.ordering import Ranking
@@ -121,9 +122,24 @@ def stream_screen_health(spark: SparkSession, data_dir: str, output: str | None
     return screen.health()
 
 
-def _deployed_screen(spark: SparkSession, data_dir: str, output: str | None) -> AdaptiveScreen:
+def stream_expiring_screen(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """That screen with bounded memory: a title that was idle for over an hour is forgotten, and looks new again."""
+    return _deployed_screen(spark, data_dir, output, HOUR_SECONDS).events(inputs.event_stream(spark, data_dir))
+
+
+def stream_blocklist_rebuild(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Screen the event stream with feedback, release a rebuilt blocklist, and tell whom that keeps and sets free."""
+    output = output or output_folder(spark, "screen")
+    stream_adaptive_screen(spark, data_dir, output)
+    artifacts = Artifacts(spark, f"{output}/artifacts")
+    return rebuild_blocklist(Run(spark, output), inputs.bot_names(spark, data_dir), artifacts)
+
+
+def _deployed_screen(
+    spark: SparkSession, data_dir: str, output: str | None, forget_after: int | None = None
+) -> AdaptiveScreen:
     model, blocklist = inputs.deployed_model(spark, data_dir), inputs.deployed_filter(spark, data_dir)
-    return AdaptiveScreen(_fresh_run(spark, output, "screen"), model, blocklist)
+    return AdaptiveScreen(_fresh_run(spark, output, "screen"), model, blocklist, forget_after=forget_after)
 
 
 def stream_blocklist_growth(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,11 +7,14 @@ from editscreen.plans.inputs_sql import (
     DEPLOYED_HITS,
     EDITS,
     FILTERS,
+    KNOWN_BOTS,
     growth,
     inspected,
     percentage,
+    positions,
+    sized_for,
 )
-from editscreen.plans.screening_sql import SCREENS
+from editscreen.plans.screening_sql import SCREENS, screens
 
 PAYLOADS = "SELECT line_id, value[7:] AS payload FROM feed_lines WHERE starts_with(value, 'data: ')"
 
@@ -69,3 +72,36 @@ SELECT batch_start, bot_edits, human_edits, true_positives, false_positives,
        {percentage("false_positives", "human_edits")} AS false_positive_pct, insertions, running.set_bits,
        pow(running.set_bits / size, hash_count) AS current_fp_rate, current_fp_rate > fp_rate AS overfull
 FROM running, (FROM stored_filters SEMI JOIN deployed USING (filter_name))"""
+
+_EDITS_OF_EXPIRING_TITLES = f"""recent AS (
+    WITH {EDITS}
+    SELECT * REPLACE (if(clock - lag(clock) OVER page <= 3600000000, time_interval, NULL) AS time_interval)
+    FROM (SELECT *, max(epoch_us(received_at)) OVER (ORDER BY edit_id) AS clock FROM edits)
+    WINDOW page AS (PARTITION BY title ORDER BY edit_id)),
+edits AS (FROM recent)"""
+
+VERDICTS_WITH_EXPIRING_TITLES = f"""
+WITH {screens(_EDITS_OF_EXPIRING_TITLES)}
+SELECT edit_id, username, if(hit, NULL, score) AS score, verdict FROM adaptive"""
+
+ACCOUNTS_AFTER_REBUILD = f"""
+WITH {SCREENS}, {KNOWN_BOTS},
+accounts AS (
+    SELECT username, count(*) FILTER (verdict = 'blocked') AS blocked_edits, bool_or(verdict = 'flagged') AS flagged
+    FROM adaptive FULL JOIN (SELECT username FROM known_bots) USING (username) GROUP BY ALL),
+{positions("old_positions", "FROM (SELECT username FROM accounts), deployed")},
+old_hits AS (
+    SELECT username,
+           bool_and(bit_position IN (FROM deployed_bits UNION SELECT bit_position FROM new_bits)) AS hit_before
+    FROM old_positions GROUP BY username),
+listed AS MATERIALIZED (
+    SELECT username, blocked_edits,
+           CASE WHEN flagged THEN 'flagged'
+                WHEN hit_before AND username IN (SELECT username FROM known_bots) THEN 'known_bot' END AS listed_as,
+           hit_before
+    FROM accounts JOIN old_hits USING (username)),
+shape AS (SELECT {sized_for("2 * count(listed_as)")} FROM listed),
+{positions("rebuilt_positions", "FROM listed, shape")}
+SELECT username, blocked_edits, listed_as, hit_before,
+       bool_and(bit_position IN (SELECT bit_position FROM rebuilt_positions WHERE listed_as IS NOT NULL)) AS hit_after
+FROM rebuilt_positions GROUP BY ALL"""

@@ -21,13 +21,19 @@ TRAINING_FILES = "training_csv"
 
 
 def capture_lines(
-    lines: Stream, run: Run, sample_rate: float = SAMPLE_RATE, seed: int = SEED, budget: int | None = None
+    lines: Stream,
+    run: Run,
+    sample_rate: float = SAMPLE_RATE,
+    seed: int = SEED,
+    budget: int | None = None,
+    forget_after: int | None = None,
 ) -> DataFrame:
     """Sample and validate lines, and append them to the run's folder ``training_csv``.
 
     Intervals lie between *sampled* edits of a title. With a budget, the job stops by itself after the
-    5-second batch that brings it to so many edits: on any later line or, if live, after ten quiet seconds. A
-    resumed run keeps its sample and budget. Returns all captured rows, with line id and arrival time.
+    5-second batch that brings it to so many edits: on any later line or, if live, after ten quiet seconds. With
+    ``forget_after``, a title that was idle for more seconds starts anew, which bounds the job's memory. A resumed
+    run keeps these settings. Returns all captured rows, with line id and arrival time.
     """
     arrival = ("line_id", "received_at")
     sample, budget = run.settle("sample", {"sample_rate": sample_rate, "seed": seed}), run.settle("budget", budget)
@@ -40,7 +46,7 @@ def capture_lines(
         return decode_lines(rows, **sample).select(*arrival, *CAPTURED_FIELDS)
 
     edits = lines.for_budget(budget, sample["sample_rate"]).transform(to_edits)
-    with TitleState(run, ["line_id"]) as titles:
+    with TitleState(run, ["line_id"], forget_after) as titles:
         run_in_order(edits, run, lines.order or ["line_id"], TimedEditStep(run, titles, write, budget))
     if total := run.total("total_edits"):
         bots = 100 * run.total("bot_edits") / total

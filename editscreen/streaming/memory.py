@@ -12,6 +12,16 @@ from editscreen.streaming.runs import Run
 from editscreen.streaming.snapshots import Snapshots
 from editscreen.streaming.steps import Step
 
+_SNAPSHOTS, _SHAPE = "filter", "filter_shape"
+
+
+def last_filter(run: Run) -> BloomFilter:
+    """The filter that a stopped job had last, also if it was killed before it could publish one."""
+    words = Snapshots(run, _SNAPSHOTS, WORDS).before()
+    if words is None:
+        raise ValueError(f"{run.folder} keeps no filter")
+    return BloomFilter(FilterShape(**run.settled(_SHAPE)), words)
+
 
 class FilterMemory:
     """A Bloom filter that grows from step to step. Each step that sets a new bit saves a snapshot of its words.
@@ -20,9 +30,9 @@ class FilterMemory:
     """
 
     def __init__(self, run: Run, start: BloomFilter) -> None:
-        self.shape = FilterShape(**run.settle("filter_shape", asdict(start.shape)))
+        self.shape = FilterShape(**run.settle(_SHAPE, asdict(start.shape)))
         self._insertions_at_start = run.pin("settings/filter_insertions", None, start.count_insertions)
-        self._snapshots = Snapshots(run, "filter", WORDS)
+        self._snapshots = Snapshots(run, _SNAPSHOTS, WORDS)
         if self._snapshots.before() is None:
             if start.shape != self.shape:
                 raise ValueError(f"this run began with a filter of the shape {self.shape}; start a fresh one")

@@ -124,6 +124,11 @@ class Run:
             log.warning("this run keeps the %s that it began with; start a fresh run to change it", name)
         return settled
 
+    def settled(self, name: str) -> Any:
+        """The value of a setting that the run has fixed, or ``None`` if it has not."""
+        path = f"{self.path(f'settings/{name}')}.json"
+        return folders.read_record(self.spark, path) if folders.exists(self.spark, path) else None
+
     def recorded_counts(self, step: int) -> Mapping[str, int]:
         """What a recorded step counted."""
         return folders.read_record(self.spark, self._record_path(step))["counts"]

@@ -90,14 +90,15 @@ class Screen(ABC):
     """A job that appends its verdict on each streamed edit to its run's folder ``verdicts``.
 
     Each progress record counts the verdicts and the filter's true and false positives, and has the gauges
-    ``set_bits``, ``current_fp_rate`` and ``overfull``. A resumed run keeps the settings that it began with.
-    Subclasses say which model and which blocklist judge a step.
+    ``set_bits``, ``current_fp_rate`` and ``overfull``. With ``forget_after``, a title that was idle for more seconds
+    looks new to the model, which bounds the job's memory; train on a capture with the same setting. A resumed run keeps
+    the settings that it began with. Subclasses say which model and which blocklist judge a step.
     """
 
     findings: Mapping[str, str] = {"score": "DOUBLE", "verdict": "STRING"}
 
-    def __init__(self, run: Run, threshold: float) -> None:
-        self._run, self._threshold = run, run.settle("threshold", threshold)
+    def __init__(self, run: Run, threshold: float, forget_after: int | None) -> None:
+        self._run, self._threshold, self._forget_after = run, run.settle("threshold", threshold), forget_after
 
     def lines(
         self, lines: Stream, sample_rate: float = SAMPLE_RATE, seed: int = SEED, budget: int | None = None
@@ -134,7 +135,7 @@ class Screen(ABC):
             counted = run.append_counts("batches", step.number, tallies, [*_CASES, "new_bits"])
             return Findings(counted, self._gauges(judged.shape, judged.set_bits + counted["new_bits"]))
 
-        with TitleState(run, [order]) as titles:
+        with TitleState(run, [order], self._forget_after) as titles:
             run_in_order(edits.for_budget(budget, sample_rate), run, [order], TimedEditStep(run, titles, write, budget))
         log.info("screened in all: %s; the blocklist: %s", run.progress.totals, run.progress.gauges)
         self._finish()
@@ -168,8 +169,15 @@ class StaticScreen(Screen):
     The run keeps a copy of both, and resumes with those whatever it is given then.
     """
 
-    def __init__(self, run: Run, model: Model, blocklist: BloomFilter, threshold: float = ONLINE_THRESHOLD) -> None:
-        super().__init__(run, threshold)
+    def __init__(
+        self,
+        run: Run,
+        model: Model,
+        blocklist: BloomFilter,
+        threshold: float = ONLINE_THRESHOLD,
+        forget_after: int | None = None,
+    ) -> None:
+        super().__init__(run, threshold, forget_after)
         self._model = [Tree(*tree) for tree in run.settle("model", list(model))]
         self._blocklist = FilterMemory(run, blocklist)
 
@@ -239,8 +247,9 @@ class RefreshingScreen(Screen):
         artifacts: Artifacts,
         threshold: float = ONLINE_THRESHOLD,
         await_releases: Callable[[int], object] | None = None,
+        forget_after: int | None = None,
     ) -> None:
-        super().__init__(run, threshold)
+        super().__init__(run, threshold, forget_after)
         self._artifacts, self._await_releases = artifacts, await_releases
         self._damaged_until: dict[Release, float] = {}
         self._loaded = lru_cache(2)(self._load)

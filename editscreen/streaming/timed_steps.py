@@ -53,6 +53,7 @@ class TimedEditStep:
         )
 
     def _write(self, step: Step) -> Findings | None:
+        step = self.titles.prepare(step)
         timed = self.titles.with_intervals(step)
         return run_together(self.run.spark, [lambda: self.handle(step, timed), lambda: self.titles.remember(step)])[0]
 

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
-from itertools import chain, count
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from pyspark.sql.types import StructField, StructType
 
 from editscreen import schemas
 from editscreen.operators.intervals import last_seen, with_time_interval
+from editscreen.operators.ordering import with_running_max
 from editscreen.operators.skew import last_row
 from editscreen.session import session_with, state_partitions
 from editscreen.sources import folders
@@ -38,6 +39,9 @@ _TABLES, _REQUESTS, _ANSWERS = "titles", "titles/requests", "titles/answers"
 # Imported titles count as the edits of a step before the first.
 _IMPORT_STEP = -1
 _MICROS = 1_000_000
+_CLOCK = "clock_micros"
+# The buffers of the state's aggregates. Each ``max_by`` has two, and only a job that forgets has the last two.
+_BUFFERS = ("asked", "step", "last_timestamp", "timestamp_step", "last_received_micros", "arrival_step")
 
 # RocksDB keeps the state off the heap, and with a changelog a commit uploads only the keys that it touched.
 _STATE_SETTINGS = {
@@ -55,7 +59,11 @@ class TitleMemory(ABC):
 
     def __init__(self, order: Sequence[str], forget_after: int | None = None) -> None:
         self._order, self._forget_after = order, forget_after
-        self.gauges: Mapping[str, int] = {}
+        self.gauges: dict[str, int] = {}
+
+    def prepare(self, step: Step) -> Step:
+        """The step as ``with_intervals`` and ``remember`` need it."""
+        return step
 
     def with_intervals(self, step: Step) -> DataFrame:
         """A step's edits with their ``time_interval``, continuing from the steps before it."""
@@ -101,11 +109,16 @@ class TitleState(TitleMemory, AbstractContextManager):
     The rows that the aggregation then updates are the answers. A step's own edits thus enter the state only once the
     step is complete, and a step can be repeated whatever the state has committed.
 
-    With ``forget_after``, edits must come in order of ``received_micros``. The key is then a title and a window of that
-    many seconds, and a watermark releases the windows in which every title has been idle for longer.
+    With ``forget_after``, a title starts anew once it has been idle for more than so many seconds. The key is then a
+    title and a window of that length, and a watermark releases the windows in which every title has been idle for
+    longer. Idleness is read off the latest ``received_at`` up to each edit, so arrival times may go back: that clock
+    then stands still until they have caught up. A resumed run keeps the ``forget_after`` that it began with.
     """
 
     def __init__(self, run: Run, order: Sequence[str], forget_after: int | None = None) -> None:
+        if forget_after is not None and forget_after < 0:
+            raise ValueError(f"titles cannot be forgotten after {forget_after} seconds")
+        forget_after = run.settle("forget_after", forget_after)
         super().__init__(order, forget_after)
         self._run, self._query = run, None
         self._values = {"timestamp": "DOUBLE"} | ({} if forget_after is None else {"received_micros": "BIGINT"})
@@ -117,6 +130,15 @@ class TitleState(TitleMemory, AbstractContextManager):
         if self._query:
             self._query.stop()
 
+    def prepare(self, step: Step) -> Step:
+        """If titles are forgotten, give the edits the clock as ``received_micros``, unless they are ordered by it."""
+        if self._forget_after is None or "received_micros" in self._order:
+            return step
+        before = self._run.progress.gauges.get(_CLOCK, self._run.settled(_CLOCK))
+        arrivals = step.edits.withColumn("received_micros", F.unix_micros("received_at"))
+        clocked, self.gauges[_CLOCK] = with_running_max(arrivals, self._order, "received_micros", before, step.size)
+        return replace(step, edits=step.keep(clocked))
+
     def remember(self, step: Step) -> None:
         """Write the step's request, if recalling has not. Its questions carry the facts of the next request."""
         if step.number in self._run.steps_of(_REQUESTS):
@@ -142,7 +164,7 @@ class TitleState(TitleMemory, AbstractContextManager):
         if not self._query.isActive:
             raise RuntimeError(f"the title state was stopped before it answered step {step.number}")
         for state in self._query.lastProgress.stateOperators if self._query.lastProgress else ():
-            self.gauges = {"titles_in_state": state.numRowsTotal, "titles_touched": state.numRowsUpdated}
+            self.gauges |= {"titles_in_state": state.numRowsTotal, "titles_touched": state.numRowsUpdated}
         return self._answers.before()
 
     def _start(self) -> StreamingQuery:
@@ -160,7 +182,7 @@ class TitleState(TitleMemory, AbstractContextManager):
             requests = moments.withColumn("moment", F.timestamp_micros("moment")).withWatermark("moment", period)
             keys.append(F.window("moment", period))
 
-        # The store knows these aggregates only by position, which is how ``_stored_facts`` reads them.
+        # The store knows these aggregates only by position, which is how ``_BUFFERS`` names them.
         fact_step = "if(is_question, NULL, step)"
         state = requests.groupBy(*keys).agg(
             F.expr("max(step) AS asked"),
@@ -186,20 +208,25 @@ def import_titles(run: Run, titles: DataFrame) -> None:
 
     The titles enter the state store with the first step. Of a title's several timestamps the highest counts, and a null
     title is a title like any other. A run that has titles already keeps those, so a restart may call this again. A job
-    that forgets idle titles ignores imported ones, whose arrival it does not know.
+    that forgets idle titles takes only those which come with the ``last_received_micros`` of their arrival.
     """
     if run.steps_of(_REQUESTS):
         log.info("this run keeps the titles that it has; start a fresh run to import others")
         return
-    latest = titles.groupBy("title").agg(F.expr("double(max(last_timestamp)) AS last_timestamp"))
+    values = ["double(max(last_timestamp)) AS last_timestamp"]
+    if "last_received_micros" in titles.columns:
+        values.append("bigint(max(struct(last_timestamp, last_received_micros AS at)).at) AS last_received_micros")
+        run.settle(_CLOCK, titles.selectExpr("bigint(max(last_received_micros))").first()[0])
+    latest = titles.groupBy("title").agg(*map(F.expr, values))
     run.append(_REQUESTS, _IMPORT_STEP, latest.selectExpr("*", f"{_IMPORT_STEP}L AS step", "false AS is_question"))
 
 
-def export_titles(run: Run) -> DataFrame:
+def export_titles(run: Run, with_arrival: bool = False) -> DataFrame:
     """Each ``title`` that a stopped stream or an hourly run remembers, with its ``last_timestamp``.
 
     Only recorded steps count, so the table fits the run's progress even if the job died in the middle of a step. The
     state stores are read in parallel. Store the result before the run goes on, since that replaces the files behind it.
+    ``with_arrival`` adds ``last_received_micros`` if the run forgets idle titles, for a next run that does so too.
     """
     if table := Snapshots(run, _TABLES, schemas.TITLE_STATE).before(run.progress.step + 1):
         return table
@@ -207,17 +234,19 @@ def export_titles(run: Run) -> DataFrame:
     recent = [run.path(_REQUESTS, step) for step in run.steps_of(_REQUESTS)[-2:]]
     if not recent:
         return run.spark.createDataFrame([], schemas.TITLE_STATE)
-    facts = run.spark.read.schema(f"{schemas.TITLE_STATE}, step BIGINT").parquet(*recent)
+    knows_arrival = with_arrival and run.settled("forget_after") is not None
+    values = ["last_timestamp", "last_received_micros"] if knows_arrival else ["last_timestamp"]
+    reader = run.spark.read.schema(f"{schemas.TITLE_STATE}, step BIGINT, last_received_micros BIGINT")
+    facts = reader.parquet(*recent).select("title", "step", *values)
     if folders.entry_numbers(run.spark, f"{run.path(STATE_CHECKPOINT)}/commits", ""):
-        facts = facts.unionByName(_stored_facts(run))
+        facts = facts.unionByName(_stored_facts(run).select(facts.columns))
     recorded = facts.where(F.col("step") <= run.progress.step).where("last_timestamp IS NOT NULL")
-    return recorded.groupBy("title").agg(F.max_by("last_timestamp", "step").alias("last_timestamp"))
+    return recorded.groupBy("title").agg(*(F.max_by(name, "step").alias(name) for name in values))
 
 
 def _stored_facts(run: Run) -> DataFrame:
     """A store's value is the buffers of the aggregates. Their names repeat, so a cast has to give them others."""
     stored = run.spark.read.load(run.path(STATE_CHECKPOINT), "statestore")
-    names = chain(["asked", "step", "last_timestamp"], map("other{}".format, count()))
-    buffers = StructType([StructField(name, old.dataType) for name, old in zip(names, stored.schema["value"].dataType)])
-    named = stored.withColumn("value", F.col("value").cast(buffers))
-    return named.select("key.title", "value.last_timestamp", "value.step")
+    fields = zip(_BUFFERS, stored.schema["value"].dataType)
+    buffers = StructType([StructField(name, old.dataType) for name, old in fields])
+    return stored.withColumn("value", F.col("value").cast(buffers)).select("key.title", "value.*")

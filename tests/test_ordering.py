@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from editscreen import schemas
 from editscreen.operators.intervals import with_time_interval
-from editscreen.operators.ordering import Cuts, Ranking, with_running_totals
+from editscreen.operators.ordering import Cuts, Ranking, with_running_max, with_running_totals
 from editscreen.operators.skew import HotKeys, lookup, repeated_joins, spread_join
 from editscreen.operators.splits import with_chronological_split, with_stratified_split
 from editscreen.plans import features
@@ -143,3 +143,15 @@ def test_repeated_joins_move_only_the_other_table(spark, skewed_edits, large_sca
 def test_merging_the_same_edits_again_changes_no_timestamp(spark, odd_tables, tmp_path):
     once, twice = (features.upsert_title_state(spark, odd_tables, str(tmp_path)) for _ in range(2))
     assert_same_rows(twice, once.replace("inserted", "updated", "action").collect())
+
+
+@pytest.mark.parametrize(("count", "start"), [(0, None), (0, 7), (1, None), (20_000, None), (20_000, 9_000)])
+def test_a_running_maximum_is_carried_from_range_to_range(spark, count, start):
+    rows = spark.range(count).selectExpr("id", "if(id % 7 = 0, NULL, id + xxhash64(id) % 6000) AS reading")
+    expected, so_far = [], start
+    for number, reading in rows.collect():
+        so_far = max({so_far, reading} - {None}, default=None)
+        expected.append((number, so_far))
+    raised, highest = with_running_max(rows, ["id"], "reading", start)
+    assert_same_rows(raised, expected)
+    assert highest == so_far and (not count or "SinglePartition" not in plan_of(raised))

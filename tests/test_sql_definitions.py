@@ -86,6 +86,8 @@ DEFINITIONS = {
     streams.stream_title_handover: streams_sql.LAST_TIMESTAMPS,
     streams.stream_adaptive_screen: screening_sql.ADAPTIVE_VERDICTS,
     streams.stream_screen_health: streams_sql.SCREEN_HEALTH,
+    streams.stream_expiring_screen: streams_sql.VERDICTS_WITH_EXPIRING_TITLES,
+    streams.stream_blocklist_rebuild: streams_sql.ACCOUNTS_AFTER_REBUILD,
     streams.stream_blocklist_growth: streams_sql.BLOCKLIST_GROWTH,
 }
 
