@@ -31,11 +31,13 @@ from pyspark.sql import functions as F
 from editscreen.llm.phrases import Words, spaced
 from editscreen.llm.tasks import Batches, Record, declared, map_batches, map_records
 from editscreen.llm.texts import text_or_empty
+from editscreen.operators.skew import spread_join
 from editscreen.session import shuffle_partitions
 
 # An anchor is crowded from so many occurrences per shard, or so many in all, which bounds what one comparison holds.
 _CROWD_PER_SHARD, _CROWD_AT_MOST = 10, 50_000
 _SHARDS_PER_TASK, _LEAST_SHARD_BYTES = 8, 2**14
+_WHITE_SPACE = r"\x20\x09-\x0D"
 _STRETCHES = pa.schema({"anchor": "int64", "stretch": "binary", "copies": "int64", "shard": "int32"})
 
 
@@ -83,6 +85,29 @@ def remove_repeated_passages(
     return cleaned.withColumn("copies", F.expr("explode(sequence(1L, copies))")).drop("copies")
 
 
+def strip_repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
+    """The documents with all their columns, and ``text`` without the words that ``remove_repeated_passages`` removes.
+
+    A word takes the white space after it along. All other white space stays, so lines and indentation survive, and a
+    text that loses no word is unchanged, also if it is null or empty. Long texts count whole, every row gives one row,
+    also if it is repeated or has a null id, and no rows give no rows. Other columns may have any name.
+    """
+    identity = F.unhex(F.sha2(F.concat_ws(":", F.xxhash64("doc_id"), "text"), 256))
+    rows = documents.select(F.struct("*").alias("row"), identity.alias("doc_id"), text_or_empty())
+    cuts = remove_repeated_passages(rows, window).where("n_removed > 0").select("doc_id", "removed_spans").distinct()
+    words = F.regexp_extract_all("text", F.lit(f"[^{_WHITE_SPACE}]+[{_WHITE_SPACE}]*"), 0)
+    is_cut = F.col("removed_spans").isNotNull()
+    split = spread_join(rows.drop("text"), cuts, "doc_id", "doc_id").withColumn("text", text_or_empty("row.text"))
+    kept = F.expr(
+        """flatten(zip_with(array_prepend(transform(removed_spans, span -> span.first_word + span.n_words), 0L),
+                            array_append(removed_spans.first_word, bigint(size(words))),
+                            (start, stop) -> slice(words, int(start + 1), int(stop - start))))"""
+    )
+    stripped = F.concat(F.regexp_extract("text", f"^[{_WHITE_SPACE}]*", 0), F.array_join(kept, ""))
+    row = F.col("row").withField("text", F.when(is_cut, stripped).otherwise(F.col("row.text")))
+    return split.withColumn("words", F.when(is_cut, words)).select(row.alias("row")).select("row.*")
+
+
 def _shard_count(texts: DataFrame, shard_bytes: int) -> int:
     """Enough shards to bound their size and, as hashing them onto tasks is uneven, to give each task several."""
     size = texts.selectExpr("coalesce(sum(octet_length(text) + 16), 0)").first()[0]

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from editscreen.llm import queries, queries_sql, substrings
-from editscreen.llm.substrings import remove_repeated_passages
+from editscreen.llm.substrings import remove_repeated_passages, strip_repeated_passages
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows, plan_of
 
@@ -77,6 +77,29 @@ def test_odd_rows_clashing_columns_and_no_rows(spark):
     assert remove_repeated_passages(table.limit(0)).isEmpty()
 
 
+def stripped_by_hand(rows, window):
+    for (doc_id, text), (*_, firsts, lengths) in zip(rows, removal_by_hand(rows, window)):
+        starts = [*(word.start() for word in re.finditer("[^\x20\x09-\x0d]+", text or "")), len(text or "")]
+        for first, length in zip(firsts[::-1], lengths[::-1]):
+            text = text[: starts[first]] + text[starts[first + length] :]
+        yield doc_id, text
+
+
+def test_stripping_keeps_lines_and_indentation(spark):
+    rows = [(1, "  def f():\n\tall rights  reserved\n\treturn é\n"), (2, "all rights reserved"), (3, " as\r\nis ")]
+    stripped = strip_repeated_passages(documents(spark, rows), window=3).select("doc_id", "text")
+    assert_same_rows(stripped, [(1, "  def f():\n\treturn é\n"), (2, ""), rows[2]])
+
+
+def test_stripping_keeps_every_row_and_column(spark, either_scale):
+    rows = [*patchwork(30), *odd_rows(), *[(None, prose(-3, 50))] * 20]
+    table = with_clashing_columns(documents(spark, rows), "row", "words", "removed_spans", "_slice")
+    stripped = strip_repeated_passages(table)
+    assert stripped.dtypes == table.dtypes
+    assert_same_rows(stripped.select("doc_id", "text"), stripped_by_hand(rows, 35))
+    assert strip_repeated_passages(table.limit(0)).isEmpty()
+
+
 def test_the_texts_are_shuffled_once_and_nothing_is_broadcast(spark):
     cleaned = remove_repeated_passages(documents(spark, patchwork(20)))
     cleaned.collect()
