@@ -46,7 +46,7 @@ class GrowingFilter:
     def probe(self, rows: DataFrame, key: str, order: str) -> DataFrame:
         """Add ``hit``, the answer just before a row's own turn, and ``hit_at_start``."""
         probed = _looked_up(self.start, rows, key, order)
-        if self._has_few_new_bits:
+        if self.has_few_new_bits:
             new_bits, waits = F.broadcast(self.new_bits), []
             for seed in range(self.start.shape.hash_count):
                 position, new, set_by = f"get({CLEAR_POSITIONS}, {seed})", f"_new{seed}", f"_set_by{seed}"
@@ -67,14 +67,14 @@ class GrowingFilter:
         There are no more setters than new bits, so wherever ``probe`` broadcasts those, the rows are not shuffled.
         """
         gains = self.new_bits.groupBy(F.col("set_by").alias(order)).agg(F.expr("count(*) AS new_bits"))
-        return rows.join(gains.hint("broadcast" if self._has_few_new_bits else "merge"), order, "left")
+        return rows.join(gains.hint("broadcast" if self.has_few_new_bits else "merge"), order, "left")
 
     def grown(self) -> BloomFilter:
         """The filter after the last row."""
         return self.start.merge(BloomFilter(self.start.shape, pack_words(self.new_bits)))
 
     @cached_property
-    def _has_few_new_bits(self) -> bool:
+    def has_few_new_bits(self) -> bool:
         """Whether the new bits fit in a broadcast. They are counted only if the filter's size leaves it open."""
 
         def fit(bits: int) -> bool:

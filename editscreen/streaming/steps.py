@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import threading
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,6 +98,21 @@ def run_in_order(edits: Stream, run: Run, order: Sequence[str], process: Callabl
     _Follower(intake_for(edits, run, order), run, on_batch).follow()
 
 
+@contextmanager
+def shared_broadcasts(step: Step) -> Iterator[None]:
+    """Let a step's query that has no shuffle join one cached table several times from a single broadcast.
+
+    Adaptive execution would broadcast the table once per join, and without a shuffle it has nothing to adapt.
+    """
+    settings, adaptive = step.edits.sparkSession.conf, "spark.sql.adaptive.enabled"
+    earlier = settings.get(adaptive)
+    settings.set(adaptive, "false")
+    try:
+        yield
+    finally:
+        settings.set(adaptive, earlier)
+
+
 def _fit_session(session: SparkSession, caller: SparkSession, small: bool) -> None:
     for name, value in _SMALL_STEP_SETTINGS.items():
         session.conf.set(name, value if small else caller.conf.get(name))
