@@ -168,7 +168,8 @@ def with_running_totals(periods: DataFrame, start: str, totals: Mapping[str, str
     """Add running sums to a table with one row per period, which begins at the epoch second ``start``.
 
     ``totals`` maps each new column to the column that it sums. Days are summed separately, and only one row
-    per calendar day goes through the window that carries the sums from day to day.
+    per calendar day goes through the window that carries the sums from day to day. A period without a start counts as
+    the earliest, but is not returned.
     """
     periods = periods.withColumn("_day", F.expr(f"floor(`{start}` / {DAY_SECONDS})"))
     earlier_days = "ORDER BY _day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -177,4 +178,7 @@ def with_running_totals(periods: DataFrame, start: str, totals: Mapping[str, str
     )
     same_day = f"PARTITION BY _day ORDER BY `{start}` ROWS UNBOUNDED PRECEDING"
     sums = {total: F.expr(f"`{total}` + sum(`{of}`) OVER ({same_day})") for total, of in totals.items()}
-    return periods.join(carried, "_day").withColumns(sums).drop("_day")
+    # A plain equality would add a null filter to only one side's scan, and the two could no longer share a shuffle.
+    carried = carried.where("_day IS NOT NULL").withColumnRenamed("_day", "_carried_to")
+    joined = periods.join(F.broadcast(carried), F.expr("_day <=> _carried_to"))
+    return joined.withColumns(sums).drop("_day", "_carried_to")
