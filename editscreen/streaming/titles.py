Keep titles that cannot affect an interval out of the state

Symptom: stream_expiring_intervals wrote, read back and shuffled every title of a step, also those already idle for over an hour, and asked windows that hold nothing yet.
Evidence: On 118,442 edits the stream read 743,879 rows, wrote 234,156 and shuffled 362,394 rows, 13.4 MB.
Fix: For edits in order of arrival, hand on only the titles within the idle limit of a step's ends, and skip questions to windows after the last fact. An export of such a run no longer lists the expired titles that were left out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 730 -> 658 s, shuffle 1.34 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 3.99 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 403 -> 226 MB; at 6 GB of input CPU 3625 -> 2378 s, shuffle 7.73 -> 6.63 GB, spill 3.94 -> 0.00 GB, read 24.55 -> 23.78 GB, longest task 104 -> 47 s, peak JVM execution memory of a task 2517 -> 1107 MB; with hot keys, at 1 GB of input CPU 779 -> 540 s, shuffle 1.19 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 3.94 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 403 -> 226 MB.

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructField, StructType
 from editscreen import schemas
 from editscreen.operators.intervals import last_seen, with_time_interval
 from editscreen.operators.ordering import with_running_max
-from editscreen.operators.skew import last_row
+from editscreen.operators.skew import LOWEST_ID, last_row
 from editscreen.session import session_with, state_partitions
 from editscreen.sources import folders
 from editscreen.streaming.intake import PATIENT_POLLING
@@ -40,6 +40,8 @@ _TABLES, _REQUESTS, _ANSWERS = "titles", "titles/requests", "titles/answers"
 _IMPORT_STEP = -1
 _MICROS = 1_000_000
 _CLOCK = "clock_micros"
+# A column that a request may have: the moment from which on the windows hold no facts yet.
+_FACTS_END = "facts_end_micros"
 # The buffers of the state's aggregates. Each ``max_by`` has two, and only a job that forgets has the last two.
 _BUFFERS = ("asked", "step", "last_timestamp", "timestamp_step", "last_received_micros", "arrival_step")
 
@@ -153,8 +155,28 @@ class TitleState(TitleMemory, AbstractContextManager):
         )
         if earlier := self._requests.before(step.number):
             request = request.unionByName(earlier.where("is_question").withColumn("is_question", F.lit(False)))
+        if self._forget_after is not None and self._order[0] == "received_micros":
+            request = self._within_reach(request, step, is_first=earlier is None)
         self._requests.save(step.number, request)
 
+    def _within_reach(self, request: DataFrame, step: Step, is_first: bool) -> DataFrame:
+        """The part of a request that can affect an interval, for edits that come in order of arrival.
+
+        An interval reaches across steps only between edits within ``forget_after`` of the boundary. So however long a
+        step of a backlog is, the state meets only the titles of its two ends.
+        """
+        reach, window = self._forget_after * _MICROS, max(self._forget_after, 1) * _MICROS
+        start, end, imported = step.first[0], step.last[0], self._run.settled(_CLOCK)
+        # An imported title may have arrived later than the edit that replaces it, so that edit has to stay known.
+        if imported is not None and imported >= start - reach:
+            return request
+        looks_back = F.lit(not is_first) & (F.col("first_received_micros") <= start + reach)
+        next_boundary = F.when(F.col("is_question"), end).otherwise(start).cast("bigint")
+        outlasts_step = F.col("last_received_micros") >= next_boundary - reach
+        needed = request.where((F.col("is_question") & looks_back) | outlasts_step)
+        facts_end = LOWEST_ID if is_first else (start // window + 1) * window
+        return needed.withColumn(_FACTS_END, F.lit(facts_end).cast("bigint"))
+
     def _recall(self, step: Step) -> DataFrame | None:
         if not any(number < step.number for number in self._run.steps_of(_REQUESTS)):
             return None
@@ -170,7 +192,8 @@ class TitleState(TitleMemory, AbstractContextManager):
     def _start(self) -> StreamingQuery:
         partitions = {"spark.sql.shuffle.partitions": str(state_partitions(self._run.spark))}
         spark = session_with(self._run.spark, _STATE_SETTINGS | partitions)
-        reader = spark.readStream.schema(self._request_schema)
+        bound = "" if self._forget_after is None else f", {_FACTS_END} BIGINT"
+        reader = spark.readStream.schema(self._request_schema + bound)
         requests, keys = reader.parquet(self._run.path(_REQUESTS), recursiveFileLookup=True), [F.col("title")]
         if self._forget_after is not None:
             seconds = max(self._forget_after, 1)
@@ -180,6 +203,8 @@ class TitleState(TitleMemory, AbstractContextManager):
             )
             period = f"{seconds} seconds"
             requests = moments.withColumn("moment", F.timestamp_micros("moment")).withWatermark("moment", period)
+            # A question to a window without facts moves the watermark, but needs no key in the state.
+            requests = requests.where(f"NOT is_question OR {_FACTS_END} IS NULL OR unix_micros(moment) < {_FACTS_END}")
             keys.append(F.window("moment", period))
 
         # The store knows these aggregates only by position, which is how ``_BUFFERS`` names them.

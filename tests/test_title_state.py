@@ -71,6 +71,24 @@ def test_a_title_counts_for_exactly_an_hour_and_is_then_released(events):
     assert_same_rows(export_titles(events.run()), [("kept", 4.0), ("late", 5.0), ("next hour", 6.0), ("other", 7.0)])
 
 
+def test_of_a_long_step_only_the_titles_near_its_ends_meet_the_state(events):
+    early = [("idle", 0), ("short of it", 6399.999999), ("edge", 6400), (None, 9000), ("", 10_000)]
+    late = [("edge", 10_000), ("short of it", 10_000), (None, 10_001), ("", 13_600), ("idle", 20_000), ("end", 30_000)]
+    rows, reports = edits(early + late), []
+    stream = events.deliver(rows[:5], [], [*rows[5:], rows[-1]])
+    intervals = track_recent_intervals(stream, events.run(on_progress=reports.append))
+    expected = [(5, "edge", 3.0), (7, None, 4.0), (8, "", 4.0), (10, "end", 0.0)]
+    assert_same_rows(intervals.where("time_interval IS NOT NULL"), expected)
+    assert intervals.count() == 12
+    assert events.run().read("titles/requests", "title STRING").where("title = 'idle'").isEmpty()
+    assert stored_titles(events.run()) == {"edge", "short of it", None, ""}
+    assert reports[-1].gauges["titles_touched"] == 7
+
+    resumed = track_recent_intervals(events.deliver(edits([*early, *late, ("end", 33_600)])[-1:]), events.run())
+    assert_same_rows(resumed.where("edit_id = 11"), [(11, "end", 1.0)])
+    assert stored_titles(events.run()) == {"end"}
+
+
 def test_imported_titles_count_once_and_an_export_holds_only_recorded_steps(spark, events):
     def saved(rows):
         return spark.createDataFrame(rows, "title STRING, last_timestamp BIGINT")
